@@ -19,11 +19,10 @@ _NUMBER_TYPES = r"BIGINT|DOUBLE|DECIMAL.*"
 _INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
 
 
-def typed_value(field: Field, json_type: Column, text: Column) -> Column:
-    """A JSON value in its field's warehouse type, or null where it does not fit.
+def fitting_text(field: Field, json_type: Column, text: Column) -> Column:
+    """A JSON value as text to cast to its field's type, or null if it has the wrong form.
 
-    Ids and money may come as numbers or as text, and a text key may come as an integer. Money
-    is taken to two places with halves away from zero.
+    Ids and money may come as numbers or as text, and a text key may come as an integer.
 
     Args:
         json_type: The value's type, as `schema_of_variant` names it.
@@ -31,18 +30,16 @@ def typed_value(field: Field, json_type: Column, text: Column) -> Column:
     """
     is_text = json_type == "STRING"
     if field.kind is Kind.ID:
-        fitting = _number_text(text, json_type == "BIGINT", is_text, _DIGITS)
-    elif field.kind is Kind.MONEY:
-        fitting = _number_text(text, matches(json_type, _NUMBER_TYPES), is_text, _PLAIN_DECIMAL)
-    elif field.kind is Kind.TIME:
-        fitting = F.when(is_text & matches(text, _ISO_TIME), text)
-    elif field.kind is Kind.FLAG:
-        fitting = F.when(json_type == "BOOLEAN", text)
-    elif field.unique:
-        fitting = F.when(is_text | matches(json_type, _INTEGER_TYPES), text)
-    else:
-        fitting = F.when(is_text, text)
-    return fitting.try_cast(field.kind.value)
+        return _number_text(text, json_type == "BIGINT", is_text, _DIGITS)
+    if field.kind is Kind.MONEY:
+        return _number_text(text, matches(json_type, _NUMBER_TYPES), is_text, _PLAIN_DECIMAL)
+    if field.kind is Kind.TIME:
+        return F.when(is_text & matches(text, _ISO_TIME), text)
+    if field.kind is Kind.FLAG:
+        return F.when(json_type == "BOOLEAN", text)
+    if field.unique:
+        return F.when(is_text | matches(json_type, _INTEGER_TYPES), text)
+    return F.when(is_text, text)
 
 
 def _number_text(text: Column, is_number: Column, is_text: Column, pattern: str) -> Column:

@@ -23,22 +23,22 @@ from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import Tables
 from ledgerwatch.sources.tables import Table
 
-# Each trait has a handful of values. `*_uses` count the sender's other stored transactions.
+# Each trait has a handful of values, and is null where the sender's past is too short to tell.
+# `*_uses` count the sender's other stored transactions with the same payee or device.
 TRAITS = {
-    "amount": """CASE WHEN amount IS NULL OR amount <= 0 THEN 'no positive amount'
+    "amount": """CASE WHEN amount <= 0 THEN 'not positive'
                       WHEN z_score > 4 THEN 'over 4 deviations above usual'
                       WHEN z_score > 3 THEN 'over 3 deviations above usual'
                       WHEN z_score > 2 THEN 'over 2 deviations above usual'
-                      WHEN z_score IS NULL THEN 'no baseline' ELSE 'usual' END""",
-    "time": """CASE WHEN ts IS NULL THEN 'unknown'
-                    ELSE format_string('from %02d:00', hour(ts) DIV 3 * 3) END""",
+                      WHEN z_score <= 2 THEN 'usual' END""",
+    "time": "'from ' || lpad(string(hour(ts) DIV 3 * 3), 2, '0') || ':00'",
     "payee": """CASE WHEN to_account_id = from_account_id THEN 'same account'
                      WHEN payee_uses > 0 THEN 'paid before'
-                     WHEN z_score IS NULL THEN 'no baseline' ELSE 'new' END""",
+                     WHEN history_count > 0 THEN 'new' END""",
     "device": """CASE WHEN device_owner != account_owner
                           THEN if(device_uses > 0, 'foreign, used before', 'foreign and new')
                       WHEN device_uses > 0 THEN 'used before'
-                      WHEN z_score IS NULL THEN 'no baseline' ELSE 'new' END""",
+                      WHEN history_count > 0 THEN 'new' END""",
     "logins": """CASE WHEN failures >= 3 AND failures > successes THEN 'mostly failures'
                       WHEN failures > 0 AND successes = 0 THEN 'only a failure or two'
                       WHEN successes > 0 THEN 'successful' ELSE 'none that day' END""",
@@ -70,6 +70,7 @@ class Model:
             for cell in cells:
                 counts[cell[trait]] += cell.txn_count
             surprises[trait] = {v: math.log((txn_count + 1) / (n + 1)) for v, n in counts.items()}
+            surprises[trait][None] = 0.0
 
         scores = [(sum(surprises[t][cell[t]] for t in TRAITS), cell.txn_count) for cell in cells]
         threshold, above = 0.0, 0
@@ -80,7 +81,7 @@ class Model:
         return cls(surprises, math.log(txn_count + 1), threshold)
 
     def surprise(self, trait: str) -> Column:
-        known = [F.when(F.col(trait) == v, s) for v, s in self.surprises[trait].items()]
+        known = [F.when(F.col(trait).eqNullSafe(v), s) for v, s in self.surprises[trait].items()]
         return F.coalesce(*known, F.lit(self.unseen))
 
 
@@ -124,7 +125,9 @@ def _describe(
 ) -> DataFrame:
     """Add the traits. A stored transaction is no precedent for itself."""
     stored = history["transactions"]
-    owners = history["accounts"].selectExpr("account_id AS from_account_id", "customer_id AS account_owner")
+    owners = history["accounts"].selectExpr(
+        "account_id AS from_account_id", "customer_id AS account_owner"
+    )
     senders = amount_baselines(stored).join(owners, "from_account_id", "full")
     rows = with_z_score(transactions, senders)
     for name, other in {"payee_uses": "to_account_id", "device_uses": "device_id"}.items():

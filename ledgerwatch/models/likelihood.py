@@ -105,4 +105,5 @@ def train(training: DataFrame) -> LogisticRegressionModel:
 def score(held_out: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The examples with the model's chance of an alert."""
     scored = model.transform(held_out.withColumn("features", array_to_vector("traits")))
-    return scored.select("transaction_id", "label", vector_to_array("probability")[1].alias("score"))
+    chance = vector_to_array("probability")[1]
+    return scored.select("transaction_id", "label", chance.alias("score"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.analytics.customers import spending_profiles
 from ledgerwatch.schema import Tables
-from ledgerwatch.sources.scratch import counted_snapshot
+from ledgerwatch.sources.scratch import snapshot
 
 MEASURES = ("sent_count", "sent_amount", "total_balance")
 
@@ -19,19 +19,20 @@ _MAX_STARTS = 20
 def segment_customers(history: Tables, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each customer's measures and the `segment`, from 0, that k-means puts them in.
 
-    A start that leaves a segment empty is discarded, unless there are too few different points.
+    A start that leaves a segment empty is discarded. If there are no more different points than
+    segments, each is a segment of its own.
     """
-    profiles = spending_profiles(history).select("customer_id", *MEASURES)
-    profiles, customer_count = counted_snapshot(profiles)
-    if not customer_count:
-        return profiles.withColumn("segment", F.lit(0))
-
+    profiles = snapshot(spending_profiles(history).select("customer_id", *MEASURES))
     points = _with_points(profiles)
+    different = sorted(points.select("point").distinct().take(segments + 1))
+    if len(different) <= segments:
+        below = [(F.col("point") > F.lit(point)).cast("int") for (point,) in different]
+        return points.select(*profiles.columns, sum(below, F.lit(0)).alias("segment"))
+
     for start in range(seed, seed + _MAX_STARTS):
         k_means = KMeans(k=segments, seed=start, predictionCol="segment", maxIter=100, tol=0.005)
         model = k_means.fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == segments or used == points.select("point").distinct().count():
+        if all(model.summary.clusterSizes):
             return model.transform(points).select(*profiles.columns, "segment")
     raise RuntimeError(f"No start of k-means filled all {segments} segments")
 

@@ -18,10 +18,10 @@ def first_claims(
     """The rows that share no key with an earlier accepted row.
 
     A refused row claims none of its keys, so one verdict can hang on a whole chain of earlier
-    ones: of (1, A), (1, B), (2, B) the first and the third are accepted. Nearly all rows are
-    settled by joins alone, being first on all their keys or clashing with a row that is. The
-    rest are swept in task-sized ranges. A pass settles the first range and all that does not
-    hang on an earlier range, so a chain of any length costs at most one pass per range.
+    ones: of (1, A), (1, B), (2, B) the first and the third are accepted. Most rows share no key
+    at all, which an aggregate shows. The others are swept in task-sized ranges. A pass settles
+    the first range and all that does not hang on an earlier range, so a chain of any length
+    costs at most one pass per range.
 
     Args:
         keys: Non-null columns that must each be unique among the accepted rows.
@@ -31,39 +31,30 @@ def first_claims(
     Returns:
         The scope, order and keys of the accepted rows.
     """
-    if len(keys) == 1:
-        return rows.groupBy(*scope, *keys).agg(F.min(order).alias(order))
-
     columns = [*scope, order, *keys]
-    waiting = rows.select(*columns)
-    leads_all = " AND ".join(_lead_columns(keys))
-    leaders = _mark_leads(waiting, keys, order, scope).where(leads_all)
-    accepted = [snapshot(leaders.select(*columns))]
+    is_contested = " OR ".join(f"_first_{key} IS NOT NULL" for key in keys)
+    waiting, accepted = rows.select(*columns), []
     while True:
-        for key in keys:
-            waiting = lookup(waiting, accepted[-1].select(*scope, key), [*scope, key], "left_anti")
-        waiting, waiting_count = counted_snapshot(waiting)
-        ranges = range_count(waiting, waiting_count)
-        if waiting_count:
-            settled = _accept_within_ranges(waiting, ranges, keys, order, scope)
-            accepted.append(snapshot(settled.select(*columns)))
+        marked, count = counted_snapshot(_mark_rivals(waiting, keys, order, scope), is_contested)
+        accepted.append(marked.where(f"NOT ({is_contested})"))
+        waiting, ranges = marked.where(is_contested), range_count(marked, count)
+        if count:
+            accepted.append(snapshot(_accept_within_ranges(waiting, ranges, keys, order, scope)))
         if ranges == 1:
-            return union_all(accepted)
-
-
-def _lead_columns(keys: Sequence[str]) -> list[str]:
-    return [f"_leads_{key}" for key in keys]
+            return union_all(settled.select(*columns) for settled in accepted)
+        for key in keys:
+            taken = accepted[-1].select(*scope, key)
+            waiting = lookup(waiting, taken, [*scope, key], "left_anti").select(*columns)
 
 
-def _mark_leads(
+def _mark_rivals(
     rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]
 ) -> DataFrame:
-    """Tell for each key whether the row is the earliest with its value."""
+    """Add `_first_<key>`: the earliest of the rows that share the value, or null if none does."""
     marked = rows
-    for key, leads in zip(keys, _lead_columns(keys)):
-        earliest = rows.groupBy(*scope, key).agg(F.min(order).alias(leads))
-        marked = lookup(marked, earliest, [*scope, key])
-        marked = marked.withColumn(leads, F.expr(f"{leads} = {order}"))
+    for key in keys:
+        first = F.expr(f"if(count(*) > 1, min({order}), NULL) AS _first_{key}")
+        marked = lookup(marked, rows.groupBy(*scope, key).agg(first).dropna(), [*scope, key])
     return marked
 
 
@@ -79,6 +70,7 @@ def _accept_within_ranges(
         def accepts(*row: object) -> bool:
             values, leads, within = row[:key_count], row[key_count:], row[2 * key_count :]
             claims = [(index, value, within) for index, value in enumerate(values)]
+            # A value that turns up without its first row began in an earlier range.
             in_doubt.update(c for c, lead in zip(claims, leads) if not lead and c not in seen)
             seen.update(claims)
             if not taken.isdisjoint(claims):
@@ -89,6 +81,6 @@ def _accept_within_ranges(
 
         return accepts
 
-    ordered = in_ranges(_mark_leads(rows, keys, order, scope), ranges, [*scope, order])
-    inputs = [*keys, *_lead_columns(keys), *scope]
-    return sweep(ordered, new_decider, inputs, "_accepted").where("_accepted")
+    leads = {f"_leads_{key}": F.expr(f"coalesce(_first_{key} = {order}, true)") for key in keys}
+    ordered = in_ranges(rows.withColumns(leads), ranges, [*scope, order])
+    return sweep(ordered, new_decider, [*keys, *leads, *scope], "_accepted").where("_accepted")

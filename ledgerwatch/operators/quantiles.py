@@ -33,7 +33,8 @@ def exact_quantiles(
         position = f"({share} * (size - 1))"
         distance = f"greatest(through - copies - {position}, {position} - (through - 1), 0)"
         places = -share.as_tuple().exponent
-        return F.expr(f"{value} * CAST(1 - least({distance}, 1) AS decimal({places + 1}, {places}))")
+        weight = F.expr(f"1 - least({distance}, 1)").cast(f"decimal({places + 1}, {places})")
+        return F.col(value) * weight
 
     quantiles = [F.sum(part_of(share)).alias(name) for name, share in shares.items()]
     return lookup(placed, sizes, keys, "inner").groupBy(*keys).agg(*quantiles)

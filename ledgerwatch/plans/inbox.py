@@ -31,14 +31,15 @@ def validate_folders(inbox: DataFrame, history: Tables, output: str) -> Validati
     files. A folder is a column there, as a directory each would make millions of tiny files.
     """
     spark = inbox.sparkSession
-    batch = _parse(inbox, with_record=True)
+    batch = _parse(inbox, as_staged=True)
     validation = validate(batch, history, Options(scope=("folder_id",)))
 
     def write_clean(table: tuple[str, DataFrame]) -> None:
         name, rows = table
         clean = Table(spark, f"{output}/clean/{name}", rows.schema.toDDL())
         if clean.exists() or not rows.isEmpty():
-            clean.write(rows.hint("rebalance", "folder_id").sortWithinPartitions("folder_id", "seq"))
+            by_folder = rows.hint("rebalance", "folder_id")
+            clean.write(by_folder.sortWithinPartitions("folder_id", "seq"))
 
     run_each(spark, write_clean, validation.clean().items())
     schema = f"folder_id bigint, {QUARANTINE_SCHEMA}"
@@ -101,7 +102,7 @@ def _parse(inbox: DataFrame, **how: bool) -> dict[str, DataFrame]:
 def _failing_folders(spec: TableSpec, batch: Tables, history: Tables) -> DataFrame:
     """The `folder_id` of each file of one table that breaks a constraint, with repeats."""
     rows = batch[spec.name]
-    unfit = [F.expr("bad_values > 0"), *map(exceeds_limit, limited_fields(spec))]
+    unfit = [F.expr("size(unfit_fields) > 0"), *map(exceeds_limit, limited_fields(spec))]
     unfit += [F.isnull(field.name) for field in spec.unique_keys]
     failures = [rows.where(F.array_contains(F.array(*unfit), True))]
     failures += [_clashes(rows, history[spec.name], field.name) for field in spec.unique_keys]

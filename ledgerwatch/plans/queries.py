@@ -67,7 +67,8 @@ def load_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the batch's clean rows, and return the id, parent, money and time of each."""
     batch, history = read_dataset(spark, sf_dir)
     warehouse = _copy_of(history, *batch)
-    stages.run_load(validate(batch, history, Options(check_limits=True)).clean(), warehouse, _RUN_ID)
+    validation = validate(batch, history, Options(check_limits=True))
+    stages.run_load(validation.clean(), warehouse, _RUN_ID)
     loaded = warehouse.appended_by(_RUN_ID)
     outlines = stack_tables({spec.name: _outline(spec, loaded[spec.name]) for spec in DELIVERED})
     return outlines.select("table_name", "id", "parent_id", "national_id", "money", "ts")
@@ -140,7 +141,8 @@ def read_inbox_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_inbox_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objects of the delivered transaction files as typed rows, with their positions."""
-    return json_files.typed_rows(read_inbox(spark, sf_dir), TRANSACTIONS, ["folder_id"])
+    rows = json_files.typed_rows(read_inbox(spark, sf_dir), TRANSACTIONS, ["folder_id"])
+    return rows.withColumn("bad_values", F.size("unfit_fields")).drop("unfit_fields")
 
 
 def validate_inbox_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,10 +160,11 @@ def load_inbox_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_transactions_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored transactions after a trip through JSON in the delivery format."""
-    folder = scratch_path(spark, "export")
-    json_files.write_json_batch({"transactions": read_stored(spark, sf_dir)["transactions"]}, folder)
+    stored, folder = read_stored(spark, sf_dir)["transactions"], scratch_path(spark, "export")
+    json_files.write_json_batch({"transactions": stored}, folder)
     exported = json_files.delivered_table(spark, f"{folder}/transactions", TRANSACTIONS).read()
-    return exported.drop("seq").toDF(*TRANSACTIONS.columns).withColumnRenamed("ts", "ts_text")
+    rows = exported.drop("seq").toDF(*TRANSACTIONS.columns).withColumnRenamed("ts", "ts_text")
+    return rows.withColumn("amount", F.col("amount").cast(Kind.MONEY.value))
 
 
 def load_sql_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:

@@ -30,9 +30,15 @@ def quarantine_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA, ["table_name"])
 
 
-def read_clean(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The clean tables that a validation wrote to its output folder."""
+def alert_table(spark: SparkSession, output: str) -> Table:
+    """The alerts that an audit wrote to its output folder."""
+    return Table(spark, f"{output}/alerts", f"{ALERT_SCHEMA}, created_at timestamp_ntz")
+
+
+def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The clean tables and the alerts in an output folder: the batch for the next stage."""
     tables = {s.name: Table(spark, f"{output}/clean/{s.name}", s.staged_schema) for s in DELIVERED}
+    tables["alerts"] = alert_table(spark, output)
     return {name: table.read().drop("run_date") for name, table in tables.items() if table.exists()}
 
 
@@ -63,7 +69,7 @@ def run_audit(
     literal: bool = False,
 ) -> DataFrame:
     """Audit a batch, write its alerts even if there are none, and return them as written."""
-    alerts = Table(session_of(batch), output, f"{ALERT_SCHEMA}, created_at timestamp_ntz")
+    alerts = alert_table(session_of(batch), output)
     log.info("Raised %d alerts", alerts.write(audit(batch, history, policy, literal)))
     return alerts.read()
 

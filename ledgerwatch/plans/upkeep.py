@@ -78,11 +78,12 @@ class CurrentDevices:
         new = last.select("device_id", F.struct(*content).alias("new"))
         old = self.read().select("device_id", F.struct(*content).alias("old"))
         verified = F.expr("if(old.is_verified, true, new.is_verified)")
+        merged = F.coalesce(F.col("new").withField("is_verified", verified), "old")
         outcome = """CASE WHEN old IS NULL THEN 'INSERTED'
                           WHEN merged = old THEN 'UNCHANGED' ELSE 'UPDATED' END"""
         self._table.write(
             old.join(new, "device_id", "full")
-            .withColumn("merged", F.coalesce(F.col("new").withField("is_verified", verified), "old"))
+            .withColumn("merged", merged)
             .selectExpr("device_id", "merged.*", f"{outcome} AS outcome")
         )
 

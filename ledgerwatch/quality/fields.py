@@ -24,15 +24,12 @@ def missing_reason(field: Field) -> Column:
     """NULL, ZERO or BLANK where a key has no usable value, else null."""
     if field.kind is Kind.TEXT:
         return F.when(F.isnull(field.name), "NULL").when(is_blank(field.name), "BLANK")
-    return F.expr(f"CASE WHEN {field.name} IS NULL THEN 'NULL' WHEN {field.name} = 0 THEN 'ZERO' END")
+    return F.when(F.isnull(field.name), "NULL").when(F.expr(f"{field.name} = 0"), "ZERO")
 
 
-def key_fault(field: Field) -> Column:
-    """MISSING or FORMAT where a key is unusable, else null."""
-    fault = F.when(F.isnotnull(missing_reason(field)), "MISSING")
-    if field.pattern:
-        fault = fault.when(~matches(key_value(field), field.pattern), "FORMAT")
-    return fault
+def is_malformed(field: Field) -> Column:
+    """Whether a trimmed key fails to match its field's pattern."""
+    return ~matches(key_value(field), field.pattern)
 
 
 def limited_fields(spec: TableSpec) -> list[Field]:
@@ -64,10 +61,15 @@ def missing_keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def key_formats(field: Field, rows: DataFrame) -> DataFrame:
     """Each row's trimmed text key, and whether it is MISSING, of the wrong FORMAT or VALID."""
+    status = (
+        F.when(F.isnotnull(missing_reason(field)), "MISSING")
+        .when(is_malformed(field), "FORMAT")
+        .otherwise("VALID")
+    )
     return rows.select(
         "seq",
         key_value(field).alias(field.name),
-        F.coalesce(key_fault(field), F.lit("VALID")).alias("status"),
+        status.alias("status"),
         (~key_value(field).eqNullSafe(F.col(field.name))).alias("was_trimmed"),
     )
 

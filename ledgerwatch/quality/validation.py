@@ -2,7 +2,7 @@
 
 The verdict is the first of these that applies, and `field` names the first column at fault:
 
-    LIMIT      a value is too long or too large for the warehouse (only where asked for)
+    LIMIT      a value does not fit its column in the warehouse (only where asked for)
     MISSING    a key is null, blank or 0
     FORMAT     a key does not match its pattern
     DUPLICATE  an earlier CLEAN or EXISTS row has one of its unique keys
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.claims import first_claims
-from ledgerwatch.operators.joins import lookup, stack_tables
+from ledgerwatch.operators.joins import lookup, stack_tables, union_all
 from ledgerwatch.quality import fields
 from ledgerwatch.quality.references import parent_ids, references_of, without_parent
 from ledgerwatch.schema import DELIVERED, Field, Tables, TableSpec
@@ -35,6 +35,9 @@ from ledgerwatch.sources.datasets import no_history, session_of
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 from ledgerwatch.sources.tables import empty_table
 
+_IS_SOUND = "_unfit IS NULL AND _orphan IS NULL"
+_OWN_BID = f"if({_IS_SOUND}, seq, NULL)"
+
 
 @dataclass(frozen=True)
 class Options:
@@ -133,49 +136,49 @@ def judge_table(
     if stored is None:
         stored = empty_table(rows.sparkSession, spec.stored_schema)
     keys = {f"_key_{field.name}": field for field in spec.unique_keys}
-    marked = rows.withColumns(
-        {
-            "_unfit": _first_unfit_field(spec, options),
-            **{key: fields.key_value(field) for key, field in keys.items()},
-        }
-    )
+    values = {key: fields.key_value(field) for key, field in keys.items()}
+    marked = rows.withColumns({"_unfit": _first_unfit_field(spec, rows, options), **values})
     marked = _mark_orphans(spec, marked, parents, options.row_key)
 
-    sound = marked.where("_unfit IS NULL AND _orphan IS NULL")
-    winners = first_claims(sound, list(keys), "seq", options.scope)
+    bids = _bids(marked, list(keys), options.scope)
     for key, field in keys.items():
-        claims = _claims(winners, key, field, stored, options)
-        marked = lookup(marked, claims, [*options.scope, key])
+        taken = stored.select(values[key] if options.trim_stored else field.name).toDF(key)
+        marked = _mark_claims(marked, bids, taken, key, options.scope)
 
     is_late = {key: f"{key}_winner < seq" for key in keys}
     duplicates = [_finding(is_late[key], "DUPLICATE", field) for key, field in keys.items()]
     orphans = [_finding(f"_orphan = {n}", "ORPHAN", f) for n, f in enumerate(spec.references)]
     clashes = [_finding(f"{key}_stored", "EXISTS", field) for key, field in keys.items()]
-    earlier_winners = [f"if({is_late[key]}, {key}_winner, NULL)" for key in keys]
-    return marked.withColumn(
-        "_finding", F.coalesce("_unfit", *duplicates, *orphans, *clashes)
-    ).selectExpr(
+    winners = [f"if({is_late[key]}, {key}_winner, NULL)" for key in keys]
+    winners += [f"_key_{spec.id}_winner", _OWN_BID]
+    judged = marked.withColumn("_finding", F.coalesce("_unfit", *duplicates, *orphans, *clashes))
+    return judged.selectExpr(
         *rows.columns,
         "coalesce(_finding.verdict, 'CLEAN') AS verdict",
         "_finding.field",
-        f"coalesce({', '.join(earlier_winners)}, _key_{spec.id}_winner) AS winner",
+        f"coalesce({', '.join(winners)}) AS winner",
     )
 
 
-def _finding(condition: str, verdict: str, field: Field) -> Column:
-    return F.expr(f"if({condition}, struct('{verdict}' AS verdict, '{field.name}' AS field), NULL)")
+def _finding(condition: Column | str, verdict: str, field: Field) -> Column:
+    condition = F.expr(condition) if isinstance(condition, str) else condition
+    return F.when(condition, F.expr(f"struct('{verdict}' AS verdict, '{field.name}' AS field)"))
 
 
-def _first_unfit_field(spec: TableSpec, options: Options) -> Column:
-    limited = fields.limited_fields(spec) if options.check_limits else []
-    faults = [(f, F.when(fields.exceeds_limit(f, trimmed=f.unique), "LIMIT")) for f in limited]
-    faults += [(f, fields.key_fault(f)) for f in spec.keys]
-    return F.coalesce(
-        *[
-            F.when(F.isnotnull(fault), F.struct(fault.alias("verdict"), F.lit(f.name).alias("field")))
-            for f, fault in faults
-        ]
-    )
+def _first_unfit_field(spec: TableSpec, rows: DataFrame, options: Options) -> Column:
+    """The `verdict` and `field` of the first fault that the row alone shows, or null."""
+    tests = []
+    if options.check_limits:
+        limited = fields.limited_fields(spec)
+        tests += [(fields.exceeds_limit(f, trimmed=f.unique), "LIMIT", f) for f in limited]
+        # Reading JSON has made nulls of such values. A null key is reported as MISSING.
+        read = [f for f in spec.fields if f not in spec.keys and "unfit_fields" in rows.columns]
+        tests += [(f"array_contains(unfit_fields, '{f.name}')", "LIMIT", f) for f in read]
+    for field in spec.keys:
+        tests.append((F.isnotnull(fields.missing_reason(field)), "MISSING", field))
+        if field.pattern:
+            tests.append((fields.is_malformed(field), "FORMAT", field))
+    return F.coalesce(*[_finding(*test) for test in tests])
 
 
 def _mark_orphans(
@@ -189,14 +192,33 @@ def _mark_orphans(
     return rows.join(first, list(row_key), "left")
 
 
-def _claims(
-    winners: DataFrame, key: str, field: Field, stored: DataFrame, options: Options
+def _bids(rows: DataFrame, keys: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """Every row's keys and `seq`, and the `bid` of each row that may win them: the lowest does."""
+    if len(keys) == 1:
+        return rows.withColumn("bid", F.expr(_OWN_BID))
+    accepted = first_claims(rows.where(_IS_SOUND), keys, "seq", scope)
+    return union_all([rows.select(*scope, *keys, "seq"), accepted.withColumnRenamed("seq", "bid")])
+
+
+def _mark_claims(
+    rows: DataFrame, bids: DataFrame, taken: DataFrame, key: str, scope: Sequence[str]
 ) -> DataFrame:
-    """For each claimed value of a key: the order of its winner, and whether it is stored."""
-    value = fields.key_value(field) if options.trim_stored else F.col(field.name)
-    taken = stored.select(value.alias(key)).distinct().withColumn(f"{key}_stored", F.lit(True))
-    claims = winners.selectExpr(*options.scope, key, f"seq AS {key}_winner")
-    return lookup(claims, taken, [key]) if options.scope else claims.join(taken, key, "left")
+    """Add `<key>_stored`, and for a value that several rows have its `<key>_winner`.
+
+    Only the few values that are repeated or stored are joined back to the rows.
+    """
+    contest = [F.expr(f"min(bid) AS {key}_winner"), F.expr("count(seq) AS _rivals")]
+    taken = taken.withColumn(f"{key}_stored", F.lit(True))
+    if scope:
+        repeated = bids.groupBy(*scope, key).agg(*contest).where("_rivals > 1").drop("_rivals")
+        return lookup(lookup(rows, repeated, [*scope, key]), taken.distinct(), [key])
+    claims = (
+        union_all([bids.select(key, "seq", "bid"), taken])
+        .groupBy(key)
+        .agg(*contest, F.expr(f"any({key}_stored) AS {key}_stored"))
+        .where(f"_rivals > if({key}_stored, 0, 1)")
+    )
+    return lookup(rows, claims.drop("_rivals"), [key])
 
 
 def _generations(specs: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
@@ -232,11 +254,11 @@ def _name_absent_parents(spec: TableSpec, rows: DataFrame, judged: Tables) -> Da
 
 def _drop_copied_originals(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Stop keeping each row that equals a rejected one; only a DUPLICATE can equal a CLEAN row."""
-    values = [(fields.key_value(f) if f.unique else F.col(f.name)).alias(f.name) for f in spec.fields]
+    values = [fields.key_value(field) if field.unique else field.name for field in spec.fields]
     rows = rows.withColumn("_content", F.struct(*values))
-    copies = rows.where("verdict = 'DUPLICATE'").selectExpr("_content", "true AS _copied").distinct()
+    copies = rows.where("verdict = 'DUPLICATE'").selectExpr("_content", "true AS _copied")
     return (
-        lookup(rows, copies, ["_content"])
+        lookup(rows, copies.distinct(), ["_content"])
         .withColumn("is_kept", F.expr("is_kept AND _copied IS NULL"))
         .drop("_content", "_copied")
     )

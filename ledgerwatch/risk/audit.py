@@ -68,7 +68,9 @@ def stored_with_context(history: Tables, policy: Policy = Policy()) -> DataFrame
     return rows.withColumn("daily_total", F.expr("if(ts IS NULL, 0, running_amount)"))
 
 
-def missed_alerts(history: Tables, stored_alerts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def missed_alerts(
+    history: Tables, stored_alerts: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """The alerts that the rules raise on the history and that are not stored yet."""
     alerts = raise_alerts(stored_with_context(history, policy), policy.rules())
     raised = stored_alerts.select("transaction_id", "alert_type").distinct()

@@ -63,15 +63,16 @@ def daily_spend(transactions: DataFrame) -> DataFrame:
 
 
 def stored_spend(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The stored daily spend over the span of dates that the transactions fall in.
+    """The stored daily spend on the dates of the transactions.
 
-    In a warehouse, the months outside that span are not read.
+    In a warehouse, the months without such a date are not even read.
     """
-    dates = transactions.selectExpr("min(date(ts)) AS first", "max(date(ts)) AS last")
-    first, last = dates.select("first").scalar(), dates.select("last").scalar()
+    dates = transactions.selectExpr("date(ts) AS txn_date").distinct()
     if MONTH in stored.columns:
-        stored = stored.where(F.col(MONTH).between(F.trunc(first, "month"), last))
-    return daily_spend(stored.where(F.to_date("ts").between(first, last)))
+        months = dates.selectExpr("collect_set(trunc(txn_date, 'month'))").scalar()
+        stored = stored.where(F.array_contains(months, F.col(MONTH)))
+    # One row per calendar date, however large the batch.
+    return daily_spend(stored.join(F.broadcast(dates), F.expr("date(ts) = txn_date"), "left_semi"))
 
 
 def with_owner(transactions: DataFrame, owners: DataFrame) -> DataFrame:

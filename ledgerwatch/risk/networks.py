@@ -35,7 +35,8 @@ def identity_clusters(customers: DataFrame, stored: DataFrame) -> DataFrame:
 def device_groups(history: Tables) -> DataFrame:
     """The customers who own, log in on or pay from the same devices, in connected groups."""
     paid_from = history["transactions"].select("from_account_id", "device_id").distinct()
-    sources = [history["devices"], history["auth_logs"], with_sender(paid_from, history["accounts"])]
+    paid_from = with_sender(paid_from, history["accounts"])
+    sources = [history["devices"], history["auth_logs"], paid_from]
     uses = union_all(rows.select("customer_id", "device_id") for rows in sources)
     uses = snapshot(uses.dropna().distinct())
 
@@ -54,7 +55,8 @@ def reached_accounts(history: Tables, policy: Policy = Policy()) -> DataFrame:
     The money is followed through any number of later transfers above the high-value limit.
     """
     large = history["transactions"].where(
-        f"amount > {policy.high_value_limit} AND ts IS NOT NULL AND from_account_id != to_account_id"
+        f"amount > {policy.high_value_limit} AND ts IS NOT NULL"
+        " AND from_account_id != to_account_id"
     )
     alerted = history["alerts"].where("alert_level = 'HIGH'")
     alerted = alerted.selectExpr("transaction_id", "true AS alerted").distinct()

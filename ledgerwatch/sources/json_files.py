@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.json_values import delivered_columns, typed_value
-from ledgerwatch.schema import DELIVERED, SPECS, STORED, Kind, Tables, TableSpec
+from ledgerwatch.functions.json_values import delivered_columns, fitting_text
+from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
 from ledgerwatch.session import run_each
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import session_of
@@ -28,13 +28,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_ANY_OBJECT = "struct<_unused: string>"
-_WHOLE_OBJECT = "map<string, variant>"
 
 
 def with_record_count(delivered_files: DataFrame) -> DataFrame:
     """Add the number of objects in `content`: null unless it is one array of objects."""
-    parsed = _with_objects(delivered_files, _ANY_OBJECT)
+    parsed = _with_objects(delivered_files)
     return parsed.withColumn("record_count", F.array_size("_objects")).drop("_objects")
 
 
@@ -61,32 +59,23 @@ def typed_rows(
     keep: Sequence[str] = (),
     *,
     text_as_written: bool = False,
-    with_record: bool = False,
+    as_staged: bool = False,
 ) -> DataFrame:
     """One typed row per object of the table's readable files, with its `position` from 0.
 
-    A value that does not fit its column becomes null and is counted in `bad_values`.
+    A value that does not fit its column becomes null and is named in `unfit_fields`.
 
     Args:
         delivered_files: `file_name` and `content` of any files.
         keep: Columns of a file to repeat on its rows.
         text_as_written: Let any value fit a text column, spelled as in the file.
-        with_record: Add the whole object, unknown fields included, as `record_json`.
+        as_staged: Keep more for validation: oversized money, and the whole object, unknown
+            fields included, as `record_json`.
     """
     own = delivered_files.where(F.col("file_name") == spec.file_name).select(*keep, "content")
     if text_as_written:
         own = own.withColumn("content", _quote_numbers_in_text_fields(spec))
-    parsed = _with_objects(own, _object_type(spec))
-    parts = [F.col("_objects").alias("object")]
-    if with_record:
-        whole = F.from_json("content", f"array<{_WHOLE_OBJECT}>")
-        parts.append(F.coalesce(whole, F.array()).alias("whole"))
-    items = parsed.select(*keep, F.posexplode(F.arrays_zip(*parts)).alias("position", "item"))
-    record = ["coalesce(to_json(item.whole), to_json(item.object)) AS record_json"]
-    objects = items.selectExpr(
-        *keep, "bigint(position) AS position", "item.object", *(record if with_record else [])
-    )
-    return _typed(objects, spec, text_as_written)
+    return _typed(_objects(own, spec.fields, as_staged), spec, text_as_written, as_staged)
 
 
 def delivered_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
@@ -135,42 +124,53 @@ def _read_array_file(spark: SparkSession, path: str, spec: TableSpec | None) ->
     if with_record_count(file).where("record_count IS NOT NULL").isEmpty():
         log.error("%s is not one JSON array of objects, and counts as empty", path)
     if spec is None:
-        objects = _with_objects(file, _WHOLE_OBJECT).select(F.posexplode("_objects"))
-        return objects.selectExpr("bigint(pos) AS seq", "to_json(col) AS record_json")
+        return _objects(file, (), with_record=True).selectExpr("position AS seq", "record_json")
     named = file.withColumn("file_name", F.lit(spec.file_name))
-    return typed_rows(named, spec, with_record=True).withColumnRenamed("position", "seq")
+    return typed_rows(named, spec, as_staged=True).withColumnRenamed("position", "seq")
 
 
 def _typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     no_order = f"raise_error('A line of {spec.name} is not a JSON object with a seq')"
-    parsed = F.from_json("value", _object_type(spec, "seq: bigint"), _STRICT_JSON)
+    parsed = F.from_json("value", _object_type(spec.fields, "seq: bigint"), _STRICT_JSON)
     objects = lines.withColumn("object", parsed).selectExpr(
         f"coalesce(object.seq, {no_order}) AS seq", "object", "value AS record_json"
     )
-    return _typed(objects, spec, text_as_written=False)
+    return _typed(objects, spec, text_as_written=False, as_staged=True)
+
+
+def _objects(delivered_files: DataFrame, fields: Sequence[Field], with_record: bool) -> DataFrame:
+    """Replace `content` by one row per `object` with its `position`, and maybe `record_json`."""
+    keep = [name for name in delivered_files.columns if name != "content"]
+    parts, columns = ["_objects AS object"], ["bigint(pos) AS position", "col.object"]
+    if with_record:
+        whole = "from_json(content, 'array<map<string, variant>>')"
+        parts.append(f"coalesce({whole}, array()) AS whole")
+        columns.append("coalesce(to_json(col.whole), to_json(col.object)) AS record_json")
+    items = F.posexplode(F.arrays_zip(*map(F.expr, parts)))
+    return _with_objects(delivered_files, fields).select(*keep, items).selectExpr(*keep, *columns)
 
 
-def _object_type(spec: TableSpec, *others: str) -> str:
-    return f"struct<{', '.join([*others, *[f'{f.delivered}: variant' for f in spec.fields]])}>"
+def _object_type(fields: Sequence[Field], other: str) -> str:
+    return f"struct<{', '.join([other, *[f'{f.delivered}: variant' for f in fields]])}>"
 
 
-def _with_objects(delivered_files: DataFrame, object_type: str) -> DataFrame:
-    """Add `_objects`: the parsed content, or null unless it is exactly one array of objects.
+def _with_objects(delivered_files: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Add `_objects`: the given fields of each, or null unless `content` is one array of objects.
 
     On its own `from_json` takes a lone object for an array and ignores text after the end. So
-    the content is parsed as one field of an envelope, followed by a seal that it cannot forge.
+    the content is parsed as the first of two parts, of which the second is a seal made from its
+    hash. The seal is found in its place only if the content was exactly one value.
     """
     sealed = delivered_files.withColumn("_seal", F.xxhash64("content"))
-    envelope = F.expr("""'{"objects":' || content || ',"seal":' || _seal || '}'""")
-    schema = f"objects array<{object_type}>, seal bigint, corrupt string"
+    envelope = F.expr("""'{"parts":[' || content || ',[{"_seal":' || _seal || '}]]}'""")
+    schema = f"parts array<array<{_object_type(fields, '_seal: string')}>>, corrupt string"
     is_whole = """
-        _parsed.seal = _seal AND _parsed.corrupt IS NULL
-        AND forall(_parsed.objects, object -> object IS NOT NULL)
-        AND endswith(btrim(content, ' \t\r\n'), ']')
+        _parsed.corrupt IS NULL AND get(get(_parsed.parts, 1), 0)._seal = string(_seal)
+        AND forall(_parsed.parts[0], object -> object IS NOT NULL)
     """
     return (
         sealed.withColumn("_parsed", F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("_objects", F.expr(f"if({is_whole}, _parsed.objects, NULL)"))
+        .withColumn("_objects", F.expr(f"if({is_whole}, _parsed.parts[0], NULL)"))
         .drop("_seal", "_parsed")
     )
 
@@ -181,8 +181,10 @@ def _quote_numbers_in_text_fields(spec: TableSpec) -> Column:
     return F.regexp_replace("content", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
-def _typed(objects: DataFrame, spec: TableSpec, text_as_written: bool) -> DataFrame:
-    """Replace the `object` of variants by the table's columns and `bad_values`."""
+def _typed(
+    objects: DataFrame, spec: TableSpec, text_as_written: bool, as_staged: bool
+) -> DataFrame:
+    """Replace the `object` of variants by the table's columns and `unfit_fields`."""
     others = [name for name in objects.columns if name != "object"]
     described = objects.selectExpr(
         *others,
@@ -193,6 +195,9 @@ def _typed(objects: DataFrame, spec: TableSpec, text_as_written: bool) -> DataFr
     for field in spec.fields:
         json_type, text = F.col(f"_{field.name}_type"), F.col(f"_{field.name}_text")
         as_written = text_as_written and field.kind is Kind.TEXT
-        values[field.name] = text if as_written else typed_value(field, json_type, text)
-    unfit = " + ".join(f"if({name} IS NULL AND _{name}_type != 'VOID', 1, 0)" for name in values)
-    return described.withColumns(values).selectExpr(*others, *values, f"{unfit} AS bad_values")
+        value = text if as_written else fitting_text(field, json_type, text)
+        column_type = field.kind.staged_type if as_staged else field.kind.value
+        values[field.name] = value.try_cast(column_type)
+    names = [f"if({name} IS NULL AND _{name}_type != 'VOID', '{name}', NULL)" for name in values]
+    unfit = f"array_except(array({', '.join(names)}), array(string(NULL))) AS unfit_fields"
+    return described.withColumns(values).selectExpr(*others, *values, unfit)

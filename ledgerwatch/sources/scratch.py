@@ -55,10 +55,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.escape(path))
 
 
-def counted_snapshot(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A snapshot and its number of rows, counted while they are written."""
+def counted_snapshot(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """A snapshot, and how many of its rows meet a condition, counted while they are written."""
     written = Observation()
-    saved = snapshot(rows.observe(written, F.expr("count(*) AS row_count")))
+    saved = snapshot(rows.observe(written, F.expr(f"count_if({where}) AS row_count")))
     return saved, written.get["row_count"]
 
 

@@ -45,12 +45,12 @@ class _Folder:
         markers = files.find(self.spark, self.path, f"{pattern}/_SUCCESS")
         return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, folders: Sequence[str], schema: str) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [files.escape(f"{self.path}/{folder}") for folder in folders]
-        return reader.load(paths, self.format).drop("run", "version")
+        return reader.load(paths, self.format).drop("version")
 
 
 class Table(_Folder):
@@ -71,7 +71,7 @@ class Table(_Folder):
 
     def read(self) -> DataFrame:
         """The rows of the last finished write; none before the first."""
-        return self._load(self._complete("version=*")[-1:])
+        return self._load(self._complete("version=*")[-1:], self.schema)
 
 
 class DatedTable(Table):
@@ -89,7 +89,7 @@ class DatedTable(Table):
             version, date = folder.split("/")
             if version in complete:
                 latest[date] = folder
-        return self._load(list(latest.values()))
+        return self._load(list(latest.values()), self.schema)
 
 
 class RunTable(_Folder):
@@ -101,10 +101,14 @@ class RunTable(_Folder):
 
     def read(self, without_run: str | int | None = None) -> DataFrame:
         """The rows of all runs, or of all but one."""
+        return self.read_with_run(without_run).drop("run")
+
+    def read_with_run(self, without_run: str | int | None = None) -> DataFrame:
+        """The same rows, each with the id of its `run` as text."""
         latest = {folder.split("/")[0]: folder for folder in self._complete("run=*/version=*")}
         if without_run is not None:
             latest.pop(self._name(without_run), None)
-        return self._load(list(latest.values()))
+        return self._load(list(latest.values()), f"{self.schema}, run string")
 
     @staticmethod
     def _name(run_id: str | int) -> str:

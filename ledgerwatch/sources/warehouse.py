@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.schema import STORED, TRANSACTIONS, Tables, TableSpec
 from ledgerwatch.session import run_each
 from ledgerwatch.sources.datasets import LazyTables, session_of
@@ -44,6 +45,10 @@ class Warehouse:
         parts = {spec.name: self._table(spec).part(run_id) for spec in STORED}
         return {name: part.read().drop(MONTH) for name, part in parts.items() if part.exists()}
 
+    def origins(self) -> DataFrame:
+        """The `table_name` and the `run` of every stored row; no column is read for it."""
+        return stack_tables({s.name: self._table(s).read_with_run().select("run") for s in STORED})
+
     def append(self, spec: TableSpec, rows: DataFrame, run_id: str) -> int:
         """Add a run's rows to a table, all of them or none, and return their number."""
         order = "seq" if "seq" in rows.columns else "bigint(NULL) AS seq"

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwatch.session import run_each
@@ -38,8 +37,8 @@ def portions(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """
     shares = [number / count for number in range(1, count)]
     cuts = rows.approxQuantile(order, shares, 0.01) or [0] * len(shares)
-    reached = [F.lit(False), *[F.col(order) <= int(cut) for cut in cuts], F.lit(True)]
-    return [rows.where(~before & within) for before, within in pairwise(reached)]
+    reached = ["false", *[f"{order} <= {int(cut)}" for cut in cuts], "true"]
+    return [rows.where(f"NOT {before} AND {within}") for before, within in pairwise(reached)]
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -61,7 +61,7 @@ class FileIngest:
             spec: RunTable(
                 spark,
                 f"{path}/{spec.name}",
-                f"{origin}, position bigint, {spec.stored_schema}, bad_values int",
+                f"{origin}, position bigint, {spec.stored_schema}, unfit_fields array<string>",
             )
             for spec in DELIVERED
         }
@@ -126,6 +126,6 @@ class DailyDeliveries:
 
     def report(self) -> DataFrame:
         """The reports of all deliveries so far, by `run_date`."""
-        reports = reports_of(self._warehouse).read()
-        dated = reports.selectExpr("try_cast(run_id AS date) AS run_date", "*")
-        return dated.where("run_date IS NOT NULL").drop("run_id")
+        reports = reports_of(self._warehouse).read_with_run()
+        dated = reports.selectExpr("try_cast(run AS date) AS run_date", "*")
+        return dated.where("run_date IS NOT NULL").drop("run")

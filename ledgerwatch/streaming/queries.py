@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import union_all
 from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged
@@ -95,8 +96,8 @@ def stream_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.from_history(history, scratch_path(spark, "warehouse"))
     job = DailyDeliveries(warehouse, scratch_path(spark, "deliveries"))
     job.land(batch)
-    dates = union_all(rows.selectExpr("run_date", "unix_date(run_date) AS day") for rows in batch.values())
-    for announced in portions(snapshot(dates.distinct()), "day", PORTIONS):
+    dates = snapshot(union_all(rows.select("run_date") for rows in batch.values()).distinct())
+    for announced in portions(dates.withColumn("day", F.unix_date("run_date")), "day", 2):
         job.announcements.land(announced.drop("day"))
         job.run()
     return job.report()

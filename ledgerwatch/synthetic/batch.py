@@ -190,8 +190,6 @@ def _per_customer(spark: SparkSession, recipe: Recipe, table: str) -> DataFrame:
     """The `seq` and `customer_id` of a table with one to three rows per customer row."""
     family = recipe.families(table)
     children = f"sequence({family.first_child('seq')}, {family.first_child('seq + 1')} - 1)"
-    return (
-        _numbered(spark, recipe.customers)
-        .selectExpr(f"{recipe.ids('customers').of('seq')} AS customer_id", f"{children} AS children")
-        .selectExpr("explode(children) AS seq", "customer_id")
-    )
+    customer_id = f"{recipe.ids('customers').of('seq')} AS customer_id"
+    parents = _numbered(spark, recipe.customers).selectExpr(customer_id, f"{children} AS children")
+    return parents.selectExpr("explode(children) AS seq", "customer_id")
