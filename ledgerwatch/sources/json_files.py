@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_values import delivered_columns, fitting_text
 from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
-from ledgerwatch.session import run_each
+from ledgerwatch.session import run_each, shuffle_partitions
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import session_of
 from ledgerwatch.sources.tables import Table
@@ -161,7 +161,9 @@ def _with_objects(delivered_files: DataFrame, fields: Sequence[Field] = ()) -> D
     the content is parsed as the first of two parts, of which the second is a seal made from its
     hash. The seal is found in its place only if the content was exactly one value.
     """
-    sealed = delivered_files.withColumn("_seal", F.xxhash64("content"))
+    # Parsing costs far more than moving the text, and compressed files hide how uneven it is.
+    spread = delivered_files.repartition(shuffle_partitions(delivered_files.sparkSession))
+    sealed = spread.withColumn("_seal", F.xxhash64("content"))
     envelope = F.expr("""'{"parts":[' || content || ',[{"_seal":' || _seal || '}]]}'""")
     schema = f"parts array<array<{_object_type(fields, '_seal: string')}>>, corrupt string"
     is_whole = """

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.schema import STORED, TRANSACTIONS, Tables, TableSpec
 from ledgerwatch.session import run_each
+from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import LazyTables, session_of
-from ledgerwatch.sources.tables import RunTable
+from ledgerwatch.sources.tables import RunTable, empty_table
 
 MONTH = "txn_month"
 """Transactions are split by month: late rows would scatter every run over many small dates."""
 
-_IMPORT_RUN = "imported-history"
+_FIRST_RUN = "initial-state"
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,17 @@ class Warehouse:
         warehouse = cls(session_of(history), path)
         run_each(
             warehouse.spark,
-            lambda spec: warehouse.append(spec, history[spec.name], _IMPORT_RUN),
+            lambda spec: warehouse.append(spec, history[spec.name], _FIRST_RUN),
             [spec for spec in STORED if spec.name in history],
         )
         return warehouse
 
+    def create_tables(self) -> None:
+        """Write the tables that are absent, without rows."""
+        for spec in STORED:
+            if not files.exists(self.spark, self._table(spec).path):
+                self.append(spec, empty_table(self.spark, spec.stored_schema), _FIRST_RUN)
+
     def read(self, without_run: str | None = None) -> Tables:
         """All six tables, each as it is when first used, optionally without one run's rows."""
         return LazyTables(STORED, lambda spec: self._table(spec).read(without_run).drop("seq"))

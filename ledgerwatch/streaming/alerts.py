@@ -86,8 +86,11 @@ class DailyLimitAlerts:
             F.max(self._policy.lifts_daily_limit()).alias("was_strong"),
         )
 
+        # One row per calendar date, however large the portion.
+        dates = F.broadcast(rows.select("txn_date").distinct())
+        before = self._added.read(without_run=number)
         earlier = (
-            self._added.read(without_run=number)
+            lookup(before, dates, ["txn_date"], "left_semi", match_nulls=True)
             .groupBy(*_DAY)
             .agg(F.sum("spent").alias("spent"), F.max("was_strong").alias("was_strong"))
         )

@@ -40,6 +40,8 @@ class UniqueTransactions:
     def take(self, portion: DataFrame, number: int) -> None:
         earlier = [self._stored, self.accepted.read(without_run=number)]
         taken = union_all(rows.select("transaction_id") for rows in earlier)
+        # A small portion is broadcast here, and the history is then scanned but not shuffled.
+        taken = taken.join(portion.select("transaction_id").distinct(), "transaction_id", "semi")
         judged = snapshot(judge_table(TRANSACTIONS.without_references(), portion, stored=taken))
         rejected = quarantine_rows(TRANSACTIONS, judged, "seq")
         write_parts(

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from ledgerwatch.plans.queries import load_sql_database
 from ledgerwatch.schema import DEVICES, STORED
 from ledgerwatch.sources.database import Database
 from ledgerwatch.sources.datasets import read_stored
@@ -97,6 +98,12 @@ def test_a_database_table_takes_all_rows_once_or_none(spark, database):
     assert database.read()["alerts"].count() == 0
 
 
+def test_empty_tables_are_profiled_as_zeros(spark, tmp_path):
+    profiles = load_sql_database(spark, str(tmp_path))
+
+    assert rows_of(profiles, "row_count", "null_count", "distinct_count") == bag([(0, 0, 0)] * 39)
+
+
 def test_an_unreachable_database_is_an_error(spark):
     with pytest.raises(Py4JJavaError, match="not found"):
         Database(spark, "jdbc:derby:memory:absent").load({})
