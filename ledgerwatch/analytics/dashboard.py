@@ -111,7 +111,7 @@ def histogram(transactions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     def edge(number: str) -> str:
         return f"double({low}BD * {bins} + {high - low}BD * ({number})) / {100 * max(bins, 1)}"
 
-    full_bins = f"(cents - {low}BD) * {bins} DIV {max(high - low, 1)}"
+    full_bins = f"(cents - {low}) * {bins} DIV {max(high - low, 1)}"
     placed = cents.selectExpr(f"least({full_bins} + 1, {bins}) AS bin", "cents")
     every_bin = transactions.sparkSession.range(1, bins + 1, numPartitions=1).toDF("bin")
     counts = union_all([placed, every_bin]).groupBy("bin").agg(F.count("cents").alias("txn_count"))

@@ -5,46 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.text import matches, strip
+from ledgerwatch.functions.text import SPACE
 from ledgerwatch.functions.times import iso_text
 from ledgerwatch.schema import Field, Kind, TableSpec
 
 # The forms in which ids, money and times may be delivered as text.
-_DIGITS = r"\d+"
-_PLAIN_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)"
-_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
+_DIGITS = rf"\A{SPACE}*+(\d++){SPACE}*+\z"
+_PLAIN_DECIMAL = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)){SPACE}*+\z"
+_ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)\z"
 
 # How `schema_of_variant` names JSON numbers. An integer beyond 64 bits is a wide decimal.
-_NUMBER_TYPES = r"BIGINT|DOUBLE|DECIMAL.*"
-_INTEGER_TYPES = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
+_NUMBER_TYPES = r"^(BIGINT|DOUBLE|DECIMAL)"
+_INTEGER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
 
+# Per kind: the JSON types that are taken as they are, and the form that text must have.
+_ACCEPTED = {
+    Kind.ID: ("^BIGINT", _DIGITS),
+    Kind.MONEY: (_NUMBER_TYPES, _PLAIN_DECIMAL),
+    Kind.TIME: (None, _ISO_TIME),
+    Kind.FLAG: ("^BOOLEAN", None),
+    Kind.TEXT: ("^STRING", None),
+}
 
-def fitting_text(field: Field, json_type: Column, text: Column) -> Column:
-    """A JSON value as text to cast to its field's type, or null if it has the wrong form.
+
+def fitting_text(field: Field, json_type: str, text: str) -> Column:
+    """A JSON value as text that casts to its field's type only if it has an accepted form.
 
     Ids and money may come as numbers or as text, and a text key may come as an integer.
 
     Args:
-        json_type: The value's type, as `schema_of_variant` names it.
-        text: The value cast to a string.
+        json_type: The column with the value's type, as `schema_of_variant` names it.
+        text: The column with the value cast to a string.
     """
-    is_text = json_type == "STRING"
-    if field.kind is Kind.ID:
-        return _number_text(text, json_type == "BIGINT", is_text, _DIGITS)
-    if field.kind is Kind.MONEY:
-        return _number_text(text, matches(json_type, _NUMBER_TYPES), is_text, _PLAIN_DECIMAL)
-    if field.kind is Kind.TIME:
-        return F.when(is_text & matches(text, _ISO_TIME), text)
-    if field.kind is Kind.FLAG:
-        return F.when(json_type == "BOOLEAN", text)
-    if field.unique:
-        return F.when(is_text | matches(json_type, _INTEGER_TYPES), text)
-    return F.when(is_text, text)
-
-
-def _number_text(text: Column, is_number: Column, is_text: Column, pattern: str) -> Column:
-    stripped = strip(text)
-    return F.when(is_number, text).when(is_text & matches(stripped, pattern), stripped)
+    types, form = _ACCEPTED[field.kind]
+    if field.kind is Kind.TEXT and field.unique:
+        types += f"|{_INTEGER_TYPES}"
+    as_it_is = f"WHEN {json_type} RLIKE r'{types}' THEN {text}" if types else ""
+    as_text = f"WHEN {json_type} = 'STRING' THEN regexp_extract({text}, r'{form}')" if form else ""
+    return F.expr(f"CASE {as_it_is} {as_text} END")
 
 
 def delivered_columns(spec: TableSpec) -> list[Column]:

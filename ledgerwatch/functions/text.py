@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
+SPACE = r"\p{IsWhite_Space}"
 # The look-behind keeps the match linear in a text with long inner runs of white space.
-_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+_OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -22,7 +22,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only white space."""
-    return matches(text, f"{_SPACE}*+")
+    return matches(text, f"{SPACE}*+")
 
 
 def one_line(text: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -9,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.session import task_rows
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot
@@ -39,6 +41,15 @@ class _Totals:
         return {**sums, **{n: F.greatest(n, f"{carried}.{n}") for n in self.peaks}}
 
 
+@dataclass(frozen=True)
+class _Groups:
+    """The rows of the small groups, and those of the large ones with the pieces they fill."""
+
+    small: DataFrame
+    large: DataFrame | None = None
+    piece_count: int = 0
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,45 +71,52 @@ def running_totals(
     """
     sums, peaks = sums or {}, peaks or {}
     totals = _Totals(list(sums), list(peaks))
-    rows, row_count = counted_snapshot(rows.withColumns({**sums, **peaks}))
-    whole_groups = totals.over(Window.partitionBy(*keys).orderBy(*order))
-
-    large_groups, piece_count = _find_large_groups(rows, row_count, keys, order)
-    if not piece_count:
-        return rows.withColumns(whole_groups)
-
-    # At most MAX_PIECES groups can be larger than a piece, which bounds the broadcast.
-    large_groups = F.broadcast(large_groups)
-    small = lookup(rows, large_groups, keys, "left_anti", match_nulls=True)
-    large = lookup(rows, large_groups, keys, "left_semi", match_nulls=True)
-    small = small.withColumns(whole_groups)
-    large = _accumulate_in_pieces(large, piece_count, keys, order, totals)
-    return small.union(large.select([F.col(f.name).cast(f.dataType) for f in small.schema]))
+    groups = _split_by_size(rows.withColumns({**sums, **peaks}), keys)
+    small = groups.small.withColumns(totals.over(Window.partitionBy(*keys).orderBy(*order)))
+    if not groups.piece_count:
+        return small
+    large = _accumulate_in_pieces(groups.large, groups.piece_count, keys, order, totals)
+    return _unite(small, large)
 
 
-def _find_large_groups(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The keys of groups larger than a piece, and how many pieces they fill together.
+def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Groups:
+    """Write the rows, and tell the groups that are larger than a piece from the others.
 
     Sizes are estimated from a fixed share of the rows. The estimate only chooses between two
-    ways to the same exact totals.
+    ways to the same exact result.
     """
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    numbered, row_count = counted_snapshot(numbered)
+    rows = numbered.drop("_row")
     piece_rows = max(task_rows(rows.sparkSession), row_count // MAX_PIECES)
     if row_count <= piece_rows:
-        return None, 0
+        return _Groups(rows)
+
     stride = max(1, piece_rows // _PROBES_PER_PIECE)
-    probes = rows.where(F.xxhash64(*keys, *order) % stride == 0)
-    sizes = probes.groupBy(*keys).agg((F.count("*") * stride).alias("_size"))
-    large = sizes.where(F.col("_size") > piece_rows)
-    large_rows = large.agg(F.sum("_size")).first()[0] or 0
-    return large.drop("_size"), -(-large_rows // piece_rows)
+    probes = numbered.where(f"xxhash64(_row) % {stride} = 0").groupBy(*keys)
+    sizes = probes.agg(F.expr(f"count(*) * {stride} AS _size")).where(f"_size > {piece_rows}")
+    large_rows = sizes.agg(F.sum("_size")).first()[0]
+    if not large_rows:
+        return _Groups(rows)
+
+    # At most MAX_PIECES groups can be larger than a piece, which bounds the broadcast.
+    large_keys = F.broadcast(sizes.drop("_size"))
+    return _Groups(
+        small=lookup(rows, large_keys, keys, "left_anti", match_nulls=True),
+        large=lookup(rows, large_keys, keys, "left_semi", match_nulls=True),
+        piece_count=math.ceil(large_rows / piece_rows),
+    )
+
+
+def _unite(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Both results in the columns of the first; adding up pieces widens decimal types."""
+    return small.union(large.select([F.col(f.name).cast(f.dataType) for f in small.schema]))
 
 
 def _accumulate_in_pieces(
     rows: DataFrame, piece_count: int, keys: Sequence[str], order: Sequence[str], totals: _Totals
 ) -> DataFrame:
-    # Range boundaries are drawn anew in each job, so the pieces are fixed by writing them.
+    # Range boundaries are numbered anew in each job, so the pieces are fixed by writing them.
     ranges = rows.repartitionByRange(piece_count, *keys, *order)
     pieces = snapshot(ranges.withColumn("_piece", F.spark_partition_id()))
     piece_keys = [*keys, "_piece"]
@@ -106,7 +124,7 @@ def _accumulate_in_pieces(
     own = [value.alias(name) for name, value in totals.aggregates().items()]
     before = totals.over(Window.partitionBy(*keys).orderBy("_piece"), last_row=-1)
     carried = pieces.groupBy(*piece_keys).agg(*own).withColumns(before)
-    # One row per group and piece: at most twice MAX_PIECES.
+    # One row per group and piece: a few times MAX_PIECES at most.
     carried = F.broadcast(carried.select(*piece_keys, F.struct(*before).alias("_carried")))
 
     within = pieces.withColumns(totals.over(Window.partitionBy(*piece_keys).orderBy(*order)))
@@ -137,21 +155,31 @@ def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], time:
 def trailing_totals(
     rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """For each key and time in `rows`, sums over the times in (time - span, time].
+    """Add sums over the rows of the same key with a time in (time - span, time].
 
-    A value enters a running sum at its time and leaves it one span later, so the work is linear
-    however many rows a window holds.
-    """
-
-    def change(at: Column, sign: int) -> Column:
-        amounts = [(value if sign > 0 else -value).alias(name) for name, value in sums.items()]
-        return F.struct(at.alias(time), F.lit(sign).alias("_sign"), *amounts)
+    The work is linear however many rows a span holds. In a small group a total is the difference
+    of two running sums. In a large one each value enters a running sum at its time and leaves it
+    one span later, which can be cut into pieces.
 
-    both = F.array(change(F.col(time), 1), change(F.col(time) + F.lit(span), -1))
-    changes = (
-        rows.select(*keys, F.inline(both))
-        .groupBy(*keys, time)
-        .agg(F.max("_sign").alias("_sign"), *[F.sum(name).alias(name) for name in sums])
-    )
-    totals = running_totals(changes, keys, [time], sums={name: F.col(name) for name in sums})
-    return totals.where("_sign > 0").drop("_sign")
+    Args:
+        rows: Rows whose time and values are not null.
+    """
+    instant = f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18,6)) * 1000000)"
+    microseconds = span // timedelta(microseconds=1)
+    groups = _split_by_size(rows.withColumns({**sums, "_at": F.expr(instant)}), keys)
+
+    ordered = Window.partitionBy(*keys).orderBy("_at")
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = ordered.rangeBetween(Window.unboundedPreceding, -microseconds)
+    differences = {n: F.sum(n).over(so_far) - or_zero(F.sum(n).over(expired)) for n in sums}
+    small = groups.small.withColumns(differences).drop("_at")
+    if not groups.piece_count:
+        return small
+
+    entering = groups.large.select(*keys, "_at", *sums)
+    leaving = entering.selectExpr(*keys, f"_at + {microseconds}", *[f"-{name}" for name in sums])
+    net = [F.sum(name).alias(name) for name in sums]
+    changes = entering.union(leaving).groupBy(*keys, "_at").agg(*net)
+    totals = _Totals(list(sums), peaks=[])
+    levels = _accumulate_in_pieces(changes, 2 * groups.piece_count, keys, ["_at"], totals)
+    return _unite(small, lookup(groups.large.drop(*sums), levels, [*keys, "_at"], match_nulls=True))

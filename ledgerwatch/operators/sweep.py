@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ Decider = Callable[..., bool]
 
 def range_count(rows: DataFrame, row_count: int) -> int:
     """How many tasks it takes to sweep so many rows."""
-    return max(1, -(-row_count // task_rows(rows.sparkSession)))
+    return max(1, math.ceil(row_count / task_rows(rows.sparkSession)))
 
 
 def in_ranges(rows: DataFrame, ranges: int, order: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerwatch.operators.joins import lookup, stack_tables, union_all
 from ledgerwatch.plans.stages import append_in_order
 from ledgerwatch.quality.fields import exceeds_limit, limited_fields
 from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, rejected_rows
-from ledgerwatch.quality.references import parent_ids, references_of, without_parent
+from ledgerwatch.quality.references import dangling_references, distinct_ids
 from ledgerwatch.quality.validation import Options, Validation, validate
 from ledgerwatch.schema import DELIVERED, Tables, TableSpec
 from ledgerwatch.session import run_each
@@ -107,9 +107,9 @@ def _failing_folders(spec: TableSpec, batch: Tables, history: Tables) -> DataFra
     failures = [rows.where(F.array_contains(F.array(*unfit), True))]
     failures += [_clashes(rows, history[spec.name], field.name) for field in spec.unique_keys]
     if spec.references:
-        known = [parent_ids(batch, spec.parents, "folder_id").distinct()]
-        known.append(parent_ids(history, spec.parents))
-        failures.append(without_parent(references_of(spec, rows, "folder_id"), known))
+        folder = ["folder_id"]
+        delivered = distinct_ids(batch, spec.parents, *folder)
+        failures.append(dangling_references(spec, rows, folder, delivered, history, scope=folder))
     return union_all(failure.select("folder_id") for failure in failures)
 
 

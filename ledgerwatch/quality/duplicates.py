@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.quality.fields import trim_keys
-from ledgerwatch.quality.references import delivered_or_stored
+from ledgerwatch.quality.references import distinct_ids
 from ledgerwatch.quality.validation import judge_table
 from ledgerwatch.schema import CUSTOMERS, TRANSACTIONS, Tables, TableSpec
 
@@ -19,8 +19,9 @@ def first_customers(customers: DataFrame) -> DataFrame:
 
     `winner_seq` is the accepted row that holds the key, which may be the row itself.
     """
-    judged = judge_table(CUSTOMERS, customers).where("verdict IN ('CLEAN', 'DUPLICATE')")
-    return trim_keys(CUSTOMERS, judged).selectExpr(
+    judged = judge_table(CUSTOMERS, customers, parents={}, history={})
+    well_formed = judged.where("verdict IN ('CLEAN', 'DUPLICATE')")
+    return trim_keys(CUSTOMERS, well_formed).selectExpr(
         "seq",
         "customer_id",
         "national_id",
@@ -36,8 +37,9 @@ def first_transactions(batch: Tables, history: Tables) -> DataFrame:
 
     Rows before that winner are ORPHAN, and rows after it DUPLICATE.
     """
-    known = delivered_or_stored(batch, history, TRANSACTIONS.parents)
-    judged = judge_table(TRANSACTIONS, batch["transactions"], [known])
+    delivered = distinct_ids(batch, TRANSACTIONS.parents)
+    stored = {name: history[name] for name in TRANSACTIONS.parents}
+    judged = judge_table(TRANSACTIONS, batch["transactions"], delivered, stored)
     return judged.where("verdict != 'MISSING'").selectExpr(
         "seq",
         "transaction_id",

@@ -94,7 +94,8 @@ def validate_customers_with_username(spark: SparkSession, sf_dir: str) -> DataFr
     judged = judge_table(
         CUSTOMERS.with_unique_key("username"),
         batch["customers"],
-        stored=history["customers"],
+        parents={},
+        history=history,
         options=Options(trim_stored=True),
     )
     return judged.select("seq", "verdict", "field")

@@ -15,49 +15,76 @@ CHILDREN = tuple(spec for spec in DELIVERED if spec.references)
 PARENT_NAMES = tuple(dict.fromkeys(name for spec in CHILDREN for name in spec.parents))
 
 
-def parent_ids(tables: Tables, names: Sequence[str], *columns: str) -> DataFrame:
-    """The ids in the named tables as `parent_table` and `parent_id`, with further columns."""
-    return union_all(
-        tables[name].selectExpr(
-            f"'{name}' AS parent_table", f"{SPECS[name].id} AS parent_id", *columns
-        )
-        for name in names
-    )
-
+def dangling_references(
+    spec: TableSpec,
+    rows: DataFrame,
+    keep: Sequence[str],
+    delivered: Tables,
+    stored: Tables,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Each non-null reference of the rows that no delivered and no stored parent answers.
+
+    Only the ids are joined, and references to the same table share one join.
+
+    Args:
+        keep: The columns of a row to repeat on its references, including the scope.
+        delivered, stored: Parent tables in which no id is frequent. An absent one has no ids.
+        scope: Columns on which a delivered parent must agree with the row.
+
+    Returns:
+        The kept columns, the reference's `field`, its `place` among the table's references, and
+        the `parent_table` and `parent_id` that it points to.
+    """
 
-def references_of(spec: TableSpec, rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per row and non-null reference, with the given columns of the row.
+    def dangling(parent: str) -> DataFrame:
+        own = SPECS[parent].id
+        references = ", ".join(
+            f"struct({place} AS place, {field.name} AS parent_id)"
+            for place, field in enumerate(spec.references)
+            if field.parent == parent
+        )
+        found = rows.selectExpr(*keep, f"inline(array({references}))")
+        found = found.where("parent_id IS NOT NULL")
+        known = [
+            tables[parent].selectExpr(*within, f"{own} AS parent_id")
+            for tables, within in [(delivered, scope), (stored, ())]
+            if parent in tables
+        ]
+        for ids in [union_all(known)] if known and not scope else known:
+            found = lookup(found, ids, ids.columns, "left_anti")
+        return found.withColumn("parent_table", F.lit(parent))
 
-    A reference is its `field`, its `place` among the table's references, and the `parent_table`
-    and `parent_id` it points to. In this form one narrow join checks all references at once.
-    """
-    references = ", ".join(
-        f"struct('{field.name}' AS field, {place} AS place,"
-        f" '{field.parent}' AS parent_table, {field.name} AS parent_id)"
-        for place, field in enumerate(spec.references)
-    )
-    return rows.selectExpr(*columns, f"inline(array({references}))").where("parent_id IS NOT NULL")
+    names = ", ".join(f"'{field.name}'" for field in spec.references)
+    return union_all(map(dangling, spec.parents)).selectExpr("*", f"array({names})[place] AS field")
 
 
-def without_parent(references: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
-    """The references found in none of the `known` sets, each matched on all of its columns."""
-    for columns in dict.fromkeys(tuple(parents.columns) for parents in known):
-        alike = union_all(parents for parents in known if tuple(parents.columns) == columns)
-        references = lookup(references, alike, columns, "left_anti")
-    return references
+def distinct_ids(tables: Tables, names: Sequence[str], *scope: str) -> Tables:
+    """The named tables reduced to their different ids, to serve as parents though unvalidated."""
+    return {name: tables[name].select(*scope, SPECS[name].id).distinct() for name in names}
 
 
-def delivered_or_stored(batch: Tables, history: Tables, names: Sequence[str]) -> DataFrame:
-    """The ids in any row of the named tables, valid or not."""
-    return parent_ids(batch, names).distinct().unionByName(parent_ids(history, names))
+def parent_ids(tables: Tables, *columns: str) -> DataFrame:
+    """The ids of all parent tables as `parent_table` and `parent_id`, with further columns."""
+    return union_all(
+        tables[name].selectExpr(
+            f"'{name}' AS parent_table", f"{SPECS[name].id} AS parent_id", *columns
+        )
+        for name in PARENT_NAMES
+    )
 
 
 def unknown_references(batch: Tables, history: Tables) -> DataFrame:
-    """Each reference of the batch, null and 0 aside, whose parent is nowhere to be found."""
-    references = _batch_references(batch, "seq").where("parent_id != 0")
-    unknown = without_parent(references, [delivered_or_stored(batch, history, PARENT_NAMES)])
-    return unknown.selectExpr(
-        "table_name", "seq", "field", "parent_table", "parent_id AS missing_id"
+    """Each reference of the batch, null and 0 aside, whose parent is in no row, valid or not."""
+    delivered = distinct_ids(batch, PARENT_NAMES)
+    unknown = {
+        spec.name: dangling_references(spec, batch[spec.name], ["seq"], delivered, history)
+        for spec in CHILDREN
+    }
+    return (
+        stack_tables(unknown)
+        .where("parent_id != 0")
+        .selectExpr("table_name", "seq", "field", "parent_table", "parent_id AS missing_id")
     )
 
 
@@ -67,31 +94,20 @@ def waiting_rows(batch: Tables, history: Tables) -> DataFrame:
     A stored parent is always there, and any other from the first run that delivers its id.
     `release_date` is null if a parent never comes. Rows with a null or 0 reference do not wait.
     """
-    complete = {
-        spec.name: batch[spec.name].where(" AND ".join(f"{f.name} != 0" for f in spec.references))
-        for spec in CHILDREN
-    }
-    references = _batch_references(complete, "seq", "run_date")
-    delivered = parent_ids(batch, PARENT_NAMES, "run_date", "false AS is_stored")
-    stored = parent_ids(history, PARENT_NAMES, "true AS is_stored")
-    arrivals = (
-        union_all([delivered, stored])
-        .groupBy(*PARENT_KEY)
-        .agg(F.min("run_date").alias("arrival"), F.max("is_stored").alias("is_stored"))
-    )
+
+    def not_stored(spec: TableSpec) -> DataFrame:
+        rows = batch[spec.name].where(" AND ".join(f"{f.name} != 0" for f in spec.references))
+        return dangling_references(spec, rows, ["seq", "run_date"], {}, history)
+
+    references = stack_tables({spec.name: not_stored(spec) for spec in CHILDREN})
+    deliveries = parent_ids(batch, "run_date").groupBy(*PARENT_KEY)
     return (
-        lookup(references, arrivals, PARENT_KEY)
-        .where("(is_stored OR arrival <= run_date) IS NOT TRUE")
+        lookup(references, deliveries.agg(F.min("run_date").alias("arrival")), PARENT_KEY)
+        .where("arrival IS NULL OR arrival > run_date")
         .groupBy("table_name", "seq", "run_date")
         .agg(
-            F.expr("CAST(count(*) AS int) AS awaited_references"),
+            F.expr("int(count(*)) AS awaited_references"),
             F.expr("if(count(arrival) = count(*), max(arrival), NULL) AS release_date"),
         )
         .withColumn("days_waited", F.datediff("release_date", "run_date"))
     )
-
-
-def _batch_references(batch: Tables, *columns: str) -> DataFrame:
-    return stack_tables(
-        {spec.name: references_of(spec, batch[spec.name], *columns) for spec in CHILDREN}
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.groups import first_per_key
 from ledgerwatch.operators.joins import listed, lookup, stack_tables, union_all
 from ledgerwatch.quality.quarantine import message_template, rejected_rows
-from ledgerwatch.quality.references import PARENT_KEY, PARENT_NAMES, parent_ids, without_parent
+from ledgerwatch.quality.references import PARENT_KEY, PARENT_NAMES, parent_ids
 from ledgerwatch.quality.validation import Validation
 from ledgerwatch.schema import SPECS, Tables, TableSpec
 
@@ -141,6 +141,7 @@ def _unresolved(validation: Validation, history: Tables) -> DataFrame:
         .groupBy("table_name", *PARENT_KEY)
         .agg(F.count("*").alias("row_count"), F.min("seq").alias("first_seq"))
     )
-    # Only literal mode makes orphans of rows whose parent is stored.
-    stored = [parent_ids(history, PARENT_NAMES)] if validation.options.literal else []
-    return without_parent(missed, stored)
+    if validation.options.literal:
+        # Only literal mode makes orphans of rows whose parent is stored.
+        return lookup(missed, parent_ids(history), PARENT_KEY, "left_anti")
+    return missed

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.claims import first_claims
 from ledgerwatch.operators.joins import lookup, stack_tables, union_all
 from ledgerwatch.quality import fields
-from ledgerwatch.quality.references import parent_ids, references_of, without_parent
+from ledgerwatch.quality.references import dangling_references
 from ledgerwatch.schema import DELIVERED, Field, Tables, TableSpec
 from ledgerwatch.session import run_each
-from ledgerwatch.sources.datasets import no_history, session_of
+from ledgerwatch.sources.datasets import session_of
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 from ledgerwatch.sources.tables import empty_table
 
@@ -102,13 +102,13 @@ def validate(
     Each table's verdicts are written once, since its children and every report read them.
     """
     spark = session_of(batch)
-    history = history or no_history(spark)
     present = [spec for spec in specs if spec.name in batch]
+    is_parent = "verdict IN ('CLEAN', 'EXISTS')" if options.literal else "verdict = 'CLEAN'"
     judged, row_counts = {}, {}
 
     def judge(spec: TableSpec) -> None:
-        parents = _known_parents(spec, judged, history, options)
-        rows = judge_table(spec, batch[spec.name], parents, history[spec.name], options)
+        parents = {name: judged[name].where(is_parent) for name in spec.parents if name in judged}
+        rows = judge_table(spec, batch[spec.name], parents, history or {}, options)
         rows = rows.drop("winner").withColumn("is_kept", F.expr("verdict = 'CLEAN'"))
         if options.literal:
             rows = _drop_copied_originals(spec, snapshot(_name_absent_parents(spec, rows, judged)))
@@ -121,24 +121,21 @@ def validate(
 
 
 def judge_table(
-    spec: TableSpec,
-    rows: DataFrame,
-    parents: Sequence[DataFrame] = (),
-    stored: DataFrame | None = None,
-    options: Options = Options(),
+    spec: TableSpec, rows: DataFrame, parents: Tables, history: Tables, options: Options = Options()
 ) -> DataFrame:
     """Add `verdict` and `field` to the rows of one table, and the `seq` of their key's `winner`.
 
     Args:
-        parents: Sets of the ids that references may point to, as made by `parent_ids`.
-        stored: The table's rows in the warehouse.
+        parents: The delivered rows that references may point to.
+        history: The stored parents and the table's own stored rows. An absent table is empty.
     """
+    stored = history.get(spec.name)
     if stored is None:
         stored = empty_table(rows.sparkSession, spec.stored_schema)
     keys = {f"_key_{field.name}": field for field in spec.unique_keys}
     values = {key: fields.key_value(field) for key, field in keys.items()}
     marked = rows.withColumns({"_unfit": _first_unfit_field(spec, rows, options), **values})
-    marked = _mark_orphans(spec, marked, parents, options.row_key)
+    marked = _mark_orphans(spec, marked, parents, history, options)
 
     bids = _bids(marked, list(keys), options.scope)
     for key, field in keys.items():
@@ -182,14 +179,15 @@ def _first_unfit_field(spec: TableSpec, rows: DataFrame, options: Options) -> Co
 
 
 def _mark_orphans(
-    spec: TableSpec, rows: DataFrame, parents: Sequence[DataFrame], row_key: Sequence[str]
+    spec: TableSpec, rows: DataFrame, parents: Tables, history: Tables, options: Options
 ) -> DataFrame:
     """Add `_orphan`: the place of the row's first reference without a parent, or null."""
     if not spec.references:
-        return rows.withColumn("_orphan", F.expr("CAST(NULL AS int)"))
-    dangling = without_parent(references_of(spec, rows, *row_key), parents)
-    first = dangling.groupBy(*row_key).agg(F.min("place").alias("_orphan"))
-    return rows.join(first, list(row_key), "left")
+        return rows.withColumn("_orphan", F.expr("int(NULL)"))
+    stored = {} if options.literal else history
+    dangling = dangling_references(spec, rows, options.row_key, parents, stored, options.scope)
+    first = dangling.groupBy(*options.row_key).agg(F.min("place").alias("_orphan"))
+    return rows.join(first, options.row_key, "left")
 
 
 def _bids(rows: DataFrame, keys: Sequence[str], scope: Sequence[str]) -> DataFrame:
@@ -233,17 +231,6 @@ def _generations(specs: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
         waiting = [spec for spec in waiting if spec not in ready]
 
 
-def _known_parents(
-    spec: TableSpec, judged: Tables, history: Tables, options: Options
-) -> list[DataFrame]:
-    counted = "verdict IN ('CLEAN', 'EXISTS')" if options.literal else "verdict = 'CLEAN'"
-    accepted = {name: judged[name].where(counted) for name in spec.parents if name in judged}
-    known = [parent_ids(accepted, list(accepted), *options.scope)] if accepted else []
-    if spec.parents and not options.literal:
-        known.append(parent_ids(history, spec.parents))
-    return known
-
-
 def _name_absent_parents(spec: TableSpec, rows: DataFrame, judged: Tables) -> DataFrame:
     well_formed = "verdict NOT IN ('LIMIT', 'MISSING', 'FORMAT')"
     absent = [p for p in spec.parents if p not in judged or judged[p].where(well_formed).isEmpty()]

@@ -89,10 +89,10 @@ def split_payments(
         f"ts IS NOT NULL AND amount > 0 AND amount <= {policy.high_value_limit}"
     )
     payments = with_sender(small, history["accounts"])
+    payments = payments.select("transaction_id", "customer_id", "ts", "amount")
     sums = {"window_count": F.lit(1), "window_amount": F.col("amount")}
     windows = trailing_totals(payments, ["customer_id"], "ts", span, sums)
-    passed = windows.where(f"window_amount > {policy.daily_limit}")
-    return lookup(payments, passed, ["customer_id", "ts"], "inner").select(
+    return windows.where(f"window_amount > {policy.daily_limit}").select(
         "transaction_id",
         "customer_id",
         "ts",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,4 +77,6 @@ class Policy:
 def raise_alerts(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per transaction and broken rule, found in a single pass."""
     alerts = F.array(*[F.when(rule.is_broken, rule.alert()) for rule in rules])
-    return transactions.select("*", F.inline(alerts)).where("alert_type IS NOT NULL")
+    # Filtering first lets Spark apply a rule's condition before the joins that it does not need.
+    alerted = transactions.where(reduce(or_, [rule.is_broken for rule in rules]))
+    return alerted.select("*", F.inline(alerts)).where("alert_type IS NOT NULL")

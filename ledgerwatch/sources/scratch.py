@@ -20,6 +20,13 @@ from ledgerwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A snapshot is read whole and soon, so statistics, and dictionaries of ids, only slow its write.
+_QUICK_WRITE = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 _application_folders_lock = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -51,7 +58,9 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return a frame that reads the written result."""
     spark = rows.sparkSession
     path = scratch_path(spark, "snapshot")
-    rows.write.parquet(path)
+    texts = [name for name, column_type in rows.dtypes if column_type == "string"]
+    dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in texts}
+    rows.write.options(**_QUICK_WRITE, **dictionaries).parquet(path)
     return spark.read.schema(rows.schema).parquet(files.escape(path))
 
 

@@ -42,7 +42,8 @@ class UniqueTransactions:
         taken = union_all(rows.select("transaction_id") for rows in earlier)
         # A small portion is broadcast here, and the history is then scanned but not shuffled.
         taken = taken.join(portion.select("transaction_id").distinct(), "transaction_id", "semi")
-        judged = snapshot(judge_table(TRANSACTIONS.without_references(), portion, stored=taken))
+        spec = TRANSACTIONS.without_references()
+        judged = snapshot(judge_table(spec, portion, parents={}, history={spec.name: taken}))
         rejected = quarantine_rows(TRANSACTIONS, judged, "seq")
         write_parts(
             number,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.analytics.dashboard import success_rates, timeline
@@ -68,17 +68,17 @@ class RecentLogins:
     """Whether each transaction had a successful login on its device shortly before.
 
     A stream-stream outer join could only answer "no" by dropping late logins. Here each portion
-    has the dates that it touches matched anew, so a late login corrects an earlier answer.
+    has the weeks that it touches matched anew, so a late login corrects an earlier answer.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(minutes=15)):
         schema = (
             "seq bigint, transaction_id bigint, device_id bigint, has_login boolean,"
-            " last_login_at timestamp_ntz, ts timestamp_ntz, txn_date date"
+            " last_login_at timestamp_ntz, ts timestamp_ntz, week date"
         )
-        self.table = DatedTable(spark, f"{path}/transactions", schema, ["txn_date"])
+        self.table = DatedTable(spark, f"{path}/transactions", schema, ["week"])
         self._logins = RunTable(
-            spark, f"{path}/logins", "device_id bigint, ts timestamp_ntz, month date", ["month"]
+            spark, f"{path}/logins", "device_id bigint, ts timestamp_ntz, week date", ["week"]
         )
         self._checkpoint, self._within = f"{path}/checkpoint", within
 
@@ -90,32 +90,35 @@ class RecentLogins:
     def take(self, events: DataFrame, number: int) -> None:
         """Take transactions, which have a `seq`, and successful logins, which have none."""
         within = F.lit(self._within)
-        new_logins = events.where("seq IS NULL")
-        self._logins.part(number).write(
-            new_logins.selectExpr("device_id", "ts", "trunc(date(ts), 'month') AS month")
-        )
-        reach = F.when(F.isnull("seq"), F.col("ts") + within).otherwise(F.col("ts"))
-        touched = events.select(F.explode(F.sequence(F.to_date("ts"), F.to_date(reach))))
-        dates = [date for (date,) in touched.distinct().collect()]
-
-        earlier = self.table.read().where(F.col("txn_date").isin(dates)).select(*events.columns)
+        events = events.withColumn("week", _week_of(F.col("ts")))
+        self._logins.part(number).write(events.where("seq IS NULL").drop("seq", "transaction_id"))
+
+        # A login late on Sunday also bears on the week after.
+        last_week = _week_of(F.col("ts") + within)
+        touched = F.explode(F.sequence("week", last_week, F.expr("INTERVAL 7 DAYS")))
+        weeks = [week for (week,) in events.select(touched).distinct().collect()]
+        if not weeks:
+            return
+        earlier = self.table.read().where(F.col("week").isin(weeks)).select(*events.columns)
         # A replayed portion finds its own rows among the earlier ones.
         transactions = events.where("seq IS NOT NULL").unionByName(earlier).distinct()
-        login_dates = {d - timedelta(back) for d in dates for back in range(self._within.days + 2)}
-        logins = self._logins.read().where(
-            F.col("month").isin({date.replace(day=1) for date in login_dates})
-            & F.to_date("ts").isin(login_dates)
+        first_week = min(weeks) - self._within - timedelta(weeks=1)
+        logins = (
+            self._logins.read()
+            .where(F.col("week").between(first_week, max(weeks)))
+            .select("device_id", "ts")
         )
-        matched = latest_before(transactions, logins.drop("month"), ["device_id"], "ts")
+
+        matched = latest_before(transactions, logins, ["device_id"], "ts")
         last_login = F.when(F.col("latest.ts") >= F.col("ts") - within, F.col("latest.ts"))
-        answers = {
-            "has_login": F.isnotnull(last_login),
-            "last_login_at": last_login,
-            "txn_date": F.to_date("ts"),
-        }
+        answers = {"has_login": F.isnotnull(last_login), "last_login_at": last_login}
         self.table.write(matched.withColumns(answers).drop("latest"))
 
 
+def _week_of(time: Column) -> Column:
+    return F.trunc(F.to_date(time), "week")
+
+
 def _upsert(table: Table, changed: DataFrame, keys: Sequence[str]) -> None:
     """Replace the rows of a small table that have the keys of a changed row, and add the rest."""
     versions = [table.read().withColumn("age", F.lit(0)), changed.withColumn("age", F.lit(1))]

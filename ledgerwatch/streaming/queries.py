@@ -80,7 +80,7 @@ def stream_transaction_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = read_staged(spark, sf_dir)
     job = RecentLogins(spark, scratch_path(spark, "logins"))
     replay(job.run, batch["transactions"], batch["auth_logs"])
-    return job.table.read().drop("ts", "txn_date")
+    return job.table.read().drop("ts", "week")
 
 
 def stream_inbox_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -100,9 +100,9 @@ def test_trailing_totals_exclude_the_start_of_the_span(tiny_tasks):
     chance = random.Random(3)
     rows = [(key, minute(chance.randrange(200))) for key in skewed_keys(chance, 400)]
     span = timedelta(minutes=30)
-    expected = {
+    expected = [
         (key, ts, sum(k == key and ts - span < t <= ts for k, t in rows)) for key, ts in rows
-    }
+    ]
 
     payments = frame(tiny_tasks, rows, "key bigint, ts timestamp_ntz")
     totals = trailing_totals(payments, ["key"], "ts", span, {"n": F.lit(1)})

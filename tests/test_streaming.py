@@ -1,5 +1,6 @@
 """Streams give the same result when they are cut differently and crash after every portion."""
 
+from datetime import datetime
 from pathlib import Path
 
 from ledgerwatch.risk import sql as risk_sql
@@ -102,6 +103,19 @@ def test_recent_logins(spark, odd_dir, tmp_path):
     assert_matches(job.table.read(), odd_dir, sql.RECENT_LOGINS)
 
 
+def test_a_late_login_corrects_a_transaction_of_the_next_week(spark, tmp_path):
+    monday, sunday = datetime(2025, 3, 3, 0, 5), datetime(2025, 3, 2, 23, 50)
+    schema = "seq bigint, transaction_id bigint, device_id bigint, ts timestamp_ntz"
+    job = RecentLogins(spark, str(tmp_path))
+
+    job.take(frame(spark, [(1, 1, 7, monday)], schema), 0)
+    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, None)])
+    job.take(frame(spark, [(None, None, 7, sunday)], schema), 1)
+    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, sunday)])
+    job.take(frame(spark, [(2, 2, 7, monday)], schema), 2)
+    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, sunday), (2, sunday)])
+
+
 def test_file_ingest_sets_unreadable_files_aside(spark, tmp_path):
     # The second file is cut off on purpose.
     files = [(1, 1, "devices.json", None, "[{}, {}]"), (2, 1, "accounts.json", None, "[{")]
