@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from ledgerwatch.plans import stages
-from ledgerwatch.plans.daily import StageFailed, run_daily
+from ledgerwatch.plans.daily import StageFailed, quarantine_of, run_daily
 from ledgerwatch.plans.upkeep import backfill_alerts
+from ledgerwatch.quality.quarantine import as_batch
 from ledgerwatch.quality.reports import summary
 from ledgerwatch.quality.validation import Options
 from ledgerwatch.risk.rules import Policy
@@ -68,6 +69,15 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     run_daily(read_batch(spark, args.batch), warehouse, args.run_id, _policy(args)).show()
 
 
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier run's quarantine through the daily job, now that parents may have come."""
+    warehouse = Warehouse(spark, args.warehouse)
+    quarantine = quarantine_of(warehouse).part(args.rejected_by)
+    if not quarantine.exists():
+        raise FileNotFoundError(f"Run {args.rejected_by} has no quarantine")
+    run_daily(as_batch(quarantine.read()), warehouse, args.run_id, _policy(args)).show()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Audit the whole warehouse again, and add the alerts that it lacks."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -96,6 +106,7 @@ _OPTIONS = {
     "warehouse": dict(required=True, help="folder of the warehouse; a new one is empty"),
     "output": dict(required=True, help="folder to write to"),
     "run-id": dict(required=True, help="names the run; use the same one to restart it"),
+    "rejected-by": dict(required=True, help="the id of the run whose quarantine to retry"),
     "only-run": dict(help="the id of the run to export"),
     "source": dict(required=True, help="JDBC URL, or folder of stored_<table>.parquet"),
     "url": dict(required=True, help="JDBC URL of the database"),
@@ -116,6 +127,7 @@ _COMMANDS = {
     audit: ("batch", "warehouse", "output", "literal", *_LIMITS),
     load: ("batch", "warehouse", "run-id"),
     daily: ("batch", "warehouse", "run-id", *_LIMITS),
+    retry: ("rejected-by", "warehouse", "run-id", *_LIMITS),
     backfill: ("warehouse", *_LIMITS),
     dashboard: ("warehouse", "output"),
     export: ("warehouse", "url", "only-run"),

@@ -38,10 +38,10 @@ def first_claims(
         marked, count = counted_snapshot(_mark_rivals(waiting, keys, order, scope), is_contested)
         accepted.append(marked.where(f"NOT ({is_contested})"))
         waiting, ranges = marked.where(is_contested), range_count(marked, count)
-        if count:
-            accepted.append(snapshot(_accept_within_ranges(waiting, ranges, keys, order, scope)))
+        swept = _accept_within_ranges(waiting, ranges, keys, order, scope)
         if ranges == 1:
-            return union_all(settled.select(*columns) for settled in accepted)
+            return union_all(settled.select(*columns) for settled in [*accepted, swept])
+        accepted.append(snapshot(swept))
         for key in keys:
             taken = accepted[-1].select(*scope, key)
             waiting = lookup(waiting, taken, [*scope, key], "left_anti").select(*columns)

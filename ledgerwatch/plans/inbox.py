@@ -15,7 +15,7 @@ from ledgerwatch.quality.references import dangling_references, distinct_ids
 from ledgerwatch.quality.validation import Options, Validation, validate
 from ledgerwatch.schema import DELIVERED, Tables, TableSpec
 from ledgerwatch.session import run_each
-from ledgerwatch.sources.json_files import file_statuses, typed_rows
+from ledgerwatch.sources.json_rows import file_statuses, typed_rows
 from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import Table
 from ledgerwatch.sources.warehouse import Warehouse

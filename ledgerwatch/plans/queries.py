@@ -6,22 +6,20 @@ returns what the job wrote. The dataset itself is only read.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
 from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.plans import daily, inbox, stages, upkeep
-from ledgerwatch.quality.profiles import column_profiles
+from ledgerwatch.quality.profiles import column_profiles, reconcile
 from ledgerwatch.quality.quarantine import rejected_rows
 from ledgerwatch.quality.validation import Options, validate
 from ledgerwatch.risk.audit import ALERT_COLUMNS
 from ledgerwatch.schema import DELIVERED, TRANSACTIONS, Kind, Tables, TableSpec
-from ledgerwatch.sources import json_files
-from ledgerwatch.sources.database import Database
-from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_stored, session_of
+from ledgerwatch.sources import json_files, json_rows
+from ledgerwatch.sources.database import Database, embedded_database_url
+from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged, read_stored
 from ledgerwatch.sources.scratch import scratch_path
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -136,12 +134,12 @@ def release_waiting_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_inbox_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which tables of each delivered folder are readable, unreadable or missing."""
-    return json_files.file_statuses(read_inbox(spark, sf_dir))
+    return json_rows.file_statuses(read_inbox(spark, sf_dir))
 
 
 def read_inbox_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objects of the delivered transaction files as typed rows, with their positions."""
-    rows = json_files.typed_rows(read_inbox(spark, sf_dir), TRANSACTIONS, ["folder_id"])
+    rows = json_rows.typed_rows(read_inbox(spark, sf_dir), TRANSACTIONS, ["folder_id"])
     return rows.withColumn("bad_values", F.size("unfit_fields")).drop("unfit_fields")
 
 
@@ -167,30 +165,30 @@ def export_transactions_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.withColumn("amount", F.col("amount").cast(Kind.MONEY.value))
 
 
+def export_batch_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand the batch on as a JSON delivery, and reconcile what its reader gets with the source."""
+    batch, folder = read_staged(spark, sf_dir), scratch_path(spark, "delivery")
+    json_files.write_json_batch(batch, folder)
+    return reconcile(batch, json_files.read_json_batch(spark, folder))
+
+
 def load_sql_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
     """Copy the six tables into an empty SQL database, and profile each column as read back.
 
     Args:
         url: The database. Defaults to the setting `spark.ledgerwatch.jdbc.url` or, in local mode
-            only, to a Derby database in the memory of this process.
+            only, to a Derby database that this process keeps in scratch space.
     """
-    database = Database(spark, url or _default_database(spark))
+    url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
+    database = Database(spark, url)
     database.load(read_stored(spark, sf_dir))
     return column_profiles(database.read()).selectExpr(
         "table_name", "field AS column_name", "row_count", "null_count", "distinct_count"
     )
 
 
-def _default_database(spark: SparkSession) -> str:
-    if url := spark.conf.get(DATABASE_SETTING, None):
-        return url
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
-    return f"jdbc:derby:memory:warehouse{uuid.uuid4().hex};create=true"
-
-
 def _copy_of(history: Tables, *names: str) -> Warehouse:
-    path = scratch_path(session_of(history), "warehouse")
+    path = scratch_path(history[names[0]].sparkSession, "warehouse")
     return Warehouse.from_history({name: history[name] for name in names}, path)
 
 

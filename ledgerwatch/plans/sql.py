@@ -82,6 +82,12 @@ SELECT * EXCLUDE (ts), replace(strftime(ts, '%Y-%m-%dT%H:%M:%S.%f'), '.000000',
 FROM stored_transactions
 """
 
+LOSSLESS_BATCH_COUNTS = union(
+    f"""SELECT '{spec.name}' AS table_name, count(*) AS written_rows, count(*) AS read_rows,
+               0::BIGINT AS changed_rows FROM staged_{spec.name}"""
+    for spec in DELIVERED
+)
+
 STORED_COLUMN_COUNTS = union(
     f"""SELECT '{spec.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count

@@ -9,7 +9,8 @@ from ledgerwatch.functions.json_values import record_json
 from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.quality.fields import key_value
 from ledgerwatch.quality.validation import Validation
-from ledgerwatch.schema import SPECS, Field, TableSpec
+from ledgerwatch.schema import DELIVERED, SPECS, Field, Tables, TableSpec
+from ledgerwatch.sources.json_rows import typed_records
 
 QUARANTINE_SCHEMA = (
     "seq bigint, verdict string, field string, message string, record_json string,"
@@ -73,3 +74,12 @@ def rejected_rows(validation: Validation) -> DataFrame:
     return stack_tables(
         {s.name: quarantine_rows(s, rows, *row_key) for s, rows in validation.judged.items()}
     )
+
+
+def as_batch(quarantine: DataFrame) -> Tables:
+    """One batch's quarantine as a batch again, for when its rows or their parents are mended."""
+    batch = {}
+    for spec in DELIVERED:
+        records = quarantine.where(f"table_name = '{spec.name}'").select("seq", "record_json")
+        batch[spec.name] = typed_records(records, spec)
+    return batch

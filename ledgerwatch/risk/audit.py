@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import or_zero, total
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.risk import context
 from ledgerwatch.risk.rules import Policy, raise_alerts
@@ -96,6 +96,20 @@ def rule_overlap(batch: Tables, history: Tables, policy: Policy = Policy()) -> D
     )
 
 
+def mode_differences(batch: Tables, history: Tables, policy: Policy = Policy()) -> DataFrame:
+    """The alerts that are `raised_by` only the CURRENT rules or only the LITERAL ones."""
+    modes = {"CURRENT": False, "LITERAL": True}
+    alerts = union_all(
+        audit(batch, history, policy, literal).withColumn("mode", F.lit(mode))
+        for mode, literal in modes.items()
+    )
+    return (
+        alerts.groupBy("seq", "alert_type", "transaction_id", "customer_id")
+        .agg(F.expr("if(count(*) = 1, max(mode), NULL) AS raised_by"))
+        .where("raised_by IS NOT NULL")
+    )
+
+
 def alerts_by_limit(
     batch: Tables, history: Tables, limits: Sequence[int], policy: Policy = Policy()
 ) -> DataFrame:

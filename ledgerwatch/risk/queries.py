@@ -69,6 +69,11 @@ def violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.rule_overlap(*read_dataset(spark, sf_dir))
 
 
+def audit_mode_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts that are gained and lost by leaving the conventions of past runs."""
+    return audit.mode_differences(*read_dataset(spark, sf_dir))
+
+
 def limit_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts and alerted customers that other limits would give."""
     return audit.alerts_by_limit(*read_dataset(spark, sf_dir), TRIAL_LIMITS)

@@ -142,6 +142,14 @@ totals AS (
 SELECT {_ALERT} FROM raised
 """
 
+MODE_DIFFERENCES = f"""
+SELECT seq, alert_type, coalesce(c.transaction_id, l.transaction_id) AS transaction_id,
+       coalesce(c.customer_id, l.customer_id) AS customer_id,
+       if(l.seq IS NULL, 'CURRENT', 'LITERAL') AS raised_by
+FROM ({ALERTS}) c FULL JOIN ({LITERAL_ALERTS}) l USING (seq, alert_type)
+WHERE c.seq IS NULL OR l.seq IS NULL
+"""
+
 RULE_OVERLAP = f"""{_WITH_AUDIT}
 SELECT list_contains(types, 'HIGH_VALUE_NO_STRONG_AUTH') AS high_value,
        list_contains(types, 'UNVERIFIED_DEVICE') AS unverified_device,

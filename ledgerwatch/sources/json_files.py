@@ -1,82 +1,28 @@
-"""Deliveries as JSON.
+"""Deliveries as folders of JSON files.
 
-A table comes as one file with an array of objects, which is parsed by one task, or as a folder
-of JSON Lines that carry their arrival order as `seq`, which can be of any size. Values are parsed
-as variants, so that 7 and "7" can be told apart and money never passes through a float.
+A table comes as `<table>.json`, one array of objects that a single task parses, or as JSON Lines
+of any size whose objects carry their arrival order as `seq`. Those lie in `<table>.jsonl`, a file
+or a folder, or in the versions of `<table>` that `write_json_batch` makes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.json_values import delivered_columns, fitting_text
-from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
-from ledgerwatch.session import run_each, shuffle_partitions
+from ledgerwatch.functions.json_values import delivered_columns
+from ledgerwatch.schema import SPECS, STORED, Kind, Tables, TableSpec
+from ledgerwatch.session import run_each
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import session_of
+from ledgerwatch.sources.json_rows import typed_records, typed_rows, untyped_rows, with_record_count
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 from ledgerwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-
-
-def with_record_count(delivered_files: DataFrame) -> DataFrame:
-    """Add the number of objects in `content`: null unless it is one array of objects."""
-    parsed = _with_objects(delivered_files)
-    return parsed.withColumn("record_count", F.array_size("_objects")).drop("_objects")
-
-
-def file_statuses(inbox: DataFrame) -> DataFrame:
-    """Whether each folder's tables are READ, UNREADABLE or MISSING, and their sizes.
-
-    A folder's tables are the five expected ones and one for each other JSON file.
-    """
-    names = F.explode(F.lit([spec.name for spec in DELIVERED])).alias("table_name")
-    expected = inbox.select("folder_id").distinct().select("folder_id", names)
-    found = with_record_count(inbox.where("endswith(file_name, '.json')")).selectExpr(
-        "folder_id",
-        "left(file_name, length(file_name) - length('.json')) AS table_name",
-        "if(record_count IS NULL, 'UNREADABLE', 'READ') AS status",
-        "bigint(record_count) AS record_count",
-    )
-    statuses = found.join(expected, ["folder_id", "table_name"], "full")
-    return statuses.fillna({"status": "MISSING", "record_count": 0})
-
-
-def typed_rows(
-    delivered_files: DataFrame,
-    spec: TableSpec,
-    keep: Sequence[str] = (),
-    *,
-    text_as_written: bool = False,
-    as_staged: bool = False,
-) -> DataFrame:
-    """One typed row per object of the table's readable files, with its `position` from 0.
-
-    A value that does not fit its column becomes null and is named in `unfit_fields`.
-
-    Args:
-        delivered_files: `file_name` and `content` of any files.
-        keep: Columns of a file to repeat on its rows.
-        text_as_written: Let any value fit a text column, spelled as in the file.
-        as_staged: Keep more for validation: oversized money, and the whole object, unknown
-            fields included, as `record_json`.
-    """
-    own = delivered_files.where(F.col("file_name") == spec.file_name).select(*keep, "content")
-    if text_as_written:
-        own = own.withColumn("content", _quote_numbers_in_text_fields(spec))
-    return _typed(_objects(own, spec.fields, as_staged), spec, text_as_written, as_staged)
-
 
 def delivered_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
     """A table of JSON Lines with delivered names and ISO times."""
@@ -99,107 +45,45 @@ def write_json_batch(batch: Tables, folder: str, skip_empty: bool = False) -> No
 
 
 def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of one delivered folder, with `seq` and each row's `record_json`.
+    """The tables of one delivered folder, parsed once, with `seq` and each row's `record_json`.
 
     An unreadable file is logged and gives an empty table. A JSON file of an unknown name gives
     a table of just those two columns. The files are left in place.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")
-    batch = {}
-    for spec in STORED:
-        lines = Table(spark, f"{folder}/{spec.name}", "value string", format="text")
-        if lines.exists():
-            batch[spec.name] = _typed_lines(lines.read(), spec)
-    specs = {spec.file_name: spec for spec in STORED}
-    for file_name in files.find(spark, folder, "*.json"):
-        spec = specs.get(file_name)
-        name = spec.name if spec else file_name.removesuffix(".json")
-        batch[name] = _read_array_file(spark, f"{folder}/{file_name}", spec)
+    present = set(files.find(spark, folder, "*.{json,jsonl}"))
+
+    def read_known(spec: TableSpec) -> DataFrame | None:
+        if spec.file_name in present:
+            return _read_array_file(spark, f"{folder}/{spec.file_name}", spec)
+        written = Table(spark, f"{folder}/{spec.name}", "value string", format="text")
+        if f"{spec.name}.jsonl" in present:
+            lines = spark.read.text(files.escape(f"{folder}/{spec.name}.jsonl"))
+        elif written.exists():
+            lines = written.read()
+        else:
+            return None
+        return snapshot(typed_records(lines.where("value != ''").toDF("record_json"), spec))
+
+    known = zip(SPECS, run_each(spark, read_known, STORED))
+    batch = {name: rows for name, rows in known if rows is not None}
+    for file_name in present - {spec.file_name for spec in STORED}:
+        name, ending = file_name.rsplit(".", 1)
+        if ending == "json" and name not in SPECS:
+            batch[name] = _read_array_file(spark, f"{folder}/{file_name}", spec=None)
+        elif ending == "json" or name not in SPECS:
+            log.warning("%s/%s is not the file of any table, and is ignored", folder, file_name)
     return batch
 
 
 def _read_array_file(spark: SparkSession, path: str, spec: TableSpec | None) -> DataFrame:
     file = spark.read.text(files.escape(path), wholetext=True).toDF("content")
-    if with_record_count(file).where("record_count IS NOT NULL").isEmpty():
-        log.error("%s is not one JSON array of objects, and counts as empty", path)
     if spec is None:
-        return _objects(file, (), with_record=True).selectExpr("position AS seq", "record_json")
-    named = file.withColumn("file_name", F.lit(spec.file_name))
-    return typed_rows(named, spec, as_staged=True).withColumnRenamed("position", "seq")
-
-
-def _typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    no_order = f"raise_error('A line of {spec.name} is not a JSON object with a seq')"
-    parsed = F.from_json("value", _object_type(spec.fields, "seq: bigint"), _STRICT_JSON)
-    objects = lines.withColumn("object", parsed).selectExpr(
-        f"coalesce(object.seq, {no_order}) AS seq", "object", "value AS record_json"
-    )
-    return _typed(objects, spec, text_as_written=False, as_staged=True)
-
-
-def _objects(delivered_files: DataFrame, fields: Sequence[Field], with_record: bool) -> DataFrame:
-    """Replace `content` by one row per `object` with its `position`, and maybe `record_json`."""
-    keep = [name for name in delivered_files.columns if name != "content"]
-    parts, columns = ["_objects AS object"], ["bigint(pos) AS position", "col.object"]
-    if with_record:
-        whole = "from_json(content, 'array<map<string, variant>>')"
-        parts.append(f"coalesce({whole}, array()) AS whole")
-        columns.append("coalesce(to_json(col.whole), to_json(col.object)) AS record_json")
-    items = F.posexplode(F.arrays_zip(*map(F.expr, parts)))
-    return _with_objects(delivered_files, fields).select(*keep, items).selectExpr(*keep, *columns)
-
-
-def _object_type(fields: Sequence[Field], other: str) -> str:
-    return f"struct<{', '.join([other, *[f'{f.delivered}: variant' for f in fields]])}>"
-
-
-def _with_objects(delivered_files: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Add `_objects`: the given fields of each, or null unless `content` is one array of objects.
-
-    On its own `from_json` takes a lone object for an array and ignores text after the end. So
-    the content is parsed as the first of two parts, of which the second is a seal made from its
-    hash. The seal is found in its place only if the content was exactly one value.
-    """
-    # Parsing costs far more than moving the text, and compressed files hide how uneven it is.
-    spread = delivered_files.repartition(shuffle_partitions(delivered_files.sparkSession))
-    sealed = spread.withColumn("_seal", F.xxhash64("content"))
-    envelope = F.expr("""'{"parts":[' || content || ',[{"_seal":' || _seal || '}]]}'""")
-    schema = f"parts array<array<{_object_type(fields, '_seal: string')}>>, corrupt string"
-    is_whole = """
-        _parsed.corrupt IS NULL AND get(get(_parsed.parts, 1), 0)._seal = string(_seal)
-        AND forall(_parsed.parts[0], object -> object IS NOT NULL)
-    """
-    return (
-        sealed.withColumn("_parsed", F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("_objects", F.expr(f"if({is_whole}, _parsed.parts[0], NULL)"))
-        .drop("_seal", "_parsed")
-    )
-
-
-def _quote_numbers_in_text_fields(spec: TableSpec) -> Column:
-    """The content with "Currency": 1.50 made "1.50"; parsing would lose the last zero."""
-    names = "|".join(field.delivered for field in spec.fields if field.kind is Kind.TEXT)
-    return F.regexp_replace("content", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
-
-
-def _typed(
-    objects: DataFrame, spec: TableSpec, text_as_written: bool, as_staged: bool
-) -> DataFrame:
-    """Replace the `object` of variants by the table's columns and `unfit_fields`."""
-    others = [name for name in objects.columns if name != "object"]
-    described = objects.selectExpr(
-        *others,
-        *[f"schema_of_variant(object.{f.delivered}) AS _{f.name}_type" for f in spec.fields],
-        *[f"CAST(object.{f.delivered} AS string) AS _{f.name}_text" for f in spec.fields],
-    )
-    values = {}
-    for field in spec.fields:
-        json_type, text = F.col(f"_{field.name}_type"), F.col(f"_{field.name}_text")
-        as_written = text_as_written and field.kind is Kind.TEXT
-        value = text if as_written else fitting_text(field, json_type, text)
-        column_type = field.kind.staged_type if as_staged else field.kind.value
-        values[field.name] = value.try_cast(column_type)
-    names = [f"if({name} IS NULL AND _{name}_type != 'VOID', '{name}', NULL)" for name in values]
-    unfit = f"array_except(array({', '.join(names)}), array(string(NULL))) AS unfit_fields"
-    return described.withColumns(values).selectExpr(*others, *values, unfit)
+        rows = untyped_rows(file)
+    else:
+        rows = typed_rows(file.withColumn("file_name", F.lit(spec.file_name)), spec, as_staged=True)
+    rows, row_count = counted_snapshot(rows.withColumnRenamed("position", "seq"))
+    if not row_count and with_record_count(file).where("record_count = 0").isEmpty():
+        log.error("%s is not one JSON array of objects, and counts as empty", path)
+    return rows

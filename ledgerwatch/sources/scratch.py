@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import is_local
 from ledgerwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -84,7 +85,7 @@ def _application_folder(spark: SparkSession) -> str:
 def _make_folder(spark: SparkSession, shared: str | None) -> str:
     if shared:
         folder = f"{shared.rstrip('/')}/ledgerwatch-{uuid.uuid4().hex}"
-    elif spark.sparkContext.master.startswith("local"):
+    elif is_local(spark):
         folder = "file://" + tempfile.mkdtemp(prefix="ledgerwatch-")
     else:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")

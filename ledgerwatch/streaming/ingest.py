@@ -13,7 +13,7 @@ from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED, TRANSACTIONS, Tables
 from ledgerwatch.session import run_each
 from ledgerwatch.sources.datasets import read_staged
-from ledgerwatch.sources.json_files import typed_rows, with_record_count
+from ledgerwatch.sources.json_rows import typed_rows, with_record_count
 from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import RunTable
 from ledgerwatch.sources.warehouse import Warehouse

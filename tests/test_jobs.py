@@ -1,10 +1,13 @@
 """The jobs that write to the warehouse: what they load, and that repeating them is safe."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from ledgerwatch.plans import daily, stages, upkeep
+from ledgerwatch.quality.quarantine import as_batch, rejected_rows
+from ledgerwatch.quality.validation import validate
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED
 from ledgerwatch.sources.datasets import read_dataset, read_stored
@@ -41,6 +44,16 @@ def test_a_stopped_daily_run_resumes_and_a_finished_one_is_not_repeated(spark, o
     assert files_in(tmp_path) == written
 
 
+def test_a_quarantined_orphan_is_clean_once_its_parent_is_stored(spark):
+    device = (1, 7, " Phone", None, True, datetime(2025, 3, 9, 2, 30, 0, 10))
+    quarantine = rejected_rows(validate(staged(spark, devices=[(2, 404), device])))
+
+    retried = {"devices": as_batch(quarantine)["devices"]}
+    clean = validate(retried, stored(spark, customers=[(7,)])).clean()
+
+    assert rows_of(clean["devices"]) == bag([(1, *device)])
+
+
 def test_a_failed_audit_is_reported_and_loads_nothing(spark, tmp_path):
     class BrokenPolicy(Policy):
         def rules(self):

@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerwatch.quality.profiles import reconcile
 from ledgerwatch.quality.validation import Options, validate
 from ledgerwatch.schema import ACCOUNTS, CUSTOMERS, DELIVERED, DEVICES, TRANSACTIONS
-from ledgerwatch.sources import json_files
+from ledgerwatch.sources import json_files, json_rows
 from ledgerwatch.sources.datasets import read_staged, with_all_tables
 from tests.support import bag, frame, rows_of, staged
 
@@ -55,14 +56,14 @@ CONVERSIONS = {
 def read_field(spark, spec, name, texts, **how):
     content = "[" + ",".join(f'{{"{spec.field(name).delivered}": {text}}}' for text in texts) + "]"
     file = frame(spark, [(spec.file_name, content)], "file_name string, content string")
-    rows = json_files.typed_rows(file, spec, **how).orderBy("position")
+    rows = json_rows.typed_rows(file, spec, **how).orderBy("position")
     return [tuple(row) for row in rows.select(name, "unfit_fields").collect()]
 
 
 def test_only_one_whole_array_of_objects_is_readable(spark):
     files = frame(spark, zip(RECORD_COUNTS), "content string")
 
-    assert dict(json_files.with_record_count(files).collect()) == RECORD_COUNTS
+    assert dict(json_rows.with_record_count(files).collect()) == RECORD_COUNTS
 
 
 @pytest.mark.parametrize("spec, name", CONVERSIONS, ids=[name for _, name in CONVERSIONS])
@@ -82,6 +83,13 @@ def test_any_value_can_be_read_as_written(spark):
     assert found == [(text, []) for text in texts]
 
 
+def test_reconciling_finds_changed_lost_and_added_rows(spark):
+    written = staged(spark, devices=[(1, 1, ""), (2, 1), (3, 1)], accounts=[])
+    read = staged(spark, devices=[(1, 1, None), (2, 1)], accounts=[(1, 1)])
+
+    assert rows_of(reconcile(written, read)) == bag([("devices", 3, 2, 2), ("accounts", 0, 1, 1)])
+
+
 def test_a_batch_survives_being_written_and_read(spark, odd_dir, tmp_path):
     batch = read_staged(spark, odd_dir)
 
@@ -136,6 +144,27 @@ def test_a_folder_of_array_files_is_read_and_left_in_place(spark, tmp_path, capl
     assert {path.name for path in tmp_path.iterdir()} == set(contents)
 
 
+def test_json_lines_must_be_whole_and_ordered(spark, tmp_path):
+    lines = tmp_path / "devices.jsonl"
+    lines.write_text('{"seq": 9, "DeviceID": 1}\n\n{"DeviceID": 2, "seq": 4}\n')
+    devices = json_files.read_json_batch(spark, str(tmp_path))["devices"]
+    assert rows_of(devices, "seq", "device_id") == bag([(9, 1), (4, 2)])
+
+    for broken in ['{"DeviceID": 1}', '{"seq": 1, "DeviceID": 1, "Custom']:
+        lines.write_text(broken)
+        with pytest.raises(Exception, match="not a JSON object with a seq"):
+            json_files.read_json_batch(spark, str(tmp_path))
+
+
+def test_records_stay_with_their_rows_when_an_unknown_field_repeats_a_key(spark):
+    content = '[{"DeviceID": 1, "x": [{"y": {"k": 1, "k": 2}}]}, {"DeviceID": 2}]'
+    file = frame(spark, [("devices.json", content)], "file_name string, content string")
+
+    rows = json_rows.typed_rows(file, DEVICES, as_staged=True).collect()
+
+    assert [json.loads(row.record_json)["DeviceID"] for row in rows] == [1, 2]
+
+
 def test_a_value_lost_in_reading_rejects_its_row_when_limits_are_checked(spark, tmp_path):
     (tmp_path / "accounts.json").write_text('[{"AccountID": 1, "CustomerID": 1, "Balance": 1e15}]')
     batch = json_files.read_json_batch(spark, str(tmp_path))
