@@ -87,15 +87,15 @@ def test_every_value_survives_a_trip_through_the_database(spark, odd_dir, databa
         assert counts[spec.name] == expected.total()
 
 
-def test_a_database_table_takes_all_rows_once_or_none(spark, database):
-    database.create_tables()
-    assert database.append(DEVICES, stored(spark, devices=[(1,), (1,)])["devices"]) == 1
+def test_a_database_takes_all_rows_once_or_none(spark, database):
+    counts = database.load(stored(spark, devices=[(1,), (1,)]))
 
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.load({"devices": stored(spark, devices=[(2,), (1,), (3,)])["devices"]})
+        database.load(stored(spark, customers=[(1, "a")], devices=[(2,), (1,), (3,)]))
 
+    assert counts["devices"] == sum(counts.values()) == 1
     assert rows_of(database.read()["devices"], "device_id") == bag([(1,)])
-    assert database.read()["alerts"].count() == 0
+    assert database.read()["customers"].count() == 0
 
 
 def test_empty_tables_are_profiled_as_zeros(spark, tmp_path):
