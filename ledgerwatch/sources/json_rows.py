@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_values import fitting_text
 from ledgerwatch.schema import DELIVERED, Field, Kind, TableSpec
-from ledgerwatch.session import shuffle_partitions
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -122,8 +121,7 @@ def _with_objects(delivered_files: DataFrame, fields: Sequence[Field] = ()) -> D
     hash. The seal is found in its place only if the content was exactly one value.
     """
     # Parsing costs far more than moving the text, and compressed files hide how uneven it is.
-    spread = delivered_files.repartition(shuffle_partitions(delivered_files.sparkSession))
-    sealed = spread.withColumn("_seal", F.xxhash64("content"))
+    sealed = delivered_files.hint("rebalance").withColumn("_seal", F.xxhash64("content"))
     envelope = F.expr("""'{"parts":[' || content || ',[{"_seal":' || _seal || '}]]}'""")
     schema = f"parts array<array<{_object_type(fields, '_seal: string')}>>, corrupt string"
     is_whole = """

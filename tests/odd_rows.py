@@ -57,10 +57,11 @@ def odd_tables(seed):
 
 
 def _row(chance, spec, fits, null_share=0.04):
-    return {
-        field.name: None if chance.random() < null_share else _value(chance, spec, field, fits)
-        for field in spec.fields
-    }
+    row = {}
+    for field in spec.fields:
+        is_null = chance.random() < null_share and not field.not_null
+        row[field.name] = None if is_null else _value(chance, spec, field, fits)
+    return row
 
 
 def _value(chance, spec, field, fits):

@@ -88,5 +88,10 @@ def rows_of(result, *columns):
     return bag(result.select(*columns or ["*"]).collect())
 
 
+def plan_of(result):
+    """The physical plan as text; after an action, the plan that adaptive execution settled on."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def files_in(folder):
     return sorted((path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*"))

@@ -17,7 +17,7 @@ from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.operators.running import latest_before, running_totals, trailing_totals
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, plan_of, rows_of
 
 
 def minute(number):
@@ -50,7 +50,7 @@ def test_lookup_splits_a_hot_key_between_aggregates(spark, how):
     result = lookup(rows, table, ["key"], how).groupBy("key").sum()
     result.collect()
 
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)
 
 
 def test_running_totals_continue_across_the_pieces_of_large_groups(tiny_tasks):
@@ -71,7 +71,7 @@ def test_running_totals_continue_across_the_pieces_of_large_groups(tiny_tasks):
     )
 
     assert rows_of(totals, "seq", "total", "peak") == bag(expected)
-    assert "_piece" in totals._jdf.queryExecution().optimizedPlan().toString()
+    assert "_piece" in plan_of(totals)
 
 
 def test_latest_before_includes_the_same_instant_and_prefers_the_greatest_event(tiny_tasks):
