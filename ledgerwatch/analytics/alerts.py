@@ -44,14 +44,14 @@ def daily_rates(history: Tables) -> DataFrame:
         .groupBy("txn_date", "alert_type")
         .agg(F.count("*").alias("alerted_count"), F.sum("amount").alias("alerted_amount"))
     )
-    # One entry per rule, so that a date also shows the rules that stayed silent.
-    alert_types = alerts.select(F.collect_set("alert_type")).scalar()
-    days = (
+    # One entry per calendar date, so that a rule also shows the dates on which it stayed silent.
+    calendar = (
         transactions.groupBy("txn_date")
         .agg(F.count("*").alias("txn_count"))
-        .withColumn("alert_types", alert_types)
-        .select("txn_date", F.explode("alert_types").alias("alert_type"), "txn_count")
+        .select(F.collect_list(F.struct("txn_date", "txn_count")))
     )
+    rules = alerts.select("alert_type").distinct().withColumn("calendar", calendar.scalar())
+    days = rules.select("alert_type", F.inline("calendar"))
     return days.join(alerted, ["txn_date", "alert_type"], "left").withColumns(
         {
             "alerted_count": or_zero("alerted_count"),

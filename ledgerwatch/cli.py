@@ -46,7 +46,7 @@ def import_history(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Split a batch into clean tables and a quarantine."""
-    history = Warehouse(spark, args.warehouse).read()
+    history = _warehouse(spark, args, may_be_new=True).read()
     options = Options(check_limits=not args.literal, literal=args.literal)
     validation = stages.run_validation(read_batch(spark, args.batch), history, args.output, options)
     summary(validation, history).orderBy("table_name").show()
@@ -54,24 +54,25 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Apply the risk rules to a batch that is not loaded yet, and write the alerts."""
-    batch, history = read_batch(spark, args.batch), Warehouse(spark, args.warehouse).read()
+    batch, history = read_batch(spark, args.batch), _warehouse(spark, args, may_be_new=True).read()
     stages.run_audit(batch, history, args.output, _policy(args), args.literal)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append a clean batch and its alerts to the warehouse, under its constraints."""
-    stages.run_load(read_batch(spark, args.batch), Warehouse(spark, args.warehouse), args.run_id)
+    warehouse = _warehouse(spark, args, may_be_new=True)
+    stages.run_load(read_batch(spark, args.batch), warehouse, args.run_id)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Validate, audit and load a batch, or finish a run that was stopped."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args, may_be_new=True)
     run_daily(read_batch(spark, args.batch), warehouse, args.run_id, _policy(args)).show()
 
 
 def retry(spark: SparkSession, args: Namespace) -> None:
     """Put an earlier run's quarantine through the daily job, now that parents may have come."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     quarantine = quarantine_of(warehouse).part(args.rejected_by)
     if not quarantine.exists():
         raise FileNotFoundError(f"Run {args.rejected_by} has no quarantine")
@@ -80,30 +81,30 @@ def retry(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Audit the whole warehouse again, and add the alerts that it lacks."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     log.info("Added %d alerts", backfill_alerts(warehouse.read(), warehouse, _policy(args)).count())
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's figures."""
-    stages.refresh_dashboard(Warehouse(spark, args.warehouse).read(), args.output)
+    stages.refresh_dashboard(_warehouse(spark, args).read(), args.output)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Append the warehouse, or the rows of one run, to a SQL database."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     tables = warehouse.appended_by(args.only_run) if args.only_run else warehouse.read()
     log.info("Exported %s", Database(spark, args.url).load(tables))
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print some rows of a warehouse table."""
-    Warehouse(spark, args.warehouse).read()[args.table].show(args.rows, truncate=False)
+    _warehouse(spark, args).read()[args.table].show(args.rows, truncate=False)
 
 
 _OPTIONS = {
     "batch": dict(required=True, help="folder of JSON files, staged tables or a stage's output"),
-    "warehouse": dict(required=True, help="folder of the warehouse; a new one is empty"),
+    "warehouse": dict(required=True, help="folder of the warehouse"),
     "output": dict(required=True, help="folder to write to"),
     "run-id": dict(required=True, help="names the run; use the same one to restart it"),
     "rejected-by": dict(required=True, help="the id of the run whose quarantine to retry"),
@@ -167,5 +168,13 @@ def read_batch(spark: SparkSession, folder: str) -> Tables:
     return batch
 
 
+def _warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Warehouse:
+    if not files.exists(spark, args.warehouse):
+        if not may_be_new:
+            raise FileNotFoundError(f"No warehouse at {args.warehouse}")
+        log.warning("No warehouse at %s yet, so the history is empty", args.warehouse)
+    return Warehouse(spark, args.warehouse)
+
+
 def _policy(args: Namespace) -> Policy:
     return Policy(high_value_limit=args.high_value_limit, daily_limit=args.daily_limit)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup, stack_tables, union_all
-from ledgerwatch.plans.stages import append_in_order
+from ledgerwatch.plans.stages import append_in_order, load_order
 from ledgerwatch.quality.fields import exceeds_limit, limited_fields
 from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, rejected_rows
 from ledgerwatch.quality.references import dangling_references, distinct_ids
@@ -66,8 +66,7 @@ def load_folders(inbox: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
     objects = stack_tables({name: batch[name].select("folder_id", "seq") for name in names})
     failures = stack_tables({s.name: _failing_folders(s, batch, history) for s in DELIVERED})
 
-    load_order = F.array_position(F.lit(names), F.col("table_name"))
-    earlier = Window.partitionBy("folder_id").orderBy(load_order).rowsBetween(-len(names), -1)
+    earlier = Window.partitionBy("folder_id").orderBy(load_order()).rowsBetween(-len(names), -1)
     outcomes = snapshot(
         union_all([every_table, objects, failures.withColumn("fails", F.lit(True))])
         .groupBy("folder_id", "table_name")

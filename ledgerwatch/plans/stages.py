@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.analytics.dashboard import FIGURES_SCHEMA, figures
 from ledgerwatch.quality.constraints import column_violations, conform, key_violations
@@ -111,6 +112,11 @@ def append_in_order(tables: Tables, warehouse: Warehouse, run_id: str) -> dict[s
     return counts
 
 
+def load_order() -> Column:
+    """The place of a row's `table_name` in the order in which tables are appended."""
+    return F.array_position(F.lit([spec.name for spec in STORED]), F.col("table_name"))
+
+
 def refresh_dashboard(history: Tables, output: str) -> DataFrame:
     """Replace the published figures, all at once, and return them as published."""
     published = Table(session_of(history), output, FIGURES_SCHEMA)

@@ -32,5 +32,6 @@ def test_single_stages_and_a_database_copy_end_where_the_daily_job_does(spark, t
         assert rows_of(Warehouse(spark, str(copied)).read()[spec.name], *columns) == expected
 
 
-def test_a_missing_batch_fails_the_command(spark, tmp_path):
+def test_a_missing_batch_or_warehouse_fails_the_command(spark, tmp_path):
+    assert main(f"dashboard --warehouse {tmp_path}/typo --output {tmp_path}/out".split()) == 1
     assert main(f"daily --batch {tmp_path} --warehouse {tmp_path}/w --run-id r".split()) == 1
