@@ -13,6 +13,7 @@ from ledgerwatch.operators.groups import value_counts
 from ledgerwatch.operators.joins import lookup, stack_tables, union_all
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.schema import Tables
+from ledgerwatch.sources.tables import empty_table
 
 HISTOGRAM_BINS = 30
 QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.5"), "q3": Decimal("0.75")}
@@ -22,6 +23,7 @@ GAUGE_BANDS = ((0, 50), (50, 80), (80, 100))
 SUCCESS_TARGET = 90
 
 FIGURES_SCHEMA = "panel string, label string, measure string, value double"
+_HISTOGRAM_SCHEMA = "bin int, bin_low double, bin_high double, txn_count bigint"
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -105,11 +107,13 @@ def histogram(transactions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """
     cents = transactions.where("amount IS NOT NULL").selectExpr("bigint(amount * 100) AS cents")
     low, high = cents.selectExpr("min(cents)", "max(cents)").first()
+    if low is None:
+        return empty_table(transactions.sparkSession, _HISTOGRAM_SCHEMA)
     if low == high:
-        low, high, bins = (0, 0, 0) if low is None else (low, high, 1)
+        bins = 1
 
     def edge(number: str) -> str:
-        return f"double({low}BD * {bins} + {high - low}BD * ({number})) / {100 * max(bins, 1)}"
+        return f"({low}L * {bins} + {high - low}L * ({number})) / {100 * bins}"
 
     full_bins = f"(cents - {low}) * {bins} DIV {max(high - low, 1)}"
     placed = cents.selectExpr(f"least({full_bins} + 1, {bins}) AS bin", "cents")

@@ -24,7 +24,6 @@ from ledgerwatch.sources.datasets import read_staged, read_stored
 from ledgerwatch.sources.json_files import read_json_batch
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.synthetic.batch import Recipe
-from ledgerwatch.synthetic.queries import run_generation
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ log = logging.getLogger(__name__)
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Write a made-up batch as a JSON delivery."""
     recipe = Recipe.for_customers(args.customers, seed=args.seed, as_of=args.as_of)
-    run_generation(spark, recipe, args.output)
+    stages.run_generation(spark, recipe, args.output)
 
 
 def import_history(spark: SparkSession, args: Namespace) -> None:

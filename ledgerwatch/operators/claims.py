@@ -62,25 +62,30 @@ def _accept_within_ranges(
     rows: DataFrame, ranges: int, keys: Sequence[str], order: str, scope: Sequence[str]
 ) -> DataFrame:
     """The rows that are accepted whatever becomes of the rows in earlier ranges."""
-    key_count = len(keys)
-
-    def new_decider() -> Decider:
-        taken, in_doubt, seen = set(), set(), set()
+    leads = {f"_leads_{key}": F.expr(f"coalesce(_first_{key} = {order}, true)") for key in keys}
+    ordered = in_ranges(rows.withColumns(leads), ranges, [*scope, order])
+    swept = sweep(ordered, lambda: _new_decider(len(keys)), [*keys, *leads, *scope], "_accepted")
+    return swept.where("_accepted")
 
-        def accepts(*row: object) -> bool:
-            values, leads, within = row[:key_count], row[key_count:], row[2 * key_count :]
-            claims = [(index, value, within) for index, value in enumerate(values)]
-            # A value that turns up without its first row began in an earlier range.
-            in_doubt.update(c for c, lead in zip(claims, leads) if not lead and c not in seen)
-            seen.update(claims)
-            if not taken.isdisjoint(claims):
-                return False
-            is_certain = in_doubt.isdisjoint(claims)
-            (taken if is_certain else in_doubt).update(claims)
-            return is_certain
 
-        return accepts
+def _new_decider(key_count: int) -> Decider:
+    """Decides on a row from its key values, whether it is the first with each, and its scope.
 
-    leads = {f"_leads_{key}": F.expr(f"coalesce(_first_{key} = {order}, true)") for key in keys}
-    ordered = in_ranges(rows.withColumns(leads), ranges, [*scope, order])
-    return sweep(ordered, new_decider, [*keys, *leads, *scope], "_accepted").where("_accepted")
+    A value is in doubt if an earlier range has it, or an earlier row that is itself in doubt.
+    """
+    taken, in_doubt, seen = set(), set(), set()
+
+    def accepts(*row: object) -> bool:
+        values, leads, scope = row[:key_count], row[key_count : 2 * key_count], row[2 * key_count :]
+        claims = [(key, value, scope) for key, value in enumerate(values)]
+        in_doubt.update(c for c, is_first in zip(claims, leads) if not is_first and c not in seen)
+        seen.update(claims)
+        if not taken.isdisjoint(claims):
+            return False
+        if not in_doubt.isdisjoint(claims):
+            in_doubt.update(claims)
+            return False
+        taken.update(claims)
+        return True
+
+    return accepts

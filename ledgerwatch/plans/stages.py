@@ -1,4 +1,4 @@
-"""The stages of the daily job, each as a job of its own: validate, audit, load and publish."""
+"""Each stage as a job of its own: generate, validate, audit, load and publish."""
 
 from __future__ import annotations
 
@@ -16,8 +16,10 @@ from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED, STORED, Tables
 from ledgerwatch.session import run_each
 from ledgerwatch.sources.datasets import session_of
+from ledgerwatch.sources.json_files import write_json_batch
 from ledgerwatch.sources.tables import Table
 from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.synthetic.batch import Recipe, generate
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,13 @@ def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     return {name: table.read().drop("run_date") for name, table in tables.items() if table.exists()}
 
 
+def run_generation(spark: SparkSession, recipe: Recipe, output: str) -> Tables:
+    """Generate a batch of the recipe's size and seed, and write it as a JSON delivery."""
+    batch = generate(spark, recipe)
+    write_json_batch(batch, output)
+    return batch
+
+
 def run_validation(
     batch: Tables, history: Tables | None, output: str, options: Options = Options()
 ) -> Validation:

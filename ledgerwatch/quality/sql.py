@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from ledgerwatch.schema import DELIVERED, SPECS, STORED, Kind, TableSpec
+from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, TableSpec
 
 SPACE = r"[\t-\r\x{85}\pZ]"
 
@@ -57,18 +57,20 @@ SELECT seq, national_id,
 FROM (SELECT seq, national_id AS delivered, {_NATIONAL_ID} AS national_id FROM staged_customers)
 """
 
+
+def _size(field: Field) -> str:
+    if field.kind is Kind.MONEY:
+        return f"length(floor(abs({field.name}))::VARCHAR)"
+    return f"length({trimmed(field.name) if field.unique else field.name})"
+
+
 _SIZES = union(
     f"""SELECT '{spec.name}' AS table_name, seq, '{f.name}' AS field,
-               {f.max_length or 13} AS allowed_size, length({text})::INT AS actual_size
+               {f.max_length or 13} AS allowed_size, {_size(f)}::INT AS actual_size
         FROM staged_{spec.name}"""
     for spec in DELIVERED
     for f in spec.fields
     if f.kind in (Kind.TEXT, Kind.MONEY)
-    for text in [
-        f"floor(abs({f.name}))::VARCHAR"
-        if f.kind is Kind.MONEY
-        else f.name.replace("national_id", _NATIONAL_ID)
-    ]
 )
 LIMIT_BREACHES = f"SELECT * FROM ({_SIZES}) WHERE actual_size > allowed_size"
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -31,6 +33,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_partitions_lock = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,7 +58,20 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _partitions_lock:
+        return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for the length of a short block."""
+    with _partitions_lock:
+        before = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, before)
 
 
 def run_each(

@@ -39,7 +39,8 @@ def write_json_batch(batch: Tables, folder: str, skip_empty: bool = False) -> No
         table = delivered_table(rows.sparkSession, f"{folder}/{name}", spec)
         if not (skip_empty and rows.isEmpty() and not table.exists()):
             order = ["seq"] if "seq" in rows.columns else []
-            table.write(rows.select(*order, *delivered_columns(spec)))
+            row_count = table.write(rows.select(*order, *delivered_columns(spec)))
+            log.info("Wrote %d %s to %s", row_count, name, folder)
 
     run_each(session_of(batch), write, batch)
 
@@ -69,11 +70,9 @@ def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     known = zip(SPECS, run_each(spark, read_known, STORED))
     batch = {name: rows for name, rows in known if rows is not None}
     for file_name in present - {spec.file_name for spec in STORED}:
-        name, ending = file_name.rsplit(".", 1)
-        if ending == "json" and name not in SPECS:
+        name = file_name.removesuffix(".json")
+        if file_name.endswith(".json") and name not in SPECS:
             batch[name] = _read_array_file(spark, f"{folder}/{file_name}", spec=None)
-        elif ending == "json" or name not in SPECS:
-            log.warning("%s/%s is not the file of any table, and is ignored", folder, file_name)
     return batch
 
 

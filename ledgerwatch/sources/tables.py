@@ -34,6 +34,8 @@ def _version(folder: str) -> int:
 
 @dataclass(frozen=True)
 class _Folder:
+    """Where a table lies and what it holds. `schema` includes the `partition_by` columns."""
+
     spark: SparkSession
     path: str
     schema: str

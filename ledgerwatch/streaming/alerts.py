@@ -19,7 +19,7 @@ from ledgerwatch.session import run_each
 from ledgerwatch.sources.datasets import session_of
 from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import RunTable
-from ledgerwatch.streaming.feeds import drain, drain_with, write_parts
+from ledgerwatch.streaming.feeds import drain, start, write_parts
 
 _DAY = ["customer_id", "txn_date"]
 
@@ -42,7 +42,8 @@ class TransactionAlerts:
         alerts = raise_alerts(rows, [self._policy.high_value_rule(), self._policy.device_rule()])
         # The file sink records the files of each portion, so a replay repeats no alert.
         sink = alerts.select(*ALERT_COLUMNS).writeStream.format("parquet")
-        drain(sink.option("path", f"{self._path}/alerts"), f"{self._path}/checkpoint")
+        sink = sink.option("path", f"{self._path}/alerts")
+        start(sink, f"{self._path}/checkpoint").awaitTermination()
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(ALERT_SCHEMA).parquet(f"{self._path}/alerts")
@@ -74,7 +75,7 @@ class DailyLimitAlerts:
         self._owners, self._logins, self._spend = run_each(spark, snapshot, lookups)
 
     def run(self, transactions: DataFrame) -> None:
-        drain_with(self.take, transactions, self._checkpoint)
+        drain(transactions, self.take, self._checkpoint)
 
     def take(self, portion: DataFrame, number: int) -> None:
         rows = context.with_method(context.with_owner(portion, self._owners), self._logins)

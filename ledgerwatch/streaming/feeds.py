@@ -7,12 +7,17 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwatch.session import run_each
-from ledgerwatch.sources.scratch import temporary_scratch
+from ledgerwatch.session import run_each, shuffling_into
+from ledgerwatch.sources.scratch import scratch_path, temporary_scratch
 from ledgerwatch.sources.tables import RunTable
 
+Handler = Callable[[DataFrame, int], None]
+
+STATE_PARTITIONS = 4
+"""Aggregates by date or hour have few keys, however many rows they summarise."""
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,16 +46,25 @@ def portions(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(f"NOT {before} AND {within}") for before, within in pairwise(reached)]
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since the checkpoint was written, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def replay(
+    run: Callable[..., None], *tables: DataFrame, order: str = "seq", count: int = 3
+) -> None:
+    """Land the tables portion by portion, and run a job on their streams after each."""
+    spark = tables[0].sparkSession
+    feeds = [Feed(spark, scratch_path(spark, "feed"), rows.schema.toDDL()) for rows in tables]
+    for landing in zip(*[portions(rows, order, count) for rows in tables]):
+        for feed, portion in zip(feeds, landing):
+            feed.land(portion)
+        run(*[feed.stream() for feed in feeds])
 
 
-def drain_with(
-    handle: Callable[[DataFrame, int], None], stream: DataFrame, checkpoint: str
-) -> None:
-    """Drain a stream into a function of each portion's new or changed rows and its number.
+def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start on all that has arrived since the checkpoint was written; the query then stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def drain(stream: DataFrame, handle: Handler, checkpoint: str) -> None:
+    """Pass each new portion of a stream, with its number, to a function.
 
     After a failure the same portion comes again under the same number, so `handle` must leave
     the same result when it is repeated.
@@ -60,7 +74,18 @@ def drain_with(
         with temporary_scratch(stream.sparkSession):
             handle(portion, number)
 
-    drain(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy), checkpoint)
+    start(stream.writeStream.foreachBatch(handle_and_tidy), checkpoint).awaitTermination()
+
+
+def drain_changes(aggregate: DataFrame, handle: Handler, checkpoint: str) -> None:
+    """Pass the rows of a small streaming aggregate that each portion changes to a function.
+
+    Spark keeps one state store per shuffle partition, which on a large cluster would be far
+    more stores than keys. The query copies the setting when it starts.
+    """
+    with shuffling_into(aggregate.sparkSession, STATE_PARTITIONS):
+        query = start(aggregate.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    query.awaitTermination()
 
 
 def write_parts(number: int, *outputs: tuple[RunTable, DataFrame]) -> None:

@@ -17,7 +17,7 @@ from ledgerwatch.sources.json_rows import typed_rows, with_record_count
 from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import RunTable
 from ledgerwatch.sources.warehouse import Warehouse
-from ledgerwatch.streaming.feeds import Feed, drain_with, write_parts
+from ledgerwatch.streaming.feeds import Feed, drain, write_parts
 
 
 class UniqueTransactions:
@@ -35,7 +35,7 @@ class UniqueTransactions:
         self._checkpoint = f"{path}/checkpoint"
 
     def run(self, transactions: DataFrame) -> None:
-        drain_with(self.take, transactions, self._checkpoint)
+        drain(transactions, self.take, self._checkpoint)
 
     def take(self, portion: DataFrame, number: int) -> None:
         earlier = [self._stored, self.accepted.read(without_run=number)]
@@ -75,7 +75,7 @@ class FileIngest:
 
     def run(self, inbox: DataFrame) -> None:
         expected = inbox.where(F.col("file_name").isin([spec.file_name for spec in DELIVERED]))
-        drain_with(self.take, expected, self._checkpoint)
+        drain(expected, self.take, self._checkpoint)
 
     def take(self, portion: DataFrame, number: int) -> None:
         origin = ["file_id", "folder_id"]
@@ -119,7 +119,7 @@ class DailyDeliveries:
         run_each(self._warehouse.spark, land_table, batch)
 
     def run(self) -> None:
-        drain_with(self.take, self.announcements.stream(), f"{self._path}/checkpoint")
+        drain(self.announcements.stream(), self.take, f"{self._path}/checkpoint")
 
     def take(self, announced: DataFrame, number: int) -> None:
         staged = read_staged(self._warehouse.spark, self._path)

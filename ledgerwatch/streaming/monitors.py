@@ -15,7 +15,7 @@ from ledgerwatch.operators.groups import last_per_key
 from ledgerwatch.operators.joins import union_all
 from ledgerwatch.operators.running import latest_before
 from ledgerwatch.sources.tables import DatedTable, RunTable, Table
-from ledgerwatch.streaming.feeds import drain_with
+from ledgerwatch.streaming.feeds import drain, drain_changes
 
 
 class LiveTimeline:
@@ -31,7 +31,7 @@ class LiveTimeline:
             self.table.write(self._history.read())
 
     def run(self, transactions: DataFrame) -> None:
-        drain_with(self.take, timeline(transactions), self._checkpoint)
+        drain_changes(timeline(transactions), self.take, self._checkpoint)
 
     def take(self, streamed: DataFrame, number: int) -> None:
         """Upsert the dates that changed. Their figures are totals so far, so a replay is safe."""
@@ -58,7 +58,7 @@ class HourlySuccessRates:
     def run(self, auth_logs: DataFrame) -> None:
         logins = auth_logs.dropna(subset=["ts", "auth_method"])
         rates = success_rates(logins, hour_start("ts").alias("hour_start"), "auth_method")
-        drain_with(self.take, rates, self._checkpoint)
+        drain_changes(rates, self.take, self._checkpoint)
 
     def take(self, changed: DataFrame, number: int) -> None:
         _upsert(self.table, changed, ["hour_start", "auth_method"])
@@ -85,7 +85,7 @@ class RecentLogins:
     def run(self, transactions: DataFrame, auth_logs: DataFrame) -> None:
         logins = auth_logs.where("auth_status = 'SUCCESS'").select("device_id", "ts")
         events = union_all([transactions.select("seq", "transaction_id", *logins.columns), logins])
-        drain_with(self.take, events.where("ts IS NOT NULL AND device_id != 0"), self._checkpoint)
+        drain(events.where("ts IS NOT NULL AND device_id != 0"), self.take, self._checkpoint)
 
     def take(self, events: DataFrame, number: int) -> None:
         """Take transactions, which have a `seq`, and successful logins, which have none."""

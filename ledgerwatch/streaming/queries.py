@@ -6,8 +6,6 @@ portion and started again from its checkpoint, as it would be on a schedule.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +14,10 @@ from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged
 from ledgerwatch.sources.scratch import scratch_path, snapshot
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.alerts import DailyLimitAlerts, TransactionAlerts
-from ledgerwatch.streaming.feeds import Feed, portions
+from ledgerwatch.streaming.feeds import portions, replay
 from ledgerwatch.streaming.ingest import DailyDeliveries, FileIngest, UniqueTransactions
 from ledgerwatch.streaming.monitors import HourlySuccessRates, LiveTimeline, RecentLogins
 
-PORTIONS = 3
-
-
-def replay(
-    run: Callable[..., None], *tables: DataFrame, order: str = "seq", count: int = PORTIONS
-) -> None:
-    """Land the tables portion by portion, and run a job on their streams after each."""
-    spark = tables[0].sparkSession
-    feeds = [Feed(spark, scratch_path(spark, "feed"), rows.schema.toDDL()) for rows in tables]
-    for landing in zip(*[portions(rows, order, count) for rows in tables]):
-        for feed, portion in zip(feeds, landing):
-            feed.land(portion)
-        run(*[feed.stream() for feed in feeds])
-
 
 def stream_dedup_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first row of each transaction id that is not stored yet."""

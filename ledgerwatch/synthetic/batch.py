@@ -75,8 +75,13 @@ class Recipe:
 
 def generate(spark: SparkSession, recipe: Recipe) -> dict[str, DataFrame]:
     """A whole batch, in which every reference resolves and `seq` counts from 0."""
-    makers = [customers, devices, accounts, transactions, auth_logs]
-    return {make.__name__: make(spark, recipe) for make in makers}
+    return {
+        "customers": customers(spark, recipe),
+        "devices": devices(spark, recipe),
+        "accounts": accounts(spark, recipe),
+        "transactions": transactions(spark, recipe),
+        "auth_logs": auth_logs(spark, recipe),
+    }
 
 
 def customers(spark: SparkSession, recipe: Recipe) -> DataFrame:
@@ -135,11 +140,11 @@ def transactions(spark: SparkSession, recipe: Recipe) -> DataFrame:
     holders = recipe.families("accounts")
     account_rows = spark.sql(f"SELECT {holders.first_child(f'{recipe.customers}L')}").first()[0]
     second_id = _numbered(spark, account_rows).where(f"seq > 0 AND {account_ids.is_fresh('seq')}")
-    second_id = second_id.first()
-    account_rows = max(account_rows, 1)
-    spare = second_id.seq if second_id else 0
+    spare = second_id.first()
 
-    rows = _numbered(spark, recipe.transactions if second_id else 0)
+    # Each step is the number of a row in another table. A receiver that turns out to have the
+    # sender's id is replaced by the row with the first id or, failing that, the second.
+    other = f"if(source = 0, {spare.seq if spare else 'NULL'}, 0)"
     steps = {
         "sender": draw.below("sender", account_rows),
         "receiver": draw.below("receiver", account_rows),
@@ -147,8 +152,9 @@ def transactions(spark: SparkSession, recipe: Recipe) -> DataFrame:
         "device": recipe.families("devices").any_child("holder", draw),
         "source": account_ids.origin("sender"),
         "drawn": account_ids.origin("receiver"),
-        "target": f"CASE WHEN drawn != source THEN drawn WHEN source = 0 THEN {spare} ELSE 0 END",
+        "target": f"if(drawn = source, {other}, drawn)",
     }
+    rows = _numbered(spark, recipe.transactions if spare else 0)
     for name, step in steps.items():
         rows = rows.withColumn(name, F.expr(step))
     return rows.selectExpr(
@@ -168,7 +174,7 @@ def auth_logs(spark: SparkSession, recipe: Recipe) -> DataFrame:
     draw = recipe.draws("auth_logs")
     return (
         _numbered(spark, recipe.auth_logs if recipe.customers else 0)
-        .withColumn("customer", F.expr(draw.below("customer", max(recipe.customers, 1))))
+        .withColumn("customer", F.expr(draw.below("customer", recipe.customers)))
         .withColumn("device", F.expr(recipe.families("devices").any_child("customer", draw)))
         .selectExpr(
             "seq",

@@ -1,22 +1,15 @@
-"""Generation as a job, and as a query sized by a dataset folder."""
+"""Generation as a query sized by a dataset folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators.joins import stack_tables
-from ledgerwatch.schema import SPECS, Tables
+from ledgerwatch.plans.stages import run_generation
+from ledgerwatch.schema import SPECS
 from ledgerwatch.sources.datasets import read_stored
-from ledgerwatch.sources.json_files import write_json_batch
 from ledgerwatch.sources.scratch import scratch_path
-from ledgerwatch.synthetic.batch import Recipe, generate
-
-
-def run_generation(spark: SparkSession, recipe: Recipe, output: str) -> Tables:
-    """Generate a batch and write it as a JSON delivery."""
-    batch = generate(spark, recipe)
-    write_json_batch(batch, output)
-    return batch
+from ledgerwatch.synthetic.batch import Recipe
 
 
 def generate_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

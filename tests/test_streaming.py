@@ -7,10 +7,10 @@ from ledgerwatch.risk import sql as risk_sql
 from ledgerwatch.sources.datasets import INBOX_SCHEMA, read_dataset, read_staged
 from ledgerwatch.streaming import sql
 from ledgerwatch.streaming.alerts import DailyLimitAlerts, TransactionAlerts
-from ledgerwatch.streaming.feeds import portions
+from ledgerwatch.streaming.feeds import portions, replay
 from ledgerwatch.streaming.ingest import FileIngest, UniqueTransactions
 from ledgerwatch.streaming.monitors import HourlySuccessRates, LiveTimeline, RecentLogins
-from ledgerwatch.streaming.queries import replay, stream_daily_runs
+from ledgerwatch.streaming.queries import stream_daily_runs
 from tests import brute_force
 from tests.support import bag, frame, read_state, rows_of, run_sql
 
