@@ -94,7 +94,7 @@ def run_load(batch: Tables, warehouse: Warehouse, run_id: str) -> dict[str, int]
         The rows appended to each table.
 
     Raises:
-        ConstraintViolation: If any row is too large, or breaks a key or a reference.
+        ConstraintViolation: If a value does not fit, or a row breaks a key or a reference.
     """
     history, appended = warehouse.read(), warehouse.appended_by(run_id)
     specs = [spec for spec in STORED if spec.name in batch and spec.name not in appended]

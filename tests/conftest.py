@@ -1,13 +1,14 @@
-"""One Spark session and two datasets for all tests."""
+"""One Spark session and the datasets for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from ledgerwatch.session import TASK_ROWS_SETTING, build_session
 from tests.odd_rows import odd_tables
-from tests.support import write_dataset
+from tests.support import plan_of, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time shows any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={home}",
         },
@@ -53,3 +55,30 @@ def tiny_tasks(spark):
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, "25")
     return session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def outcomes(request):
+    """The future rows and plan of each selected `case`: a session, a dataset and a query.
+
+    A small query leaves most cores idle, so the cases run in the background of the other tests.
+    """
+
+    def run(spark, folder, query):
+        result = query(spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for item in filter(has_case, request.session.items):
+        *fixtures, query = case = item.callspec.params["case"]
+        futures[case] = pool.submit(run, *map(request.getfixturevalue, fixtures), query)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def has_case(item):
+    return "case" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=has_case)

@@ -11,6 +11,7 @@ from ledgerwatch.quality.validation import validate
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED
 from ledgerwatch.sources.datasets import read_dataset, read_stored
+from ledgerwatch.sources.json_files import read_json_batch
 from ledgerwatch.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import bag, files_in, read_state, rows_of, staged, stored
@@ -92,6 +93,14 @@ def test_a_load_that_breaks_constraints_names_them_all_and_writes_nothing(spark,
     assert warehouse.appended_by("second") == {}
 
 
+def test_a_json_value_of_the_wrong_type_fails_the_load(spark, tmp_path):
+    (tmp_path / "accounts.json").write_text('[{"AccountID": 1, "Balance": "plenty"}]')
+    batch = read_json_batch(spark, str(tmp_path))
+
+    with pytest.raises(stages.ConstraintViolation, match="TYPE on accounts.balance"):
+        stages.run_load(batch, Warehouse(spark, f"{tmp_path}/warehouse"), "first")
+
+
 def test_an_empty_or_repeated_load_adds_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     batch = staged(spark, customers=[(1, "a")], transactions=[])
