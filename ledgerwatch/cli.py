@@ -150,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:
         args.job(build_session(), args)
-    except (FileNotFoundError, stages.ConstraintViolation, StageFailed) as error:
+    except (FileNotFoundError, FileExistsError, stages.ConstraintViolation, StageFailed) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

@@ -28,8 +28,16 @@ class Warehouse:
 
     @classmethod
     def from_history(cls, history: Tables, path: str) -> Warehouse:
-        """Start a warehouse as a written copy of existing tables."""
+        """Start a warehouse as a written copy of existing tables.
+
+        Raises:
+            FileExistsError: If a run was already loaded there, as it was checked against the
+                history that this copy would replace.
+        """
         warehouse = cls(session_of(history), path)
+        parts = files.find(warehouse.spark, path, "*/run=*")
+        if not all(part.endswith(f"/run={_FIRST_RUN}") for part in parts):
+            raise FileExistsError(f"The warehouse at {path} already has runs")
         run_each(
             warehouse.spark,
             lambda spec: warehouse.append(spec, history[spec.name], _FIRST_RUN),

@@ -111,6 +111,15 @@ def test_an_empty_or_repeated_load_adds_nothing(spark, tmp_path):
     assert rows_of(warehouse.origins()) == bag([("customers", "once")])
 
 
+def test_history_cannot_be_replaced_under_a_loaded_run(spark, tmp_path):
+    history = {"customers": stored(spark, customers=[(1, "a")])["customers"]}
+    warehouse = Warehouse.from_history(history, str(tmp_path))
+    stages.append_in_order(staged(spark, customers=[(2, "b")]), warehouse, "monday")
+
+    with pytest.raises(FileExistsError):
+        Warehouse.from_history(history, str(tmp_path))
+
+
 def test_merging_transactions_again_inserts_nothing(spark, odd_dir, tmp_path):
     batch, history = read_dataset(spark, odd_dir)
     table = upkeep.DatedTransactions(spark, str(tmp_path))
