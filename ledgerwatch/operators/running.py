@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.session import task_rows
-from ledgerwatch.sources.scratch import counted_snapshot, snapshot
+from ledgerwatch.sources.scratch import snapshot
 
 MAX_PIECES = 20_000
 """Pieces grow with the input so that there are about this many at most."""
 
-_PROBES_PER_PIECE = 100
-
 
 @dataclass(frozen=True)
 class _Totals:
@@ -80,24 +78,21 @@ def running_totals(
 
 
 def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Groups:
-    """Write the rows, and tell the groups that are larger than a piece from the others.
+    """Tell the groups that are larger than a piece from the others.
 
-    Sizes are estimated from a fixed share of the rows. The estimate only chooses between two
-    ways to the same exact result.
+    A count of the keys alone shows whether there are any. Only then are the rows written, as
+    they are about to be read several times.
     """
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    numbered, row_count = counted_snapshot(numbered)
-    rows = numbered.drop("_row")
-    piece_rows = max(task_rows(rows.sparkSession), row_count // MAX_PIECES)
-    if row_count <= piece_rows:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    row_count, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    piece_rows = max(task_rows(rows.sparkSession), (row_count or 0) // MAX_PIECES)
+    if (largest or 0) <= piece_rows:
         return _Groups(rows)
 
-    stride = max(1, piece_rows // _PROBES_PER_PIECE)
-    probes = numbered.where(f"xxhash64(_row) % {stride} = 0").groupBy(*keys)
-    sizes = probes.agg(F.expr(f"count(*) * {stride} AS _size")).where(f"_size > {piece_rows}")
+    rows = snapshot(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = snapshot(sizes.where(f"_size > {piece_rows}"))
     large_rows = sizes.agg(F.sum("_size")).first()[0]
-    if not large_rows:
-        return _Groups(rows)
 
     # At most MAX_PIECES groups can be larger than a piece, which bounds the broadcast.
     large_keys = F.broadcast(sizes.drop("_size"))
