@@ -47,11 +47,16 @@ def format_chats(
     content = text_parts("text") if parts is None else F.coalesce(parts, F.array())
     pieces = _pieces(role, content, template, costs)
     flat = turns.select(
-        "conv_id", F.isnull("turn").alias("unplaced"), "turn", role.alias("role"), pieces.alias("pieces")
+        "conv_id",
+        F.isnull("turn").alias("unplaced"),
+        "turn",
+        role.alias("role"),
+        pieces.alias("pieces"),
+        # The last tie-break changes no result. It lets even a run of equal turns be cut up.
+        F.monotonically_increasing_id().alias("tie"),
     )
     placed = running_totals(
-        # The last tie-break changes no result. It lets even a run of equal turns be cut up.
-        flat.withColumns({"chars": _chars(F.col("pieces")), "tie": F.monotonically_increasing_id()}),
+        flat.withColumn("chars", _chars(F.col("pieces"))),
         ["conv_id"],
         ["unplaced", "turn", "role", "pieces", "tie"],
         sums={"end": F.col("chars")},

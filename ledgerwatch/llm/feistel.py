@@ -35,7 +35,7 @@ class Feistel:
         """Permute an array of integers, each from 0 to just below its radix."""
         passes = list(range(PASSES))[:: -1 if self.backwards else 1]
         start = F.zip_with(
-            symbols.cast("array<bigint>"), radices, lambda value, base: record(value=value, base=base)
+            symbols.cast("array<bigint>"), radices, lambda n, base: record(value=n, base=base)
         )
         return F.aggregate(F.lit(passes), start, self._pass)["value"]
 

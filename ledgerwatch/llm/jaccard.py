@@ -180,5 +180,9 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     near = near.groupBy("node").agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
     placed = sets.join(near, "node").selectExpr("*", "posexplode(pivots) AS (earlier, pivot)")
     return placed.selectExpr(
-        "string(pivot) AS region", "node", "copies", "elements", "slice(pivots, 1, earlier) AS marks"
+        "string(pivot) AS region",
+        "node",
+        "copies",
+        "elements",
+        "slice(pivots, 1, earlier) AS marks",
     )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.expressions import let, total
+from ledgerwatch.llm.expressions import let, record, total
 from ledgerwatch.llm.frames import packed, unpacked
 from ledgerwatch.llm.tasks import value_udf
 from ledgerwatch.llm.words import SPACE, or_empty
@@ -122,10 +122,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     text = or_empty("original.text")
     counts = value_udf(lambda: _word_counts, _COUNTS_SCHEMA)(or_empty("text").cast("binary"))
     judged = F.transform(
-        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), rules.fault(line).alias("fault"))
+        F.split(text, "\n"), lambda line: record(line=line, fault=rules.fault(line))
     )
     # Behind a generator the lines are judged once, whichever filters follow.
-    rows = packed(docs, counts.alias("counts")).select("*", F.explode(F.array(judged)).alias("lines"))
+    rows = packed(docs, counts.alias("counts")).withColumn("lines", F.explode(F.array(judged)))
 
     failing = F.filter("lines", lambda line: line.fault.isNotNull())
     passing = F.filter("lines", lambda line: line.fault.isNull())

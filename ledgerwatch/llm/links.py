@@ -73,7 +73,9 @@ def distinct_nodes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     return snapshot(nodes.selectExpr(*columns))
 
 
-def in_tiles(nodes: DataFrame, blocks: Column, settled_blocks: Column, settled: Column) -> DataFrame:
+def in_tiles(
+    nodes: DataFrame, blocks: Column, settled_blocks: Column, settled: Column
+) -> DataFrame:
     """Copy the nodes of a group into tiles, so that any two meet in exactly one.
 
     Nodes are dealt into blocks by hash. A tile is a pair of blocks, `low` and `high`, and a node

@@ -1,4 +1,4 @@
-"""The distributed half of the Jaccard metric-space join: splitting regions until they fit a task."""
+"""The distributed half of the metric-space join: splitting regions until they fit a task."""
 
 from __future__ import annotations
 

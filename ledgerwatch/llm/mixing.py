@@ -147,7 +147,7 @@ def _source_targets(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]
     sources = units.groupBy("source").agg(
         F.sum(F.expr("size * copies")).alias("source_size"), F.count("*").alias("units")
     )
-    sources = snapshot(sources.withColumn("all", F.lit(0)).withColumn("unnamed", F.isnull("source")))
+    sources = snapshot(sources).withColumns({"all": F.lit(0), "unnamed": F.isnull("source")})
     sources = running_totals(sources, ["all"], ["unnamed", "source"], sums={"number": F.lit(1)})
     limit = F.col("source_size") * recipe.max_epochs
     sources = snapshot(sources.withColumns({"weight": recipe.weight(), "most": limit}))

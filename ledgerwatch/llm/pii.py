@@ -214,7 +214,8 @@ def pseudonymise(
 
     def joined(lines: Column) -> Column:
         pii = F.coalesce(F.flatten(lines.pii), F.array())
-        return record(text=F.array_join(lines.line, "\n"), n_pii=F.size(pii).cast("bigint"), pii=pii)
+        text = F.array_join(lines.line, "\n")
+        return record(text=text, n_pii=F.size(pii).cast("bigint"), pii=pii)
 
     return with_fields(docs, let(F.transform(F.split("text", "\n"), rewritten), joined))
 

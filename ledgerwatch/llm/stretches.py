@@ -112,7 +112,8 @@ class _Cutter:
             anchors = _smallest_in_reach(keys, self.window_words - self.anchor_words + 1)[starts]
             changes = np.flatnonzero(np.diff(anchors, prepend=-1))
             windows = np.diff(changes, append=len(anchors)).astype(np.int32)
-            yield _rows_at(rows, words, starts[changes], windows=windows, key=keys[anchors[changes]])
+            chosen = keys[anchors[changes]]
+            yield _rows_at(rows, words, starts[changes], windows=windows, key=chosen)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per window of the given runs, keyed by all its words."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,10 +89,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def new_scorer():
         costs, weights = shared.value
-        restorer = Restorer(costs)
+        restorer, heads = Restorer(costs), _heads(weights)
 
         def score(text: str) -> tuple[float, list[str]]:
-            counts, length = cues(restorer.restore(text))
+            counts, length = cues(restorer.restore(text), heads)
             found = sorted(weights.keys() & counts.keys())
             evidence = sum(weights[cue] * math.log2(1 + counts[cue]) for cue in found)
             return _logistic(bias + length_weight * length + evidence), [c.strip() for c in found]
@@ -101,7 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     result = value_udf(new_scorer, "score double, cues array<string>")(or_empty("text"))
     predicted = (result["score"] >= 0.5).cast("int")
-    return docs.withColumns({"score": result["score"], "predicted": predicted, "cues": result["cues"]})
+    return docs.withColumns({"score": result.score, "predicted": predicted, "cues": result.cues})
 
 
 def restore_text(docs: DataFrame, costs: np.ndarray) -> DataFrame:
@@ -111,13 +111,25 @@ def restore_text(docs: DataFrame, costs: np.ndarray) -> DataFrame:
     return docs.withColumn("text", restore(or_empty("text")))
 
 
-def cues(text: str) -> tuple[Counter[str], float]:
-    """How many different words of a text have each cue, and the logarithm of their number."""
-    words = set(_LETTERS.findall(text))
+def cues(text: str, among: Collection[str] | None = None) -> tuple[Counter[str], float]:
+    """How often each cue occurs in a text, and the logarithm of its number of different words.
+
+    A word counts at most twice, so that a page of one repeated word proves little.
+
+    Args:
+        among: The `_heads` of the only cues that matter, which saves looking at other words.
+    """
+    uses = Counter(_LETTERS.findall(text))
+    words = [word for word in uses if among is None or word[: _STEM_LENGTHS[0]] in among]
+    words += [word for word in words if uses[word] > 1]
     counts = Counter([word + " " for word in words])
     for length in _STEM_LENGTHS:
         counts.update([word[:length] for word in words if len(word) >= length])
-    return counts, math.log1p(len(words))
+    return counts, math.log1p(len(uses))
+
+
+def _heads(known_cues: Iterable[str]) -> set[str]:
+    return {cue[: _STEM_LENGTHS[0]].strip() for cue in known_cues}
 
 
 def _restored_examples(
@@ -137,17 +149,20 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     listed = value_udf(lambda: lambda text: list(cues(text)[0]), "array<string>")
     found = examples.select("toxic", F.explode(listed("text")).alias("cue"))
     counts = found.groupBy("cue").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n"))
-    telling = counts.where(f"hits >= 2 AND hits / n > {(1 + base_rate) / 2}")
     excess = F.expr(f"(hits - n * {base_rate}D) / sqrt(n)")
+    is_significant = excess > 3 * math.sqrt(base_rate * (1 - base_rate))
+    is_strong = F.expr(f"hits >= 2 AND hits / n > {base_rate + (1 - base_rate) / 5}")
+    telling = counts.where(is_significant & is_strong)
     return [row.cue for row in telling.orderBy(excess.desc(), "cue").limit(max_cues).collect()]
 
 
 def _design(examples: DataFrame, candidates: list[str]) -> pa.Table:
     """Each example's label, length and candidate cues, in an order that reruns share."""
     numbers = {cue: number for number, cue in enumerate(candidates)}
+    heads = _heads(candidates)
 
     def describe(text: str) -> tuple[list[int], list[float], float]:
-        counts, length = cues(text)
+        counts, length = cues(text, heads)
         found = sorted(cue for cue in counts if cue in numbers)
         return [numbers[cue] for cue in found], [math.log2(1 + counts[c]) for c in found], length
 
@@ -158,7 +173,7 @@ def _design(examples: DataFrame, candidates: list[str]) -> pa.Table:
 
 
 def _fit(design: pa.Table, cue_count: int) -> tuple[np.ndarray, float, float]:
-    """Logistic regression by projected Adam steps, with cue weights that are sparse and positive."""
+    """Logistic regression by projected Adam steps, with sparse and positive cue weights."""
     toxic, lengths = design["toxic"].to_numpy().astype(float), design["length"].to_numpy()
     rows = np.repeat(np.arange(len(toxic)), pc.list_value_length(design["cues"]).to_numpy())
     columns = pc.list_flatten(design["cues"]).to_numpy().astype(np.intp)

@@ -46,7 +46,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_a_long_conversation_full_of_control_strings_reads_back_from_its_segments(tiny_tasks):
     chance = random.Random(11)
-    fragments = [*Template().controls(), "&#60;", "&#38;", "&", "#", "<", "[", "|", "\\", "$1", "𝄞\n"]
+    fragments = [*Template().controls(), "&#60;", "&#38;", "$1", *"&#<[|\\𝄞\n"]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(8))) for _ in range(300)]
     said = [(chance.choice(["user", "assistant", "<|end|>"]), text) for text in texts + ODD_TEXTS]
     turns = tiny_tasks.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)][::-1], SCHEMA)

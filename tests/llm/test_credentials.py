@@ -13,14 +13,19 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 SCANNER = Scanner(RULES)
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FULL_SCANS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-FRAGMENTS = ["toKen", "secre", "ſecret", "API_KEY", "passwd", "=", ": ", '"', " ", "AKIA", "𝄞", "\n"]
+NAMES = "password|passwd|secret|token|api_?key"
+FULL_SCANS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+FRAGMENTS = ["toKen", "secre", "ſecret", "API_KEY", "passwd", ": ", "AKIA", *'=" 𝄞\n']
 FRAGMENTS += ["0123456789ab", "ABCDEF012345", "x", "akia"]
 
 
 def forge_token(body):
-    digits, checksum = string.digits + string.ascii_uppercase + string.ascii_lowercase, zlib.crc32(body.encode())
+    digits = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    checksum = zlib.crc32(body.encode())
     return "ghp_" + body + "".join(digits[checksum // 62**n % 62] for n in reversed(range(6)))
 
 
@@ -45,7 +50,8 @@ def test_a_token_counts_only_with_its_checksum():
 
 
 def test_published_examples_pass_their_checksums_until_changed():
-    address, bech32 = "3J98t1WpEZ73CNmQviecrnyiWrnqRhWNLy", "abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw"
+    address = "3J98t1WpEZ73CNmQviecrnyiWrnqRhWNLy"
+    bech32 = "abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw"
 
     assert is_base58check(address) and not is_base58check(address.replace("J", "K"))
     assert is_bech32(bech32.upper()) and not is_bech32(bech32.replace("z", "q"))

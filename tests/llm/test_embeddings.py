@@ -12,7 +12,7 @@ SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 def is_near(a, b):
     (u, u_label), (v, v_label) = a, b
-    usable = all(w and any(w) and all(x is not None and math.isfinite(x) for x in w) for w in (u, v))
+    usable = all(w and any(w) and None not in w and np.isfinite(w).all() for w in (u, v))
     if not usable or u_label is None or u_label != v_label or len(u) != len(v):
         return False
     u, v = (np.array(w) / np.abs(w).max() for w in (u, v))
@@ -35,7 +35,7 @@ def test_classes_equal_those_of_all_pairs_across_many_tiles(spark):
     chance = np.random.default_rng(2)
     centres = chance.normal(size=(6, 16))
     items = [((centres[n % 6] + chance.normal(size=16) * 0.3).tolist(), n % 2) for n in range(200)]
-    for cosine in (1, 0.93 + 1e-9, 0.93 - 1e-9):
+    for cosine in (1.0, 0.93 + 1e-9, 0.93 - 1e-9):
         side = math.copysign(math.sqrt(1 - cosine**2), cosine - 0.93)
         items.append(([cosine, side], 5))
     items += [items[0]] * 40 + [(items[0][0], None)] * 2

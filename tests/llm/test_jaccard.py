@@ -56,7 +56,7 @@ def texts():
     lists += [common + prose(chance, chance.randrange(20)) for _ in range(40)]
     lists += [prose(chance, chance.randrange(1, 12), vocabulary=2) for _ in range(30)]
     # Sets of 10, 8 and 7 shingles: exactly at the threshold, and just below it.
-    lists += [list("abcdefghijklmn"), list("ABCDEFGHIJKL"), list("nopqrstuvwxyz1"), list("nopqrstuvwx")]
+    lists += map(list, ["abcdefghijklmn", "ABCDEFGHIJKL", "nopqrstuvwxyz1", "nopqrstuvwx"])
     return [" ".join(words) for words in lists] + ODD_TEXTS * 2 + ["Über", "über"]
 
 

@@ -72,7 +72,8 @@ def test_sources_come_near_their_capped_targets(rows, report):
     for row in report:
         taken[row.source] += row.taken
         epochs = targets[row.source] / max(sizes[row.source], 1)
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert int(epochs) <= len(row.shards) <= min(int(epochs) + 1, 3)
     assert all(abs(taken[source] - targets[source]) <= 30 for source in sizes if source != "hot")
     assert abs(taken["hot"] - targets["hot"]) <= 2000

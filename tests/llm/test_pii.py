@@ -42,7 +42,9 @@ VALID = [
     ("date", "29.02.2024", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("date", "02/29/2024", lambda new: datetime.strptime(new, "%m/%d/%Y")),
 ]
-LOOK_ALIKES = "4111111111111112, DE89370400440532013001, 666-05-1120, 2023-02-29, 1.2.3.4.5, 1.2.3.456"
+LOOK_ALIKES = (
+    "4111111111111112, DE89370400440532013001, 666-05-1120, 2023-02-29, 1.2.3.4.5, 1.2.3.456"
+)
 
 
 def shape(text):

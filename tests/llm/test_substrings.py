@@ -34,20 +34,22 @@ def texts():
     just_enough, too_short = prose(chance, 35), prose(chance, 34)
 
     def around(middle):
-        return prose(chance, chance.randrange(40), 3) + middle + prose(chance, chance.randrange(40), 3)
+        before, after = (prose(chance, chance.randrange(40), vocabulary=3) for _ in range(2))
+        return before + middle + after
 
     lists = [long, edited(chance, long, 40), own + prose(chance, 9) + own, ["z"] * 36, ["y"] * 35]
     lists += [around(middle) for middle in (common, line) for _ in range(70)]
     lists += [[f"p{n}", *middle, f"q{n}"] for middle in (just_enough, too_short) for n in range(2)]
     lists += [prose(chance, 7) * 60, lists[-1]]
-    spaced = ["".join(word + chance.choice([" ", "\n", "\t "]) for word in words) for words in lists]
+    gaps = [" ", "\n", "\t "]
+    spaced = ["".join(word + chance.choice(gaps) for word in words) for words in lists]
     return spaced + ODD_TEXTS * 2
 
 
 @given(st.lists(WORD_LISTS, max_size=4), WORD_LISTS)
 def test_matching_statistics_are_the_longest_runs_found_twice(passages, words):
     automaton = SuffixAutomaton.of(map(b" ".join, passages))
-    counts = Counter(run for passage in passages for n in range(1, 13) for run in windows(passage, n))
+    counts = Counter(run for own in passages for n in range(1, 13) for run in windows(own, n))
 
     assert list(SuffixAutomaton.from_bytes(automaton.to_bytes()).matching_statistics(words)) == [
         max(n for n in range(end + 1) if n == 0 or counts[tuple(words[end - n : end])] > 1)
@@ -66,7 +68,7 @@ def test_removes_what_counting_all_windows_removes(
         documents(spark, texts), length, shard_bytes=5000, broadcast_bytes=broadcast_bytes
     )
 
-    found = [(words_of(text), *counts) for text, *counts in by_id(cut, "text", "n_words", "n_removed")]
+    found = [(words_of(text), *rest) for text, *rest in by_id(cut, "text", "n_words", "n_removed")]
     assert found == [
         (kept, len(words_of(text)), len(words_of(text)) - len(kept))
         for text, kept in zip(texts, kept_words(texts, length))

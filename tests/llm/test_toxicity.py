@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.deobfuscation import Restorer, count_grams, gram_counts, lattice
+from ledgerwatch.llm.settings import read_table
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity
+from tests.conftest import dataset
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 DISGUISES = {
@@ -20,7 +22,7 @@ DISGUISES = {
     "m 0 r 0 n": "moron",
     "worthle$$": "worthless",
     "wooorth1essssss": "worthless",
-    "lo​ser": "loser",
+    "lo\N{ZWSP}ser": "loser",
     "p4th3t1c!!": "pathetic!!",
     "c|own": "clown",
 }
@@ -28,8 +30,10 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 @pytest.fixture(scope="module")
-def sample(spark, larger_dir):
-    return [spark.read.parquet(f"{larger_dir}/{name}.parquet") for name in ("documents", "labels")]
+def sample(spark):
+    """The largest dataset, as the others hold out too few toxic documents to measure a rate."""
+    folder = dataset("sf0.1")
+    return [read_table(spark, folder, name) for name in ("documents", "labels")]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +47,7 @@ def test_held_out_documents_are_classified_well(sample, model):
     scored = score_toxicity(docs, model).join(labels.where(HELD_OUT), "doc_id")
     predicted = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
 
-    assert predicted[1] >= 0.8 and predicted[0] <= 0.02
+    assert predicted[1] >= 0.85 and predicted[0] <= 0.02
 
 
 def test_disguises_are_undone_and_plain_text_is_not_touched(model):
