@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,17 +16,16 @@ _DIGITS = rf"\A{SPACE}*+(\d++){SPACE}*+\z"
 _PLAIN_DECIMAL = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)){SPACE}*+\z"
 _ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)\z"
 
-# How `schema_of_variant` names JSON numbers. An integer beyond 64 bits is a wide decimal.
-_NUMBER_TYPES = r"^(BIGINT|DOUBLE|DECIMAL)"
-_INTEGER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
+# A number so small that writing out its decimals would exhaust the memory.
+_VANISHING = r"[eE]-0*[1-9]\d{5,}\z"
 
 # Per kind: the JSON types that are taken as they are, and the form that text must have.
 _ACCEPTED = {
-    Kind.ID: ("^BIGINT", _DIGITS),
-    Kind.MONEY: (_NUMBER_TYPES, _PLAIN_DECIMAL),
-    Kind.TIME: (None, _ISO_TIME),
-    Kind.FLAG: ("^BOOLEAN", None),
-    Kind.TEXT: ("^STRING", None),
+    Kind.ID: (["integer"], _DIGITS),
+    Kind.MONEY: (["integer", "number"], _PLAIN_DECIMAL),
+    Kind.TIME: ([], _ISO_TIME),
+    Kind.FLAG: (["boolean"], None),
+    Kind.TEXT: (["string"], None),
 }
 
 
@@ -34,25 +35,29 @@ def fitting_text(field: Field, json_type: str, text: str) -> Column:
     Ids and money may come as numbers or as text, and a text key may come as an integer.
 
     Args:
-        json_type: The column with the value's type, as `schema_of_variant` names it.
-        text: The column with the value cast to a string.
+        json_type: The column with the value's type: integer, number, string, boolean or other.
+        text: The column with the content of a string, or any other value as it is written.
     """
     types, form = _ACCEPTED[field.kind]
     if field.kind is Kind.TEXT and field.unique:
-        types += f"|{_INTEGER_TYPES}"
-    as_it_is = f"WHEN {json_type} RLIKE r'{types}' THEN {text}" if types else ""
-    as_text = f"WHEN {json_type} = 'STRING' THEN regexp_extract({text}, r'{form}')" if form else ""
-    return F.expr(f"CASE {as_it_is} {as_text} END")
-
-
-def delivered_columns(spec: TableSpec) -> list[Column]:
-    """A table's columns under their delivered names, with times as ISO text."""
+        types = [*types, "integer"]
+    results = {name: text for name in types}
+    if "number" in types:
+        results["number"] = f"if({text} RLIKE r'{_VANISHING}', '0', {text})"
+    if form:
+        results["string"] = f"regexp_extract({text}, r'{form}')"
+    cases = " ".join(f"WHEN '{name}' THEN {result}" for name, result in results.items())
+    return F.expr(f"CASE {json_type} {cases} END")
+
+
+def delivered_columns(fields: Iterable[Field]) -> list[Column]:
+    """Columns under their delivered names, with times as ISO text."""
     return [
         (iso_text(F.col(f.name)) if f.kind is Kind.TIME else F.col(f.name)).alias(f.delivered)
-        for f in spec.fields
+        for f in fields
     ]
 
 
 def record_json(spec: TableSpec) -> Column:
     """A row as the JSON object that would deliver it."""
-    return F.to_json(F.struct(*delivered_columns(spec)), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*delivered_columns(spec.fields)), {"ignoreNullFields": "false"})

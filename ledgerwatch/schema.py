@@ -72,6 +72,10 @@ class TableSpec:
     def id(self) -> str:
         return self.fields[0].name
 
+    @property
+    def file_stem(self) -> str:
+        return self.file_name.removesuffix(".json")
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

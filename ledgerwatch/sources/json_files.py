@@ -36,10 +36,11 @@ def write_json_batch(batch: Tables, folder: str, skip_empty: bool = False) -> No
 
     def write(name: str) -> None:
         rows, spec = batch[name], SPECS[name]
-        table = delivered_table(rows.sparkSession, f"{folder}/{name}", spec)
+        table = delivered_table(rows.sparkSession, f"{folder}/{spec.file_stem}", spec)
         if not (skip_empty and rows.isEmpty() and not table.exists()):
             order = ["seq"] if "seq" in rows.columns else []
-            row_count = table.write(rows.select(*order, *delivered_columns(spec)))
+            present = [field for field in spec.fields if field.name in rows.columns]
+            row_count = table.write(rows.select(*order, *delivered_columns(present)))
             log.info("Wrote %d %s to %s", row_count, name, folder)
 
     run_each(session_of(batch), write, batch)
@@ -58,9 +59,9 @@ def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     def read_known(spec: TableSpec) -> DataFrame | None:
         if spec.file_name in present:
             return _read_array_file(spark, f"{folder}/{spec.file_name}", spec)
-        written = Table(spark, f"{folder}/{spec.name}", "value string", format="text")
-        if f"{spec.name}.jsonl" in present:
-            lines = spark.read.text(files.escape(f"{folder}/{spec.name}.jsonl"))
+        written = Table(spark, f"{folder}/{spec.file_stem}", "value string", format="text")
+        if f"{spec.file_stem}.jsonl" in present:
+            lines = spark.read.text(files.escape(f"{folder}/{spec.file_stem}.jsonl"))
         elif written.exists():
             lines = written.read()
         else:

@@ -1,32 +1,33 @@
 """From delivered JSON text to typed rows.
 
-Values are parsed as variants, so that 7 and "7" can be told apart and money never passes through
-a float.
+Whether a file is readable is decided once, and each of its objects is then typed on its own. Values
+are converted from their text, so 7 and "7" can be told apart and money is never a float.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_values import fitting_text
 from ledgerwatch.schema import DELIVERED, Field, Kind, TableSpec
 from ledgerwatch.session import shuffle_partitions
+from ledgerwatch.sources.json_objects import Reader, expand
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_ORDER = Field("seq", "seq", Kind.ID)
 
 
 def with_record_count(delivered_files: DataFrame) -> DataFrame:
     """Add the number of objects in `content`: null unless it is one array of objects."""
-    parsed = _with_objects(delivered_files)
-    return parsed.withColumn("record_count", F.array_size("_objects")).drop("_objects")
+
+    def count(reader: Reader, content: str) -> list[tuple[int | None]]:
+        objects = reader.array(content)
+        return [(None if objects is None else len(objects),)]
+
+    copied = _spread(delivered_files).withColumn("_text", F.col("content"))
+    return expand(copied, "_text", count, "record_count int")
 
 
 def file_statuses(inbox: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def file_statuses(inbox: DataFrame) -> DataFrame:
     """
     names = F.explode(F.lit([spec.name for spec in DELIVERED])).alias("table_name")
     expected = inbox.select("folder_id").distinct().select("folder_id", names)
-    found = with_record_count(inbox.where("endswith(file_name, '.json')")).selectExpr(
+    json_files = inbox.where("endswith(file_name, '.json')")
+    found = with_record_count(json_files.select("folder_id", "file_name", "content")).selectExpr(
         "folder_id",
         "left(file_name, length(file_name) - length('.json')) AS table_name",
         "if(record_count IS NULL, 'UNREADABLE', 'READ') AS status",
@@ -62,13 +64,12 @@ def typed_rows(
         delivered_files: `file_name` and `content` of any files.
         keep: Columns of a file to repeat on its rows.
         text_as_written: Let any value fit a text column, spelled as in the file.
-        as_staged: Keep more for validation: oversized money, and the whole object, unknown
-            fields included, as `record_json`.
+        as_staged: Keep more for validation: oversized money, and the object's own text as
+            `record_json`.
     """
     own = delivered_files.where(F.col("file_name") == spec.file_name).select(*keep, "content")
-    if text_as_written:
-        own = own.withColumn("content", _quote_numbers_in_text_fields(spec))
-    return _typed(_objects(own, spec.fields, as_staged), spec, text_as_written, as_staged)
+    rows = _typed(_objects(own, spec.fields), spec, text_as_written, as_staged)
+    return rows if as_staged else rows.drop("record_json")
 
 
 def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,89 +78,66 @@ def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     Records without a `seq` column must carry it as a field. Anything else fails the job, since
     a cut-off object would pass for one with nulls.
     """
-    object_type = _object_type(spec.fields, "seq: bigint, corrupt: string")
-    order = "seq" if "seq" in records.columns else "object.seq"
-    refusal = f"raise_error('A record of {spec.name} is not a JSON object with a seq')"
-    checked = F.expr(f"if(object.corrupt IS NULL AND {order} IS NOT NULL, object, {refusal})")
-    objects = (
-        records.withColumn("object", F.from_json("record_json", object_type, _STRICT_JSON))
-        .withColumn("object", checked)
-        .withColumn("seq", F.col(order))
-    )
+    needs_order = "seq" not in records.columns
+    fields = [*spec.fields, _ORDER] if needs_order else spec.fields
+    names, table = [field.delivered for field in fields], spec.name
+
+    def describe(reader: Reader, text: str) -> list[tuple]:
+        values = reader.object(text)
+        described = None if values is None else reader.fields(text, values, names)
+        if described is None or (needs_order and described[-2] != "integer"):
+            raise ValueError(f"A record of {table} is not a JSON object with a seq")
+        return [(text, *described)]
+
+    objects = expand(records, "record_json", describe, _object_schema(fields))
+    if needs_order:
+        objects = objects.selectExpr("* EXCEPT (_seq_type, _seq_text)", "bigint(_seq_text) AS seq")
     return _typed(objects, spec, text_as_written=False, as_staged=True)
 
 
 def untyped_rows(delivered_files: DataFrame) -> DataFrame:
     """The `position` and `record_json` of each object of the readable files."""
-    return _objects(delivered_files, (), with_record=True).drop("object")
+    return _objects(delivered_files, ())
 
 
-def _objects(delivered_files: DataFrame, fields: Sequence[Field], with_record: bool) -> DataFrame:
-    """Replace `content` by one row per `object` with its `position`, and maybe `record_json`."""
-    keep = [name for name in delivered_files.columns if name != "content"]
-    parsed = _with_objects(delivered_files, fields)
-    parts, columns = ["_objects AS object"], ["bigint(pos) AS position", "col.object"]
-    if with_record:
-        # A variant cannot hold a nested object with a repeated key. Then the known fields serve.
-        envelope = F.expr("""if(_objects IS NULL, NULL, '{"objects":' || content || '}')""")
-        schema = "objects array<map<string, variant>>, corrupt string"
-        parsed = parsed.withColumn("_whole", F.from_json(envelope, schema, _STRICT_JSON))
-        parts.append("if(_whole.corrupt IS NULL, _whole.objects, array()) AS whole")
-        columns.append("coalesce(to_json(col.whole), to_json(col.object)) AS record_json")
-    items = F.posexplode(F.arrays_zip(*map(F.expr, parts)))
-    return parsed.select(*keep, items).selectExpr(*keep, *columns)
+def _spread(delivered_files: DataFrame) -> DataFrame:
+    """Parsing costs far more than moving the text, and compressed files hide how uneven it is."""
+    return delivered_files.repartition(shuffle_partitions(delivered_files.sparkSession))
 
 
-def _object_type(fields: Sequence[Field], other: str) -> str:
-    return f"struct<{', '.join([other, *[f'{f.delivered}: variant' for f in fields]])}>"
+def _objects(delivered_files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace `content` by one row per object: its `position`, its text and its fields."""
+    names = [field.delivered for field in fields]
 
+    def describe(reader: Reader, content: str) -> Iterator[tuple]:
+        for position, (text, values) in enumerate(reader.array(content) or []):
+            yield position, text, *reader.fields(text, values, names)
 
-def _with_objects(delivered_files: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Add `_objects`: the given fields of each, or null unless `content` is one array of objects.
+    schema = f"position bigint, {_object_schema(fields)}"
+    return expand(_spread(delivered_files), "content", describe, schema)
 
-    On its own `from_json` takes a lone object for an array and ignores text after the end. So
-    the content is parsed as the first of two parts, of which the second is a seal made from its
-    hash. The seal is found in its place only if the content was exactly one value.
-    """
-    # Parsing costs far more than moving the text, and compressed files hide how uneven it is.
-    spread = delivered_files.repartition(shuffle_partitions(delivered_files.sparkSession))
-    sealed = spread.withColumn("_seal", F.xxhash64("content"))
-    envelope = F.expr("""'{"parts":[' || content || ',[{"_seal":' || _seal || '}]]}'""")
-    schema = f"parts array<array<{_object_type(fields, '_seal: string')}>>, corrupt string"
-    is_whole = """
-        _parsed.corrupt IS NULL AND get(get(_parsed.parts, 1), 0)._seal = string(_seal)
-        AND forall(_parsed.parts[0], object -> object IS NOT NULL)
-    """
-    return (
-        sealed.withColumn("_parsed", F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("_objects", F.expr(f"if({is_whole}, _parsed.parts[0], NULL)"))
-        .drop("_seal", "_parsed")
-    )
 
+def _descriptions(fields: Sequence[Field]) -> list[str]:
+    """The columns that hold each field's JSON type and text."""
+    return [f"_{field.name}_{part}" for field in fields for part in ("type", "text")]
 
-def _quote_numbers_in_text_fields(spec: TableSpec) -> Column:
-    """The content with "Currency": 1.50 made "1.50"; parsing would lose the last zero."""
-    names = "|".join(field.delivered for field in spec.fields if field.kind is Kind.TEXT)
-    return F.regexp_replace("content", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+
+def _object_schema(fields: Sequence[Field]) -> str:
+    return ", ".join(f"{name} string" for name in ["record_json", *_descriptions(fields)])
 
 
 def _typed(
     objects: DataFrame, spec: TableSpec, text_as_written: bool, as_staged: bool
 ) -> DataFrame:
-    """Replace the `object` of variants by the table's columns and `unfit_fields`."""
-    others = [name for name in objects.columns if name != "object"]
-    described = objects.selectExpr(
-        *others,
-        *[f"schema_of_variant(object.{f.delivered}) AS _{f.name}_type" for f in spec.fields],
-        *[f"CAST(object.{f.delivered} AS string) AS _{f.name}_text" for f in spec.fields],
-    )
+    """Replace the types and texts of the fields by the table's columns and `unfit_fields`."""
+    others = [name for name in objects.columns if name not in _descriptions(spec.fields)]
     values = {}
     for field in spec.fields:
-        json_type, text = f"_{field.name}_type", f"_{field.name}_text"
+        json_type, text = _descriptions([field])
         as_written = text_as_written and field.kind is Kind.TEXT
         value = F.col(text) if as_written else fitting_text(field, json_type, text)
         column_type = field.kind.staged_type if as_staged else field.kind.value
         values[field.name] = value.try_cast(column_type)
-    names = [f"if({name} IS NULL AND _{name}_type != 'VOID', '{name}', NULL)" for name in values]
+    names = [f"if({name} IS NULL AND _{name}_type IS NOT NULL, '{name}', NULL)" for name in values]
     unfit = f"array_except(array({', '.join(names)}), array(string(NULL))) AS unfit_fields"
-    return described.withColumns(values).selectExpr(*others, *values, unfit)
+    return objects.withColumns(values).selectExpr(*others, *values, unfit)

@@ -37,7 +37,8 @@ CONVERSIONS = {
         "-1.005": Decimal("-1.01"),
         '" 2.675 "': Decimal("2.68"),
         "1.5e3": 1500,
-        "1e-9": 0,
+        **dict.fromkeys(["1e-9", "1e-999999999", "0.004" + "9" * 60], 0),
+        **dict.fromkeys(["1e999999999", "1" * 1200, '{"v": 1, "v": 2}'], None),
         "9999999999999.994": Decimal("9999999999999.99"),
         **dict.fromkeys(["9999999999999.995", "1e999", '"1e3"', '"1,000"', '"NaN"', "false"], None),
     },
@@ -76,7 +77,7 @@ def test_values_are_converted_or_named_as_unfit(spark, spec, name):
 
 
 def test_any_value_can_be_read_as_written(spark):
-    texts = ["1.50", "-0", "1E2", "true", "[1,2]"]
+    texts = ["1.50", "-0", "1E2", "true", "[1,2]", "[ 1 ]", '{"a": 1.0, "a": "]"}']
 
     found = read_field(spark, ACCOUNTS, "currency", texts, text_as_written=True)
 
@@ -137,7 +138,7 @@ def test_a_folder_of_array_files_is_read_and_left_in_place(spark, tmp_path, capl
     batch = json_files.read_json_batch(spark, str(tmp_path))
 
     assert rows_of(batch["devices"], "seq", "device_id") == bag([(0, 7), (1, 5)])
-    assert rows_of(batch["branches"]) == bag([(0, '{"Desks":3}')])
+    assert rows_of(batch["branches"]) == bag([(0, '{"Desks": 3}')])
     assert batch["alerts"].first().alert_type == "UNVERIFIED_DEVICE"
     assert batch["accounts"].count() == 0 and "accounts.json" in caplog.text
     assert with_all_tables(batch)["customers"].count() == 0
