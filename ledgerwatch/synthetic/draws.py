@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate, permutations
 
-_REUSE_TRIES = 8
+_FRESH_EVERY = 20
+_FREE_PICKS = 4
 _FAMILY_SIZES = (1, 2, 3)
 
 
@@ -61,13 +62,19 @@ class Ids:
     max_rows: int
 
     def is_fresh(self, row: str) -> str:
-        return f"({row} = 0 OR {self.draws.below('reuse', 100, row)} >= {self.reuse_percent})"
+        """Every twentieth row is fresh by construction, and the others reuse that much oftener."""
+        chance = self.draws.below("reuse", 100 - 100 // _FRESH_EVERY, row)
+        return f"(({row}) % {_FRESH_EVERY} = 0 OR {chance} >= {self.reuse_percent})"
 
     def origin(self, row: str) -> str:
-        """The first row with this row's id: itself, or a random earlier row that is fresh."""
-        earlier = [self.draws.below(f"origin {n}", row, row) for n in range(_REUSE_TRIES)]
-        tries = " ".join(f"WHEN {self.is_fresh(other)} THEN {other}" for other in [row, *earlier])
-        return f"CASE {tries} ELSE 0 END"
+        """The first row with this row's id: itself, or a random earlier row that is fresh.
+
+        If a few picks among all earlier rows miss, one of those that are always fresh is picked.
+        """
+        earlier = [self.draws.below(f"origin {n}", row, row) for n in range(_FREE_PICKS)]
+        picks = " ".join(f"WHEN {self.is_fresh(other)} THEN {other}" for other in [row, *earlier])
+        sure = self.draws.below("sure origin", f"({row}) DIV {_FRESH_EVERY} + 1", row)
+        return f"CASE {picks} ELSE {_FRESH_EVERY} * {sure} END"
 
     def of_origin(self, origin: str) -> str:
         """The id of a fresh row: steps of a size that visits each id in the range once."""

@@ -11,6 +11,9 @@ import pytest
 from ledgerwatch.schema import DELIVERED, SPECS
 from ledgerwatch.synthetic import batch as synthetic
 from ledgerwatch.synthetic.batch import Recipe, generate
+from ledgerwatch.synthetic.draws import Draws, Ids
+from ledgerwatch.synthetic.queries import generate_batch
+from tests.support import read_rows
 
 RECIPE = Recipe.for_customers(3001, seed=7)
 
@@ -102,3 +105,19 @@ def test_the_smallest_batches_have_transactions_only_with_two_account_ids(spark)
         account_ids = {row.account_id for row in made["accounts"]}
         counts.add((len(account_ids) > 1, len(made["transactions"])))
     assert counts == {(True, 5), (False, 0)}
+
+
+def test_no_id_gathers_a_share_of_a_large_batch(spark):
+    ids = Ids(Draws(1, "logins"), reuse_percent=60, low=1, high=9, max_rows=2_000_000)
+    origins = spark.range(ids.max_rows).selectExpr(ids.origin("id"))
+
+    assert origins.toDF("origin").groupBy("origin").count().where("count > 150").isEmpty()
+
+
+def test_the_query_generates_as_many_customers_as_are_stored(spark, sample_dir):
+    rows = generate_batch(spark, sample_dir)
+
+    links = ["customer_id", "from_account_id", "to_account_id", "device_id"]
+    assert rows.columns == ["table_name", "seq", "id", "national_id", *links, "amount"]
+    customers = rows.where("table_name = 'customers'")
+    assert customers.count() == len(read_rows(sample_dir, "stored_customers"))
