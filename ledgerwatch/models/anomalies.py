@@ -15,33 +15,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.models.amounts import amount_baselines, with_z_score
 from ledgerwatch.operators.joins import lookup, union_all
-from ledgerwatch.operators.running import running_totals
+from ledgerwatch.operators.running import latest_before, running_totals
 from ledgerwatch.risk.audit import audit
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import Tables
+from ledgerwatch.sources.datasets import with_all_tables
+from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import Table
 
-# Each trait has a handful of values, and is null where the sender's past is too short to tell.
+# A sender's usual amount leans on that of all senders as if it had so many such payments too.
+_PRIOR_PAYMENTS = 3
+
+# Each trait has a handful of values, and is null where a transaction lacks what it is about.
 # `*_uses` count the sender's other stored transactions with the same payee or device.
 TRAITS = {
     "amount": """CASE WHEN amount <= 0 THEN 'not positive'
-                      WHEN z_score > 4 THEN 'over 4 deviations above usual'
-                      WHEN z_score > 3 THEN 'over 3 deviations above usual'
-                      WHEN z_score > 2 THEN 'over 2 deviations above usual'
-                      WHEN z_score <= 2 THEN 'usual' END""",
+                      WHEN z_score > 1 THEN least(floor(z_score), 4) || '+ deviations above usual'
+                      WHEN amount > 0 THEN 'usual' END""",
     "time": "'from ' || lpad(string(hour(ts) DIV 3 * 3), 2, '0') || ':00'",
     "payee": """CASE WHEN to_account_id = from_account_id THEN 'same account'
                      WHEN payee_uses > 0 THEN 'paid before'
-                     WHEN history_count > 0 THEN 'new' END""",
+                     WHEN to_account_id IS NOT NULL THEN 'new' END""",
     "device": """CASE WHEN device_owner != account_owner
                           THEN if(device_uses > 0, 'foreign, used before', 'foreign and new')
                       WHEN device_uses > 0 THEN 'used before'
-                      WHEN history_count > 0 THEN 'new' END""",
-    "logins": """CASE WHEN failures >= 3 AND failures > successes THEN 'mostly failures'
-                      WHEN failures > 0 AND successes = 0 THEN 'only a failure or two'
-                      WHEN successes > 0 THEN 'successful' ELSE 'none that day' END""",
+                      WHEN device_id IS NOT NULL AND history_count > 0 THEN 'new' END""",
+    "logins": """CASE WHEN latest.ts >= ts - INTERVAL 15 MINUTES THEN 'just after a failure'
+                      WHEN ts IS NOT NULL THEN 'no recent failure' END""",
 }
 
 MODEL_SCHEMA = ", ".join([*[f"{trait} string" for trait in TRAITS], "txn_count bigint"])
@@ -87,59 +88,95 @@ class Model:
 
 def learn(history: Tables, path: str) -> Table:
     """Count the stored transactions by their traits, and save the counts."""
-    described = _describe(history["transactions"], history["auth_logs"], history, is_stored=True)
+    described = _describe(history["transactions"], history, batch=None)
     saved = Table(described.sparkSession, path, MODEL_SCHEMA)
     saved.write(described.groupBy(*TRAITS).agg(F.count("*").alias("txn_count")))
     return saved
 
 
-def suspicious(
-    batch: Tables, history: Tables, model: Model, policy: Policy = Policy()
-) -> DataFrame:
-    """The delivered transactions without an alert that score above the model's threshold.
+def ranked(batch: Tables, history: Tables, model: Model, policy: Policy = Policy()) -> DataFrame:
+    """Every delivered transaction without an alert, with its `score` and its `rank` from 1.
 
-    `place` ranks them within their daily run, and `reason` is their most surprising trait.
+    `is_flagged` marks the scores above the model's threshold, and `reason` names the most
+    surprising trait. A sender with little or no history is measured against all senders.
     """
     unalerted = batch["transactions"].join(audit(batch, history, policy), "seq", "left_anti")
-    logins = union_all([history["auth_logs"], batch["auth_logs"]])
     surprises = {trait: model.surprise(trait) for trait in TRAITS}
     reasons = [
         F.struct(surprise.alias("surprise"), F.expr(f"'{trait}: ' || {trait} AS reason"))
         for trait, surprise in surprises.items()
     ]
-    scored = _describe(unalerted, logins, history, is_stored=False).select(
-        "run_date",
-        "seq",
-        "transaction_id",
-        "from_account_id",
+    unalerted = snapshot(unalerted).withColumn("delivered", F.struct("*"))
+    scored = _describe(unalerted, history, with_all_tables(batch)).select(
+        "delivered.*",
         sum(surprises.values()).alias("score"),
         F.greatest(*reasons)["reason"].alias("reason"),
     )
-    flagged = scored.where(F.col("score") > model.threshold).withColumn("lack", -F.col("score"))
-    ranked = running_totals(flagged, ["run_date"], ["lack", "seq"], sums={"place": F.lit(1)})
-    return ranked.drop("lack")
-
-
-def _describe(
-    transactions: DataFrame, auth_logs: DataFrame, history: Tables, is_stored: bool
-) -> DataFrame:
-    """Add the traits. A stored transaction is no precedent for itself."""
-    stored = history["transactions"]
-    owners = history["accounts"].selectExpr(
-        "account_id AS from_account_id", "customer_id AS account_owner"
-    )
-    senders = amount_baselines(stored).join(owners, "from_account_id", "full")
-    rows = with_z_score(transactions, senders)
+    scored = snapshot(scored).withColumns({"everyone": F.lit(0), "lack": -F.col("score")})
+    rows = running_totals(scored, ["everyone"], ["lack", "seq"], sums={"rank": F.lit(1)})
+    return rows.drop("everyone", "lack").withColumn("is_flagged", F.col("score") > model.threshold)
+
+
+def with_takeover_mark(transactions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `takeover_like`: above all that the sender ever sent, to a new payee on a new device.
+
+    It is a yardstick for rankings, and no input of the model.
+    """
+    largest = stored.groupBy("from_account_id").agg(F.max("amount").alias("largest"))
+    rows = _with_uses(lookup(transactions, largest, ["from_account_id"]), stored, own_uses=0)
+    is_new = "payee_uses IS NULL AND device_uses IS NULL"
+    is_named = "to_account_id IS NOT NULL AND device_id IS NOT NULL"
+    mark = f"(amount > largest AND {is_new} AND {is_named}) IS TRUE AS takeover_like"
+    return rows.selectExpr(*transactions.columns, mark)
+
+
+def _describe(transactions: DataFrame, history: Tables, batch: Tables | None) -> DataFrame:
+    """Add the traits to a batch's transactions, or to stored ones, each without its own part."""
+
+    def known(name: str) -> DataFrame:
+        return union_all([history[name], batch[name]]) if batch else history[name]
+
+    def owned(name: str, key: str) -> DataFrame:
+        """The stored owner, or else the one that was delivered first."""
+        order = F.struct("seq") if batch else F.lit(0)
+        return known(name).groupBy(key).agg(F.min_by("customer_id", order))
+
+    stored, is_stored = history["transactions"], batch is None
+    failures = known("auth_logs").where("auth_status = 'FAIL'").select("device_id", "ts")
+    owners = owned("accounts", "account_id").toDF("sender", "account_owner")
+    devices = owned("devices", "device_id").toDF("device_id", "device_owner")
+
+    rows = latest_before(transactions, failures, ["device_id"], "ts")
+    rows = _with_uses(_with_z_score(rows, stored, is_stored), stored, own_uses=int(is_stored))
+    rows = lookup(rows.withColumn("sender", F.col("from_account_id")), owners, ["sender"])
+    rows = lookup(rows, devices, ["device_id"])
+    return rows.withColumns({trait: F.expr(value) for trait, value in TRAITS.items()})
+
+
+def _with_uses(rows: DataFrame, stored: DataFrame, own_uses: int) -> DataFrame:
     for name, other in {"payee_uses": "to_account_id", "device_uses": "device_id"}.items():
         pair = ["from_account_id", other]
-        uses = stored.groupBy(*pair).agg(F.expr(f"count(*) - {int(is_stored)} AS {name}"))
+        uses = stored.groupBy(*pair).agg(F.expr(f"count(*) - {own_uses} AS {name}"))
         rows = lookup(rows, uses, pair)
-
-    devices = history["devices"].selectExpr("device_id", "customer_id AS device_owner")
-    login_days = auth_logs.groupBy("device_id", F.to_date("ts").alias("day")).agg(
-        F.expr("count_if(auth_status = 'FAIL') AS failures"),
-        F.expr("count_if(auth_status = 'SUCCESS') AS successes"),
+    return rows
+
+
+def _with_z_score(rows: DataFrame, stored: DataFrame, is_stored: bool) -> DataFrame:
+    """Add the sender's `history_count`, and how far the log amount lies above its usual one."""
+    logs = stored.where("amount > 0").selectExpr("from_account_id", "ln(amount) AS size")
+    mean, deviation = logs.agg(F.avg("size"), F.stddev_pop("size")).first()
+    standard = f"((ln(amount) - {mean or 0.0}D) / {deviation or 1.0}D)"
+    moments = [f"if(amount > 0, pow({standard}, {power}), 0)" for power in range(3)]
+    names = ["history_count", "sum", "squares"]
+    senders = stored.groupBy("from_account_id").agg(
+        *[F.expr(f"sum({moment}) AS {name}") for name, moment in zip(names, moments)]
     )
-    rows = lookup(rows, devices, ["device_id"]).withColumn("day", F.to_date("ts"))
-    rows = lookup(rows, login_days, ["device_id", "day"])
-    return rows.withColumns({trait: F.expr(value) for trait, value in TRAITS.items()})
+    others = {
+        name: F.expr(f"coalesce({name} - {int(is_stored)} * {moment}, 0)")
+        for name, moment in zip(names, moments)
+    }
+    weight = f"(history_count + {_PRIOR_PAYMENTS})"
+    spread = f"sqrt((squares + {_PRIOR_PAYMENTS}) / {weight} - pow(sum / {weight}, 2))"
+    z_score = F.expr(f"({standard} - sum / {weight}) / {spread}")
+    rows = lookup(rows, senders, ["from_account_id"]).withColumns(others)
+    return rows.withColumn("z_score", z_score).drop("sum", "squares")

@@ -26,7 +26,9 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Delivered transactions that break no rule yet look suspicious, ranked within each run."""
+    """All delivered transactions that break no rule, ranked by how suspicious they look."""
     batch, history = read_dataset(spark, sf_dir)
     saved = anomalies.learn(history, scratch_path(spark, "anomaly-model"))
-    return anomalies.suspicious(batch, history, anomalies.Model.load(saved))
+    ranked = anomalies.ranked(batch, history, anomalies.Model.load(saved))
+    marked = anomalies.with_takeover_mark(ranked, history["transactions"])
+    return marked.select("seq", "transaction_id", "score", "rank", "is_flagged", "takeover_like")

@@ -82,32 +82,52 @@ def test_each_of_a_few_different_points_gets_its_own_segment(spark, balances):
     assert len(pairs) == len({segment for _, segment in pairs})
 
 
-def test_anomalies_rank_planted_oddities_and_leave_out_what_a_rule_catches(spark, tmp_path):
-    def payment(amount, payee=2, device=1, hour=12, day=60):
+def test_a_takeover_ranks_high_however_short_the_senders_past(spark, tmp_path):
+    def payment(sender, amount, payee=99, device=None, hour=12, day=60):
         ts = datetime(2025, 1, 1, hour) + timedelta(day)
-        return (None, 1, payee, device, "PAYMENT", Decimal(amount), ts)
+        return (None, sender, payee, device or sender, "PAYMENT", Decimal(amount), ts)
 
+    past_payments = {1: 50, 2: 9, 3: 1, 4: 0}
     history = stored(
         spark,
-        accounts=[(1, 1)],
-        devices=[(1, 1, None, None, True), (2, 2, None, None, True)],
-        transactions=[payment(1000 + 10 * day, day=day) for day in range(50)],
+        accounts=[(sender, sender) for sender in past_payments],
+        devices=[(device, device, None, None, True) for device in (*past_payments, 5)],
+        transactions=[
+            payment(sender, 1000 + 10 * day, day=day)
+            for sender, count in past_payments.items()
+            for day in range(count)
+        ],
+    )
+    takeovers = [payment(sender, 9_000_000, payee=9, device=5) for sender in past_payments]
+    at_night, usual = payment(1, 1200, hour=3), payment(1, 1200)
+    above_limit, unknown = payment(1, 11_000_000, day=61), (None,)
+    batch = staged(
+        spark, transactions=[*takeovers, at_night, usual, above_limit, unknown], auth_logs=[]
     )
-    usual, at_night = payment(1200), payment(1200, hour=3)
-    takeover, above_limit = payment(9_000_000, payee=9, device=2), payment(11_000_000, payee=9)
-    batch = staged(spark, transactions=[usual, at_night, takeover, above_limit], auth_logs=[])
 
     model = anomalies.Model.load(anomalies.learn(history, str(tmp_path)))
-    found = anomalies.suspicious(batch, history, model).orderBy("place").collect()
+    found = anomalies.ranked(batch, history, model).orderBy("rank").collect()
 
-    assert [(row.place, row.seq) for row in found] == [(1, 2), (2, 1)]
-    assert found[1].reason == "time: from 03:00"
+    assert [(row.rank, row.seq) for row in found] == list(enumerate([0, 1, 2, 3, 4, 5, 7], 1))
+    assert all(row.is_flagged for row in found[:4]) and not found[5].is_flagged
+    assert found[4].reason == "time: from 03:00"
 
 
-def test_anomalies_are_few_and_unalerted(spark, larger_dir):
+def test_every_unalerted_transaction_is_ranked_and_odd_ones_come_first(spark, larger_dir):
     alerted = set(run_sql(larger_dir, risk_sql.ALERTS)["seq"].to_pylist())
-
-    found = queries.transaction_anomaly_model(spark, larger_dir).collect()
-
-    assert 0 < len(found) < 0.05 * len(read_rows(larger_dir, "staged_transactions"))
-    assert alerted.isdisjoint(row.seq for row in found)
+    oddities = """
+        SELECT seq, coalesce(hour(ts) < 5, false) AS at_night, EXISTS (
+            FROM staged_auth_logs l WHERE l.device_id = t.device_id AND auth_status = 'FAIL'
+            AND l.ts BETWEEN t.ts - INTERVAL 15 MINUTES AND t.ts) AS after_failure
+        FROM staged_transactions t
+    """
+    delivered = run_sql(larger_dir, oddities).to_pandas()
+
+    found = queries.transaction_anomaly_model(spark, larger_dir).toPandas().merge(delivered)
+
+    assert sorted(found.seq) == sorted(set(delivered.seq) - alerted)
+    in_order = found.sort_values(["score", "seq"], ascending=[False, True])
+    assert list(in_order["rank"]) == list(range(1, len(found) + 1))
+    assert 0 < found.is_flagged.mean() < 0.05
+    for oddity, least in {"takeover_like": 0.9, "at_night": 0.6, "after_failure": 0.6}.items():
+        assert area_under_curve(found[oddity].astype(int), found.score) >= least
