@@ -31,7 +31,8 @@ def earliest_arrivals(hops: DataFrame) -> DataFrame:
     """
     hops = snapshot(hops)
     arrivals = _earliest(hops.where("is_start"))
-    pending = hops.where("NOT is_start")
+    reachable = hops.selectExpr("target AS source").distinct()
+    pending = lookup(hops.where("NOT is_start"), reachable, ["source"], "left_semi")
     while True:
         arrivals = snapshot(arrivals)
         pending, pending_count = counted_snapshot(_still_useful(pending, arrivals))

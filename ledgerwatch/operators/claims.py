@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.operators.sweep import Decider, in_ranges, range_count, sweep
-from ledgerwatch.sources.scratch import counted_snapshot, snapshot
+from ledgerwatch.session import task_rows
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot, snapshots_by
 
 
 def first_claims(
@@ -18,10 +19,10 @@ def first_claims(
     """The rows that share no key with an earlier accepted row.
 
     A refused row claims none of its keys, so one verdict can hang on a whole chain of earlier
-    ones: of (1, A), (1, B), (2, B) the first and the third are accepted. Most rows share no key
-    at all, which an aggregate shows. The others are swept in task-sized ranges. A pass settles
-    the first range and all that does not hang on an earlier range, so a chain of any length
-    costs at most one pass per range.
+    ones: of (1, A), (1, B), (2, B) the first and the third are accepted. Aggregates settle
+    nearly everything: a row that comes first on all its keys is accepted, and every row that
+    shares a key with it is refused. Only long chains remain. They are written once, in
+    task-sized ranges, and swept in order.
 
     Args:
         keys: Non-null columns that must each be unique among the accepted rows.
@@ -31,60 +32,58 @@ def first_claims(
     Returns:
         The scope, order and keys of the accepted rows.
     """
-    columns = [*scope, order, *keys]
-    is_contested = " OR ".join(f"_first_{key} IS NOT NULL" for key in keys)
-    waiting, accepted = rows.select(*columns), []
+    waiting, accepted = rows.select(*scope, order, *keys), []
     while True:
-        marked, count = counted_snapshot(_mark_rivals(waiting, keys, order, scope), is_contested)
-        accepted.append(marked.where(f"NOT ({is_contested})"))
-        waiting, ranges = marked.where(is_contested), range_count(marked, count)
-        swept = _accept_within_ranges(waiting, ranges, keys, order, scope)
-        if ranges == 1:
-            return union_all(settled.select(*columns) for settled in [*accepted, swept])
-        accepted.append(snapshot(swept))
-        for key in keys:
-            taken = accepted[-1].select(*scope, key)
-            waiting = lookup(waiting, taken, [*scope, key], "left_anti").select(*columns)
-
-
-def _mark_rivals(
-    rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]
-) -> DataFrame:
-    """Add `_first_<key>`: the earliest of the rows that share the value, or null if none does."""
-    marked = rows
+        accepted.append(snapshot(_leaders(waiting, keys, order, scope)))
+        before = waiting
+        waiting, count = counted_snapshot(_unclaimed(waiting, accepted[-1], keys, scope))
+        if count <= task_rows(rows.sparkSession) or 2 * count > before.count():
+            break
+
+    swept: list[DataFrame] = []
+    for stretch in _stretches(waiting, count, [*scope, order]):
+        open_rows = _unclaimed(stretch, union_all(swept), keys, scope) if swept else stretch
+        ordered = in_ranges(open_rows, 1, [*scope, order])
+        decided = sweep(ordered, lambda: _new_decider(len(keys)), [*keys, *scope], "_accepted")
+        swept.append(snapshot(decided.where("_accepted").drop("_accepted")))
+    return union_all([*accepted, *swept])
+
+
+def _leaders(rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]) -> DataFrame:
+    """The rows that come first on every key. Only repeated values are joined back to them."""
+    leaders = rows
     for key in keys:
-        first = F.expr(f"if(count(*) > 1, min({order}), NULL) AS _first_{key}")
-        marked = lookup(marked, rows.groupBy(*scope, key).agg(first).dropna(), [*scope, key])
-    return marked
+        first = F.expr(f"if(count(*) > 1, min({order}), NULL) AS _first")
+        leaders = lookup(leaders, rows.groupBy(*scope, key).agg(first).dropna(), [*scope, key])
+        leaders = leaders.where(f"_first IS NULL OR _first = {order}").drop("_first")
+    return leaders
 
 
-def _accept_within_ranges(
-    rows: DataFrame, ranges: int, keys: Sequence[str], order: str, scope: Sequence[str]
+def _unclaimed(
+    rows: DataFrame, accepted: DataFrame, keys: Sequence[str], scope: Sequence[str]
 ) -> DataFrame:
-    """The rows that are accepted whatever becomes of the rows in earlier ranges."""
-    leads = {f"_leads_{key}": F.expr(f"coalesce(_first_{key} = {order}, true)") for key in keys}
-    ordered = in_ranges(rows.withColumns(leads), ranges, [*scope, order])
-    swept = sweep(ordered, lambda: _new_decider(len(keys)), [*keys, *leads, *scope], "_accepted")
-    return swept.where("_accepted")
+    for key in keys:
+        rows = lookup(rows, accepted.select(*scope, key), [*scope, key], "left_anti")
+    return rows
 
 
-def _new_decider(key_count: int) -> Decider:
-    """Decides on a row from its key values, whether it is the first with each, and its scope.
+def _stretches(rows: DataFrame, count: int, order: Sequence[str]) -> list[DataFrame]:
+    """The rows in consecutive parts of about a task's size."""
+    ranges = range_count(rows, count)
+    if ranges == 1:
+        return [rows] if count else []
+    numbered = in_ranges(rows, ranges, order).withColumn("stretch", F.spark_partition_id())
+    return snapshots_by(numbered, "stretch")
 
-    A value is in doubt if an earlier range has it, or an earlier row that is itself in doubt.
-    """
-    taken, in_doubt, seen = set(), set(), set()
+
+def _new_decider(key_count: int) -> Decider:
+    """Decides on a row from its key values and its scope."""
+    taken = set()
 
     def accepts(*row: object) -> bool:
-        values, leads, scope = row[:key_count], row[key_count : 2 * key_count], row[2 * key_count :]
-        claims = [(key, value, scope) for key, value in enumerate(values)]
-        in_doubt.update(c for c, is_first in zip(claims, leads) if not is_first and c not in seen)
-        seen.update(claims)
+        claims = [(key, value, row[key_count:]) for key, value in enumerate(row[:key_count])]
         if not taken.isdisjoint(claims):
             return False
-        if not in_doubt.isdisjoint(claims):
-            in_doubt.update(claims)
-            return False
         taken.update(claims)
         return True
 

@@ -8,11 +8,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.money import as_total
+from ledgerwatch.functions.money import as_total, total
+from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.operators.running import running_totals
 from ledgerwatch.operators.sweep import Decider, sweep
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.session import task_rows
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot, snapshots_by
+
+_QUIET_AMOUNT = "if(is_quiet, amount, 0)"
 
 
 def with_running_spend(
@@ -41,61 +45,52 @@ def with_carried_total(transactions: DataFrame, policy: Policy) -> DataFrame:
     Their total spans all of a customer's dates, and a row that raises no alert (a quiet row)
     counts twice from then on. So whether a row is quiet depends on which earlier ones were.
 
-    Each pass brackets every total between the extremes that the undecided rows before it allow,
-    which decides all rows that are clear of the limit, in parallel. Of the others, a task-sized
-    stretch per customer is decided in order. One pass is enough unless a customer's total stays
-    near the limit for longer than that.
+    Running sums show which rows alert for certain and which come after strong authentication.
+    The others are written once, in task-sized stretches of each customer's rows, and decided in
+    order. Only one sum per customer is carried from a stretch to the next.
     """
-    rows = transactions.withColumn("is_quiet", F.expr("boolean(NULL)"))
-    while True:
-        rows = _bracket_totals(rows, policy)
-        if rows.where("is_quiet IS NULL").isEmpty():
-            total = as_total("known_total").alias("daily_total")
-            return rows.select(*transactions.columns, total, "strong_auth_seen")
-        rows = _decide(rows, policy.daily_limit).select(*transactions.columns, "is_quiet")
-
-
-def _bracket_totals(rows: DataFrame, policy: Policy) -> DataFrame:
-    """Add each row's `known_total`, and the `least_more` and `most_more` that it may yet grow."""
-    earlier = {
-        "doubled": "if(is_quiet, amount, 0)",
-        "least_more": "if(is_quiet IS NULL, least(amount, 0), 0)",
-        "most_more": "if(is_quiet IS NULL, greatest(amount, 0), 0)",
-    }
-    sums = {"spent": "amount", "undecided_count": "int(is_quiet IS NULL)", **earlier}
-    totals = running_totals(
-        rows,
+    rows = running_totals(
+        transactions,
         ["customer_id"],
         ["seq"],
-        sums={name: F.expr(value) for name, value in sums.items()},
+        sums={"spent": F.col("amount"), "refunded": F.expr("least(amount, 0)"), "place": F.lit(1)},
         peaks={"strong_auth_seen": policy.lifts_daily_limit()},
     )
-    without_own = {name: F.expr(f"{name} - {own}") for name, own in earlier.items()}
-    return totals.withColumns(without_own).withColumn(
-        "known_total", F.expr("spent + doubled + stored_spend")
-    )
-
-
-def _decide(rows: DataFrame, limit: int) -> DataFrame:
-    rows = rows.withColumn("headroom", F.expr(f"{limit} - known_total"))
-    # A certain alert doubles nothing, so the ordered walk can leave it out.
-    is_walked = F.expr(
-        "is_quiet IS NULL AND NOT strong_auth_seen AND least_more <= headroom"
-        f" AND undecided_count <= {task_rows(rows.sparkSession)}"
-    )
-    by_bounds = """
-        CASE WHEN is_quiet IS NOT NULL THEN is_quiet
-             WHEN strong_auth_seen OR most_more <= headroom THEN true
-             WHEN least_more > headroom THEN false END
-    """
-    ordered = (
-        rows.where(is_walked)
-        .drop("is_quiet")
-        .repartition("customer_id")
-        .sortWithinPartitions("customer_id", "seq")
-    )
-    walked = sweep(ordered, _new_decider, ["customer_id", "amount", "headroom"], "is_quiet")
-    return rows.where(~is_walked).withColumn("is_quiet", F.expr(by_bounds)).unionByName(walked)
+    rows = rows.withColumn("headroom", F.expr(f"{policy.daily_limit} - spent - stored_spend"))
+    # A row alerts for certain if it does even with all earlier refunds doubled.
+    is_open = "NOT strong_auth_seen AND refunded - least(amount, 0) <= headroom"
+    stretch = F.expr(f"if({is_open}, (place - 1) div {task_rows(rows.sparkSession)}, NULL)")
+    rows = rows.withColumn("stretch", stretch).drop("refunded", "place")
+    rows, later_count = counted_snapshot(rows, "stretch > 0")
+
+    settled = rows.where("stretch IS NULL").withColumn("is_quiet", F.col("strong_auth_seen"))
+    decided = [_decide(rows.where("stretch = 0"))]
+    if later_count:
+        decided += _decide_later(rows.where("stretch > 0"), decided[0])
+    doubled = {"doubled": F.expr(_QUIET_AMOUNT)}
+    rows = running_totals(union_all([settled, *decided]), ["customer_id"], ["seq"], sums=doubled)
+    tested = as_total(F.expr(f"spent + stored_spend + doubled - {_QUIET_AMOUNT}"))
+    return rows.select(*transactions.columns, tested.alias("daily_total"), "strong_auth_seen")
+
+
+def _decide(rows: DataFrame) -> DataFrame:
+    """Add `is_quiet` to one stretch of each customer's open rows."""
+    ordered = rows.repartition("customer_id").sortWithinPartitions("customer_id", "seq")
+    return snapshot(sweep(ordered, _new_decider, ["customer_id", "amount", "headroom"], "is_quiet"))
+
+
+def _decide_later(rows: DataFrame, first: DataFrame) -> list[DataFrame]:
+    """Decide the further stretches of the few customers who have any, one after the other."""
+    quiet = ["customer_id", f"{_QUIET_AMOUNT} AS carried"]
+    busy = rows.select("customer_id").distinct()
+    earlier, decided = lookup(first.selectExpr(quiet), busy, ["customer_id"], "left_semi"), []
+    for stretch in snapshots_by(rows, "stretch"):
+        sums = snapshot(earlier.groupBy("customer_id").agg(total("carried").alias("carried")))
+        continued = lookup(stretch, sums, ["customer_id"])
+        headroom = F.expr("headroom - coalesce(carried, 0)")
+        decided.append(_decide(continued.withColumn("headroom", headroom).drop("carried")))
+        earlier = sums.unionByName(decided[-1].selectExpr(quiet))
+    return decided
 
 
 def _new_decider() -> Decider:

@@ -65,6 +65,16 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.escape(path))
 
 
+@contextmanager
+def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
+    """A large snapshot that is removed when the block ends; other snapshots inside it stay."""
+    outer = _block_folder.get()
+    with temporary_scratch(rows.sparkSession):
+        saved = snapshot(rows)
+        _block_folder.set(outer)
+        yield saved
+
+
 def counted_snapshot(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """A snapshot, and how many of its rows meet a condition, counted while they are written."""
     written = Observation()
@@ -72,6 +82,16 @@ def counted_snapshot(rows: DataFrame, where: str = "true") -> tuple[DataFrame, i
     return saved, written.get["row_count"]
 
 
+def snapshots_by(rows: DataFrame, column: str) -> list[DataFrame]:
+    """Write the rows once, and return a frame for each value of an integer column, in order."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "snapshot")
+    rows.write.options(**_QUICK_WRITE).partitionBy(column).parquet(path)
+    folders = sorted(files.find(spark, path, f"{column}=*"), key=lambda f: int(f.split("=")[1]))
+    reader = spark.read.schema(rows.drop(column).schema)
+    return [reader.parquet(files.escape(f"{path}/{folder}")) for folder in folders]
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerwatch.session import TASK_ROWS_SETTING, build_session
 from tests.odd_rows import odd_tables
-from tests.support import plan_of, write_dataset
+from tests.support import plan_of, recorded_writes, recording, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +35,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample datasets", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,21 +66,26 @@ def tiny_tasks(spark):
 
 @pytest.fixture(scope="session", autouse=True)
 def outcomes(request):
-    """The future rows and plan of each selected `case`: a session, a dataset and a query.
+    """The future rows and plans of each selected `case`: a session, a dataset and a query.
 
     A small query leaves most cores idle, so the cases run in the background of the other tests.
     """
 
     def run(spark, folder, query):
-        result = query(spark, folder)
-        return result.toArrow(), plan_of(result)
+        with recorded_writes() as plans:
+            result = query(spark, folder)
+        return result.toArrow(), "\n".join([*plans, plan_of(result)])
 
+    patch = pytest.MonkeyPatch()
+    for method in ("save", "parquet"):
+        patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
     pool, futures = ThreadPoolExecutor(4), {}
     for item in filter(has_case, request.session.items):
         *fixtures, query = case = item.callspec.params["case"]
         futures[case] = pool.submit(run, *map(request.getfixturevalue, fixtures), query)
     yield futures
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 def has_case(item):

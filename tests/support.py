@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,9 @@ import pyarrow.parquet as pq
 
 from ledgerwatch.schema import DELIVERED, SPECS, STORED
 from ledgerwatch.sources.datasets import INBOX_SCHEMA
+from ledgerwatch.sources.scratch import scratch_path, temporary_scratch
+
+_write_plans = ContextVar("write_plans", default=None)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -95,3 +100,36 @@ def plan_of(result):
 
 def files_in(folder):
     return sorted((path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*"))
+
+
+def rows_in(folder):
+    """How many rows all Parquet files below a folder hold together."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
+def scratch_rows(spark, job):
+    """The result of a function, and how many rows it wrote to scratch space."""
+    with temporary_scratch(spark):
+        return job(), rows_in(Path(scratch_path(spark, "any")).parent)
+
+
+def recording(write):
+    """A method of DataFrameWriter that also reports to `recorded_writes`."""
+
+    def record_and_write(writer, *arguments, **options):
+        if (plans := _write_plans.get()) is not None:
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *arguments, **options)
+
+    return record_and_write
+
+
+@contextmanager
+def recorded_writes():
+    """The physical plans of all that the block writes, snapshots included."""
+    plans = []
+    token = _write_plans.set(plans)
+    try:
+        yield plans
+    finally:
+        _write_plans.reset(token)

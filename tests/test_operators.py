@@ -17,7 +17,7 @@ from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.operators.running import latest_before, running_totals, trailing_totals
-from tests.support import bag, frame, plan_of, rows_of
+from tests.support import bag, frame, plan_of, recorded_writes, rows_of, scratch_rows
 
 
 def minute(number):
@@ -205,3 +205,23 @@ def test_new_numbers_are_unique_close_together_and_independent_of_partitioning(s
     numbers = {number for _, number in first}
     assert first == second
     assert len(numbers) == 4000 and 100 < min(numbers) and max(numbers) < 5000
+
+
+def test_a_hot_repeated_key_is_settled_without_python(tiny_tasks):
+    rows = frame(tiny_tasks, [(n, 1, n) for n in range(500)], "seq bigint, a bigint, b bigint")
+
+    with recorded_writes() as plans:
+        accepted = first_claims(rows, ["a", "b"], "seq")
+
+    assert rows_of(accepted, "seq") == bag([(0,)])
+    assert plans and "MapInArrow" not in "".join([*plans, plan_of(accepted)])
+
+
+def test_a_chain_of_claims_is_written_a_fixed_number_of_times(tiny_tasks):
+    chain = [(n, n // 2, (n + 1) // 2) for n in range(200)]
+    rows = frame(tiny_tasks, chain, "seq bigint, a bigint, b bigint")
+    keys = ["a", "b"]
+
+    found, written = scratch_rows(tiny_tasks, lambda: rows_of(first_claims(rows, keys, "seq")))
+
+    assert found == bag(chain[::2]) and written <= 3 * len(chain)

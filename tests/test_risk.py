@@ -14,7 +14,7 @@ from ledgerwatch.risk.context import stored_spend
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.risk.totals import with_carried_total
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import bag, frame, rows_of, staged, stored
+from tests.support import bag, frame, rows_of, scratch_rows, staged, stored
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 12), datetime(2025, 3, 4, 12)
 UNVERIFIED = "Transaction from unverified device"
@@ -130,6 +130,18 @@ def test_carried_total_is_exact_while_a_busy_customer_hovers_at_the_limit(tiny_t
     assert rows_of(totals, "seq", "daily_total") == bag(expected)
 
 
+def test_a_hovering_customer_does_not_have_the_others_written_again(tiny_tasks):
+    hovering = [(seq, 0, 9 * (-1) ** seq, 15, "PASSWORD") for seq in range(150)]
+    others = [(seq, seq, 1, 0, "PASSWORD") for seq in range(150, 2150)]
+    money = "amount decimal(18,2), stored_spend decimal(18,2)"
+    schema = f"seq bigint, customer_id bigint, {money}, auth_method string"
+    rows = frame(tiny_tasks, hovering + others, schema)
+
+    _, written = scratch_rows(tiny_tasks, lambda: with_carried_total(rows, Policy(daily_limit=20)))
+
+    assert written <= 4 * len(others) + 8 * len(hovering)
+
+
 def test_stored_spend_reads_only_the_months_of_the_batch(spark, tmp_path):
     january = transfer(1, 3, ts=datetime(2025, 1, 3))
     history = stored(spark, transactions=[january, transfer(1, 2), transfer(1, 4, ts=TUESDAY)])
