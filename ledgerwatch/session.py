@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -34,8 +32,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_partitions_lock = threading.RLock()
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -80,20 +77,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    with _partitions_lock:
-        return int(spark.conf.get(_PARTITIONS_SETTING))
-
-
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the session's number of shuffle partitions for the length of a short block."""
-    with _partitions_lock:
-        before = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, before)
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def run_each(

@@ -1,6 +1,6 @@
 """The risk rules over a stream of transactions.
 
-Owners, logins, devices and stored spend are reduced and written once, when a job is made.
+Owners, logins, devices and stored spend are reduced and written once, when a job first starts.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from ledgerwatch.schema import Tables
 from ledgerwatch.session import run_each
 from ledgerwatch.sources.datasets import session_of
 from ledgerwatch.sources.scratch import snapshot
-from ledgerwatch.sources.tables import RunTable
-from ledgerwatch.streaming.feeds import drain, start, write_parts
+from ledgerwatch.sources.tables import RunTable, in_periods_of
+from ledgerwatch.streaming.feeds import drain, start, write_parts, written_once
 
 _DAY = ["customer_id", "txn_date"]
 
@@ -29,12 +29,8 @@ class TransactionAlerts:
 
     def __init__(self, batch: Tables, history: Tables, path: str, policy: Policy = Policy()):
         self._spark, self._path, self._policy = session_of(batch), path, policy
-        lookups = [
-            context.account_owners(batch["accounts"], history["accounts"]),
-            context.last_delivered_logins(batch["auth_logs"]),
-            context.verified_devices(batch["devices"], history["devices"]),
-        ]
-        self._owners, self._logins, self._devices = run_each(self._spark, snapshot, lookups)
+        devices = "devices", context.verified_devices(batch["devices"], history["devices"])
+        self._owners, self._logins, self._devices = _lookups(batch, history, path, devices)
 
     def run(self, transactions: DataFrame) -> None:
         rows = context.with_owner(transactions, self._owners)
@@ -54,7 +50,8 @@ class DailyLimitAlerts:
 
     What a portion adds to a day is kept in a table rather than in per-key stream state, which
     would send all rows of a busy customer through one task. Days never expire, so a late row
-    joins its own date. Portions must arrive in `seq` order.
+    joins its own date. A portion opens only the stored spend and the totals of its own dates.
+    Portions must arrive in `seq` order.
     """
 
     def __init__(self, batch: Tables, history: Tables, path: str, policy: Policy = Policy()):
@@ -65,36 +62,33 @@ class DailyLimitAlerts:
             spark,
             f"{path}/totals",
             f"customer_id bigint, txn_date date, spent {TOTAL_TYPE}, was_strong boolean",
+            ["txn_date"],
         )
         self._checkpoint, self._policy = f"{path}/checkpoint", policy
-        lookups = [
-            context.account_owners(batch["accounts"], history["accounts"]),
-            context.last_delivered_logins(batch["auth_logs"]),
-            context.daily_spend(history["transactions"]),
-        ]
-        self._owners, self._logins, self._spend = run_each(spark, snapshot, lookups)
+        spend = "spend", context.daily_spend(history["transactions"]), "txn_date"
+        self._owners, self._logins, self._spend = _lookups(batch, history, path, spend)
 
     def run(self, transactions: DataFrame) -> None:
         drain(transactions, self.take, self._checkpoint)
 
     def take(self, portion: DataFrame, number: int) -> None:
         rows = context.with_method(context.with_owner(portion, self._owners), self._logins)
-        rows = context.with_stored_spend(rows, self._spend)
+        on_its_dates = in_periods_of(portion.selectExpr("date(ts) AS txn_date"), "txn_date")
+        rows = context.with_stored_spend(rows, self._spend.where(on_its_dates))
         rows = rows.select("seq", "transaction_id", *_DAY, "amount", "auth_method", "stored_spend")
-        rows = with_daily_total(rows, self._policy)
+        rows = snapshot(rows)
         added = rows.groupBy(*_DAY).agg(
             total("amount").alias("spent"),
             F.max(self._policy.lifts_daily_limit()).alias("was_strong"),
         )
 
-        # One row per calendar date, however large the portion.
-        dates = F.broadcast(rows.select("txn_date").distinct())
-        before = self._added.read(without_run=number)
         earlier = (
-            lookup(before, dates, ["txn_date"], "left_semi", match_nulls=True)
+            self._added.read(without_run=number)
+            .where(on_its_dates)
             .groupBy(*_DAY)
             .agg(F.sum("spent").alias("spent"), F.max("was_strong").alias("was_strong"))
         )
+        rows = with_daily_total(rows, self._policy)
         continued = lookup(rows, earlier, _DAY, match_nulls=True).withColumns(
             {
                 "daily_total": as_total(F.expr("daily_total + coalesce(spent, 0)")),
@@ -104,3 +98,13 @@ class DailyLimitAlerts:
         alerts = raise_alerts(continued, [self._policy.daily_limit_rule()])
         alerts = alerts.select(*ALERT_COLUMNS, "txn_date", "daily_total")
         write_parts(number, (self.alerts, alerts), (self._added, added))
+
+
+def _lookups(batch: Tables, history: Tables, path: str, third: tuple) -> list[DataFrame]:
+    """The written owners, logins and one more table, given as its name, rows and partitions."""
+    tables = [
+        ("owners", context.account_owners(batch["accounts"], history["accounts"])),
+        ("logins", context.last_delivered_logins(batch["auth_logs"])),
+        third,
+    ]
+    return run_each(session_of(batch), lambda t: written_once(f"{path}/{t[0]}", *t[1:]), tables)

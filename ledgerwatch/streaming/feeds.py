@@ -9,15 +9,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwatch.session import run_each, shuffling_into
+from ledgerwatch.session import PARTITIONS_SETTING, moved_to, own_session, run_each
 from ledgerwatch.sources.scratch import scratch_path, temporary_scratch
-from ledgerwatch.sources.tables import RunTable
+from ledgerwatch.sources.tables import RunTable, Table
 
 Handler = Callable[[DataFrame, int], None]
 
 STATE_PARTITIONS = 4
 """Aggregates by date or hour have few keys, however many rows they summarise."""
 
+PORTIONS_PER_COMPACTION = 16
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,7 +43,7 @@ def portions(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
         order: A non-null column of whole numbers.
     """
     shares = [number / count for number in range(1, count)]
-    cuts = rows.approxQuantile(order, shares, 0.01) or [0] * len(shares)
+    cuts = (shares and rows.approxQuantile(order, shares, 0.01)) or [0] * len(shares)
     reached = ["false", *[f"{order} <= {int(cut)}" for cut in cuts], "true"]
     return [rows.where(f"NOT {before} AND {within}") for before, within in pairwise(reached)]
 
@@ -81,14 +83,33 @@ def drain_changes(aggregate: DataFrame, handle: Handler, checkpoint: str) -> Non
     """Pass the rows of a small streaming aggregate that each portion changes to a function.
 
     Spark keeps one state store per shuffle partition, which on a large cluster would be far
-    more stores than keys. The query copies the setting when it starts.
+    more stores than keys. So the query runs in a session of its own that has few.
     """
-    with shuffling_into(aggregate.sparkSession, STATE_PARTITIONS):
-        query = start(aggregate.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-    query.awaitTermination()
+    session = own_session(aggregate.sparkSession, {PARTITIONS_SETTING: str(STATE_PARTITIONS)})
+    writer = moved_to(session, aggregate).writeStream.outputMode("update")
+    start(writer.foreachBatch(handle), checkpoint).awaitTermination()
 
 
 def write_parts(number: int, *outputs: tuple[RunTable, DataFrame]) -> None:
-    """Write one portion's rows to several tables, in place of those of an earlier attempt."""
-    spark = outputs[0][0].spark
-    run_each(spark, lambda output: output[0].part(number).write(output[1]), outputs)
+    """Write one portion's rows to several tables, in place of those of an earlier attempt.
+
+    Now and then the earlier parts of the tables that are split by period are merged. Those
+    portions are committed, and so never come again.
+    """
+
+    def write(output: tuple[RunTable, DataFrame]) -> None:
+        table, rows = output
+        periods = table.partition_by
+        table.part(number).write(rows.hint("rebalance", *periods) if periods else rows)
+        if periods and number and number % PORTIONS_PER_COMPACTION == 0:
+            table.compact(without_run=number)
+
+    run_each(outputs[0][0].spark, write, outputs)
+
+
+def written_once(path: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    """The rows as the first start of a job wrote them; a restart does not compute them again."""
+    table = Table(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
+    if not table.exists():
+        table.write(rows.hint("rebalance", *partition_by) if partition_by else rows)
+    return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import union_all
+from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.plans.daily import reports_of, run_daily
 from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, quarantine_rows
 from ledgerwatch.quality.validation import judge_table
@@ -19,18 +20,22 @@ from ledgerwatch.sources.tables import RunTable
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.feeds import Feed, drain, write_parts
 
+_ID_KEY = sieve_key("transaction", "transaction_id")
+_ID_RANGE = ["min(transaction_id)", "max(transaction_id)"]
+
 
 class UniqueTransactions:
     """Lets each transaction id through once, however much later it comes again.
 
-    The accepted table is the memory of ids, so no watermark has to forget any. Portions must
-    arrive in `seq` order.
+    The accepted table is the memory of ids, so no watermark has to forget any. Files outside a
+    portion's range of ids are skipped, and of the others only the ids that it may repeat are
+    shuffled. Portions must arrive in `seq` order.
     """
 
     def __init__(self, stored: DataFrame, path: str):
-        spark = stored.sparkSession
-        self.accepted = RunTable(spark, f"{path}/accepted", TRANSACTIONS.staged_schema)
-        self.quarantine = RunTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        spark, by_day = stored.sparkSession, ["run_date"]
+        self.accepted = RunTable(spark, f"{path}/accepted", TRANSACTIONS.staged_schema, by_day)
+        self.quarantine = RunTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, by_day)
         self._stored = stored
         self._checkpoint = f"{path}/checkpoint"
 
@@ -40,8 +45,9 @@ class UniqueTransactions:
     def take(self, portion: DataFrame, number: int) -> None:
         earlier = [self._stored, self.accepted.read(without_run=number)]
         taken = union_all(rows.select("transaction_id") for rows in earlier)
-        # A small portion is broadcast here, and the history is then scanned but not shuffled.
-        taken = taken.join(portion.select("transaction_id").distinct(), "transaction_id", "semi")
+        low, high = portion.where("transaction_id != 0").selectExpr(*_ID_RANGE).first()
+        in_range = taken.where(F.col("transaction_id").between(low, high))
+        taken = Sieve(portion.selectExpr(_ID_KEY)).passing(in_range, _ID_KEY)
         spec = TRANSACTIONS.without_references()
         judged = snapshot(judge_table(spec, portion, parents={}, history={spec.name: taken}))
         rejected = quarantine_rows(TRANSACTIONS, judged, "seq")
@@ -105,7 +111,7 @@ class DailyDeliveries:
 
     def __init__(self, warehouse: Warehouse, path: str, policy: Policy = Policy()):
         self.announcements = Feed(warehouse.spark, f"{path}/complete", "run_date date")
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._path = path
         self._policy = policy
 
@@ -116,19 +122,19 @@ class DailyDeliveries:
             writer = batch[name].write.mode("append").partitionBy("run_date")
             writer.parquet(f"{self._path}/staged_{name}.parquet")
 
-        run_each(self._warehouse.spark, land_table, batch)
+        run_each(self.warehouse.spark, land_table, batch)
 
     def run(self) -> None:
         drain(self.announcements.stream(), self.take, f"{self._path}/checkpoint")
 
     def take(self, announced: DataFrame, number: int) -> None:
-        staged = read_staged(self._warehouse.spark, self._path)
+        staged = read_staged(self.warehouse.spark, self._path)
         for (run_date,) in sorted(announced.distinct().collect()):
             batch = {name: staged[name].where(F.col("run_date") == run_date) for name in staged}
-            run_daily(batch, self._warehouse, run_date.isoformat(), self._policy)
+            run_daily(batch, self.warehouse, run_date.isoformat(), self._policy)
 
     def report(self) -> DataFrame:
         """The reports of all deliveries so far, by `run_date`."""
-        reports = reports_of(self._warehouse).read_with_run()
+        reports = reports_of(self.warehouse).read_with_run()
         dated = reports.selectExpr("try_cast(run AS date) AS run_date", "*")
         return dated.where("run_date IS NOT NULL").drop("run")

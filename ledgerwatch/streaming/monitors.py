@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -14,8 +15,10 @@ from ledgerwatch.functions.times import hour_start
 from ledgerwatch.operators.groups import last_per_key
 from ledgerwatch.operators.joins import union_all
 from ledgerwatch.operators.running import latest_before
-from ledgerwatch.sources.tables import DatedTable, RunTable, Table
-from ledgerwatch.streaming.feeds import drain, drain_changes
+from ledgerwatch.operators.sieve import Sieve, sieve_key
+from ledgerwatch.sources.scratch import snapshot
+from ledgerwatch.sources.tables import RunTable, Table, in_periods_of
+from ledgerwatch.streaming.feeds import drain, drain_changes, write_parts
 
 
 class LiveTimeline:
@@ -67,19 +70,18 @@ class HourlySuccessRates:
 class RecentLogins:
     """Whether each transaction had a successful login on its device shortly before.
 
-    A stream-stream outer join could only answer "no" by dropping late logins. Here each portion
-    has the weeks that it touches matched anew, so a late login corrects an earlier answer.
+    A stream-stream outer join could only answer "no" by dropping late logins. Here a portion
+    appends an answer for each of its transactions, and a correction for each earlier one that
+    its logins reach. Earlier rows are looked for only in the weeks concerned, and shuffled only
+    if they share a device and a span of time with a new row.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(minutes=15)):
-        schema = (
-            "seq bigint, transaction_id bigint, device_id bigint, has_login boolean,"
-            " last_login_at timestamp_ntz, ts timestamp_ntz, week date"
-        )
-        self.table = DatedTable(spark, f"{path}/transactions", schema, ["week"])
-        self._logins = RunTable(
-            spark, f"{path}/logins", "device_id bigint, ts timestamp_ntz, week date", ["week"]
-        )
+        login = "device_id bigint, ts timestamp_ntz, week date"
+        answer = f"seq bigint, transaction_id bigint, last_login_at timestamp_ntz, {login}"
+        self.answers = RunTable(spark, f"{path}/transactions", answer, ["week"])
+        self.corrections = RunTable(spark, f"{path}/corrections", answer, ["week"])
+        self._logins = RunTable(spark, f"{path}/logins", login, ["week"])
         self._checkpoint, self._within = f"{path}/checkpoint", within
 
     def run(self, transactions: DataFrame, auth_logs: DataFrame) -> None:
@@ -87,32 +89,47 @@ class RecentLogins:
         events = union_all([transactions.select("seq", "transaction_id", *logins.columns), logins])
         drain(events.where("ts IS NOT NULL AND device_id != 0"), self.take, self._checkpoint)
 
+    def read(self) -> DataFrame:
+        """One row per transaction, with `has_login` and `last_login_at` as they stand."""
+        rows = self.answers.read().unionByName(self.corrections.read())
+        last_login = F.max("last_login_at")
+        return rows.groupBy("seq", "transaction_id", "device_id").agg(
+            last_login.isNotNull().alias("has_login"), last_login.alias("last_login_at")
+        )
+
     def take(self, events: DataFrame, number: int) -> None:
         """Take transactions, which have a `seq`, and successful logins, which have none."""
-        within = F.lit(self._within)
-        events = events.withColumn("week", _week_of(F.col("ts")))
-        self._logins.part(number).write(events.where("seq IS NULL").drop("seq", "transaction_id"))
-
-        # A login late on Sunday also bears on the week after.
-        last_week = _week_of(F.col("ts") + within)
-        touched = F.explode(F.sequence("week", last_week, F.expr("INTERVAL 7 DAYS")))
-        weeks = [week for (week,) in events.select(touched).distinct().collect()]
-        if not weeks:
-            return
-        earlier = self.table.read().where(F.col("week").isin(weeks)).select(*events.columns)
-        # A replayed portion finds its own rows among the earlier ones.
-        transactions = events.where("seq IS NOT NULL").unionByName(earlier).distinct()
-        first_week = min(weeks) - self._within - timedelta(weeks=1)
-        logins = (
-            self._logins.read()
-            .where(F.col("week").between(first_week, max(weeks)))
-            .select("device_id", "ts")
+        events = snapshot(events.withColumn("week", _week_of(F.col("ts"))))
+        transactions = events.where("seq IS NOT NULL")
+        logins = events.where("seq IS NULL").select("device_id", "ts", "week")
+        earlier_logins, earlier_answers = self._earlier_rows_near(events, number)
+
+        answers = self._matched(transactions, logins.unionByName(earlier_logins))
+        reached = earlier_answers.withColumnRenamed("last_login_at", "before")
+        is_better = "last_login_at IS NOT NULL AND (before IS NULL OR before < last_login_at)"
+        corrections = self._matched(reached, logins).where(is_better).drop("before")
+        write_parts(
+            number, (self.answers, answers), (self.corrections, corrections), (self._logins, logins)
         )
 
-        matched = latest_before(transactions, logins, ["device_id"], "ts")
-        last_login = F.when(F.col("latest.ts") >= F.col("ts") - within, F.col("latest.ts"))
-        answers = {"has_login": F.isnotnull(last_login), "last_login_at": last_login}
-        self.table.write(matched.withColumns(answers).drop("latest"))
+    def _earlier_rows_near(self, events: DataFrame, number: int) -> list[DataFrame]:
+        within, span = F.lit(self._within), max(1, math.ceil(self._within.total_seconds()))
+        slot = f"floor(bigint(ts - TIMESTAMP_NTZ '0001-01-01') / {span})"
+        keys = [sieve_key("slot", "device_id", f"{slot} + {step}") for step in (-1, 0, 1)]
+        sieve = Sieve(events.selectExpr(f"explode(array({', '.join(keys)}))"))
+        ends = _week_of(F.col("ts") - within), _week_of(F.col("ts") + within)
+        weeks = F.explode(F.sequence(*ends, F.expr("INTERVAL 7 DAYS"))).alias("week")
+        in_weeks = in_periods_of(events.select(weeks), "week")
+        return [
+            sieve.passing(table.read(without_run=number).where(in_weeks), keys[1])
+            for table in (self._logins, self.answers)
+        ]
+
+    def _matched(self, transactions: DataFrame, logins: DataFrame) -> DataFrame:
+        matched = latest_before(transactions, logins.drop("week"), ["device_id"], "ts")
+        is_recent = F.col("latest.ts") >= F.col("ts") - F.lit(self._within)
+        last_login = F.when(is_recent, F.col("latest.ts"))
+        return matched.withColumn("last_login_at", last_login).drop("latest")
 
 
 def _week_of(time: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import union_all
+from ledgerwatch.plans.daily import quarantine_of, reprocess_orphans
 from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged
 from ledgerwatch.sources.scratch import scratch_path, snapshot
 from ledgerwatch.sources.warehouse import Warehouse
@@ -64,7 +65,7 @@ def stream_transaction_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = read_staged(spark, sf_dir)
     job = RecentLogins(spark, scratch_path(spark, "logins"))
     replay(job.run, batch["transactions"], batch["auth_logs"])
-    return job.table.read().drop("ts", "week")
+    return job.read()
 
 
 def stream_inbox_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,6 +77,16 @@ def stream_inbox_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report of each daily delivery, handled against all that was loaded before it."""
+    return _delivered_day_by_day(spark, sf_dir).report()
+
+
+def reprocess_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What becomes of each quarantined orphan when it is resubmitted after the last delivery."""
+    warehouse = _delivered_day_by_day(spark, sf_dir).warehouse
+    return reprocess_orphans(quarantine_of(warehouse), warehouse, "orphans")
+
+
+def _delivered_day_by_day(spark: SparkSession, sf_dir: str) -> DailyDeliveries:
     batch, history = read_dataset(spark, sf_dir)
     warehouse = Warehouse.from_history(history, scratch_path(spark, "warehouse"))
     job = DailyDeliveries(warehouse, scratch_path(spark, "deliveries"))
@@ -84,4 +95,4 @@ def stream_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     for announced in portions(dates.withColumn("day", F.unix_date("run_date")), "day", 2):
         job.announcements.land(announced.drop("day"))
         job.run()
-    return job.report()
+    return job

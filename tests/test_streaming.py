@@ -1,18 +1,23 @@
 """Streams give the same result when they are cut differently and crash after every portion."""
 
+from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from ledgerwatch.risk import sql as risk_sql
+from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.datasets import INBOX_SCHEMA, read_dataset, read_staged
 from ledgerwatch.streaming import sql
 from ledgerwatch.streaming.alerts import DailyLimitAlerts, TransactionAlerts
-from ledgerwatch.streaming.feeds import portions, replay
+from ledgerwatch.streaming.feeds import PORTIONS_PER_COMPACTION, STATE_PARTITIONS, portions, replay
 from ledgerwatch.streaming.ingest import FileIngest, UniqueTransactions
 from ledgerwatch.streaming.monitors import HourlySuccessRates, LiveTimeline, RecentLogins
-from ledgerwatch.streaming.queries import stream_daily_runs
+from ledgerwatch.streaming.queries import reprocess_quarantine, stream_daily_runs
 from tests import brute_force
-from tests.support import bag, frame, read_state, rows_of, run_sql
+from tests.support import bag, frame, read_state, rows_in, rows_of, run_sql, staged, stored
 
 
 def replay_with_crashes(make_job, path, *tables, **how):
@@ -100,7 +105,7 @@ def test_recent_logins(spark, odd_dir, tmp_path):
         lambda path: RecentLogins(spark, path), tmp_path, batch["transactions"], batch["auth_logs"]
     )
 
-    assert_matches(job.table.read(), odd_dir, sql.RECENT_LOGINS)
+    assert_matches(job.read(), odd_dir, sql.RECENT_LOGINS)
 
 
 def test_a_late_login_corrects_a_transaction_of_the_next_week(spark, tmp_path):
@@ -109,11 +114,55 @@ def test_a_late_login_corrects_a_transaction_of_the_next_week(spark, tmp_path):
     job = RecentLogins(spark, str(tmp_path))
 
     job.take(frame(spark, [(1, 1, 7, monday)], schema), 0)
-    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, None)])
+    assert rows_of(job.read(), "seq", "last_login_at") == bag([(1, None)])
     job.take(frame(spark, [(None, None, 7, sunday)], schema), 1)
-    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, sunday)])
+    assert rows_of(job.read(), "seq", "last_login_at") == bag([(1, sunday)])
     job.take(frame(spark, [(2, 2, 7, monday)], schema), 2)
-    assert rows_of(job.table.read(), "seq", "last_login_at") == bag([(1, sunday), (2, sunday)])
+    assert rows_of(job.read(), "seq", "last_login_at") == bag([(1, sunday), (2, sunday)])
+
+
+def test_a_portion_writes_only_its_own_answers_and_corrections(spark, tmp_path):
+    schema = "seq bigint, transaction_id bigint, device_id bigint, ts timestamp_ntz"
+    noon, placeholder = datetime(2025, 3, 3, 12), datetime(1, 1, 1)
+    job = RecentLogins(spark, str(tmp_path))
+
+    many = [(n, n, n, noon) for n in range(1, 100)]
+    job.take(frame(spark, [*many, (0, 0, 1, placeholder)], schema), 0)
+    job.take(frame(spark, [(100, 1, 1, noon), (None, None, 1, placeholder)], schema), 1)
+
+    assert (rows_in(job.answers.path), rows_in(job.corrections.path)) == (101, 1)
+    assert rows_of(job.read().where("has_login"), "seq") == bag([(0,)])
+
+
+def test_daily_limits_open_only_their_dates_and_reuse_their_state(spark, tmp_path):
+    monday, tuesday = datetime(2025, 3, 3, 12), datetime(2025, 3, 4, 12)
+    spent = [(1, 1, 2, 1, None, Decimal(12_000_000), day) for day in (monday, tuesday)]
+    batch = staged(spark, accounts=[(1, 1)], auth_logs=[], transactions=spent)
+    first = DailyLimitAlerts(batch, stored(spark, transactions=spent), str(tmp_path))
+    first.take(batch["transactions"], 0)
+    first.take(batch["transactions"], PORTIONS_PER_COMPACTION)
+    assert (tmp_path / "totals" / "merged").exists()
+    # Monday's files are made unreadable on purpose.
+    for file in tmp_path.rglob("txn_date=2025-03-03/part-*"):
+        file.write_text("not Parquet")
+
+    restarted = DailyLimitAlerts(batch, stored(spark), str(tmp_path))
+    restarted.take(batch["transactions"].where("seq = 1"), PORTIONS_PER_COMPACTION + 1)
+
+    alerts = restarted.alerts.read().where("seq = 1")
+    assert rows_of(alerts, "daily_total") == bag((n * 12_000_000,) for n in (2, 3, 4))
+
+
+def test_a_streaming_aggregate_leaves_the_callers_settings_alone(spark, odd_dir, tmp_path):
+    class Watched(HourlySuccessRates):
+        def take(self, changed, number):
+            seen.extend(shuffle_partitions(session) for session in (spark, changed.sparkSession))
+            super().take(changed, number)
+
+    seen = []
+    replay(Watched(spark, str(tmp_path)).run, read_staged(spark, odd_dir)["auth_logs"], count=1)
+
+    assert seen == [8, STATE_PARTITIONS]
 
 
 def test_file_ingest_sets_unreadable_files_aside(spark, tmp_path):
@@ -127,15 +176,37 @@ def test_file_ingest_sets_unreadable_files_aside(spark, tmp_path):
     assert ("UNREADABLE", "[{") in rows_of(job.files.read(), "status", "content")
 
 
-def test_each_delivery_is_handled_against_all_that_was_loaded_before_it(spark, odd_dir):
-    delivered, history = read_state(odd_dir, "staged"), read_state(odd_dir, "stored")
-    expected = []
+def day_by_day(folder):
+    """The reports of a dataset's deliveries, their orphans, and the history that they leave."""
+    delivered, history = read_state(folder, "staged"), read_state(folder, "stored")
+    reports, orphans = [], {name: [] for name in delivered}
     for day in sorted({row["run_date"] for rows in delivered.values() for row in rows}):
         batch = {name: [r for r in delivered[name] if r["run_date"] == day] for name in delivered}
+        for name, rows in brute_force.judge(batch, history, check_limits=True).items():
+            orphans[name] += [row for row in rows if row["verdict"] == "ORPHAN"]
         for name, loaded in brute_force.daily_run(batch, history).items():
             history[name] += loaded
-            staged = len(batch.get(name, []))
-            rejected = staged - len(loaded) if name in batch else 0
-            expected.append((day, name, staged, rejected, len(loaded), len(history[name])))
+            count = len(batch.get(name, []))
+            rejected = count - len(loaded) if name in batch else 0
+            reports.append((day, name, count, rejected, len(loaded), len(history[name])))
+    return reports, orphans, history
+
+
+@pytest.mark.parametrize("case", [("spark", "odd_dir", stream_daily_runs)])
+def test_each_delivery_is_handled_against_all_that_was_loaded_before_it(odd_dir, outcomes, case):
+    assert bag(outcomes[case].result()[0].to_pylist()) == bag(day_by_day(odd_dir)[0])
 
-    assert rows_of(stream_daily_runs(spark, odd_dir)) == bag(expected)
+
+@pytest.mark.parametrize("case", [("spark", "odd_dir", reprocess_quarantine)])
+def test_the_orphans_of_all_deliveries_are_judged_again_as_one_batch(odd_dir, outcomes, case):
+    _, orphans, history = day_by_day(odd_dir)
+    alerts = Counter(alert[0] for alert in brute_force.daily_run(orphans, history)["alerts"])
+    expected = []
+    for name, rows in brute_force.judge(orphans, history, check_limits=True).items():
+        for row in rows:
+            alert_count = alerts[row.get("transaction_id")] * (row["verdict"] == "CLEAN")
+            outcome = row["seq"], row["run_date"], row["verdict"], row["field"], alert_count
+            expected.append((name, *outcome))
+
+    assert {"CLEAN", "ORPHAN"} <= {outcome[3] for outcome in expected}
+    assert bag(outcomes[case].result()[0].to_pylist()) == bag(expected)
