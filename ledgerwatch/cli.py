@@ -10,18 +10,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from ledgerwatch.plans import stages
-from ledgerwatch.plans.daily import StageFailed, quarantine_of, run_daily
+from ledgerwatch.plans.daily import StageFailed, quarantine_of, reprocess_orphans, run_daily
+from ledgerwatch.plans.handover import audit_folder, load_folder, read_batch, validate_folder
+from ledgerwatch.plans.sql_target import run_daily_sql
 from ledgerwatch.plans.upkeep import backfill_alerts
-from ledgerwatch.quality.quarantine import as_batch
 from ledgerwatch.quality.reports import summary
 from ledgerwatch.quality.validation import Options
 from ledgerwatch.risk.rules import Policy
-from ledgerwatch.schema import SPECS, Tables
+from ledgerwatch.schema import SPECS
 from ledgerwatch.session import build_session
 from ledgerwatch.sources import files
 from ledgerwatch.sources.database import Database
-from ledgerwatch.sources.datasets import read_staged, read_stored
-from ledgerwatch.sources.json_files import read_json_batch
+from ledgerwatch.sources.datasets import read_stored
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.synthetic.batch import Recipe
 
@@ -47,20 +47,19 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     """Split a batch into clean tables and a quarantine."""
     history = _warehouse(spark, args, may_be_new=True).read()
     options = Options(check_limits=not args.literal, literal=args.literal)
-    validation = stages.run_validation(read_batch(spark, args.batch), history, args.output, options)
+    validation = validate_folder(spark, args.batch, history, args.output, options)
     summary(validation, history).orderBy("table_name").show()
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """Apply the risk rules to a batch that is not loaded yet, and write the alerts."""
-    batch, history = read_batch(spark, args.batch), _warehouse(spark, args, may_be_new=True).read()
-    stages.run_audit(batch, history, args.output, _policy(args), args.literal)
+    """Apply the risk rules to a batch that is not loaded yet, and write it with its alerts."""
+    history = _warehouse(spark, args, may_be_new=True).read()
+    audit_folder(spark, args.batch, history, args.output, _policy(args), args.literal)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append a clean batch and its alerts to the warehouse, under its constraints."""
-    warehouse = _warehouse(spark, args, may_be_new=True)
-    stages.run_load(read_batch(spark, args.batch), warehouse, args.run_id)
+    load_folder(args.batch, _warehouse(spark, args, may_be_new=True), args.run_id)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
@@ -69,13 +68,22 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     run_daily(read_batch(spark, args.batch), warehouse, args.run_id, _policy(args)).show()
 
 
+def daily_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily job with a SQL database as its history and its target."""
+    batch, database = read_batch(spark, args.batch), Database(spark, args.url)
+    run_daily_sql(batch, database, args.run_id, args.output, _policy(args)).show()
+
+
 def retry(spark: SparkSession, args: Namespace) -> None:
-    """Put an earlier run's quarantine through the daily job, now that parents may have come."""
+    """Put the quarantined orphans through the daily job, now that parents may have come."""
     warehouse = _warehouse(spark, args)
-    quarantine = quarantine_of(warehouse).part(args.rejected_by)
-    if not quarantine.exists():
-        raise FileNotFoundError(f"Run {args.rejected_by} has no quarantine")
-    run_daily(as_batch(quarantine.read()), warehouse, args.run_id, _policy(args)).show()
+    outcomes = reprocess_orphans(quarantine_of(warehouse), warehouse, args.run_id, _policy(args))
+    outcomes.groupBy("table_name", "verdict").count().orderBy("table_name", "verdict").show(50)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that daily runs leave in the growing tables."""
+    log.info("Rewrote %s", _warehouse(spark, args).compact(args.file_megabytes << 20))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +114,7 @@ _OPTIONS = {
     "warehouse": dict(required=True, help="folder of the warehouse"),
     "output": dict(required=True, help="folder to write to"),
     "run-id": dict(required=True, help="names the run; use the same one to restart it"),
-    "rejected-by": dict(required=True, help="the id of the run whose quarantine to retry"),
+    "file-megabytes": dict(type=int, default=128, help="the size of the files to make"),
     "only-run": dict(help="the id of the run to export"),
     "source": dict(required=True, help="JDBC URL, or folder of stored_<table>.parquet"),
     "url": dict(required=True, help="JDBC URL of the database"),
@@ -127,7 +135,9 @@ _COMMANDS = {
     audit: ("batch", "warehouse", "output", "literal", *_LIMITS),
     load: ("batch", "warehouse", "run-id"),
     daily: ("batch", "warehouse", "run-id", *_LIMITS),
-    retry: ("rejected-by", "warehouse", "run-id", *_LIMITS),
+    daily_sql: ("batch", "url", "output", "run-id", *_LIMITS),
+    retry: ("warehouse", "run-id", *_LIMITS),
+    compact: ("warehouse", "file-megabytes"),
     backfill: ("warehouse", *_LIMITS),
     dashboard: ("warehouse", "output"),
     export: ("warehouse", "url", "only-run"),
@@ -156,17 +166,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def read_batch(spark: SparkSession, folder: str) -> Tables:
-    """The batch in a folder, in whichever form it comes."""
-    if files.find(spark, folder, "staged_*.parquet"):
-        return read_staged(spark, folder)
-    is_stage_output = files.exists(spark, f"{folder}/clean")
-    batch = (stages.read_output if is_stage_output else read_json_batch)(spark, folder)
-    if not batch:
-        raise FileNotFoundError(f"No tables in {folder}")
-    return batch
-
-
 def _warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Warehouse:
     if not files.exists(spark, args.warehouse):
         if not may_be_new:

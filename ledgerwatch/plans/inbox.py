@@ -12,6 +12,7 @@ from ledgerwatch.plans.stages import append_in_order, load_order
 from ledgerwatch.quality.fields import exceeds_limit, limited_fields
 from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, rejected_rows
 from ledgerwatch.quality.references import dangling_references, distinct_ids
+from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import Options, Validation, validate
 from ledgerwatch.schema import DELIVERED, Tables, TableSpec
 from ledgerwatch.session import run_each
@@ -29,19 +30,22 @@ def validate_folders(inbox: DataFrame, history: Tables, output: str) -> Validati
     Writes `clean/<table>` sorted by `folder_id`, for the tables that have clean rows; the
     `quarantine`, with each rejected object as it was delivered; and the list of `unreadable`
     files. A folder is a column there, as a directory each would make millions of tiny files.
+    A clean row with a value that did not fit names it in `unfit_fields` and keeps its object.
     """
     spark = inbox.sparkSession
     batch = _parse(inbox, as_staged=True)
+    history = RelevantHistory(batch).for_validation(history)
     validation = validate(batch, history, Options(scope=("folder_id",)))
 
     def write_clean(table: tuple[str, DataFrame]) -> None:
         name, rows = table
+        rows = rows.withColumn("record_json", F.when(F.size("unfit_fields") > 0, rows.record_json))
         clean = Table(spark, f"{output}/clean/{name}", rows.schema.toDDL())
         if clean.exists() or not rows.isEmpty():
             by_folder = rows.hint("rebalance", "folder_id")
             clean.write(by_folder.sortWithinPartitions("folder_id", "seq"))
 
-    run_each(spark, write_clean, validation.clean().items())
+    run_each(spark, write_clean, validation.clean("unfit_fields", "record_json").items())
     schema = f"folder_id bigint, {QUARANTINE_SCHEMA}"
     Table(spark, f"{output}/quarantine", schema, ["table_name"]).write(rejected_rows(validation))
     unreadable = file_statuses(inbox).where("status = 'UNREADABLE'")

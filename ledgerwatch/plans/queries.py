@@ -10,22 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
-from ledgerwatch.operators.joins import stack_tables
-from ledgerwatch.plans import daily, inbox, stages, upkeep
+from ledgerwatch.operators.joins import listed, lookup, stack_tables, union_all
+from ledgerwatch.plans import daily, handover, inbox, sql_target, stages, upkeep
 from ledgerwatch.quality.profiles import column_profiles, reconcile
-from ledgerwatch.quality.quarantine import rejected_rows
+from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import Options, validate
 from ledgerwatch.risk.audit import ALERT_COLUMNS
-from ledgerwatch.schema import DELIVERED, TRANSACTIONS, Kind, Tables, TableSpec
+from ledgerwatch.schema import ACCOUNTS, DELIVERED, SPECS, TRANSACTIONS, Kind, Tables, TableSpec
+from ledgerwatch.session import run_each, task_rows
 from ledgerwatch.sources import json_files, json_rows
 from ledgerwatch.sources.database import Database, embedded_database_url
 from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged, read_stored
-from ledgerwatch.sources.scratch import scratch_path
-from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.sources.scratch import scratch_path, snapshot
+from ledgerwatch.sources.tables import TARGET_FILE_BYTES, in_files
+from ledgerwatch.sources.warehouse import MONTH, TIMES, Warehouse, stored_form
 
 DATABASE_SETTING = "spark.ledgerwatch.jdbc.url"
 
 _RUN_ID = "daily"
+_OUTLINE_COLUMNS = ["table_name", "id", "parent_id", "national_id", "money", "ts"]
+_OFFER_SCHEMA = (
+    "table_name string, attempt string, offered_rows bigint, bad_key_rows bigint,"
+    " orphan_rows bigint, oversize_rows bigint, status string, final_rows bigint"
+)
 
 
 def validate_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,8 +50,9 @@ def validate_batch_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_failed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rejected row with its message and its delivered values."""
-    quarantine = stages.quarantine_table(spark, scratch_path(spark, "validation"))
-    quarantine.write(rejected_rows(validate(*read_dataset(spark, sf_dir))))
+    output = scratch_path(spark, "validation")
+    stages.judge_batch(*read_dataset(spark, sf_dir), output)
+    quarantine = stages.quarantine_table(spark, output)
     return quarantine.read().select("table_name", "seq", "verdict", "message", "record_json")
 
 
@@ -65,11 +73,10 @@ def load_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the batch's clean rows, and return the id, parent, money and time of each."""
     batch, history = read_dataset(spark, sf_dir)
     warehouse = _copy_of(history, *batch)
-    validation = validate(batch, history, Options(check_limits=True))
-    stages.run_load(validation.clean(), warehouse, _RUN_ID)
+    stages.run_load(_loadable(batch, history), warehouse, _RUN_ID)
     loaded = warehouse.appended_by(_RUN_ID)
     outlines = stack_tables({spec.name: _outline(spec, loaded[spec.name]) for spec in DELIVERED})
-    return outlines.select("table_name", "id", "parent_id", "national_id", "money", "ts")
+    return outlines.select(*_OUTLINE_COLUMNS)
 
 
 def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,14 +186,107 @@ def load_sql_database(spark: SparkSession, sf_dir: str, url: str | None = None)
         url: The database. Defaults to the setting `spark.ledgerwatch.jdbc.url` or, in local mode
             only, to a Derby database that this process keeps in scratch space.
     """
-    url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
-    database = Database(spark, url)
+    database = _database(spark, url)
     database.load(read_stored(spark, sf_dir))
     return column_profiles(database.read()).selectExpr(
         "table_name", "field AS column_name", "row_count", "null_count", "distinct_count"
     )
 
 
+def load_sql_constraints(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """Offer each staged table to a SQL database as it came and, if that fails, cleaned.
+
+    The database, chosen as in `load_sql_database`, starts as a copy of the stored tables.
+    """
+    batch, history = read_dataset(spark, sf_dir)
+    database = _database(spark, url)
+    database.load({spec.name: history[spec.name] for spec in DELIVERED})
+    attempts = {"RAW": batch, "CLEAN": _loadable(batch, history)}
+    outcomes = []
+    for spec in DELIVERED:
+        for attempt, tables in attempts.items():
+            made = sql_target.offer(database, spec, tables[spec.name])
+            counts = made.offered_rows, made.bad_key_rows, made.orphan_rows, made.oversize_rows
+            status = "LOADED" if made.is_sound else "FAILED"
+            outcomes.append((spec.name, attempt, *counts, status, database.count(spec)))
+            if made.is_sound:
+                break
+    return spark.createDataFrame(outcomes, _OFFER_SCHEMA)
+
+
+def daily_run_sql_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """The report of the daily job against a SQL database, and the money that it then holds.
+
+    The database, chosen as in `load_sql_database`, starts as a copy of the stored tables.
+    """
+    batch, history = read_dataset(spark, sf_dir)
+    database = _database(spark, url)
+    database.load(history)
+    report = sql_target.run_daily_sql(batch, database, _RUN_ID, scratch_path(spark, "runs"))
+    tables = database.read()
+    held = stack_tables({s.name: _outline(s, tables[s.name]) for s in (ACCOUNTS, TRANSACTIONS)})
+    held = union_all([held, listed(spark, "table_name", [ACCOUNTS.name, TRANSACTIONS.name])])
+    money = held.groupBy("table_name").agg(total("money").alias("final_money"))
+    return report.join(money, "table_name", "left")
+
+
+def hand_over_clean_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validate, audit and load as three jobs that pass on JSON, and outline each loaded row."""
+    history = read_stored(spark, sf_dir)
+    warehouse, folder = _copy_of(history, *history), scratch_path(spark, "delivery")
+    handover.validate_folder(spark, sf_dir, warehouse.read(), folder)
+    handover.audit_folder(spark, folder, warehouse.read(), folder)
+    handover.load_folder(folder, warehouse, _RUN_ID)
+
+    loaded = warehouse.appended_by(_RUN_ID)
+    outlines = {spec.name: _outline(spec, loaded[spec.name]) for spec in DELIVERED}
+    details = ["alert_type", "alert_level", "description"]
+    outlines["alerts"] = loaded["alerts"].selectExpr(
+        "transaction_id AS id", "customer_id AS parent_id", *details
+    )
+    return stack_tables(outlines).select(*_OUTLINE_COLUMNS, *details)
+
+
+def compact_warehouse(
+    spark: SparkSession, sf_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a copy of the growing tables that has a file per day, and sum up each month."""
+    history = read_stored(spark, sf_dir)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    specs = [SPECS[name] for name in TIMES]
+
+    def copy_day_by_day(spec: TableSpec) -> None:
+        rows = stored_form(spec, history[spec.name]).withColumn("day", F.to_date(TIMES[spec.name]))
+        days = rows.groupBy("day").agg(F.ceil(F.count("*") / task_rows(spark)).alias("files"))
+        warehouse.table(spec).part(_RUN_ID).write(in_files(rows, "day", snapshot(days)).drop("day"))
+
+    def months() -> DataFrame:
+        columns = [f"{MONTH} AS month", "input_file_name() AS file"]
+        rows = {s.name: warehouse.table(s).read().selectExpr(*columns, f"{s.id} id") for s in specs}
+        by_month = stack_tables(rows).groupBy("table_name", "month")
+        return by_month.agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.col("id").cast("decimal(38,0)")).alias("id_sum"),
+            F.count_distinct("file").alias("files"),
+        )
+
+    run_each(spark, copy_day_by_day, specs)
+    before = months().selectExpr("table_name", "month", "files AS files_before")
+    warehouse.compact(target_bytes)
+    both = lookup(months(), before, ["table_name", "month"], match_nulls=True)
+    return both.selectExpr("* EXCEPT (files)", "files AS files_after")
+
+
+def _database(spark: SparkSession, url: str | None) -> Database:
+    url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
+    return Database(spark, url)
+
+
+def _loadable(batch: Tables, history: Tables) -> Tables:
+    history = RelevantHistory(batch).for_validation(history)
+    return validate(batch, history, Options(check_limits=True)).clean()
+
+
 def _copy_of(history: Tables, *names: str) -> Warehouse:
     path = scratch_path(history[names[0]].sparkSession, "warehouse")
     return Warehouse.from_history({name: history[name] for name in names}, path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from ledgerwatch.quality.fields import limited_fields
 from ledgerwatch.quality.sql import LIMIT_BREACHES, STORED_AS_OLD, judged_batch, union
 from ledgerwatch.risk.sql import DAILY_TOTALS, RAISED_ALERTS, enriched
-from ledgerwatch.schema import DELIVERED, STORED
+from ledgerwatch.schema import DELIVERED, SPECS, STORED, TableSpec
+from ledgerwatch.sources.warehouse import TIMES
 
 _FITTING_AS_NEW = ", ".join(
     f"""new_{spec.name} AS (
@@ -40,13 +42,86 @@ _RUN_COUNTS = union(
                (SELECT count(*) FROM stored_{spec.name}) AS earlier"""
     for spec in DELIVERED
 )
-RUN_REPORT = f"""{WITH_DAILY_RUN}
+_REPORT = f"""
 SELECT table_name, staged AS staged_rows, staged - loaded AS rejected_rows, loaded AS loaded_rows,
        earlier + loaded AS final_rows
 FROM ({_RUN_COUNTS})
 UNION ALL
 SELECT 'alerts', 0, 0, count(*), count(*) + (SELECT count(*) FROM stored_alerts) FROM raised
 """
+RUN_REPORT = WITH_DAILY_RUN + _REPORT
+
+RUN_REPORT_WITH_MONEY = f"""{WITH_DAILY_RUN}
+SELECT *, CASE table_name
+    WHEN 'accounts' THEN (SELECT coalesce(sum(balance), 0) FROM (
+        SELECT balance FROM stored_accounts UNION ALL SELECT balance FROM audited_accounts))
+    WHEN 'transactions' THEN (SELECT coalesce(sum(amount), 0) FROM (
+        SELECT amount FROM stored_transactions UNION ALL SELECT amount FROM audited_transactions))
+    END AS final_money
+FROM ({_REPORT})
+"""
+
+LOADED_ROWS_AND_ALERTS = f"""{LOADED_ROWS}
+UNION ALL BY NAME
+SELECT 'alerts' AS table_name, transaction_id AS id, customer_id AS parent_id, alert_type,
+       alert_level, description FROM raised
+"""
+
+
+def _offers(spec: TableSpec) -> str:
+    """The raw offer of a table and, where that fails, the clean one."""
+    name = spec.name
+    bad_key = " OR ".join(
+        f"""{key.name} IS NULL OR count(*) OVER (PARTITION BY {key.name}) > 1
+            OR {key.name} IN (SELECT {key.name} FROM stored_{name})"""
+        for key in spec.unique_keys
+    )
+    orphan = " OR ".join(
+        f"{field.name} IS NOT NULL AND {field.name} NOT IN (FROM held_{field.parent})"
+        for field in spec.references
+    )
+    oversize = " OR ".join(
+        f"length({field.name}) > {field.max_length}"
+        if field.max_length
+        else f"abs({field.name}) >= 10000000000000"
+        for field in limited_fields(spec)
+    )
+    return f"""
+    raw_{name} AS (
+        SELECT count(*) AS offered_rows, count(*) FILTER (bad_key) AS bad_key_rows,
+               count(*) FILTER (orphan) AS orphan_rows, count(*) FILTER (oversize) AS oversize_rows,
+               if(bad_key_rows + orphan_rows + oversize_rows = 0, 'LOADED', 'FAILED') AS status
+        FROM (SELECT {bad_key} AS bad_key, {orphan or "false"} AS orphan, {oversize} AS oversize
+              FROM staged_{name})
+    ),
+    held_{name} AS (
+        SELECT {spec.id} FROM stored_{name}
+        UNION ALL SELECT {spec.id} FROM staged_{name}, raw_{name} r WHERE r.status = 'LOADED'
+        UNION ALL SELECT {spec.id} FROM audited_{name}, raw_{name} r WHERE r.status = 'FAILED'
+    ),
+    offers_{name} AS (
+        SELECT '{name}' AS table_name, 'RAW' AS attempt, *,
+               if(status = 'LOADED', (SELECT count(*) FROM held_{name}),
+                  (SELECT count(*) FROM stored_{name})) AS final_rows FROM raw_{name}
+        UNION ALL
+        SELECT '{name}', 'CLEAN', (SELECT count(*) FROM audited_{name}), 0, 0, 0, 'LOADED',
+               (SELECT count(*) FROM held_{name}) FROM raw_{name} WHERE status = 'FAILED'
+    )"""
+
+
+OFFER_OUTCOMES = f"""{WITH_DAILY_RUN}, {", ".join(map(_offers, DELIVERED))}
+{union(f"FROM offers_{spec.name}" for spec in DELIVERED)}
+"""
+
+MONTHLY_ROWS = union(
+    f"""SELECT '{name}' AS table_name, date_trunc('month', {time})::DATE AS month,
+               count(*) AS row_count, sum({SPECS[name].id})::DECIMAL(38, 0) AS id_sum,
+               count(DISTINCT coalesce({time}::DATE, '1970-01-01')) AS files_before,
+               1::BIGINT AS files_after
+        FROM stored_{name} GROUP BY month"""
+    for name, time in TIMES.items()
+)
+"""The file counts hold for tables whose days fit a task and whose months fit a file."""
 
 MERGED_DATES = """
 SELECT ts::DATE AS txn_date, count(*) FILTER (is_stored) AS stored_rows,

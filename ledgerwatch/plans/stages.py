@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.analytics.dashboard import FIGURES_SCHEMA, figures
 from ledgerwatch.quality.constraints import column_violations, conform, key_violations
-from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, rejected_rows
+from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA
+from ledgerwatch.quality.records import write_findings
+from ledgerwatch.quality.relevance import RelevantHistory
+from ledgerwatch.quality.reports import ISSUE_SCHEMA
 from ledgerwatch.quality.validation import Options, Validation, validate
 from ledgerwatch.risk.audit import ALERT_SCHEMA, audit, with_alert_ids
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED, STORED, Tables
 from ledgerwatch.session import run_each
-from ledgerwatch.sources.datasets import session_of
+from ledgerwatch.sources.datasets import no_history, session_of
 from ledgerwatch.sources.json_files import write_json_batch
 from ledgerwatch.sources.tables import Table
 from ledgerwatch.sources.warehouse import Warehouse
@@ -33,13 +36,18 @@ def quarantine_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA, ["table_name"])
 
 
+def issue_table(spark: SparkSession, output: str) -> Table:
+    """The messages on those rows and on the parents that they lack."""
+    return Table(spark, f"{output}/issues", ISSUE_SCHEMA)
+
+
 def alert_table(spark: SparkSession, output: str) -> Table:
     """The alerts that an audit wrote to its output folder."""
     return Table(spark, f"{output}/alerts", f"{ALERT_SCHEMA}, created_at timestamp_ntz")
 
 
 def read_output(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The clean tables and the alerts in an output folder: the batch for the next stage."""
+    """The Parquet tables and alerts that `run_validation` and `run_audit` wrote to a folder."""
     tables = {s.name: Table(spark, f"{output}/clean/{s.name}", s.staged_schema) for s in DELIVERED}
     tables["alerts"] = alert_table(spark, output)
     return {name: table.read().drop("run_date") for name, table in tables.items() if table.exists()}
@@ -52,12 +60,26 @@ def run_generation(spark: SparkSession, recipe: Recipe, output: str) -> Tables:
     return batch
 
 
-def run_validation(
+def judge_batch(
     batch: Tables, history: Tables | None, output: str, options: Options = Options()
 ) -> Validation:
-    """Judge a batch, and write its clean tables and its quarantine. Bad rows are no error."""
+    """Judge a batch, and write its quarantine and its issue log. Bad rows are no error."""
     spark = session_of(batch)
+    history = history or no_history(spark)
+    if not options.trim_stored:
+        history = RelevantHistory(batch).for_validation(history)
     validation = validate(batch, history, options)
+    tables = quarantine_table(spark, output), issue_table(spark, output)
+    log.info("Quarantined %d rows", write_findings(validation, history, *tables))
+    return validation
+
+
+def run_validation(
+    batch: Tables, history: Tables | None, output: str, options: Options = Options()
+) -> Validation:
+    """Judge a batch, and write its clean tables as Parquet beside its quarantine."""
+    spark = session_of(batch)
+    validation = judge_batch(batch, history, output, options)
     clean = validation.clean()
 
     def write_clean(name: str) -> None:
@@ -66,8 +88,6 @@ def run_validation(
         log.info("Clean %s: %d of %d rows", name, kept, validation.row_counts.get(name, kept))
 
     run_each(spark, write_clean, clean)
-    rejected = quarantine_table(spark, output).write(rejected_rows(validation))
-    log.info("Quarantined %d rows", rejected)
     return validation
 
 

@@ -14,7 +14,7 @@ from ledgerwatch.sources.json_rows import typed_records
 
 QUARANTINE_SCHEMA = (
     "seq bigint, verdict string, field string, message string, record_json string,"
-    " table_name string"
+    " run_date date, table_name string"
 )
 
 # The wording of each issue. `%s` stands for the value at fault.
@@ -65,6 +65,7 @@ def quarantine_rows(spec: TableSpec, judged: DataFrame, *row_key: str) -> DataFr
         "field",
         issue_message(spec).alias("message"),
         record.alias("record_json"),
+        F.expr("run_date" if "run_date" in judged.columns else "date(NULL) AS run_date"),
     )
 
 
@@ -80,6 +81,6 @@ def as_batch(quarantine: DataFrame) -> Tables:
     """One batch's quarantine as a batch again, for when its rows or their parents are mended."""
     batch = {}
     for spec in DELIVERED:
-        records = quarantine.where(f"table_name = '{spec.name}'").select("seq", "record_json")
-        batch[spec.name] = typed_records(records, spec)
+        records = quarantine.where(f"table_name = '{spec.name}'")
+        batch[spec.name] = typed_records(records.select("seq", "run_date", "record_json"), spec)
     return batch

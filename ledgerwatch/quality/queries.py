@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.bloom import BLOOM_SCHEMA, bloom_filter, screen
 from ledgerwatch.operators.joins import stack_tables, union_all
 from ledgerwatch.quality import constraints, duplicates, fields, profiles, references, reports
-from ledgerwatch.quality.validation import Options, judge_table, validate
-from ledgerwatch.schema import CUSTOMERS, DELIVERED
+from ledgerwatch.quality.relevance import RelevantHistory
+from ledgerwatch.quality.validation import Options, Validation, judge_table, validate
+from ledgerwatch.schema import CUSTOMERS, DELIVERED, Tables
 from ledgerwatch.sources.datasets import read_dataset, read_staged
 from ledgerwatch.sources.scratch import scratch_path
 from ledgerwatch.sources.tables import Table
@@ -104,24 +105,24 @@ def validate_customers_with_username(spark: SparkSession, sf_dir: str) -> DataFr
 def quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows delivered, clean and rejected per table and reason, and whether the batch passed."""
     batch, history = read_dataset(spark, sf_dir)
-    return reports.summary(validate(batch, history), history)
+    return reports.summary(_validated(batch, history), history)
 
 
 def quality_issues(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The message of every issue that the summary counts, unresolved parents included."""
     batch, history = read_dataset(spark, sf_dir)
-    return reports.issues(validate(batch, history), history)
+    return reports.issues(_validated(batch, history), history)
 
 
 def unresolved_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The parent ids that rejected rows need, so that the source can send them."""
     batch, history = read_dataset(spark, sf_dir)
-    return reports.unresolved_references(validate(batch, history), history)
+    return reports.unresolved_references(_validated(batch, history), history)
 
 
 def rejection_root_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each orphan, the fault at the start of its cascade of rejections."""
-    return reports.root_causes(validate(*read_dataset(spark, sf_dir)))
+    return reports.root_causes(_validated(*read_dataset(spark, sf_dir)))
 
 
 def profile_staged_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,3 +133,7 @@ def profile_staged_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late transactions and logins come, which tells how far back daily totals change."""
     return profiles.late_arrivals(read_staged(spark, sf_dir))
+
+
+def _validated(batch: Tables, history: Tables) -> Validation:
+    return validate(batch, RelevantHistory(batch).for_validation(history))

@@ -12,6 +12,8 @@ from ledgerwatch.quality.references import PARENT_KEY, PARENT_NAMES, parent_ids
 from ledgerwatch.quality.validation import Validation
 from ledgerwatch.schema import SPECS, Tables, TableSpec
 
+ISSUE_SCHEMA = "table_name string, seq bigint, issue string, message string"
+
 _COUNTED_VERDICTS = {
     "clean_rows": "'CLEAN'",
     "missing_rows": "'MISSING'",

@@ -80,11 +80,11 @@ class Validation:
         selected = [*self.options.row_key, "verdict", "field", *columns]
         return stack_tables({s.name: rows.select(*selected) for s, rows in self.judged.items()})
 
-    def clean(self) -> dict[str, DataFrame]:
-        """The rows to go on with, with trimmed keys and their arrival order."""
+    def clean(self, *columns: str) -> dict[str, DataFrame]:
+        """The rows to go on with, with trimmed keys, their arrival order and further columns."""
         kept = {
             spec.name: fields.trim_keys(spec, rows.where("is_kept")).select(
-                *self.options.row_key, *spec.columns
+                *self.options.row_key, *spec.columns, *columns
             )
             for spec, rows in self.judged.items()
         }
@@ -187,7 +187,8 @@ def _mark_orphans(
     stored = {} if options.literal else history
     dangling = dangling_references(spec, rows, options.row_key, parents, stored, options.scope)
     first = dangling.groupBy(*options.row_key).agg(F.min("place").alias("_orphan"))
-    return rows.join(first, options.row_key, "left")
+    # Written, since both the bids for keys and the verdicts depend on it.
+    return rows.join(snapshot(first), options.row_key, "left")
 
 
 def _bids(rows: DataFrame, keys: Sequence[str], scope: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Questions about paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,3 +31,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     depth = pattern.count("/") + 1
     found = file_system.globStatus(location) or []
     return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

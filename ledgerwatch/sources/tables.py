@@ -8,14 +8,18 @@ a frame that was opened before a write keeps its rows. A table has one writer at
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.sources import files
+from ledgerwatch.sources.scratch import snapshot
+
+TARGET_FILE_BYTES = 128 << 20
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -28,6 +32,30 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def in_periods_of(rows: DataFrame, column: str) -> Column:
+    """A filter that opens only the folders of the days or longer periods that some rows have.
+
+    The values are few, as the calendar bounds them. They are fetched as text, since Python's
+    dates cannot hold all of Spark's.
+    """
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return text.isin([value for (value,) in rows.select(text).distinct().collect()])
+
+
+def in_files(rows: DataFrame, column: str, file_counts: DataFrame) -> DataFrame:
+    """The rows in one partition per file to write, each with a single value of a column.
+
+    Args:
+        column: A day or a longer period, so that the calendar bounds its values.
+        file_counts: Each of its values with the number of its `files`.
+    """
+    ends = file_counts.withColumn("end", F.sum("files").over(Window.orderBy(column)))
+    placed = lookup(rows, F.broadcast(ends), [column], "inner", match_nulls=True)
+    number = F.col("end") - 1 - F.pmod(F.xxhash64(*rows.columns), F.col("files"))
+    total = file_counts.agg(F.sum("files")).first()[0] or 1
+    return placed.repartitionById(total, number.cast("int")).select(rows.columns)
+
+
 def _version(folder: str) -> int:
     return int(re.search(r"\bversion=(\d+)", folder).group(1))
 
@@ -59,28 +87,36 @@ class Table(_Folder):
     """A table that each write replaces as a whole."""
 
     def exists(self) -> bool:
-        return bool(self._complete("version=*"))
+        return self.last_folder() is not None
 
-    def write(self, rows: DataFrame) -> int:
-        """Write the next version, and return its number of rows."""
+    def last_folder(self) -> str | None:
+        """The folder of the last finished write."""
+        finished = self._complete("version=*")
+        return f"{self.path}/{finished[-1]}" if finished else None
+
+    def write(self, rows: DataFrame, note: str | None = None) -> int:
+        """Write the next version, with a note that counts only if it does, and count its rows."""
         started = files.find(self.spark, self.path, "version=*")
-        version = 1 + max(map(_version, started), default=0)
+        folder = f"{self.path}/version={1 + max(map(_version, started), default=0)}"
+        if note is not None:
+            files.write_text(self.spark, f"{folder}.txt", note)
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS row_count")).write
-        writer = writer.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/version={version}", self.format)
+        writer.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).save(folder, self.format)
         return written.get["row_count"]
 
+    def note(self) -> str:
+        """The note of the last finished write; empty before the first."""
+        folder = self.last_folder()
+        return files.read_text(self.spark, f"{folder}.txt") if folder else ""
+
     def read(self) -> DataFrame:
         """The rows of the last finished write; none before the first."""
         return self._load(self._complete("version=*")[-1:], self.schema)
 
 
 class DatedTable(Table):
-    """A table split by one date column, in which a write replaces only the dates it holds."""
-
-    def write(self, rows: DataFrame) -> int:
-        return super().write(rows.hint("rebalance", *self.partition_by))
+    """A table split by one period column, in which a write replaces only the periods it holds."""
 
     def read(self) -> DataFrame:
         (column,) = self.partition_by
@@ -95,25 +131,84 @@ class DatedTable(Table):
 
 
 class RunTable(_Folder):
-    """A table that grows by one part per run; a run that is repeated replaces its own part."""
+    """A table that grows by one part per run.
+
+    A run that is repeated replaces its own part, until `compact` has merged that part.
+    """
 
     def part(self, run_id: str | int) -> Table:
-        path = f"{self.path}/{self._name(run_id)}"
+        """Where a run writes its rows."""
+        if run_id == "":
+            raise ValueError("A run id cannot be empty")
+        path = f"{self.path}/run={quote(str(run_id), safe='')}"
         return Table(self.spark, path, self.schema, self.partition_by, self.format)
 
+    def runs(self) -> set[str]:
+        """The ids of the runs that have finished their part."""
+        return self._parts().keys() | self._merged_runs()
+
     def read(self, without_run: str | int | None = None) -> DataFrame:
         """The rows of all runs, or of all but one."""
-        return self.read_with_run(without_run).drop("run")
-
-    def read_with_run(self, without_run: str | int | None = None) -> DataFrame:
-        """The same rows, each with the id of its `run` as text."""
-        latest = {folder.split("/")[0]: folder for folder in self._complete("run=*/version=*")}
-        if without_run is not None:
-            latest.pop(self._name(without_run), None)
-        return self._load(list(latest.values()), f"{self.schema}, run string")
-
-    @staticmethod
-    def _name(run_id: str | int) -> str:
-        if run_id == "":
-            raise ValueError("A run id cannot be empty")
-        return f"run={quote(str(run_id), safe='')}"
+        left_out = [] if without_run is None else [str(without_run)]
+        return self.read_with_run(left_out).drop("run")
+
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows of one run."""
+        if run_id not in self._merged_runs():
+            return self.part(run_id).read()
+        return self._merged().read().where(F.col("run") == run_id).drop("run")
+
+    def read_with_run(self, without_runs: Collection[str] = ()) -> DataFrame:
+        """The rows of all other runs, each with the id of its `run` as text."""
+        merged_runs, left_out = self._merged_runs(), set(without_runs)
+        rows = self._read_parts(self._parts(merged_runs | left_out))
+        if merged_runs <= left_out:
+            return rows
+        merged = self._merged().read().where(~F.col("run").isin(sorted(merged_runs & left_out)))
+        return rows.unionByName(merged)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, without_run: int | None = None) -> int:
+        """Merge the new parts of a table that is split by period, and count the rows rewritten.
+
+        Only the periods that those parts touch are rewritten, into files of about the target
+        size. Readers switch to the new files all at once; the old ones are left where they are.
+        """
+        merged, merged_runs = self._merged(), self._merged_runs()
+        parts = self._parts({*merged_runs, *([] if without_run is None else [str(without_run)])})
+        if not parts:
+            return 0
+        rows = self._read_parts(parts)
+        if rows.inputFiles():
+            rows = _in_fewer_files(rows, merged.read(), self.partition_by[0], target_bytes)
+        return merged.write(rows, note="\n".join(map(quote, sorted(merged_runs | parts.keys()))))
+
+    def _parts(self, without_runs: Collection[str] = ()) -> dict[str, str]:
+        """The folder of each run's last finished write."""
+        latest = {
+            unquote(folder.split("/")[0].removeprefix("run=")): folder
+            for folder in self._complete("run=*/version=*")
+        }
+        return {run: folder for run, folder in latest.items() if run not in without_runs}
+
+    def _read_parts(self, parts: dict[str, str]) -> DataFrame:
+        rows = self._load(list(parts.values()), f"{self.schema}, run string")
+        return rows.selectExpr("* EXCEPT (run)", "run")
+
+    def _merged(self) -> DatedTable:
+        schema = f"run string, {self.schema}"
+        return DatedTable(self.spark, f"{self.path}/merged", schema, self.partition_by, self.format)
+
+    def _merged_runs(self) -> set[str]:
+        return set(map(unquote, self._merged().note().split())) if self.partition_by else set()
+
+
+def _in_fewer_files(new: DataFrame, old: DataFrame, period: str, target_bytes: int) -> DataFrame:
+    """The new rows and the old ones of their periods, laid out for fewer files than they fill."""
+    scans = [new]
+    if old.inputFiles():
+        scans.append(old.where(in_periods_of(new, period)))
+    details = [period, "_metadata.file_path", "_metadata.file_size"]
+    listing = union_all(scan.select(details) for scan in scans)
+    wanted = f"greatest(1, least(count(*) - 1, ceil(sum(file_size) / {target_bytes}))) AS files"
+    file_counts = snapshot(listing.distinct().groupBy(period).agg(F.expr(wanted)))
+    return in_files(union_all(scans), period, file_counts)

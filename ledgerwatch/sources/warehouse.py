@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.schema import STORED, TRANSACTIONS, Tables, TableSpec
 from ledgerwatch.session import run_each
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import LazyTables, session_of
-from ledgerwatch.sources.tables import RunTable, empty_table
+from ledgerwatch.sources.tables import TARGET_FILE_BYTES, RunTable, Table, empty_table
 
 MONTH = "txn_month"
-"""Transactions are split by month: late rows would scatter every run over many small dates."""
+"""Growing tables are split by month: late rows would scatter every run over many small dates."""
+
+TIMES = {"transactions": "ts", "auth_logs": "ts", "alerts": "created_at"}
+"""The tables that grow with time, and the column that gives a row its month."""
 
 _FIRST_RUN = "initial-state"
+_TALLY_SCHEMA = "table_name string, run string, row_count bigint, highest_id bigint"
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class Warehouse:
                 history that this copy would replace.
         """
         warehouse = cls(session_of(history), path)
-        parts = files.find(warehouse.spark, path, "*/run=*")
+        parts = files.find(warehouse.spark, path, "*/{run=*,merged}")
         if not all(part.endswith(f"/run={_FIRST_RUN}") for part in parts):
             raise FileExistsError(f"The warehouse at {path} already has runs")
         run_each(
@@ -48,31 +54,84 @@ class Warehouse:
     def create_tables(self) -> None:
         """Write the tables that are absent, without rows."""
         for spec in STORED:
-            if not files.exists(self.spark, self._table(spec).path):
+            if not files.exists(self.spark, self.table(spec).path):
                 self.append(spec, empty_table(self.spark, spec.stored_schema), _FIRST_RUN)
 
     def read(self, without_run: str | None = None) -> Tables:
-        """All six tables, each as it is when first used, optionally without one run's rows."""
-        return LazyTables(STORED, lambda spec: self._table(spec).read(without_run).drop("seq"))
+        """All six tables, each as it is when first used, optionally without one run's rows.
+
+        Transactions keep their month, so that a job can skip the others.
+        """
+
+        def read_table(spec: TableSpec) -> DataFrame:
+            rows = self.table(spec).read(without_run).drop("seq")
+            return rows if spec is TRANSACTIONS else rows.drop(MONTH)
+
+        return LazyTables(STORED, read_table)
 
     def appended_by(self, run_id: str) -> dict[str, DataFrame]:
         """The tables that a run has finished appending: its rows, with their arrival order."""
-        parts = {spec.name: self._table(spec).part(run_id) for spec in STORED}
-        return {name: part.read().drop(MONTH) for name, part in parts.items() if part.exists()}
+        tables = {spec.name: self.table(spec) for spec in STORED}
+        return {n: t.read_run(run_id).drop(MONTH) for n, t in tables.items() if run_id in t.runs()}
 
     def origins(self) -> DataFrame:
         """The `table_name` and the `run` of every stored row; no column is read for it."""
-        return stack_tables({s.name: self._table(s).read_with_run().select("run") for s in STORED})
+        return stack_tables({s.name: self.table(s).read_with_run().select("run") for s in STORED})
 
     def append(self, spec: TableSpec, rows: DataFrame, run_id: str) -> int:
         """Add a run's rows to a table, all of them or none, and return their number."""
-        order = "seq" if "seq" in rows.columns else "bigint(NULL) AS seq"
-        columns = [f"CAST({f.name} AS {f.kind.value}) AS {f.name}" for f in spec.fields]
-        month = [f"trunc(date(ts), 'month') AS {MONTH}"] if spec is TRANSACTIONS else []
-        return self._table(spec).part(run_id).write(rows.selectExpr(order, *columns, *month))
+        stored = stored_form(spec, rows)
+        laid_out = stored.hint("rebalance", MONTH) if spec.name in TIMES else stored
+        return self.table(spec).part(run_id).write(laid_out)
 
-    def _table(self, spec: TableSpec) -> RunTable:
+    def tallies(self) -> DataFrame:
+        """The `row_count` and `highest_id` of each `table_name` and `run` that has rows.
+
+        Only the runs that are new since `keep_tallies` are read for them.
+        """
+        kept = self._kept_tallies()
+        counted = json.loads(kept.note() or "{}")
+        new = {
+            spec.name: self.table(spec)
+            .read_with_run(without_runs=counted.get(spec.name, []))
+            .selectExpr("run", f"{spec.id} AS id")
+            for spec in STORED
+        }
+        figures = [F.count("*").alias("row_count"), F.max("id").alias("highest_id")]
+        return kept.read().unionByName(stack_tables(new).groupBy("table_name", "run").agg(*figures))
+
+    def keep_tallies(self) -> DataFrame:
+        """Save the tallies of all runs so far, and return them."""
+        kept = self._kept_tallies()
+        runs = {spec.name: sorted(self.table(spec).runs()) for spec in STORED}
+        kept.write(self.tallies().hint("rebalance"), note=json.dumps(runs))
+        return kept.read()
+
+    def highest_alert_ids(self) -> DataFrame:
+        """The highest `alert_id` of each run."""
+        return self.tallies().where("table_name = 'alerts'").selectExpr("highest_id AS alert_id")
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+        """Merge the small files of the growing tables by month, and count the rows rewritten."""
+        specs = [spec for spec in STORED if spec.name in TIMES]
+        counts = run_each(self.spark, lambda spec: self.table(spec).compact(target_bytes), specs)
+        return {spec.name: count for spec, count in zip(specs, counts)}
+
+    def table(self, spec: TableSpec) -> RunTable:
+        """The parts of one table, which hold rows in their `stored_form`."""
         path, schema = f"{self.path}/{spec.name}", f"seq bigint, {spec.stored_schema}"
-        if spec is TRANSACTIONS:
+        if spec.name in TIMES:
             return RunTable(self.spark, path, f"{schema}, {MONTH} date", [MONTH])
         return RunTable(self.spark, path, schema)
+
+    def _kept_tallies(self) -> Table:
+        return Table(self.spark, f"{self.path}/tallies", _TALLY_SCHEMA)
+
+
+def stored_form(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The rows in the warehouse's types, with their arrival order and, if they have one, month."""
+    order = "seq" if "seq" in rows.columns else "bigint(NULL) AS seq"
+    columns = [f"CAST({f.name} AS {f.kind.value}) AS {f.name}" for f in spec.fields]
+    if spec.name in TIMES:
+        columns.append(f"trunc(date({TIMES[spec.name]}), 'month') AS {MONTH}")
+    return rows.selectExpr(order, *columns)

@@ -55,9 +55,10 @@ def stored(spark, **tables):
     return {s.name: frame(spark, tables.get(s.name, []), s.stored_schema) for s in STORED}
 
 
-def write_dataset(folder, tables):
+def write_dataset(folder, tables, **options):
     for name, schema in DATASET_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), Path(folder) / f"{name}.parquet")
+        rows = arrow_table(tables.get(name, []), schema)
+        pq.write_table(rows, Path(folder) / f"{name}.parquet", **options)
     return str(folder)
 
 

@@ -13,15 +13,16 @@ def run(command):
 
 
 def test_single_stages_and_a_database_copy_end_where_the_daily_job_does(spark, tmp_path):
-    delivery, checked = tmp_path / "delivery", tmp_path / "checked"
+    delivery, checked, audited = tmp_path / "delivery", tmp_path / "checked", tmp_path / "audited"
     whole, stepwise, copied = tmp_path / "whole", tmp_path / "stepwise", tmp_path / "copied"
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
     run(f"generate --output {delivery} --customers 30")
     run(f"daily --batch {delivery} --warehouse {whole} --run-id monday")
     run(f"validate --batch {delivery} --warehouse {stepwise} --output {checked}")
-    run(f"audit --batch {checked} --warehouse {stepwise} --output {checked}")
-    run(f"load --batch {checked} --warehouse {stepwise} --run-id monday")
+    run(f"audit --batch {checked} --warehouse {stepwise} --output {audited}")
+    run(f"load --batch {audited} --warehouse {stepwise} --run-id monday")
+    run(f"compact --warehouse {stepwise}")
     run(f"export --warehouse {stepwise} --url {url} --only-run monday")
     run(f"import-history --source {url} --warehouse {copied}")
 

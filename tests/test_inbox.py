@@ -2,16 +2,18 @@
 
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from ledgerwatch.plans import inbox, queries
 from ledgerwatch.schema import DELIVERED, SPECS
 from ledgerwatch.sources.datasets import read_inbox, read_stored
+from ledgerwatch.sources.scratch import scratch_path, temporary_scratch
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.queries import stream_inbox_files
 from tests.brute_force import fits, folder_batches, judge, objects_in, values_of
-from tests.support import bag, read_rows, read_state, rows_of
+from tests.support import bag, read_rows, read_state, rows_of, write_dataset
 
 
 @pytest.fixture(params=["odd_dir", "larger_dir"])
@@ -116,3 +118,36 @@ def test_a_failing_table_stops_its_folder_and_leaves_no_rows(spark, folder, file
         assert rows_of(warehouse.read()[spec.name], *spec.columns) == bag(
             [row[column] for column in spec.columns] for row in rows
         )
+
+
+def test_an_odd_value_affects_only_its_own_object(spark, tmp_path):
+    # Made-up objects with a repeated key inside a field, and spellings that parsers normalise.
+    objects = [
+        '{"TransactionID":2,"Amount":{"v":1,"v":2}}',
+        '{"TransactionID":6, "Amount":1.50,"Memo":"keep me"}',
+    ]
+    account = '{"AccountID": 1, "CustomerID": 1, "Balance": "plenty"}'
+    files = [
+        (1, 1, "transactions.json", None, f"[{','.join(objects)}]"),
+        (2, 2, "accounts.json", None, '[{"AccountID": 2, "Currency": [ 1 ]}]'),
+        (3, 3, "accounts.json", None, f"[{account}]"),
+    ]
+    folder = write_dataset(tmp_path, {"inbox_files": files, "stored_customers": [(1, "a")]})
+
+    typed = queries.read_inbox_transactions(spark, folder)
+    assert rows_of(typed, "amount", "bad_values") == bag([(None, 1), (1.5, 0)])
+    assert rows_of(stream_inbox_files(spark, folder), "staged_rows") == bag([(2,), (1,), (1,)])
+
+    loads = queries.load_inbox_folders(spark, folder)
+    assert loads.columns == ["folder_id", "table_name", "status", "loaded_rows"]
+    assert rows_of(loads.where("status = 'FAILED'"), "folder_id") == bag([(1,), (2,), (3,)])
+
+    with temporary_scratch(spark):
+        verdicts = queries.validate_inbox_folders(spark, folder)
+        (output,) = Path(scratch_path(spark, "any")).parent.glob("folders-*")
+        assert verdicts.columns == ["folder_id", "table_name", "position", "verdict", "field"]
+        assert verdicts.count() == 4
+        rejected = spark.read.parquet(f"{output}/quarantine").where("folder_id = 1")
+        assert rows_of(rejected, "record_json") == bag(zip(objects))
+        clean = spark.read.parquet(f"{output}/clean/accounts").first()
+        assert (clean.unfit_fields, clean.record_json) == (["balance"], account)

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerwatch.plans import daily, stages, upkeep
+from ledgerwatch.plans import daily, queries, stages, upkeep
 from ledgerwatch.quality.quarantine import as_batch, rejected_rows
+from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import validate
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED
@@ -14,7 +15,7 @@ from ledgerwatch.sources.datasets import read_dataset, read_stored
 from ledgerwatch.sources.json_files import read_json_batch
 from ledgerwatch.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import bag, files_in, read_state, rows_of, staged, stored
+from tests.support import bag, files_in, plan_of, read_state, rows_of, staged, stored
 
 
 def test_a_stopped_daily_run_resumes_and_a_finished_one_is_not_repeated(spark, odd_dir, tmp_path):
@@ -55,6 +56,51 @@ def test_a_quarantined_orphan_is_clean_once_its_parent_is_stored(spark):
     assert rows_of(clean["devices"]) == bag([(1, *device)])
 
 
+def test_reprocessing_loads_each_recovered_row_once_even_after_compaction(spark, tmp_path):
+    warehouse, noon = Warehouse(spark, str(tmp_path)), datetime(2025, 3, 3, 12)
+    quarantine = daily.quarantine_of(warehouse)
+    payment = (1, 1, 1, 1, "", 5, noon)
+    children = {"devices": [(1, 7)], "accounts": [(1, 7)], "transactions": [payment]}
+    daily.run_daily(staged(spark, **children), warehouse, "monday")
+    later = staged(spark, customers=[(7, "1" * 12)], devices=[(2, 404)])
+    daily.run_daily(later, warehouse, "tuesday")
+
+    outcomes = daily.reprocess_orphans(quarantine, warehouse, "first")
+    first = rows_of(outcomes, "verdict", "alert_count")
+    warehouse.compact()
+    second = rows_of(daily.reprocess_orphans(quarantine, warehouse, "second"), "verdict")
+
+    assert first == bag([("CLEAN", 0), ("CLEAN", 0), ("CLEAN", 1), ("ORPHAN", 0)])
+    assert second == bag([("ORPHAN",)])
+    assert rows_of(quarantine.read(), "table_name", "run") == bag([("devices", "second")])
+    assert ("UNRESOLVED",) in rows_of(quarantine.issues.read_run("monday"), "issue")
+    assert stages.run_load(staged(spark, **children), warehouse, "first") == {}
+    assert rows_of(warehouse.origins()) == bag(
+        [("customers", "tuesday"), *((name, "first") for name in [*children, "alerts"])]
+    )
+
+
+def test_a_report_fails_if_a_staged_row_is_neither_rejected_nor_loaded(spark):
+    batch = staged(spark, devices=[(1, 1), (2, 1)])
+    loaded = spark.sql("SELECT 'devices' AS table_name, 1L AS loaded_rows, 1L AS final_rows")
+
+    with pytest.raises(Exception, match="devices are not those staged"):
+        daily.run_report(batch, loaded.limit(0), loaded).collect()
+
+
+def test_the_history_that_reaches_a_shuffle_does_not_grow_with_the_warehouse(spark):
+    noon = datetime(2025, 3, 3, 12)
+    batch = staged(spark, transactions=[(n, n, n, n, None, None, noon) for n in range(1, 51)])
+    relevant = RelevantHistory(batch)
+
+    for size in (10_000, 100_000):
+        columns = ["id AS transaction_id", "id AS from_account_id", f"TIMESTAMP_NTZ '{noon}' AS ts"]
+        history = {"transactions": spark.range(size).selectExpr(*columns)}
+        for rows in (relevant.for_validation(history), relevant.for_audit(history)):
+            assert rows["transactions"].count() == 50
+            assert "Exchange hashpartitioning" not in plan_of(rows["transactions"])
+
+
 def test_a_failed_audit_is_reported_and_loads_nothing(spark, tmp_path):
     class BrokenPolicy(Policy):
         def rules(self):
@@ -163,3 +209,15 @@ def test_a_dashboard_refresh_replaces_all_earlier_figures(spark, tmp_path):
 
     published = set(rows_of(figures, "panel", "value"))
     assert published == {("table_counts", 0), ("auth_success_rate", 0)}
+
+
+@pytest.mark.parametrize("case", [("spark", "odd_dir", queries.daily_run_resume)])
+def test_a_resumed_run_returns_the_alerts_of_an_undisturbed_one(odd_dir, outcomes, case):
+    loaded = brute_force.daily_run(read_state(odd_dir, "staged"), read_state(odd_dir, "stored"))
+
+    alerts = outcomes[case].result()[0]
+
+    details = ["customer_id", "alert_level", "description", "alert_id", "created_at"]
+    assert alerts.column_names == ["transaction_id", "alert_type", *details]
+    found = alerts.select(["transaction_id", "customer_id", "description"]).to_pylist()
+    assert bag(found) == bag(loaded["alerts"])

@@ -7,13 +7,17 @@ import pytest
 from ledgerwatch.analytics import queries as analytics
 from ledgerwatch.quality import queries as quality
 from ledgerwatch.risk import queries as risk
+from ledgerwatch.session import own_session
 from ledgerwatch.synthetic.batch import Recipe, generate
-from tests.support import plan_of
+from tests.support import plan_of, recorded_writes, write_dataset
 
 
-def scanned_columns(result):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(result))
-    return {name for scan in scans for name in re.findall(r"(\w+)#", scan)}
+def scanned_columns(query, spark, folder):
+    """The columns that a query or any of its writes reads, but for the library's own."""
+    with recorded_writes() as plans:
+        plans.append(plan_of(query(spark, folder)))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
+    return {name for scan in scans for name in re.findall(r"\b([a-z]\w*)#", scan)}
 
 
 @pytest.mark.parametrize(
@@ -32,7 +36,7 @@ def scanned_columns(result):
     ids=lambda value: getattr(value, "__name__", "columns"),
 )
 def test_scans_read_only_the_columns_in_use(spark, sample_dir, query, columns):
-    assert scanned_columns(query(spark, sample_dir)) == set(columns.split())
+    assert scanned_columns(query, spark, sample_dir) == set(columns.split())
 
 
 def test_small_amounts_are_dropped_before_the_high_value_joins(spark, sample_dir):
@@ -47,6 +51,27 @@ def test_the_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("query", [risk.enrich_transactions, risk.unverified_device_alerts])
+def test_whole_queries_split_a_hot_account(spark, tmp_path, query):
+    senders = [1 if n % 3 == 0 else n for n in range(1, 30_000)]
+    tables = {
+        "staged_transactions": [(n, None, n, own, 2, own) for n, own in enumerate(senders)],
+        "stored_accounts": [(sender, sender) for sender in set(senders)],
+    }
+    folder = write_dataset(tmp_path, tables, row_group_size=2000)
+    # Sizes are scaled down to the data, which is no longer small enough to broadcast.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+
+    result = query(own_session(spark, settings), folder)
+
+    assert len(result.collect()) == len(senders) and "skew=true" in plan_of(result)
+
+
 def test_a_batch_of_any_size_is_generated_without_a_shuffle(spark):
     for rows in generate(spark, Recipe.for_customers(10**11)).values():
         assert "Exchange" not in plan_of(rows)

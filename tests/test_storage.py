@@ -8,12 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerwatch.plans.queries import load_sql_database
-from ledgerwatch.schema import STORED
+from ledgerwatch.schema import CUSTOMERS, DEVICES, STORED
 from ledgerwatch.sources.database import Database
 from ledgerwatch.sources.datasets import read_stored
 from ledgerwatch.sources.scratch import CHECKPOINT_SETTING, snapshot, temporary_scratch
 from ledgerwatch.sources.tables import DatedTable, RunTable, Table
-from tests.support import bag, frame, rows_of, stored
+from tests.support import bag, files_in, frame, rows_of, stored
 
 
 @pytest.fixture
@@ -63,6 +63,28 @@ def test_a_dated_table_keeps_the_dates_that_a_write_does_not_hold(spark, path):
     assert rows_of(table.read()) == bag([(1, monday), (4, tuesday), (3, None)])
 
 
+def test_compaction_keeps_every_row_with_its_run_and_rewrites_only_new_periods(spark, path):
+    schema, monday, tuesday = "id bigint, day date", date(2025, 3, 3), date(2025, 3, 4)
+    table = RunTable(spark, path, schema, ["day"])
+    for run in ("a b", "c"):
+        table.part(run).write(frame(spark, [(1, monday), (2, tuesday), (3, None)], schema))
+    table.part("empty").write(frame(spark, [], schema))
+    before = rows_of(table.read_with_run())
+
+    assert table.compact() == 6
+    Path(path, "merged", "version=1", "_SUCCESS").unlink()
+    assert rows_of(table.read_with_run()) == before and len(table.read().inputFiles()) == 6
+    assert table.compact() == 6
+    assert rows_of(table.read_with_run()) == before and len(table.read().inputFiles()) == 3
+
+    written = files_in(path)
+    assert table.compact() == 0 and files_in(path) == written
+    table.part("late").write(frame(spark, [(4, None)], schema))
+    assert table.compact() == 3
+    assert table.runs() == {"a b", "c", "empty", "late"}
+    assert ids(table.read(without_run="a b")) == [1, 2, 3, 4] and ids(table.read_run("late")) == [4]
+
+
 def test_snapshots_go_to_the_shared_folder_and_a_block_removes_only_its_own(spark):
     def file_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://"))
@@ -87,15 +109,39 @@ def test_every_value_survives_a_trip_through_the_database(spark, odd_dir, databa
         assert counts[spec.name] == expected.total()
 
 
-def test_a_database_takes_all_rows_once_or_none(spark, database):
-    counts = database.load(stored(spark, devices=[(1,), (1,)]))
+def test_long_text_is_never_cut(spark, database):
+    rows = [(1, "a", "é" * 40_000), (2, "b", "x" * 40_000 + " ")]
+
+    for row in rows:
+        database.append(CUSTOMERS, stored(spark, customers=[row])["customers"])
+
+    assert rows_of(database.read()["customers"], *CUSTOMERS.columns[:3]) == bag(rows)
+
 
+def test_a_repeated_id_fails_its_whole_table_and_earlier_tables_stay(spark, database):
+    database.load(stored(spark, devices=[(1,)]))
+
+    with pytest.raises(ValueError, match="repeated id"):
+        database.load(stored(spark, devices=[(2,), (2,)]))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.load(stored(spark, customers=[(1, "a")], devices=[(2,), (1,), (3,)]))
 
-    assert counts["devices"] == sum(counts.values()) == 1
     assert rows_of(database.read()["devices"], "device_id") == bag([(1,)])
-    assert database.read()["customers"].count() == 0
+    assert database.count(CUSTOMERS) == 1
+
+
+def test_a_task_that_runs_twice_adds_its_rows_once(spark, database):
+    class RepeatsATask(Database):
+        def _write(self, spec, rows, name):
+            if not self._has_table(name):
+                super()._write(spec, rows.where("device_id < 3"), name)
+            super()._write(spec, rows, name)
+
+    devices = [(1,), (2,), (3,)]
+    rows = stored(spark, devices=devices)["devices"]
+    added = RepeatsATask(spark, database.url).append(DEVICES, rows)
+
+    assert added == 3 and rows_of(database.read()["devices"], "device_id") == bag(devices)
 
 
 def test_empty_tables_are_profiled_as_zeros(spark, tmp_path):
