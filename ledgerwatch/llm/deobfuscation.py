@@ -58,7 +58,7 @@ _SUSPICIOUS = (
     rf"|{_SIGN}*?(?:[\d@$_]|[!|+{re.escape(GAPS)}]\w|(\w)\1\1){_SIGN}*(?:{_GAP}{_SIGN}+)*"
     ")"
 )
-_CACHED_CHUNKS = 1 << 16
+_CACHED_CHUNKS, _CACHED_CHUNK_LENGTH = 1 << 16, 64
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:
@@ -108,10 +108,14 @@ class Restorer:
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
         self._suspicious = re.compile(_SUSPICIOUS)
-        self._reading = lru_cache(_CACHED_CHUNKS)(self.best_reading)
+        self._cached_reading = lru_cache(_CACHED_CHUNKS)(self.best_reading)
 
     def restore(self, text: str) -> str:
-        return self._suspicious.sub(lambda chunk: self._reading(chunk[0]), text.lower())
+        def reading(chunk: re.Match) -> str:
+            is_short = len(chunk[0]) <= _CACHED_CHUNK_LENGTH
+            return self._cached_reading(chunk[0]) if is_short else self.best_reading(chunk[0])
+
+        return self._suspicious.sub(reading, text.lower())
 
     def best_reading(self, chunk: str) -> str:
         """The cheapest path through a chunk's lattice. A chunk without letters is left alone."""

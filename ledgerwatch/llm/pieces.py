@@ -25,7 +25,7 @@ from ledgerwatch.llm.words import or_empty
 
 SPACE_MARK = "▁"
 
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS, _CACHED_WORD_LENGTH = 1 << 18, 48
 _CACHED_PAIRS = 1 << 18
 
 # A byte that UTF-8 never uses, twice. It keeps the bytes on both sides of a control piece apart.
@@ -98,7 +98,9 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         marked = (" " + text if text and self._model.adds_space else text).replace(" ", SPACE_MARK)
-        body = b"".join(map(self._word_ids, self._split(marked)))
+        cached, fresh = self._word_ids, self._encode_word
+        words = self._split(marked)
+        body = b"".join([cached(w) if len(w) <= _CACHED_WORD_LENGTH else fresh(w) for w in words])
         begin, end = self._packed[self._model.begin_id], self._packed[self._model.end_id]
         return np.frombuffer(begin + body + end, "<i4")
 
