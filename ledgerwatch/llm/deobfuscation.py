@@ -8,6 +8,7 @@ a character language model charges for the reading. Costs are negative natural l
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -157,7 +158,9 @@ def lattice(chunk: str) -> list[list[tuple[str, float]]]:
         if sign in GAPS or sign == " ":
             steps.append([("", 0), (run, _REAL_GAP_COST)])
             continue
-        meant = {1: 0} if len(run) == 1 else {1: _DOUBLING_COST * (len(run) == 2), 2: 0}
+        # Two letters can be stretched to a run of n in n - 1 ways, and one letter in just one.
+        single_cost = math.log(len(run) - 1) if len(run) > 2 else _DOUBLING_COST
+        meant = {1: 0} if len(run) == 1 else {1: single_cost, 2: 0}
         letters, cost = (LOOK_ALIKES[sign], _SWAP_COST) if sign in LOOK_ALIKES else (sign, 0)
         choices = [(letter * n, cost + extra) for letter in letters for n, extra in meant.items()]
         if sign in LOOK_ALIKES:

@@ -27,7 +27,7 @@ LEADING_COLUMNS = {
 
 
 def on_sample(*chosen):
-    cases = [("spark", "sample_dir", query) for query in chosen]
+    cases = [("spark", "larger_dir", query) for query in chosen]
     return pytest.mark.parametrize("case", cases, ids=lambda case: case[2].__name__)
 
 
@@ -40,17 +40,17 @@ def digests(values):
 
 
 @pytest.fixture(scope="module")
-def texts(sample_dir):
-    rows = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
+def texts(larger_dir):
+    rows = sorted(read_rows(larger_dir, "documents"), key=lambda row: row["doc_id"])
     return [row["text"] for row in rows]
 
 
 @on_sample(*LEADING_COLUMNS)
-def test_every_row_gets_a_result_without_a_join_of_all_pairs(sample_dir, outcomes, case):
+def test_every_row_gets_a_result_without_a_join_of_all_pairs(larger_dir, outcomes, case):
     result, plans = outcomes[case].result()
 
     key, *_ = columns = LEADING_COLUMNS[case[2]].split()
-    given = read_rows(sample_dir, "embeddings" if key == "vec_id" else "documents")
+    given = read_rows(larger_dir, "embeddings" if key == "vec_id" else "documents")
     assert result.column_names[: len(columns)] == columns
     assert sorted(result[key].to_pylist()) == sorted(row[key] for row in given)
     assert "CartesianProduct" not in plans and "NestedLoopJoin" not in plans
