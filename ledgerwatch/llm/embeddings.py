@@ -17,6 +17,7 @@ from ledgerwatch.llm.links import Tally
 from ledgerwatch.llm.tasks import map_groups
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.session import moved_to
+from ledgerwatch.sources.scratch import snapshot
 
 _PANEL_ROWS = 1024
 _RECOMPUTED_VALUES = 1 << 21
@@ -57,8 +58,9 @@ def embedding_classes(
     )
     usable = F.expr(f"coalesce(label IS NOT NULL AND {_HAS_DIRECTION}, false)")
     digest = F.when(F.col("usable"), F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256)))
-    rows = links.numbered(vectors.withColumn("usable", usable).withColumn("digest", digest))
-    nodes = links.distinct_nodes(rows, ["usable", "label", "vector"])
+    digested = vectors.withColumn("usable", usable).withColumn("digest", digest)
+    rows = snapshot(links.numbered(digested))
+    nodes = snapshot(links.distinct_nodes(rows, ["usable", "label", "vector"]))
 
     space = ["label", "width"]
     spaced = nodes.where("usable").selectExpr(

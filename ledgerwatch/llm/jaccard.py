@@ -20,8 +20,9 @@ from ledgerwatch.llm.tasks import portions
 from ledgerwatch.llm.voronoi import MetricJoin
 from ledgerwatch.llm.words import Words, run_fingerprints
 from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.session import moved_to
-from ledgerwatch.sources.scratch import snapshot
+from ledgerwatch.sources.scratch import snapshot, temporary_snapshot
 
 _PROFILE_SCHEMA = (
     "id bigint, id_key bigint, text_key bigint,"
@@ -141,23 +142,28 @@ class Shingling:
 
 def _classes(docs: DataFrame, shingling: Shingling, join: MetricJoin) -> DataFrame:
     texts = working_copy(docs.select(F.expr("bigint(doc_id) AS id"), *identity(), "text"))
-    rows = links.numbered(texts.mapInArrow(shingling.profiles, _PROFILE_SCHEMA))
-    nodes = links.distinct_nodes(rows, [*IDENTITY, "probes", "probes_needed"])
-
-    social = texts.join(snapshot(_without_loners(nodes)), IDENTITY).dropDuplicates(IDENTITY)
-    sets = social.select("node", "copies", "text").mapInArrow(shingling.whole_sets, _SET_SCHEMA)
-    tallies = join_regions(join, _first_regions(snapshot(sets)))
-    result = links.classes(rows.drop("probes", "probes_needed"), nodes, tallies)
-    return moved_to(docs.sparkSession, result)
-
-
-def _without_loners(nodes: DataFrame) -> DataFrame:
-    """The nodes that share enough probes with others to have a link at all."""
-    probes = nodes.selectExpr("node", "explode(probes) AS probe")
-    shared = snapshot(probes.groupBy("probe").count().where("count > 1").select("probe"))
-    hits = lookup(probes, shared, ["probe"], "left_semi").groupBy("node").count()
-    counted = nodes.select("node", "copies", *IDENTITY, "probes_needed").join(hits, "node")
-    return counted.where("count >= probes_needed").select("node", "copies", *IDENTITY)
+    profiles = links.numbered(texts.mapInArrow(shingling.profiles, _PROFILE_SCHEMA))
+    with temporary_snapshot(profiles) as probed:
+        rows = snapshot(probed.withColumn("probes", F.size("probes")))
+        lonely = snapshot(_lonely_probes(probed))
+    nodes = snapshot(links.distinct_nodes(rows, IDENTITY))
+
+    shares_enough = F.expr("max(probes - probes_needed) >= coalesce(sum(lonely), 0) AS has_chance")
+    chances = rows.join(lonely, "row", "left").groupBy("digest").agg(shares_enough)
+    wanted = snapshot(nodes.join(chances.where("has_chance"), "digest"))
+    own_key = sieve_key("document", *IDENTITY)
+    fetched = Sieve(wanted.selectExpr(own_key)).passing(texts, own_key).join(wanted, IDENTITY)
+    fetched = fetched.dropDuplicates(IDENTITY).select("node", "copies", "text")
+    with temporary_snapshot(fetched.mapInArrow(shingling.whole_sets, _SET_SCHEMA)) as sets:
+        members = snapshot(_first_regions(sets))
+    return moved_to(docs.sparkSession, links.classes(rows, nodes, join_regions(join, members)))
+
+
+def _lonely_probes(profiles: DataFrame) -> DataFrame:
+    """How many probes of a set no other set has, noted for one `row` of its copies."""
+    probes = profiles.selectExpr("row", "xxhash64(digest) AS set", "explode(probes) AS probe")
+    owners = probes.groupBy("probe").agg(F.expr("if(min(set) = max(set), min(row), NULL) AS row"))
+    return owners.dropna().groupBy("row").agg(F.count("*").alias("lonely"))
 
 
 def _first_regions(sets: DataFrame) -> DataFrame:
@@ -168,8 +174,16 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     shingles are those left after its `overlap_needed - 1` most frequent. Linked sets always
     have one in common, and are compared in the region of the first pivot that they share.
     """
-    shingles = sets.selectExpr("node", "overlap_needed", "explode(elements) AS shingle")
-    shared = snapshot(shingles.groupBy("shingle").count().where("count > 1"))
+    listed = ["node", "overlap_needed", "explode(elements) AS shingle"]
+    owner = F.expr("if(count(*) = 1, min(node), NULL) AS node")
+    uses = sets.selectExpr(listed).groupBy("shingle").agg(F.count("*").alias("count"), owner)
+    # One row for each shared shingle, and one for all the shingles that only one node has.
+    uses = uses.groupBy("node", F.expr("if(node IS NULL, shingle, NULL) AS shingle"))
+    uses = snapshot(uses.agg(F.sum("count").alias("count")))
+    shared, own = uses.drop("node").dropna(), uses.drop("shingle").dropna()
+
+    shares_enough = "size(elements) - coalesce(count, 0) >= overlap_needed"
+    shingles = sets.join(own, "node", "left").where(shares_enough).selectExpr(listed)
     by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     ranked = lookup(shingles, shared, ["shingle"], "inner")
     ranked = ranked.withColumn("rank", F.row_number().over(by_frequency))

@@ -54,12 +54,13 @@ class Tally:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """Write rows that have an `id` and a binary `digest` of their content, giving each a `row`.
+    """Add a `row` number to rows that have an `id` and a binary `digest` of their content.
 
-    A null digest marks a row that links with nothing; it gets a digest of its own.
+    The numbers are fixed once the rows are written. A null digest marks a row that links with
+    nothing; it gets a digest of its own.
     """
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    return snapshot(rows.withColumn("digest", F.expr("coalesce(digest, binary(string(row)))")))
+    return rows.withColumn("digest", F.expr("coalesce(digest, binary(string(row)))"))
 
 
 def distinct_nodes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
@@ -69,8 +70,7 @@ def distinct_nodes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
         F.count("*").alias("copies"),
         F.any_value(F.struct(*content)).alias("content"),
     )
-    columns = ["digest", "leader", "leader.row AS node", "copies", "content.*"]
-    return snapshot(nodes.selectExpr(*columns))
+    return nodes.selectExpr("digest", "leader", "leader.row AS node", "copies", "content.*")
 
 
 def in_tiles(

@@ -32,7 +32,6 @@ _SPLIT_SCHEMA = (
 
 def join_regions(join: MetricJoin, members: DataFrame) -> DataFrame:
     """The tallies of rows with a `region`, `node`, `copies`, distinct `elements`, `marks`."""
-    members = snapshot(members)
     sizes = members.groupBy("region").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
     sizes = sizes.withColumn("is_useful", F.lit(True))
     found = []
