@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.quality.fields import trim_keys
 from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
-from ledgerwatch.sources.datasets import LazyTables
+from ledgerwatch.sources.datasets import LazyTables, estimated_bytes
 
 _SPEND_DAY = sieve_key("spend", "bigint(from_account_id)", "date(ts)")
 
@@ -16,11 +16,13 @@ class RelevantHistory:
     """Cuts stored tables down as they are scanned, so that shuffles grow with the batch alone.
 
     Validation and audit give the same results against the cut-down tables as against the whole.
+    A table that is no larger than the batch is left whole, since cutting it could save little.
     """
 
     def __init__(self, batch: Tables):
-        wanted = [_wanted(spec, batch[spec.name]) for spec in DELIVERED if spec.name in batch]
-        self._sieve = Sieve(*wanted) if wanted else None
+        self._delivered = {spec: batch[spec.name] for spec in DELIVERED if spec.name in batch}
+        self._batch_bytes = sum(map(estimated_bytes, self._delivered.values()))
+        self._sieve: Sieve | None = None
 
     def for_validation(self, history: Tables) -> Tables:
         """The stored rows with a key that the batch repeats or points to."""
@@ -36,14 +38,21 @@ class RelevantHistory:
         return self._cut(history, {spec.name: [_key(spec, spec.fields[0]), _SPEND_DAY]})
 
     def _cut(self, history: Tables, other_keys: dict[str, list[str]]) -> Tables:
+        large = [s for s in DELIVERED if s.name in history and self._is_large(history[s.name])]
+        if large and not self._sieve:
+            self._sieve = Sieve(*(_wanted(spec, rows) for spec, rows in self._delivered.items()))
+
         def cut(spec: TableSpec) -> DataFrame:
-            if spec not in DELIVERED or not self._sieve:
+            if spec not in large:
                 return history[spec.name]
             keys = other_keys.get(spec.name) or [_key(spec, key) for key in spec.unique_keys]
             return self._sieve.passing(history[spec.name], *keys)
 
         return LazyTables([spec for spec in STORED if spec.name in history], cut)
 
+    def _is_large(self, stored: DataFrame) -> bool:
+        return bool(self._delivered) and estimated_bytes(stored) > self._batch_bytes
+
 
 def _wanted(spec: TableSpec, rows: DataFrame) -> DataFrame:
     keys = [_key(spec, field) for field in spec.keys]

@@ -77,6 +77,11 @@ def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, without reading it; huge for a source that gives none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_all_tables(batch: Tables) -> Tables:
     """The five delivered tables, with an empty one for each that the batch lacks."""
     spark = session_of(batch)

@@ -86,8 +86,8 @@ def reprocess_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reprocess_orphans(quarantine_of(warehouse), warehouse, "orphans")
 
 
-def _delivered_day_by_day(spark: SparkSession, sf_dir: str) -> DailyDeliveries:
-    batch, history = read_dataset(spark, sf_dir)
+def _delivered_day_by_day(spark: SparkSession, folder: str) -> DailyDeliveries:
+    batch, history = read_dataset(spark, folder)
     warehouse = Warehouse.from_history(history, scratch_path(spark, "warehouse"))
     job = DailyDeliveries(warehouse, scratch_path(spark, "deliveries"))
     job.land(batch)

@@ -18,7 +18,15 @@ from tests import brute_force
 from tests.support import bag, files_in, plan_of, read_state, rows_of, staged, stored
 
 
-def test_a_stopped_daily_run_resumes_and_a_finished_one_is_not_repeated(spark, odd_dir, tmp_path):
+class AlwaysSieved(RelevantHistory):
+    def _is_large(self, stored):
+        return True
+
+
+def test_a_stopped_daily_run_resumes_and_a_finished_one_is_not_repeated(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(daily, "RelevantHistory", AlwaysSieved)
     before, delivered = read_state(odd_dir, "stored"), read_state(odd_dir, "staged")
     loaded = brute_force.daily_run(delivered, before)
     batch, history = read_dataset(spark, odd_dir)
