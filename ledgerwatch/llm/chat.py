@@ -31,7 +31,7 @@ def format_chats(
 
     Every input row is a turn, repeated rows too. Turns go by `turn`, null last, and then by role
     and content. A null role, text or list of parts counts as empty, and rows without a `conv_id`
-    form one conversation.
+    form one conversation. An empty table gives an empty result.
 
     Args:
         turns: `conv_id`, `turn` and `role`; other columns are read only through `parts`.

@@ -91,7 +91,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Positions count code points from 0, with the end exclusive. Spans are ordered by start and
     then as the rules are; those of different kinds may overlap. Each row is scanned on its own,
-    a null text has no secrets, and an input column named `secrets` is replaced.
+    repeated ones too, and an empty table stays empty. A null or empty text has no secrets, and an
+    input column named `secrets` is replaced.
     """
     scan = value_udf(lambda: Scanner(rules).spans, "array<struct<kind:string,start:int,end:int>>")
     return docs.withColumn("secrets", scan(or_empty("text")))

@@ -43,7 +43,7 @@ def embedding_classes(
     A vector links with nothing if its label is null, or if it is null, empty or zero or holds
     a null or non-finite value. Vectors of different lengths never link. Every input row gets an
     output row: repeated rows are copies of each other, and a null `vec_id` names a class only if
-    it has no other.
+    it has no other. An empty table gives an empty result.
 
     Args:
         embeddings: `vec_id`, `embedding` and `label`; other columns are ignored.

@@ -43,9 +43,8 @@ def jaccard_classes(
 
     A text that is null or has no words links with nothing. Every input row gets an output row:
     repeated rows are copies of each other, and a null `doc_id` names a class only if it has no
-    other.
-
-    Args:
+    other. Texts of any length count whole, and an empty table gives an empty result.
+:
         docs: `doc_id` and `text`; other columns are ignored.
         task_elements: About how many shingles a task holds at a time.
 

@@ -107,8 +107,9 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Remove the lines of `text` that break a rule, and give each document a verdict.
 
-    Each row is judged on its own and as a whole. A null text counts as empty, so it is rejected.
-    The added columns replace input columns of the same name.
+    Each row is judged on its own and as a whole, repeated ones too, and an empty table stays empty.
+    A null text counts as empty, so it is rejected. The added columns replace input columns of the
+    same name.
 
     Returns:
         The rows with these columns added:

@@ -93,7 +93,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     The plan depends only on the rows and the recipe, not on their order or partitions. A null
     source is a source like any other and a null text has size 0. Rows that agree in `doc_id`,
     `source` and `text` are taken together, like one document. A source without words gives
-    nothing.
+    nothing, and an empty table gives an empty plan.
 
     Args:
         docs: `doc_id`, `source` and `text`; other columns are ignored.

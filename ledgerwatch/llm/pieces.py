@@ -28,8 +28,8 @@ SPACE_MARK = "▁"
 _CACHED_WORDS, _CACHED_WORD_LENGTH = 1 << 18, 48
 _CACHED_PAIRS = 1 << 18
 
-# A byte that UTF-8 never uses, twice. It keeps the bytes on both sides of a control piece apart.
-_BARRIER = b"\xff\xff"
+# A byte that UTF-8 never uses. It keeps the bytes on both sides of a control piece apart.
+_BARRIER = b"\xff"
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
@@ -46,8 +46,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Encode each `text` in the form that training jobs read, and decode it again as a check.
 
-    Each row is encoded on its own and as a whole. A null text counts as empty, and gets just the
-    begin and end ids. The added columns replace input columns of the same name.
+    Each row is encoded on its own and as a whole, repeated ones too, and an empty table stays
+    empty. A null text counts as empty, and gets just the begin and end ids. The added columns
+    replace input columns of the same name.
 
     Returns:
         The rows with `token_bytes` (the ids as little-endian 32-bit integers), `n_tokens` and
@@ -183,7 +184,7 @@ class Decoder:
     def _surface(self, token: int) -> bytes:
         kind = self._model.kinds[token]
         if kind == BYTE:
-            # 0xFE is as invalid as 0xFF, and cannot be taken for half a barrier.
+            # 0xFE is as invalid as 0xFF, and cannot be taken for a barrier.
             return bytes([min(_byte_of(self._model, token), 0xFE)])
         if kind == UNKNOWN:
             return self._model.unknown_text.encode()

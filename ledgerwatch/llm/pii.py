@@ -174,8 +174,9 @@ def pseudonymise(
     """Replace the valid personal data in each whole `text` by pseudonyms of the same format.
 
     Look-alikes that fail their validation, such as a card number with a wrong check digit or the
-    30th of February, stay as they are. Each row is treated on its own, and a null text stays null
-    with nothing found. The added columns replace input columns of the same name.
+    30th of February, stay as they are. Each row is treated on its own, repeated ones too, and an
+    empty table stays empty. A null text stays null with nothing found. The added columns replace
+    input columns of the same name.
 
     Args:
         key: The secret that selects the permutations. Whoever has it, or can read the job's

@@ -45,7 +45,8 @@ def remove_repeated_passages(
     which shard can match which stretch of a document, so each stretch meets just one automaton.
 
     Every input row gets an output row, whatever its `doc_id`. Repeated rows repeat each other's
-    text. A null text has no words and stays null.
+    text. A null text has no words and stays null, texts of any length count whole, and an empty
+    table gives an empty result.
 
     Args:
         docs: `doc_id` and `text`; other columns are carried along.

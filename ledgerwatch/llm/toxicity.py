@@ -77,8 +77,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Restore each whole `text` and score it.
 
-    Each row is scored on its own, and a null text as an empty one. The added columns replace
-    input columns of the same name.
+    Each row is scored on its own, repeated ones too, and an empty table stays empty. A null text
+    counts as empty, which has no cues. The added columns replace input columns of the same name.
 
     Returns:
         The rows with `score` (0 to 1), `predicted` (1 from a score of 0.5) and `cues`, the words

@@ -55,6 +55,8 @@ def texts():
     lists = chain + [edited(chance, hot, chance.randrange(6)) for _ in range(90)]
     lists += [common + prose(chance, chance.randrange(20)) for _ in range(40)]
     lists += [prose(chance, chance.randrange(1, 12), vocabulary=2) for _ in range(30)]
+    book = prose(chance, 30_000)
+    lists += [book, edited(chance, book, 100), book[:20_000] + prose(chance, 10_000)]
     # Sets of 10, 8 and 7 shingles: exactly at the threshold, and just below it.
     lists += map(list, ["abcdefghijklmn", "ABCDEFGHIJKL", "nopqrstuvwxyz1", "nopqrstuvwx"])
     return [" ".join(words) for words in lists] + ODD_TEXTS * 2 + ["Über", "über"]
@@ -102,3 +104,7 @@ def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
 
     kept = [(2, "a b"), (2, "c"), (None, "d"), (5, None), (5, None), (6, "")]
     assert rows_of(drop_near_duplicates(docs)) == bag((*row, 1, 2, 3, 4) for row in kept)
+
+
+def test_empty_table(spark):
+    assert jaccard_classes(documents(spark, [])).count() == 0

@@ -96,3 +96,7 @@ def test_named_weights_leave_other_sources_out(spark):
     mixed = mix_sources(docs, Recipe(weights={"a": 2, None: 1}, share=0.5))
 
     assert dict(mixed.groupBy("source").count().collect()) == {"a": 30, None: 15}
+
+
+def test_empty_table(spark):
+    assert plan_mix(spark.createDataFrame([], SCHEMA), RECIPE).report().count() == 0
