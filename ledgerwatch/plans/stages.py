@@ -100,6 +100,7 @@ def run_audit(
 ) -> DataFrame:
     """Audit a batch, write its alerts even if there are none, and return them as written."""
     alerts = alert_table(session_of(batch), output)
+    history = history and RelevantHistory(batch).for_audit(history)
     log.info("Raised %d alerts", alerts.write(audit(batch, history, policy, literal)))
     return alerts.read()
 
