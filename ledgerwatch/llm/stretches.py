@@ -30,6 +30,9 @@ _CROWD = 32
 # Windows that first occur within so many words of each other share a home.
 _HOME_WORDS = 512
 
+TIER = f"int(log({_CROWD}, occurrences - 0.5))"
+"""SQL for the order of magnitude of a stretch's `occurrences`, which all of one home share."""
+
 _KEYED_SCHEMA = "id_key bigint, text_key bigint, first int, windows int, key bigint"
 _STRETCH_SCHEMA = (
     "id_key bigint, text_key bigint, first int,"
@@ -74,7 +77,7 @@ def _shared(keyed: DataFrame) -> DataFrame:
         "first",
         "windows",
         "occurrences",
-        f"earliest div {_HOME_WORDS} AS home",
+        f"xxhash64(earliest div {_HOME_WORDS}, {TIER}) AS home",
         "place IN (earliest, latest) AS is_reference",
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from typing import Any
 
 import pyarrow as pa
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.frames import IDENTITY, identity, packed, unpacked, working_copy
-from ledgerwatch.llm.stretches import suspect_stretches
+from ledgerwatch.llm.stretches import TIER, suspect_stretches
 from ledgerwatch.llm.suffix_automaton import SuffixAutomaton
 from ledgerwatch.llm.tasks import leading, map_groups, portions
 from ledgerwatch.llm.words import Words
+from ledgerwatch.operators.joins import union_all
 from ledgerwatch.session import moved_to
 from ledgerwatch.sources.scratch import snapshot
 
@@ -51,8 +52,8 @@ def remove_repeated_passages(
     Args:
         docs: `doc_id` and `text`; other columns are carried along.
         shard_bytes: About how much reference text one automaton takes.
-        broadcast_bytes: The automata are broadcast if the reference measures at most this.
-            Beyond it each shard is sent only to the tasks that match against it.
+        broadcast_bytes: The automata of the most repeated passages are broadcast, up to so much
+            measured reference text. Each further shard goes only to the tasks that match it.
 
     Returns:
         The rows with the remaining `text`, and with `n_words` (before), `n_removed` and
@@ -62,12 +63,7 @@ def remove_repeated_passages(
         raise ValueError("A passage needs at least one word")
     texts = working_copy(docs.select(*identity(), "text"))
     stretches = snapshot(suspect_stretches(texts, min_words))
-    size = stretches.where("is_reference").agg(F.sum(F.length("passage"))).first()[0] or 0
-    shard_count = max(1, math.ceil(size / shard_bytes))
-    stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shard_count)))
-
-    match = _match_by_broadcast if size <= broadcast_bytes else _match_in_lanes
-    spans = match(stretches, min_words).groupBy(*IDENTITY)
+    spans = _match(stretches, min_words, shard_bytes, broadcast_bytes).groupBy(*IDENTITY)
     spans = snapshot(spans.agg(F.expr("sort_array(collect_set(struct(first, stop))) AS spans")))
 
     rows = packed(docs, *identity()).join(moved_to(docs.sparkSession, spans), IDENTITY, "left")
@@ -76,7 +72,29 @@ def remove_repeated_passages(
     return unpacked(rows, {name: cut[name] for name in names})
 
 
+def _match(
+    stretches: DataFrame, min_words: int, shard_bytes: int, broadcast_bytes: int
+) -> DataFrame:
+    """The spans of all stretches. The more often passages occur, the sooner they are broadcast."""
+    tier = F.expr(TIER)
+    reference = stretches.where("is_reference").groupBy(tier).agg(F.sum(F.length("passage")))
+    sizes = dict(sorted(reference.collect(), reverse=True))
+    fitting = sum(total <= broadcast_bytes for total in accumulate(sizes.values()))
+
+    def sharded(tiers: list[int]) -> DataFrame:
+        shard_count = max(1, math.ceil(sum(sizes[own] for own in tiers) / shard_bytes))
+        return stretches.where(tier.isin(tiers)).withColumn("shard", F.pmod("home", shard_count))
+
+    frequent, others = list(sizes)[:fitting], list(sizes)[fitting:]
+    found = [_match_by_broadcast(sharded(frequent), min_words)]
+    if others:
+        found.append(_match_in_lanes(sharded(others), min_words))
+    return union_all(found)
+
+
 def _match_by_broadcast(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Have tasks build the automata, and match the stretches where they lie."""
+
     def build(rows: Iterator[Any]) -> Iterator[tuple[int, bytes]]:
         rows = list(rows)
         yield rows[0].shard, SuffixAutomaton.of(row.passage for row in rows).to_bytes()
@@ -96,6 +114,8 @@ def _match_by_broadcast(stretches: DataFrame, min_words: int) -> DataFrame:
 
 
 def _match_in_lanes(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Bring stretches and shards together, with a copy of a busy shard for each of its lanes."""
+
     def match(rows: Iterator[Any]) -> Iterator[tuple[int, int, int, int]]:
         reference, others = leading(rows, "is_reference")
         automaton = SuffixAutomaton.of(row.passage for row in reference)

@@ -58,7 +58,7 @@ def test_matching_statistics_are_the_longest_runs_found_twice(passages, words):
 
 
 @pytest.mark.parametrize(
-    "length, broadcast_bytes", [(35, 10**7), (35, 0), (6, 0)], ids=["broadcast", "lanes", "short"]
+    "length, broadcast_bytes", [(35, 10**7), (35, 0), (6, 5000)], ids=["broadcast", "lanes", "both"]
 )
 def test_removes_what_counting_all_windows_removes(
     spark, texts, monkeypatch, length, broadcast_bytes
