@@ -55,6 +55,7 @@ def running_totals(
     *,
     sums: Mapping[str, Column] | None = None,
     peaks: Mapping[str, Column] | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums and maxima over each group's rows up to and including the current one.
 
@@ -66,10 +67,11 @@ def running_totals(
         order: Columns that together are unique within a group.
         sums: The values to add up, by the name of their result.
         peaks: The values to take the maximum of, by the name of their result.
+        sized_by: The same rows' keys from a cheaper plan, such as one before some joins.
     """
     sums, peaks = sums or {}, peaks or {}
     totals = _Totals(list(sums), list(peaks))
-    groups = _split_by_size(rows.withColumns({**sums, **peaks}), keys)
+    groups = _split_by_size(rows.withColumns({**sums, **peaks}), keys, sized_by)
     small = groups.small.withColumns(totals.over(Window.partitionBy(*keys).orderBy(*order)))
     if not groups.piece_count:
         return small
@@ -77,13 +79,15 @@ def running_totals(
     return _unite(small, large)
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Groups:
+def _split_by_size(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> _Groups:
     """Tell the groups that are larger than a piece from the others.
 
     A count of the keys alone shows whether there are any. Only then are the rows written, as
     they are about to be read several times.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = (sized_by or rows).groupBy(*keys).agg(F.count("*").alias("_size"))
     row_count, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
     piece_rows = max(task_rows(rows.sparkSession), (row_count or 0) // MAX_PIECES)
     if (largest or 0) <= piece_rows:

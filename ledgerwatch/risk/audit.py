@@ -16,6 +16,7 @@ from ledgerwatch.risk.rules import Policy, raise_alerts
 from ledgerwatch.risk.totals import with_carried_total, with_daily_total, with_running_spend
 from ledgerwatch.schema import Tables
 from ledgerwatch.sources.datasets import no_history, session_of, with_all_tables
+from ledgerwatch.sources.scratch import snapshot
 
 ALERT_COLUMNS = ["seq", "alert_type", "transaction_id", "customer_id", "alert_level", "description"]
 ALERT_SCHEMA = (
@@ -37,12 +38,21 @@ def audit(
     """
     batch = with_all_tables(batch)
     history = history or no_history(session_of(batch))
-    with_total = with_carried_total if literal else with_daily_total
-    transactions = with_total(context.enrich(batch, history, literal=literal), policy)
+    if literal:
+        enriched = snapshot(context.enrich(batch, history, literal=True))
+        transactions = with_carried_total(enriched, policy)
+    else:
+        transactions = daily_totals(batch, history, policy)
     alerts = raise_alerts(transactions, policy.rules())
     return alerts.select(*ALERT_COLUMNS, F.localtimestamp().alias("created_at"))
 
 
+def daily_totals(batch: Tables, history: Tables, policy: Policy, device: bool = True) -> DataFrame:
+    """The batch's transactions with their context and their `daily_total`."""
+    owned = context.enrich(batch, history, method=False, device=False, spend=False)
+    return with_daily_total(context.enrich(batch, history, device=device), policy, owned)
+
+
 def with_alert_ids(alerts: DataFrame, stored_alerts: DataFrame) -> DataFrame:
     """Add an `alert_id` above all stored ones."""
     highest = stored_alerts.select(or_zero(F.max("alert_id"))).scalar()
@@ -60,11 +70,11 @@ def stored_with_context(history: Tables, policy: Policy = Policy()) -> DataFrame
     rows = history["transactions"].select(
         "transaction_id", "from_account_id", "device_id", "amount", "ts"
     )
-    rows = context.with_owner(rows, history["accounts"])
-    rows = context.with_method(rows, context.last_logins(logins, F.struct("ts", "auth_id")))
+    owned = context.with_owner(rows, history["accounts"])
+    rows = context.with_method(owned, context.last_logins(logins, F.struct("ts", "auth_id")))
     rows = context.with_device_status(rows, history["devices"].where("is_verified"))
     rows = rows.drop("from_account_id", "device_id")
-    rows = with_running_spend(rows, policy, ["ts", "transaction_id"])
+    rows = with_running_spend(rows, policy, ["ts", "transaction_id"], owned)
     return rows.withColumn("daily_total", F.expr("if(ts IS NULL, 0, running_amount)"))
 
 
@@ -84,7 +94,7 @@ def rule_overlap(batch: Tables, history: Tables, policy: Policy = Policy()) -> D
     flags = [rule.is_broken.alias(name) for name, rule in zip(names, policy.rules())]
     broken_rules = " + ".join(f"int({name})" for name in names)
     return (
-        with_daily_total(context.enrich(batch, history), policy)
+        daily_totals(batch, history, policy)
         .select(*flags, "customer_id", "amount")
         .groupBy(*names)
         .agg(
@@ -122,7 +132,7 @@ def alerts_by_limit(
         changed = replace(policy, high_value_limit=limit, daily_limit=limit)
         trials += [(limit, changed.high_value_rule()), (limit, changed.daily_limit_rule())]
 
-    transactions = with_daily_total(context.enrich(batch, history, device=False), policy)
+    transactions = daily_totals(batch, history, policy, device=False)
     per_customer = transactions.groupBy("customer_id").agg(
         *[F.count_if(rule.is_broken).alias(f"trial_{n}") for n, (_, rule) in enumerate(trials)]
     )

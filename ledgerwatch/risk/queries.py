@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.risk import audit, context, networks, patterns
 from ledgerwatch.risk.rules import Policy, Rule, raise_alerts
-from ledgerwatch.risk.totals import with_daily_total, with_running_spend
+from ledgerwatch.risk.totals import with_running_spend
 from ledgerwatch.sources.datasets import read_dataset, read_staged, read_stored
 
 TRIAL_LIMITS = (5_000_000, 10_000_000, 20_000_000, 50_000_000, 100_000_000)
@@ -59,8 +59,7 @@ def unverified_device_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_limit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on transactions that leave a customer above 20 million without a strong login."""
     policy = Policy()
-    transactions = context.enrich(*read_dataset(spark, sf_dir), device=False)
-    totals = with_daily_total(transactions, policy)
+    totals = audit.daily_totals(*read_dataset(spark, sf_dir), policy, device=False)
     return _alerts(totals, policy.daily_limit_rule(), evidence="daily_total")
 
 

@@ -20,22 +20,32 @@ _QUIET_AMOUNT = "if(is_quiet, amount, 0)"
 
 
 def with_running_spend(
-    transactions: DataFrame, policy: Policy, order: Sequence[str] = ("seq",)
+    transactions: DataFrame,
+    policy: Policy,
+    order: Sequence[str] = ("seq",),
+    owned: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `running_count`, `running_amount` and `strong_auth_seen` for the customer's day."""
+    """Add `running_count`, `running_amount` and `strong_auth_seen` for the customer's day.
+
+    Args:
+        owned: The same transactions with only their owner, which are cheaper to count.
+    """
     rows = running_totals(
         transactions,
         ["customer_id", "txn_date"],
         order,
         sums={"running_count": F.lit(1), "running_amount": F.col("amount")},
         peaks={"strong_auth_seen": policy.lifts_daily_limit()},
+        sized_by=owned,
     )
     return rows.withColumn("running_amount", as_total("running_amount"))
 
 
-def with_daily_total(transactions: DataFrame, policy: Policy) -> DataFrame:
+def with_daily_total(
+    transactions: DataFrame, policy: Policy, owned: DataFrame | None = None
+) -> DataFrame:
     """Add `daily_total`: the customer's running spend plus the sending account's stored spend."""
-    rows = with_running_spend(transactions, policy)
+    rows = with_running_spend(transactions, policy, owned=owned)
     return rows.withColumn("daily_total", as_total(F.expr("running_amount + stored_spend")))
 
 
