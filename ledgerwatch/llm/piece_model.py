@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+SPACE_MARK = "▁"
+
 # Kinds of pieces, and the kind of model, as the file format numbers them.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _MERGE_MODEL = 2
@@ -54,6 +56,10 @@ class PieceModel:
             raise ValueError(f"{path} lacks byte fallback, or has user-defined or unused pieces")
         return model
 
+    def byte_of(self, token: int) -> int:
+        """The byte that a piece such as `<0x0A>` stands for."""
+        return int(self.pieces[token].strip("<>"), 16)
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a protocol buffer's fields."""

@@ -1,32 +1,21 @@
-"""SentencePiece encoding and decoding for merge-type models, through a table of prefixes.
-
-A sequence of tokens is the encoding of its text exactly when every two neighbours are
-*compatible*: encoded on their own, they stay those two tokens (Berglund and van der Merwe,
-"Formalizing BPE tokenization", 2023). So each prefix of a text has one possible last token, and
-encoding takes linear time however long a text runs without a space.
-"""
+"""SentencePiece encoding and decoding for merge-type models; `prefix_table` has the method."""
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterable
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
 
-import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
-from ledgerwatch.llm.tasks import value_udf
+from ledgerwatch.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel
+from ledgerwatch.llm.prefix_table import BatchEncoder
+from ledgerwatch.llm.tasks import portion_udf, value_udf
 from ledgerwatch.llm.words import or_empty
 
-SPACE_MARK = "▁"
-
-_CACHED_WORDS, _CACHED_WORD_LENGTH = 1 << 18, 48
-_CACHED_PAIRS = 1 << 18
+# The more text is encoded together, the more of its words are repeats.
+_PORTION_BYTES = 2 << 20
 
 # A byte that UTF-8 never uses. It keeps the bytes on both sides of a control piece apart.
 _BARRIER = b"\xff"
@@ -34,7 +23,8 @@ _BARRIER = b"\xff"
 
 def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, between the begin and end ids; a null text counts as empty."""
-    return value_udf(lambda: PrefixEncoder(model).encode, "array<int>")(or_empty(text))
+    ids = portion_udf(lambda: BatchEncoder(model).encode, "array<int>", _PORTION_BYTES)
+    return ids(or_empty(text))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -56,114 +46,18 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def new_round_trip():
-        encoder, decoder = PrefixEncoder(model), Decoder(model)
+        encoder, decoder = BatchEncoder(model), Decoder(model)
 
-        def round_trip(text: str) -> tuple[bytes, int, str]:
-            ids = encoder.encode(text)
-            return ids.tobytes(), len(ids), decoder.decode(ids)
+        def round_trip(texts: Sequence[str]) -> list[tuple[bytes, int, str]]:
+            return [(ids.tobytes(), len(ids), decoder.decode(ids)) for ids in encoder.encode(texts)]
 
         return round_trip
 
     schema = "token_bytes binary, n_tokens bigint, decoded_text string"
-    result = value_udf(new_round_trip, schema)(or_empty("text"))
+    result = portion_udf(new_round_trip, schema, _PORTION_BYTES)(or_empty("text"))
     return docs.withColumns({n: result[n] for n in ("token_bytes", "n_tokens", "decoded_text")})
 
 
-class PrefixEncoder:
-    """Encodes text as merging the best-scored pair again and again would, without merging."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-        normal = [token for token, kind in enumerate(model.kinds) if kind == NORMAL]
-        self._costs = {model.pieces[token]: -model.scores[token] for token in normal}
-        if not set("".join(self._costs)) <= self._costs.keys():
-            raise ValueError("Every character of a piece must be a piece itself")
-        self._packed = [token.to_bytes(4, "little") for token in range(len(model.pieces))]
-        self._byte_tokens = {_byte_of(model, t): t for t, k in enumerate(model.kinds) if k == BYTE}
-
-        self._histories = {}
-        self._automaton = ahocorasick.Automaton()
-        for token in normal:
-            piece = model.pieces[token]
-            if history := self._merge_history(piece):
-                self._histories[token] = history
-                self._automaton.add_word(piece, (token, len(piece)))
-        self._automaton.make_automaton()
-
-        # Where no piece reaches over the start of a word, words are encoded on their own.
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._costs)
-        word = f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+"
-        self._split = re.compile("(?s).+" if spans_words else word).findall
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
-        self._is_compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def encode(self, text: str) -> np.ndarray:
-        marked = (" " + text if text and self._model.adds_space else text).replace(" ", SPACE_MARK)
-        cached, fresh = self._word_ids, self._encode_word
-        words = self._split(marked)
-        body = b"".join([cached(w) if len(w) <= _CACHED_WORD_LENGTH else fresh(w) for w in words])
-        begin, end = self._packed[self._model.begin_id], self._packed[self._model.end_id]
-        return np.frombuffer(begin + body + end, "<i4")
-
-    def last_tokens(self, text: str) -> list[int | None]:
-        """The last token of each prefix, by its length; None after a character without a piece."""
-        table: list[int | None] = [None] * (len(text) + 1)
-        is_compatible = self._is_compatible
-        for end, (token, length) in self._automaton.iter(text):
-            if table[end + 1] is None:
-                before = table[end + 1 - length]
-                if before is None or is_compatible(before, token):
-                    table[end + 1] = token
-        return table
-
-    def _encode_word(self, word: str) -> bytes:
-        table, end, backwards = self.last_tokens(word), len(word), []
-        while end:
-            token = table[end]
-            if token is None:
-                end -= 1
-                fallback = (self._byte_tokens[byte] for byte in reversed(word[end].encode()))
-                backwards += [self._packed[token] for token in fallback]
-            else:
-                end -= len(self._model.pieces[token])
-                backwards.append(self._packed[token])
-        return b"".join(reversed(backwards))
-
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]] | None:
-        """The cost of each merge that forms a piece, with its outer symbols just before.
-
-        None if merging its characters never arrives at the piece.
-        """
-        symbols, history = list(piece), []
-        while len(symbols) > 1:
-            costs = [self._costs.get(left + right, math.inf) for left, right in pairwise(symbols)]
-            if (cost := min(costs)) == math.inf:
-                return None
-            history.append((cost, symbols[0], symbols[-1]))
-            at = costs.index(cost)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*history, (math.inf, piece, piece)]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay how two tokens form side by side: no merge across them may ever come first.
-
-        Among merges of equal cost the leftmost comes first.
-        """
-        left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
-        left_cost, _, last = next(left_steps)
-        right_cost, first, _ = next(right_steps)
-        while True:
-            across = self._costs.get(last + first, math.inf)
-            if across < left_cost and across <= right_cost:
-                return False
-            if right_cost < left_cost:
-                right_cost, first, _ = next(right_steps)
-            elif left_cost < math.inf:
-                left_cost, _, last = next(left_steps)
-            else:
-                return True
-
-
 class Decoder:
     """Turns ids into text. Each byte that is no part of a character becomes U+FFFD."""
 
@@ -185,7 +79,7 @@ class Decoder:
         kind = self._model.kinds[token]
         if kind == BYTE:
             # 0xFE is as invalid as 0xFF, and cannot be taken for a barrier.
-            return bytes([min(_byte_of(self._model, token), 0xFE)])
+            return bytes([min(self._model.byte_of(token), 0xFE)])
         if kind == UNKNOWN:
             return self._model.unknown_text.encode()
         if kind == CONTROL:
@@ -193,10 +87,6 @@ class Decoder:
         return self._model.pieces[token].replace(SPACE_MARK, " ").encode()
 
 
-def _byte_of(model: PieceModel, token: int) -> int:
-    return int(model.pieces[token].strip("<>"), 16)
-
-
 def _lenient_utf8(data: bytes) -> str:
     try:
         return data.decode()

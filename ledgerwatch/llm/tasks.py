@@ -22,10 +22,10 @@ PORTION_BYTES = 1 << 20
 _ROWS_PER_OUTPUT = 256
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts that together hold about `PORTION_BYTES`."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts that together hold about `size` bytes."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -44,6 +44,22 @@ def value_udf(new_function: Callable[[], Callable[[Any], Any]], result_type: str
     return F.arrow_udf(apply, spark_type)
 
 
+def portion_udf(
+    new_function: Callable[[], Callable[[list[str]], list]], result_type: str, size: int
+) -> Callable:
+    """As `value_udf`, for a function that gives the results of about `size` bytes of texts."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = new_function()
+        for batch in batches:
+            for portion in portions(batch, size):
+                yield pa.array(function(batch[portion].to_pylist()), arrow_type)
+
+    return F.arrow_udf(apply, spark_type)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,9 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwatch.llm.pieces import Decoder, PrefixEncoder, decode, encode, tokenize
+from ledgerwatch.llm.memo import PairMemo
+from ledgerwatch.llm.pieces import Decoder, decode, encode, tokenize
+from ledgerwatch.llm.prefix_table import BatchEncoder
 from ledgerwatch.llm.settings import piece_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
@@ -19,7 +21,7 @@ def model():
 
 @pytest.fixture(scope="module")
 def coders(model):
-    return PrefixEncoder(model), Decoder(model)
+    return BatchEncoder(model), Decoder(model)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def test_any_text_gets_the_library_ids_and_decoding(coders, library, text):
     encoder, decoder = coders
     ids = library.encode(text)
 
-    assert encoder.encode(text).tolist() == ids
+    assert encoder.encode([text])[0].tolist() == ids
     assert decoder.decode(ids) == library.decode(ids)
 
 
@@ -43,7 +45,24 @@ def test_runs_with_tied_merges_and_glued_pieces_get_the_library_ids(model, coder
     texts = [f"{unit * count}the" for unit in (" ", "=", "a", "ab", " -") for count in range(70)]
     texts += ["".join(chance.choices(model.pieces, k=4)) for _ in range(20_000)]
 
-    assert [coders[0].encode(text).tolist() for text in texts] == library.encode(texts)
+    assert [ids.tolist() for ids in coders[0].encode(texts)] == library.encode(texts)
+
+
+def test_long_and_short_words_and_empty_texts_of_one_batch_stay_apart(coders, library):
+    chance = random.Random(9)
+    units = ["the", "ing", "é", "𐀀", "\n", "==", "中文"]
+    words = ["".join(chance.choices(units, k=chance.randrange(60))) for _ in range(300)]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(4))) for _ in range(1000)]
+    texts += ["ends in spaces  ", "", "  starts with them", ""]
+
+    assert [ids.tolist() for ids in coders[0].encode(texts)] == library.encode(texts)
+    assert coders[0].encode([]) == []
+
+
+def test_a_memo_with_too_few_slots_still_gives_every_result():
+    memo, chance = PairMemo(lambda a, b: 100 * a - b, slot_bits=3), np.random.default_rng(1)
+    for left, right in chance.integers(0, 9, (20, 2, 50)):
+        assert np.array_equal(memo(left, right), 100 * left - right)
 
 
 def test_ids_that_no_text_encodes_to_decode_as_in_the_library(coders, library):
