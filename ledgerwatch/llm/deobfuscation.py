@@ -53,12 +53,16 @@ _SMOOTHING = 8.0
 _SWAP_COST, _INNER_SIGN_COST, _OUTER_SIGN_COST, _REAL_GAP_COST, _DOUBLING_COST = 1, 6, 1.5, 3, 2
 
 _SIGN, _GAP = r"[\w@$!|+]", f"[{re.escape(GAPS)}]"
-_SUSPICIOUS = (
-    rf"(?<!{_SIGN})(?:"
-    rf"(?:{_SIGN}[ {re.escape(GAPS)}]{{1,3}}){{2,}}[\w@$](?![\w@$])"
-    rf"|{_SIGN}*?(?:[\d@$_]|[!|+{re.escape(GAPS)}]\w|(\w)\1\1){_SIGN}*(?:{_GAP}{_SIGN}+)*"
-    ")"
-)
+_SPACING = f"[ {re.escape(GAPS)}]{{1,3}}"
+
+# An underscore is only ever a gap here: as a sign too, a run of them has countless readings.
+_SPACED_WORD = rf"(?:(?!_){_SIGN}{_SPACING}){{2,}}[\w@$](?![\w@$])"
+_ODDITY = rf"[\d@$_]|[!|+{re.escape(GAPS)}]\w|(\w)\1\1"
+_ODD_WORD = rf"{_SIGN}*?(?:{_ODDITY}){_SIGN}*(?:{_GAP}{_SIGN}+)*"
+# A table's rule is taken in one piece, or a spaced word would be sought from each of its signs.
+_RULE = rf"(?:[!|+]{_SPACING}){{3,}}"
+_SUSPICIOUS = rf"(?<!{_SIGN})(?:(?=.{_SPACING})(?:{_SPACED_WORD}|{_RULE})|{_ODD_WORD})"
+
 _CACHED_CHUNKS, _CACHED_CHUNK_LENGTH = 1 << 16, 64
 
 

@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -58,6 +59,14 @@ def test_disguises_are_undone_and_plain_text_is_not_touched(model):
     assert restorer.restore(plain) == plain
 
 
+@pytest.mark.parametrize("rule", ["_" * 48, "|---" * 8000, "+-" * 16_000, "! " * 16_000], ids=len)
+def test_form_blanks_and_table_rules_do_not_stall_the_search(model, rule):
+    restorer, start = Restorer(model.costs), time.process_time()
+
+    assert restorer.restore(f"{rule}name 1d10t").endswith("name idiot")
+    assert time.process_time() - start < 1
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     restorer, chance = Restorer(model.costs), random.Random(8)
     for _ in range(200):
