@@ -1,15 +1,17 @@
 """Restoring disguised words with a noisy-channel model.
 
-A writer is taken to have meant an ordinary word and then swapped letters for look-alikes, put gaps
-between them or repeated them. The possible readings of a suspicious chunk form a lattice. Viterbi
-decoding finds the one with the least cost, which is the sum of what the disguise costs and of what
-a character language model charges for the reading. Costs are negative natural logarithms.
+A writer is taken to have meant an ordinary word and then swapped letters for look-alikes, starred
+out vowels, put gaps between letters or repeated them. The possible readings of a suspicious chunk
+form a lattice. Viterbi decoding finds the one with the least cost, which is the sum of what the
+disguise costs and of what a character language model charges for the reading. Costs are negative
+natural logarithms.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -40,6 +42,12 @@ LOOK_ALIKES = {
     "+": "t",
 }
 
+# Cyrillic and Greek letters, and the Latin ones that they pass for in either case.
+FOREIGN_LOOK_ALIKES = {
+    **dict(zip("авекмнорстухѕіј", "abekmhopctyxsij")),
+    **dict(zip("αβεικνορτυχ", "abeikvoptux")),
+}
+
 # What is put between letters: punctuation, the soft hyphen and characters without width.
 GAPS = "._*-\N{SOFT HYPHEN}\N{ZWSP}\N{ZWNJ}\N{ZWJ}"
 
@@ -51,13 +59,15 @@ _CONTEXT_MASK = _GRAMS // _SYMBOLS - 1
 _SMOOTHING = 8.0
 
 _SWAP_COST, _INNER_SIGN_COST, _OUTER_SIGN_COST, _REAL_GAP_COST, _DOUBLING_COST = 1, 6, 1.5, 3, 2
+_STARRED_VOWELS = [(vowel, _SWAP_COST) for vowel in "aeiou"]
 
 _SIGN, _GAP = r"[\w@$!|+]", f"[{re.escape(GAPS)}]"
 _SPACING = f"[ {re.escape(GAPS)}]{{1,3}}"
 
 # An underscore is only ever a gap here: as a sign too, a run of them has countless readings.
 _SPACED_WORD = rf"(?:(?!_){_SIGN}{_SPACING}){{2,}}[\w@$](?![\w@$])"
-_ODDITY = rf"[\d@$_]|[!|+{re.escape(GAPS)}]\w|(\w)\1\1"
+_MIXED_SCRIPTS = f"[{''.join(FOREIGN_LOOK_ALIKES)}](?:[a-z]|(?<=[a-z].))"
+_ODDITY = rf"[\d@$_]|[!|+{re.escape(GAPS)}]\w|{_MIXED_SCRIPTS}|(\w)\1(?:\1|(\w)\2(\w)\3)"
 _ODD_WORD = rf"{_SIGN}*?(?:{_ODDITY}){_SIGN}*(?:{_GAP}{_SIGN}+)*"
 # A table's rule is taken in one piece, or a spaced word would be sought from each of its signs.
 _RULE = rf"(?:[!|+]{_SPACING}){{3,}}"
@@ -108,7 +118,10 @@ def gram_costs(counts: np.ndarray) -> np.ndarray:
 
 
 class Restorer:
-    """Lower-cases a text and replaces each suspicious chunk by its most likely reading."""
+    """Replaces each suspicious chunk of a text by its most likely reading.
+
+    The text is first put in lower case, with full-width and styled letters as plain ones.
+    """
 
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
@@ -120,7 +133,7 @@ class Restorer:
             is_short = len(chunk[0]) <= _CACHED_CHUNK_LENGTH
             return self._cached_reading(chunk[0]) if is_short else self.best_reading(chunk[0])
 
-        return self._suspicious.sub(reading, text.lower())
+        return self._suspicious.sub(reading, unicodedata.normalize("NFKC", text).lower())
 
     def best_reading(self, chunk: str) -> str:
         """The cheapest path through a chunk's lattice. A chunk without letters is left alone."""
@@ -158,17 +171,18 @@ def lattice(chunk: str) -> list[list[tuple[str, float]]]:
     runs = ["".join(run) for _, run in groupby(chunk)]
     steps = []
     for place, run in enumerate(runs):
-        sign = run[0]
+        sign, is_inner = run[0], 0 < place < len(runs) - 1
         if sign in GAPS or sign == " ":
-            steps.append([("", 0), (run, _REAL_GAP_COST)])
+            hidden = _STARRED_VOWELS if run == "*" else []
+            steps.append([("", 0), (run, _REAL_GAP_COST), *hidden] if is_inner else [(run, 0)])
             continue
         # Two letters can be stretched to a run of n in n - 1 ways, and one letter in just one.
         single_cost = math.log(len(run) - 1) if len(run) > 2 else _DOUBLING_COST
         meant = {1: 0} if len(run) == 1 else {1: single_cost, 2: 0}
         letters, cost = (LOOK_ALIKES[sign], _SWAP_COST) if sign in LOOK_ALIKES else (sign, 0)
+        letters += FOREIGN_LOOK_ALIKES.get(sign, "")
         choices = [(letter * n, cost + extra) for letter in letters for n, extra in meant.items()]
         if sign in LOOK_ALIKES:
-            is_inner = 0 < place < len(runs) - 1
             choices.append((run, _INNER_SIGN_COST if is_inner else _OUTER_SIGN_COST))
         steps.append(choices)
     return steps

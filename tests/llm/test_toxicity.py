@@ -26,6 +26,11 @@ DISGUISES = {
     "lo\N{ZWSP}ser": "loser",
     "p4th3t1c!!": "pathetic!!",
     "c|own": "clown",
+    "st*pid": "stupid",
+    "m*o*r*o*n": "moron",
+    "ssttuuppiidd": "stupid",
+    "ｓｔｕｐｉｄ": "stupid",
+    "m\N{CYRILLIC SMALL LETTER O}r\N{GREEK SMALL LETTER OMICRON}n": "moron",
 }
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -53,7 +58,7 @@ def test_held_out_documents_are_classified_well(sample, model):
 
 def test_disguises_are_undone_and_plain_text_is_not_touched(model):
     restorer = Restorer(model.costs)
-    plain = "the tree, in 2024, cost $15. see a ball!"
+    plain = "the tree, in 2024, cost $15. see a ball! *so* мороз, καλό"
 
     assert {text: restorer.restore(text) for text in DISGUISES} == DISGUISES
     assert restorer.restore(plain) == plain
