@@ -22,6 +22,32 @@ from ledgerwatch.llm.frames import with_fields
 # The days of the years 1900 to 2099 number 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
+# After so many steps, fewer than one walk in 10**50 has not yet come to a day that it may stop at.
+_WALK_STEPS = 128
+
+# The countries whose IBANs have each length, from the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_MAILBOX = r"[\w\p{IsLatin}%+-][\w\p{IsLatin}.%+-]{0,63}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -40,7 +66,10 @@ class Kind:
 
 
 def _email(value: Column, permute: Feistel) -> Column:
-    """Letters stay letters of the same case, and digits digits; the top-level domain stays."""
+    """Letters stay letters of the same case, and digits digits.
+
+    Letters with accents and the top-level domain stay as they are.
+    """
 
     def replace(characters: Column) -> Column:
         radices = F.transform(characters, lambda c: F.length(_alphabet(c)))
@@ -77,6 +106,18 @@ def _iban(value: Column, permute: Feistel) -> Column:
     return F.when(is_valid, let(_with_digits(value, F.concat(zeros, account)), checked))
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, or a number or word after it would spoil its check."""
+    shapes = []
+    for length, countries in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        country = countries.replace(" ", "|")
+        shapes.append(rf"(?:{country})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    any_length = r".{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(shapes)}|{any_length})"
+
+
 def _social_security(value: Column, permute: Feistel) -> Column:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
 
@@ -134,15 +175,26 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return let(F.split(value, r"\."), replace)
 
 
-def _date_written(notation: str) -> Callable[[Column, Feistel], Column]:
-    """A calendar day becomes another, the same one in whichever notation it is written."""
+def _date_written(notation: str, least_day: int = 1) -> Callable[[Column, Feistel], Column]:
+    """A calendar day becomes another, the same one in whichever notation it is written.
+
+    Args:
+        least_day: For a notation that can be told from another only from this day of the month
+            on. The permutation is then repeated until it comes to such a day (cycle walking).
+    """
 
     def pseudonym(value: Column, permute: Feistel) -> Column:
         width = _DAY_RADICES[1]
 
-        def replace(day: Column) -> Column:
+        def walk(day: Column, step: Column) -> Column:
             new = permute(F.array(F.floor(day / width), day % width), F.lit(list(_DAY_RADICES)))
             new_day = let(new, lambda n: n[0] * width + n[1]).cast("int")
+            has_arrived = (step > 1) & (F.dayofmonth(F.lit(_FIRST_DAY) + day) >= least_day)
+            return F.when(has_arrived, day).otherwise(new_day)
+
+        def replace(day: Column) -> Column:
+            steps = F.sequence(F.lit(1), F.lit(_WALK_STEPS if least_day > 1 else 1))
+            new_day = F.aggregate(steps, day, walk)
             return F.when(day.isNotNull(), F.date_format(F.lit(_FIRST_DAY) + new_day, notation))
 
         return let(F.datediff(F.try_to_date(value, notation), F.lit(_FIRST_DAY)), replace)
@@ -151,8 +203,8 @@ def _date_written(notation: str) -> Callable[[Column, Feistel], Column]:
 
 
 KINDS = (
-    Kind("email", r"[\w%+-][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?", _iban),
+    Kind("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("iban", _iban_pattern(), _iban),
     Kind("card", r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind(
@@ -164,7 +216,8 @@ KINDS = (
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Kind("date", r"(?:19|20)\d\d-[01]\d-[0-3]\d", _date_written("yyyy-MM-dd")),
     Kind("date", r"[0-3]\d\.[01]\d\.(?:19|20)\d\d", _date_written("dd.MM.yyyy")),
-    Kind("date", r"[01]\d/[0-3]\d/(?:19|20)\d\d", _date_written("MM/dd/yyyy")),
+    Kind("date", r"(?:0\d|1[0-2])/[0-3]\d/(?:19|20)\d\d", _date_written("MM/dd/yyyy")),
+    Kind("date", r"(?:1[3-9]|[23]\d)/[01]\d/(?:19|20)\d\d", _date_written("dd/MM/yyyy", 13)),
 )
 
 

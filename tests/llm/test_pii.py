@@ -41,6 +41,8 @@ VALID = [
     ("date", "2024-02-29", date.fromisoformat),
     ("date", "29.02.2024", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("date", "02/29/2024", lambda new: datetime.strptime(new, "%m/%d/%Y")),
+    ("date", "13/02/2024", lambda new: datetime.strptime(new, "%d/%m/%Y")),
+    ("email", "josé.78@example.org", lambda new: not new.startswith("jos")),
 ]
 LOOK_ALIKES = (
     "4111111111111112, DE89370400440532013001, 666-05-1120, 2023-02-29, 1.2.3.4.5, 1.2.3.456"
@@ -96,6 +98,24 @@ def test_the_key_brings_every_value_back(spark):
     assert by_id(pseudonymise(documents(spark, hidden), KEY, backwards=True), "text") == texts
 
 
+def test_an_iban_is_found_whatever_follows_it(spark):
+    iban, endings = "BE68 5390 0754 7034", ["", " 100 EUR", " 2024", " BANK"]
+    docs = documents(spark, [iban + ending for ending in endings])
+    alone, *followed = by_id(pseudonymise(docs, KEY), "text")
+
+    assert alone != iban and followed == [alone + ending for ending in endings[1:]]
+
+
+def test_day_first_dates_stay_unambiguous_and_come_back(spark):
+    days = [date(2023, 1, 1) + timedelta(days) for days in range(500)]
+    text = " ".join(f"{day:%d/%m/%Y}" for day in days if day.day > 12)
+    (hidden,) = by_id(pseudonymise(documents(spark, [text]), KEY), "text")
+
+    assert all(datetime.strptime(new, "%d/%m/%Y").day > 12 for new in hidden.split())
+    assert sum(old == new for old, new in zip(text.split(), hidden.split())) < 3
+    assert by_id(pseudonymise(documents(spark, [hidden]), KEY, backwards=True), "text") == [text]
+
+
 def test_other_text_stays_and_no_python_runs(spark):
     texts = [*ODD_TEXTS, LOOK_ALIKES, LOOK_ALIKES, "7" * 50_000 + " a." * 20_000 + "@"]
     docs = documents(spark, texts).selectExpr("*", "'x' AS n_pii", "3 AS original")
