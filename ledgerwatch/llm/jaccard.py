@@ -22,7 +22,7 @@ from ledgerwatch.llm.words import Words, run_fingerprints
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.session import moved_to
-from ledgerwatch.sources.scratch import snapshot, temporary_snapshot
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot, temporary_snapshot
 
 _PROFILE_SCHEMA = (
     "id bigint, id_key bigint, text_key bigint,"
@@ -44,7 +44,8 @@ def jaccard_classes(
     A text that is null or has no words links with nothing. Every input row gets an output row:
     repeated rows are copies of each other, and a null `doc_id` names a class only if it has no
     other. Texts of any length count whole, and an empty table gives an empty result.
-:
+
+    Args:
         docs: `doc_id` and `text`; other columns are ignored.
         task_elements: About how many shingles a task holds at a time.
 
@@ -63,13 +64,19 @@ def drop_near_duplicates(
     """The rows that `jaccard_classes` keeps, one of each class, with all their columns.
 
     No links need counting here, so most members of a large group are compared with a pivot only.
+    Rows that repeat both id and text are thinned in each task before they are brought together.
     """
     join = MetricJoin(percent, count_links=False, task_elements=task_elements)
-    kept = _classes(docs, Shingling(shingle_words, percent), join).where("kept")
-    wanted = kept.groupBy(*IDENTITY).agg(F.max("n_shingles").alias("n_shingles"))
-    copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
-    rows = packed(docs, *identity()).join(wanted, IDENTITY).withColumn("copy", copy)
-    return unpacked(rows.where("copy = 1 OR n_shingles = 0"), {})
+    alike = _classes(docs, Shingling(shingle_words, percent), join).groupBy(*IDENTITY)
+    verdicts = alike.agg(F.bool_or("kept").alias("any_stay"), F.bool_and("kept").alias("all_stay"))
+    wanted, repeated_count = counted_snapshot(verdicts.where("any_stay"), "NOT all_stay")
+
+    rows = packed(docs, *identity())
+    kept = lookup(rows, wanted.where("all_stay"), IDENTITY, "left_semi")
+    if repeated_count:
+        repeated = lookup(rows, snapshot(wanted.where("NOT all_stay")), IDENTITY, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(IDENTITY))
+    return unpacked(kept, {})
 
 
 @dataclass(frozen=True)

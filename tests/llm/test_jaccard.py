@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 
 Member = namedtuple("Member", "region node copies elements marks")
 
@@ -103,7 +103,9 @@ def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
     docs = docs.selectExpr("*", "1 AS kept", "2 AS original", "3 AS id_key", "4 AS `a.b`")
 
     kept = [(2, "a b"), (2, "c"), (None, "d"), (5, None), (5, None), (6, "")]
-    assert rows_of(drop_near_duplicates(docs)) == bag((*row, 1, 2, 3, 4) for row in kept)
+    result = drop_near_duplicates(docs)
+    assert "partial_first" in plan_of(result) and "Window" not in plan_of(result)
+    assert rows_of(result) == bag((*row, 1, 2, 3, 4) for row in kept)
 
 
 def test_empty_table(spark):
