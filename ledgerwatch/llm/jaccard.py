@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm import links
 from ledgerwatch.llm.frames import IDENTITY, identity, packed, unpacked, working_copy
 from ledgerwatch.llm.metric_join import join_regions
-from ledgerwatch.llm.tasks import portions
+from ledgerwatch.llm.tasks import portions, release_memory
 from ledgerwatch.llm.voronoi import MetricJoin
 from ledgerwatch.llm.words import Words, run_fingerprints
 from ledgerwatch.operators.joins import lookup
@@ -124,6 +124,7 @@ class Shingling:
                 columns["probes"] = pa.array(probes, pa.list_(pa.int64()))
                 columns["probes_needed"] = pa.array(needed)
                 yield pa.record_batch(columns)
+        release_memory()
 
     def whole_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each text by its set."""
@@ -135,6 +136,7 @@ class Shingling:
                 columns["elements"] = pa.array(sets, pa.list_(pa.int64()))
                 columns["overlap_needed"] = pa.array(self.overlap_needed(len(s)) for s in sets)
                 yield pa.record_batch(columns)
+        release_memory()
 
     def _profile(self, shingles: np.ndarray) -> tuple[bytes | None, int, np.ndarray, int]:
         size, overlap = len(shingles), self.overlap_needed(len(shingles))

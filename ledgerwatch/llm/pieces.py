@@ -14,8 +14,8 @@ from ledgerwatch.llm.prefix_table import BatchEncoder
 from ledgerwatch.llm.tasks import portion_udf, value_udf
 from ledgerwatch.llm.words import or_empty
 
-# The more text is encoded together, the more of its words are repeats.
-_PORTION_BYTES = 2 << 20
+# More text at a time has more repeated words, but its arrays are many times its size.
+_PORTION_BYTES = 1 << 19
 
 # A byte that UTF-8 never uses. It keeps the bytes on both sides of a control piece apart.
 _BARRIER = b"\xff"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice, pairwise
@@ -40,6 +41,8 @@ def value_udf(new_function: Callable[[], Callable[[Any], Any]], result_type: str
             for start in range(0, len(batch), _ROWS_PER_OUTPUT):
                 values = _values(batch.slice(start, _ROWS_PER_OUTPUT))
                 yield pa.array([function(value) for value in values], arrow_type)
+        del function
+        release_memory()
 
     return F.arrow_udf(apply, spark_type)
 
@@ -56,10 +59,20 @@ def portion_udf(
         for batch in batches:
             for portion in portions(batch, size):
                 yield pa.array(function(batch[portion].to_pylist()), arrow_type)
+                pa.default_memory_pool().release_unused()
+        del function
+        release_memory()
 
     return F.arrow_udf(apply, spark_type)
 
 
+def release_memory() -> None:
+    """Give back what a task has finished with, since its worker lives on to serve later ones."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -83,6 +96,7 @@ def map_groups(
         while chunk := list(islice(outputs, _ROWS_PER_OUTPUT)):
             columns = map(pa.array, zip(*chunk), arrow_schema.types)
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
