@@ -23,9 +23,7 @@ from ledgerwatch.sources.scratch import snapshot
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rejected documents, null and empty ones among them, and the bad lines of the others."""
-    kept = judge_quality(packed(docs, "text")).where("kept")
-    cleaned = {"text": F.col("cleaned_text"), "n_chars": F.length("cleaned_text").cast("bigint")}
-    return unpacked(kept, {name: value for name, value in cleaned.items() if name in docs.columns})
+    return _with_text(judge_quality(packed(docs, "text")).where("kept"), "cleaned_text")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +32,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms of the same length in every text; no row goes, and a null text stays null."""
-    hidden = pseudonymise(packed(docs, "text"), pseudonym_key(spark))
-    return unpacked(hidden, {"text": F.col("text")})
+    """Put pseudonyms of the same format in every text; no row goes, and a null text stays null."""
+    return _with_text(pseudonymise(packed(docs, "text"), pseudonym_key(spark)), "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = snapshot(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def _with_text(rows: DataFrame, column: str) -> DataFrame:
+    """Packed documents with a column as their new text, and its length if they have `n_chars`."""
+    new = {"text": F.col(column), "n_chars": F.length(column).cast("bigint")}
+    present = rows.schema["original"].dataType.names
+    return unpacked(rows, {name: value for name, value in new.items() if name in present})

@@ -8,9 +8,10 @@ every document without any table of them.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,26 @@ IBAN_COUNTRIES = {
 _MAILBOX = r"[\w\p{IsLatin}%+-][\w\p{IsLatin}.%+-]{0,63}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# In a longer row of groups, a card starts at the first that begins like a network's numbers.
+_CARD_IN_GROUPS = r"(?:(?=2[2-7]|[3-6])|(?!(?:\d{4}[ -]){4}\d{4}(?!\w)))\d{4}(?:[ -]\d{4}){3}"
+
+_YEAR = r"(?:19|20)\d\d"
+_MONTHS = "January February March April May June July August September October November December"
+_MONTH = f"(?:{'|'.join(_MONTHS.split())})"
+_SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in _MONTHS.split())})"
+
+# Notations of dates and their patterns. The first that fits counts, so "May" is a full name.
+DATE_NOTATIONS = {
+    "yyyy-MM-dd": rf"{_YEAR}-[01]\d-[0-3]\d",
+    "yyyy/MM/dd": rf"{_YEAR}/[01]\d/[0-3]\d",
+    "dd.MM.yyyy": rf"[0-3]\d\.[01]\d\.{_YEAR}",
+    "MM/dd/yyyy": rf"(?:0\d|1[0-2])/[0-3]\d/{_YEAR}",
+    "MMMM d, yyyy": rf"{_MONTH} [0-3]?\d, {_YEAR}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} [0-3]?\d, {_YEAR}",
+    "d MMMM yyyy": rf"[0-3]?\d {_MONTH} {_YEAR}",
+    "d MMM yyyy": rf"[0-3]?\d {_SHORT_MONTH} {_YEAR}",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -83,11 +104,11 @@ def _email(value: Column, permute: Feistel) -> Column:
 
 
 def _card(value: Column, permute: Feistel) -> Column:
-    """The first digit, which names the network, stays; the Luhn check digit is made anew."""
+    """The first two digits, which name the network, stay; the Luhn check digit is made anew."""
 
     def replace(digits: Column) -> Column:
         body = F.slice(digits, 1, F.size(digits) - 1)
-        new_body = F.concat(F.slice(body, 1, 1), _permute_digits(_after(body, 1), permute))
+        new_body = F.concat(F.slice(body, 1, 2), _permute_digits(_after(body, 2), permute))
         new = let(new_body, lambda new: F.array_append(new, _luhn_digit(new)))
         return F.when(_luhn_digit(body) == F.element_at(digits, -1), _with_digits(value, new))
 
@@ -175,7 +196,7 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return let(F.split(value, r"\."), replace)
 
 
-def _date_written(notation: str, least_day: int = 1) -> Callable[[Column, Feistel], Column]:
+def _dates(notations: Mapping[str, str], least_day: int = 1) -> Kind:
     """A calendar day becomes another, the same one in whichever notation it is written.
 
     Args:
@@ -192,20 +213,26 @@ def _date_written(notation: str, least_day: int = 1) -> Callable[[Column, Feiste
             has_arrived = (step > 1) & (F.dayofmonth(F.lit(_FIRST_DAY) + day) >= least_day)
             return F.when(has_arrived, day).otherwise(new_day)
 
+        def in_its_notation(convert: Callable[[Column, str], Column], what: Column) -> Column:
+            cases = F.when(F.lit(False), None)
+            for notation, pattern in notations.items():
+                cases = cases.when(value.rlike(rf"\A{pattern}\z"), convert(what, notation))
+            return cases
+
         def replace(day: Column) -> Column:
             steps = F.sequence(F.lit(1), F.lit(_WALK_STEPS if least_day > 1 else 1))
-            new_day = F.aggregate(steps, day, walk)
-            return F.when(day.isNotNull(), F.date_format(F.lit(_FIRST_DAY) + new_day, notation))
+            new_date = F.lit(_FIRST_DAY) + F.aggregate(steps, day, walk)
+            return F.when(day.isNotNull(), let(new_date, partial(in_its_notation, F.date_format)))
 
-        return let(F.datediff(F.try_to_date(value, notation), F.lit(_FIRST_DAY)), replace)
+        return let(F.datediff(in_its_notation(F.try_to_date, value), F.lit(_FIRST_DAY)), replace)
 
-    return pseudonym
+    return Kind("date", "|".join(notations.values()), pseudonym)
 
 
 KINDS = (
     Kind("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("iban", _iban_pattern(), _iban),
-    Kind("card", r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("card", r"\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}|" + _CARD_IN_GROUPS, _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind(
         "phone",
@@ -214,10 +241,8 @@ KINDS = (
     ),
     Kind("phone", r"\+[2-9](?:[ .-]?\d){8,14}", _international_phone),
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
-    Kind("date", r"(?:19|20)\d\d-[01]\d-[0-3]\d", _date_written("yyyy-MM-dd")),
-    Kind("date", r"[0-3]\d\.[01]\d\.(?:19|20)\d\d", _date_written("dd.MM.yyyy")),
-    Kind("date", r"(?:0\d|1[0-2])/[0-3]\d/(?:19|20)\d\d", _date_written("MM/dd/yyyy")),
-    Kind("date", r"(?:1[3-9]|[23]\d)/[01]\d/(?:19|20)\d\d", _date_written("dd/MM/yyyy", 13)),
+    _dates(DATE_NOTATIONS),
+    _dates({"dd/MM/yyyy": rf"(?:1[3-9]|[23]\d)/[01]\d/{_YEAR}"}, least_day=13),
 )
 
 
@@ -234,11 +259,13 @@ def pseudonymise(
     Args:
         key: The secret that selects the permutations. Whoever has it, or can read the job's
             query plans, can undo them.
-        backwards: Turn pseudonyms back into the values.
+        backwards: Turn pseudonyms back into the values. A date that names its month comes back
+            as the same day, but without a leading zero, and perhaps with the name in full.
 
     Returns:
-        The rows with the new `text`, which is as long as the old, and with `n_pii` and `pii`,
-        the `kind` and `pseudonym` of each replaced value in the order of the text.
+        The rows with the new `text`, and with `n_pii` and `pii`, the `kind` and `pseudonym` of
+        each replaced value in the order of the text. Only dates that name their month can
+        change in length.
     """
     if not key:
         raise ValueError("Pseudonyms need a key")

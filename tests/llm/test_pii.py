@@ -39,6 +39,7 @@ VALID = [
     ("phone", "+44 20 7946 0958", lambda new: new.startswith("+44 ")),
     ("ip", "192.0.2.33", ipaddress.ip_address),
     ("date", "2024-02-29", date.fromisoformat),
+    ("date", "2024/02/29", lambda new: datetime.strptime(new, "%Y/%m/%d")),
     ("date", "29.02.2024", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("date", "02/29/2024", lambda new: datetime.strptime(new, "%m/%d/%Y")),
     ("date", "13/02/2024", lambda new: datetime.strptime(new, "%d/%m/%Y")),
@@ -106,6 +107,31 @@ def test_an_iban_is_found_whatever_follows_it(spark):
     assert alone != iban and followed == [alone + ending for ending in endings[1:]]
 
 
+def test_a_card_is_found_between_other_groups_of_four_digits(spark):
+    card, frames = "4111 1111 1111 1111", ["{}", "2024 {}", "1999 0042 {} 2027", "{} 0427"]
+    texts = [frame.format(card) for frame in frames]
+    hidden = by_id(pseudonymise(documents(spark, texts), KEY), "text")
+
+    assert hidden[0] != card and hidden == [frame.format(hidden[0]) for frame in frames]
+    assert by_id(pseudonymise(documents(spark, hidden), KEY, backwards=True), "text") == texts
+
+
+def test_dates_that_name_their_month_stay_linked_with_the_same_day_in_digits(spark):
+    def written(d, short="%b"):
+        return f"{d}; {d:%B} {d.day}, {d:%Y}; {d:{short}} {d.day}, {d:%Y}; {d.day} {d:%B %Y}"
+
+    days = [date(1984, 1, 1) + timedelta(days) for days in range(0, 366, 11)]
+    no_dates = "February 30, 2023, 0 May 1990, in May 1990"
+    docs = documents(spark, [*map(written, days), no_dates])
+    *hidden, unchanged = by_id(pseudonymise(docs, KEY), "text")
+
+    new_days = [date.fromisoformat(text[:10]) for text in hidden]
+    # Nothing shows that "May" was meant as a short name.
+    shorts = ["%B" if day.month == 5 else "%b" for day in days]
+    assert hidden == list(map(written, new_days, shorts)) and unchanged == no_dates
+    assert all(old != new for old, new in zip(days, new_days))
+
+
 def test_day_first_dates_stay_unambiguous_and_come_back(spark):
     days = [date(2023, 1, 1) + timedelta(days) for days in range(500)]
     text = " ".join(f"{day:%d/%m/%Y}" for day in days if day.day > 12)
