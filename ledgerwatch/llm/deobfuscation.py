@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.characters import CharacterClasses, code_points
 from ledgerwatch.llm.tasks import portions
 
 # The letters that leetspeak writes with each sign.
@@ -62,12 +63,14 @@ _SWAP_COST, _INNER_SIGN_COST, _OUTER_SIGN_COST, _REAL_GAP_COST, _DOUBLING_COST =
 _STARRED_VOWELS = [(vowel, _SWAP_COST) for vowel in "aeiou"]
 
 _SIGN, _GAP = r"[\w@$!|+]", f"[{re.escape(GAPS)}]"
-_SPACING = f"[ {re.escape(GAPS)}]{{1,3}}"
+_SPACER, _JOINER = f"[ {re.escape(GAPS)}]", f"[!|+{re.escape(GAPS)}]"
+_NO_LETTER, _FOREIGN = r"[\d@$_]", f"[{''.join(FOREIGN_LOOK_ALIKES)}]"
+_SPACING = f"{_SPACER}{{1,3}}"
 
 # An underscore is only ever a gap here: as a sign too, a run of them has countless readings.
 _SPACED_WORD = rf"(?:(?!_){_SIGN}{_SPACING}){{2,}}[\w@$](?![\w@$])"
-_MIXED_SCRIPTS = f"[{''.join(FOREIGN_LOOK_ALIKES)}](?:[a-z]|(?<=[a-z].))"
-_ODDITY = rf"[\d@$_]|[!|+{re.escape(GAPS)}]\w|{_MIXED_SCRIPTS}|(\w)\1(?:\1|(\w)\2(\w)\3)"
+_MIXED_SCRIPTS = f"{_FOREIGN}(?:[a-z]|(?<=[a-z].))"
+_ODDITY = rf"{_NO_LETTER}|{_JOINER}\w|{_MIXED_SCRIPTS}|(\w)\1(?:\1|(\w)\2(\w)\3)"
 _ODD_WORD = rf"{_SIGN}*?(?:{_ODDITY}){_SIGN}*(?:{_GAP}{_SIGN}+)*"
 # A table's rule is taken in one piece, or a spaced word would be sought from each of its signs.
 _RULE = rf"(?:[!|+]{_SPACING}){{3,}}"
@@ -97,8 +100,7 @@ def gram_counts(texts: Iterable[str]) -> np.ndarray:
     symbol_of = np.array([_symbol(chr(code)) for code in range(0x10000)], np.int32)
     counts = np.zeros(_GRAMS, np.int64)
     for text in texts:
-        codes = np.frombuffer(f"   {text.lower()} ".encode("utf-32-le"), np.uint32)
-        symbols = symbol_of.take(codes, mode="clip")
+        symbols = symbol_of.take(code_points(f"   {text.lower()} "), mode="clip")
         third, second, last, following = (symbols[at : at - 3 or None] for at in range(_ORDER))
         second = second * (last > 0)
         third = third * (second > 0)
@@ -117,6 +119,46 @@ def gram_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log(chances).astype(np.float32).ravel()
 
 
+class Suspects:
+    """Finds the chunks of a text that may be disguised words: the matches of `pattern`.
+
+    Few words are suspicious. So tests on the whole text first tell where a match can start, and
+    the pattern is tried only there.
+    """
+
+    def __init__(self) -> None:
+        self.pattern = re.compile(_SUSPICIOUS)
+        classes = _SIGN, r"\w", _SPACER, _JOINER, _NO_LETTER, _FOREIGN, "[a-z]"
+        self._classes = CharacterClasses(*classes)
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        resume = 0
+        for start in self._possible_starts(text):
+            if start >= resume and (chunk := self.pattern.match(text, start)):
+                resume = chunk.end()
+                yield start, resume
+
+    def _possible_starts(self, text: str) -> list[int]:
+        def at(values: np.ndarray, offset: int = 0) -> np.ndarray:
+            return values[1 + offset : 1 + offset + len(text)]
+
+        # Line ends belong to no class, and leave room to look one back and five ahead.
+        codes = code_points("\n" + text + "\n" * 5)
+        sign, word, spacer, joiner, no_letter, foreign, latin = self._classes(codes)
+        double = word[:-1] & (codes[:-1] == codes[1:])
+        odd = at(no_letter) | at(joiner) & at(word, 1)
+        odd |= at(foreign) & (at(latin, -1) | at(latin, 1))
+        odd |= at(double) & (at(double, 1) | at(double, 2) & at(double, 4))
+
+        before_lone_sign = spacer[:-2] & sign[1:-1] & spacer[2:]
+        goes_on = at(before_lone_sign, 1) | at(before_lone_sign, 2) | at(before_lone_sign, 3)
+        is_start = ~at(sign, -1)
+        odd |= is_start & at(sign) & at(spacer, 1) & goes_on
+
+        starts = np.flatnonzero(is_start)
+        return starts[np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1].tolist()
+
+
 class Restorer:
     """Replaces each suspicious chunk of a text by its most likely reading.
 
@@ -125,15 +167,18 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
-        self._suspicious = re.compile(_SUSPICIOUS)
+        self._suspects = Suspects()
         self._cached_reading = lru_cache(_CACHED_CHUNKS)(self.best_reading)
 
     def restore(self, text: str) -> str:
-        def reading(chunk: re.Match) -> str:
-            is_short = len(chunk[0]) <= _CACHED_CHUNK_LENGTH
-            return self._cached_reading(chunk[0]) if is_short else self.best_reading(chunk[0])
-
-        return self._suspicious.sub(reading, unicodedata.normalize("NFKC", text).lower())
+        text = unicodedata.normalize("NFKC", text).lower()
+        pieces, resume = [], 0
+        for start, end in self._suspects.spans(text):
+            is_short = end - start <= _CACHED_CHUNK_LENGTH
+            reading = self._cached_reading if is_short else self.best_reading
+            pieces += text[resume:start], reading(text[start:end])
+            resume = end
+        return "".join([*pieces, text[resume:]])
 
     def best_reading(self, chunk: str) -> str:
         """The cheapest path through a chunk's lattice. A chunk without letters is left alone."""

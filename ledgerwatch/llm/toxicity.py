@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,20 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.cues import CueCounter
 from ledgerwatch.llm.deobfuscation import Restorer, count_grams, gram_costs, gram_counts
 from ledgerwatch.llm.frames import working_copy
-from ledgerwatch.llm.tasks import value_udf
+from ledgerwatch.llm.tasks import portion_udf, portions, release_memory, value_udf
 from ledgerwatch.llm.words import or_empty
 from ledgerwatch.sources.scratch import snapshot
 
-_STEM_LENGTHS = (4, 5, 6, 7)
-_LETTERS = re.compile(r"[^\W\d_]+")
-
 # People disguise offensive words above all, so those get this share of the language model.
 _CUE_SHARE = 0.2
 
 _STEPS, _STEP_SIZE, _PENALTY = 300, 0.3, 0.5
 
+_PORTION_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -68,8 +66,9 @@ def train_toxicity(
     weights, length_weight, bias = _fit(_design(examples, candidates), len(candidates))
 
     cue_weights = {cue: weight for cue, weight in zip(candidates, weights.tolist()) if weight > 0}
-    cue_words = [cue for cue in candidates if cue[-1] == " " and cue_weights.keys() & cues(cue)[0]]
-    cue_counts = gram_counts([" ".join(cue_words)])
+    words = [cue for cue in candidates if cue[-1] == " "]
+    weighty = np.unique(CueCounter(list(cue_weights))(words).owners)
+    cue_counts = gram_counts([" ".join(words[number] for number in weighty)])
     counts += cue_counts * (_CUE_SHARE * counts.sum() / max(cue_counts.sum(), 1))
     return ToxicityModel(gram_costs(counts), cue_weights, length_weight, bias)
 
@@ -89,17 +88,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def new_scorer():
         costs, weights = shared.value
-        restorer, heads = Restorer(costs), _heads(weights)
+        names = sorted(weights)
+        restorer, count_cues = Restorer(costs), CueCounter(names)
+        vector = np.array([weights[name] for name in names])
 
-        def score(text: str) -> tuple[float, list[str]]:
-            counts, length = cues(restorer.restore(text), heads)
-            found = sorted(weights.keys() & counts.keys())
-            evidence = sum(weights[cue] * math.log2(1 + counts[cue]) for cue in found)
-            return _logistic(bias + length_weight * length + evidence), [c.strip() for c in found]
+        def score(numbers: np.ndarray, values: np.ndarray, length: float) -> tuple[float, list]:
+            log_odds = bias + length_weight * length + math.fsum(vector[numbers] * values)
+            return _logistic(log_odds), [names[number].strip() for number in numbers.tolist()]
 
-        return score
+        def score_all(texts: list[str]) -> list[tuple[float, list]]:
+            cues = count_cues([restorer.restore(text) for text in texts])
+            return [score(*found) for found in cues.by_text()]
 
-    result = value_udf(new_scorer, "score double, cues array<string>")(or_empty("text"))
+        return score_all
+
+    scorer = portion_udf(new_scorer, "score double, cues array<string>", _PORTION_BYTES)
+    result = scorer(or_empty("text"))
     predicted = (result["score"] >= 0.5).cast("int")
     return docs.withColumns({"score": result.score, "predicted": predicted, "cues": result.cues})
 
@@ -111,27 +115,6 @@ def restore_text(docs: DataFrame, costs: np.ndarray) -> DataFrame:
     return docs.withColumn("text", restore(or_empty("text")))
 
 
-def cues(text: str, among: Collection[str] | None = None) -> tuple[Counter[str], float]:
-    """How often each cue occurs in a text, and the logarithm of its number of different words.
-
-    A word counts at most twice, so that a page of one repeated word proves little.
-
-    Args:
-        among: The `_heads` of the only cues that matter, which saves looking at other words.
-    """
-    uses = Counter(_LETTERS.findall(text))
-    words = [word for word in uses if among is None or word[: _STEM_LENGTHS[0]] in among]
-    words += [word for word in words if uses[word] > 1]
-    counts = Counter([word + " " for word in words])
-    for length in _STEM_LENGTHS:
-        counts.update([word[:length] for word in words if len(word) >= length])
-    return counts, math.log1p(len(uses))
-
-
-def _heads(known_cues: Iterable[str]) -> set[str]:
-    return {cue[: _STEM_LENGTHS[0]].strip() for cue in known_cues}
-
-
 def _restored_examples(
     texts: DataFrame, labels: DataFrame, costs: np.ndarray, max_examples: int
 ) -> DataFrame:
@@ -146,9 +129,8 @@ def _restored_examples(
 def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     """The cues that toxic examples have most in excess of chance, by their standard score."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    listed = value_udf(lambda: lambda text: list(cues(text)[0]), "array<string>")
-    found = examples.select("toxic", F.explode(listed("text")).alias("cue"))
-    counts = found.groupBy("cue").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n"))
+    found = examples.mapInArrow(_cue_tallies, "cue string, hits bigint, n bigint")
+    counts = found.groupBy("cue").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
     excess = F.expr(f"(hits - n * {base_rate}D) / sqrt(n)")
     is_significant = excess > 3 * math.sqrt(base_rate * (1 - base_rate))
     is_strong = F.expr(f"hits >= 2 AND hits / n > {base_rate + (1 - base_rate) / 5}")
@@ -156,17 +138,29 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     return [row.cue for row in telling.orderBy(excess.desc(), "cue").limit(max_cues).collect()]
 
 
+def _cue_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each portion of examples, how many toxic ones have each cue and how many in all."""
+    count_cues = CueCounter()
+    for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+        cues = count_cues(rows["text"].to_pylist())
+        is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[cues.owners]
+        hits = np.bincount(cues.numbers[is_toxic], minlength=len(cues.names))
+        yield pa.record_batch({"cue": cues.names, "hits": hits, "n": np.bincount(cues.numbers)})
+    release_memory()
+
+
 def _design(examples: DataFrame, candidates: list[str]) -> pa.Table:
     """Each example's label, length and candidate cues, in an order that reruns share."""
-    numbers = {cue: number for number, cue in enumerate(candidates)}
-    heads = _heads(candidates)
 
-    def describe(text: str) -> tuple[list[int], list[float], float]:
-        counts, length = cues(text, heads)
-        found = sorted(cue for cue in counts if cue in numbers)
-        return [numbers[cue] for cue in found], [math.log2(1 + counts[c]) for c in found], length
+    def new_describer():
+        count_cues = CueCounter(candidates)
+        return lambda texts: [
+            (numbers, values.astype(np.float32), length)
+            for numbers, values, length in count_cues(texts).by_text()
+        ]
 
-    row = value_udf(lambda: describe, "cues array<int>, values array<float>, length double")("text")
+    fields = "cues array<int>, values array<float>, length double"
+    row = portion_udf(new_describer, fields, _PORTION_BYTES)("text")
     described = examples.select("toxic", F.xxhash64("text").alias("order"), row.alias("row"))
     table = described.select("toxic", "order", "row.*").toArrow()
     return table.sort_by([("order", "ascending"), ("toxic", "ascending")])

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.deobfuscation import Restorer, count_grams, gram_counts, lattice
+from ledgerwatch.llm.cues import CueCounter
+from ledgerwatch.llm.deobfuscation import Restorer, Suspects, count_grams, gram_counts, lattice
 from ledgerwatch.llm.settings import read_table
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity
 from tests.conftest import dataset
@@ -72,6 +73,29 @@ def test_form_blanks_and_table_rules_do_not_stall_the_search(model, rule):
     assert time.process_time() - start < 1
 
 
+def test_trying_only_possible_starts_finds_what_a_search_of_the_whole_text_does():
+    suspects, chance = Suspects(), random.Random(5)
+    fragments = [*"ab   ._*-!|+@$1,\né𝄞𐐨٣о\N{ZWSP}", "aa", "bb", "word", " a ", "a.b"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(14))) for _ in range(20_000)]
+    for text in [*texts, *DISGUISES, *filter(None, ODD_TEXTS)]:
+        assert list(suspects.spans(text)) == [m.span() for m in suspects.pattern.finditer(text)]
+
+
+def test_cues_are_words_and_their_stems_and_a_word_counts_at_most_twice():
+    def entries(cues):
+        return set(zip(cues.owners, cues.names.take(cues.numbers).to_pylist(), cues.counts))
+
+    texts = ["", " loser, loser_loser 1losers né!", "?", "né"]
+    counts = {"loser ": 2, "losers ": 1, "né ": 1, "lose": 3, "loser": 3, "losers": 1}
+    every, known = CueCounter()(texts), CueCounter(["né ", "idiot", "lose"])(texts)
+
+    assert entries(every) == {(1, *count) for count in counts.items()} | {(3, "né ", 1)}
+    assert entries(known) == {(1, "lose", 3), (1, "né ", 1), (3, "né ", 1)}
+    assert [numbers.tolist() for numbers, _, _ in known.by_text()] == [[], [0, 2], [], [0]]
+    assert np.expm1(known.lengths) == pytest.approx([0, 3, 0, 1])
+    assert entries(CueCounter([])(texts)) == entries(CueCounter()([""])) == set()
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     restorer, chance = Restorer(model.costs), random.Random(8)
     for _ in range(200):
