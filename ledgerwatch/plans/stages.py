@@ -117,11 +117,14 @@ def run_load(batch: Tables, warehouse: Warehouse, run_id: str) -> dict[str, int]
     Raises:
         ConstraintViolation: If a value does not fit, or a row breaks a key or a reference.
     """
-    history, appended = warehouse.read(), warehouse.appended_by(run_id)
+    appended = warehouse.appended_by(run_id)
     specs = [spec for spec in STORED if spec.name in batch and spec.name not in appended]
     tables = {spec.name: conform(spec, batch[spec.name]) for spec in specs}
+    history = dict(RelevantHistory(tables).for_load(warehouse.read()))
     if "alerts" in tables:
-        tables["alerts"] = with_alert_ids(tables["alerts"], history["alerts"])
+        tables["alerts"] = with_alert_ids(tables["alerts"], warehouse.highest_alert_ids())
+        # The new ids lie above all stored ones, so none of those can clash.
+        history["alerts"] = history["alerts"].limit(0)
     if tables:
         constraints = key_violations(tables, history).unionByName(column_violations(tables))
         broken = [

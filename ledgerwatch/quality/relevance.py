@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.quality.fields import trim_keys
-from ledgerwatch.schema import DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
+from ledgerwatch.schema import ALERTS, DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
 from ledgerwatch.sources.datasets import LazyTables, estimated_bytes
 
 _SPEND_DAY = sieve_key("spend", "bigint(from_account_id)", "date(ts)")
@@ -15,12 +15,12 @@ _SPEND_DAY = sieve_key("spend", "bigint(from_account_id)", "date(ts)")
 class RelevantHistory:
     """Cuts stored tables down as they are scanned, so that shuffles grow with the batch alone.
 
-    Validation and audit give the same results against the cut-down tables as against the whole.
+    Each stage gives the same results against its cut-down tables as against the whole ones.
     A table that is no larger than the batch is left whole, since cutting it could save little.
     """
 
     def __init__(self, batch: Tables):
-        self._delivered = {spec: batch[spec.name] for spec in DELIVERED if spec.name in batch}
+        self._delivered = {spec: batch[spec.name] for spec in STORED if spec.name in batch}
         self._batch_bytes = sum(map(estimated_bytes, self._delivered.values()))
         self._sieve: Sieve | None = None
 
@@ -37,6 +37,11 @@ class RelevantHistory:
         spec = SPECS["transactions"]
         return self._cut(history, {spec.name: [_key(spec, spec.fields[0]), _SPEND_DAY]})
 
+    def for_load(self, history: Tables) -> Tables:
+        """The rows for validation, and the accounts whose owners an alert may name."""
+        spec = SPECS["accounts"]
+        return self._cut(history, {spec.name: [_key(spec, key) for key in spec.keys]})
+
     def _cut(self, history: Tables, other_keys: dict[str, list[str]]) -> Tables:
         large = [s for s in DELIVERED if s.name in history and self._is_large(history[s.name])]
         if large and not self._sieve:
@@ -55,9 +60,12 @@ class RelevantHistory:
 
 
 def _wanted(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    keys = [_key(spec, field) for field in spec.keys]
+    """Text keys count in two forms: validation trims them, and a load takes them as written."""
+    keys = [_key(spec, field) for field in (spec.references if spec is ALERTS else spec.keys)]
     keys += [_SPEND_DAY] if spec.name == "transactions" else []
-    return trim_keys(spec, rows).selectExpr(f"explode(array({', '.join(keys)}))")
+    if any(field.kind is Kind.TEXT for field in spec.keys):
+        rows = rows.union(trim_keys(spec, rows))
+    return rows.selectExpr(f"explode(array({', '.join(keys)}))")
 
 
 def _key(spec: TableSpec, field: Field) -> str:

@@ -2,15 +2,16 @@
 
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
-from ledgerwatch.plans import daily, queries, stages, upkeep
+from ledgerwatch.plans import daily, queries, sql_target, stages, upkeep
 from ledgerwatch.quality.quarantine import as_batch, rejected_rows
 from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import validate
 from ledgerwatch.risk.rules import Policy
-from ledgerwatch.schema import DELIVERED
+from ledgerwatch.schema import DELIVERED, SPECS
 from ledgerwatch.sources.datasets import read_dataset, read_stored
 from ledgerwatch.sources.json_files import read_json_batch
 from ledgerwatch.sources.warehouse import Warehouse
@@ -123,12 +124,35 @@ def test_a_failed_audit_is_reported_and_loads_nothing(spark, tmp_path):
     assert warehouse.appended_by("r") == {}
 
 
-def test_a_load_that_breaks_constraints_names_them_all_and_writes_nothing(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name, rows, faults",
+    [
+        ("customers", [(2, " a "), (3, "b")], (1, 0)),
+        ("alerts", [(1, 1, 5, "x"), (2, 9, 5, "x"), (3, 404, 5, "x")], (0, 1)),
+    ],
+    ids=["a padded key", "the owner of a stored account"],
+)
+def test_an_offer_still_meets_what_it_needs_of_a_sieved_history(
+    spark, monkeypatch, name, rows, faults
+):
+    monkeypatch.setattr(sql_target, "RelevantHistory", AlwaysSieved)
+    history = stored(spark, customers=[(1, " a ")], accounts=[(1, 9)], transactions=[(5,)])
+    target = SimpleNamespace(spark=spark, read=lambda: history)
+
+    outcome = sql_target.offer(target, SPECS[name], staged(spark, **{name: rows})[name])
+
+    assert (outcome.bad_key_rows, outcome.orphan_rows) == faults
+
+
+def test_a_load_that_breaks_constraints_names_them_all_and_writes_nothing(
+    spark, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, str(tmp_path))
-    stages.run_load(staged(spark, customers=[(1, "a")]), warehouse, "first")
+    stages.run_load(staged(spark, customers=[(1, "a ")]), warehouse, "first")
+    monkeypatch.setattr(stages, "RelevantHistory", AlwaysSieved)
     batch = staged(
         spark,
-        customers=[(2, "a"), (3, "b", "x" * 101)],
+        customers=[(2, "a "), (3, "b", "x" * 101)],
         accounts=[(1, 1), (1, 3), (2, 404), (3, None, None, Decimal(10**13))],
         alerts=[(None, 1, None, None)],
     )
