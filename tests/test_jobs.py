@@ -110,6 +110,18 @@ def test_the_history_that_reaches_a_shuffle_does_not_grow_with_the_warehouse(spa
             assert "Exchange hashpartitioning" not in plan_of(rows["transactions"])
 
 
+def test_a_quarantine_that_cannot_be_written_stops_the_load(spark, tmp_path):
+    def refuse(*findings):
+        raise OSError("no space left")
+
+    warehouse, batch = Warehouse(spark, str(tmp_path)), staged(spark, customers=[(1, "1" * 12)])
+
+    with pytest.raises(daily.StageFailed, match="validation"):
+        daily.run_daily(batch, warehouse, "r", quarantine=SimpleNamespace(add=refuse))
+
+    assert warehouse.appended_by("r") == {}
+
+
 def test_a_failed_audit_is_reported_and_loads_nothing(spark, tmp_path):
     class BrokenPolicy(Policy):
         def rules(self):
