@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm import whitening
+from ledgerwatch.llm.chat import format_chats, masked_text, parse_turns
 from ledgerwatch.llm.credentials import scan_secrets
 from ledgerwatch.llm.embeddings import embedding_classes
+from ledgerwatch.llm.fingerprints import fingerprint_documents
 from ledgerwatch.llm.jaccard import jaccard_classes
 from ledgerwatch.llm.line_rules import judge_quality
 from ledgerwatch.llm.mixing import plan_mix
@@ -15,9 +18,10 @@ from ledgerwatch.llm.pii import pseudonymise
 from ledgerwatch.llm.settings import MIX, piece_model, pseudonym_key, read_table
 from ledgerwatch.llm.substrings import remove_repeated_passages
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity
-from ledgerwatch.llm.words import single_spaced
+from ledgerwatch.llm.words import or_empty, single_spaced
 
 _BASE_SECRETS = ("assign", "access", "hex")
+_GRID_STEPS = 256
 
 
 def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,6 +47,28 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text read back from the output."""
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    segments = format_chats(turns).withColumn("turns", parse_turns("formatted"))
+    loss = masked_text(F.col("formatted"), F.col("loss_spans"))
+    read_back = segments.withColumns({"said": F.array_join(lines, ""), "loss": loss})
+
+    def digest(column: str) -> Column:
+        in_order = f"sort_array(collect_list(struct(segment, {column}))).{column}"
+        return F.expr(f"sha2(array_join({in_order}, ''), 256)")
+
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("said").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.size("attachments")).alias("n_attachments"),
+    )
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses with its repeated runs of 35 words, and a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, sf_dir), min_words=35)
@@ -100,5 +126,57 @@ def pii_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pseudonymise(_documents(spark, sf_dir), pseudonym_key(spark))
 
 
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable vector along the first four whitened components, and how good the fit is.
+
+    Entries are rounded down to whole 256ths, and vectors that are then equal are fitted once.
+    `deviation` is the squared distance from the mean of those `n` vectors, times n squared: a
+    whole number, which is exact, or null where it has more than 63 bits.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(_GRID_STEPS * entry.cast("double")))
+    usable = read_table(spark, sf_dir, "embeddings").where(whitening.is_usable())
+    rows = usable.select("vec_id", steps.alias("embedding"))
+    fitted = whitening.distinct_vectors(rows)
+    model = whitening.fit_whitening(fitted, max_components=4)
+
+    measured = rows.withColumn("deviation", _deviation(fitted, model.count))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitening.whiten(measured, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+        )
+    )
+
+
+def revision_likeness(docs: DataFrame) -> DataFrame:
+    """How alike the fingerprint of each `text` is to those of `edited_text` and `next_text`."""
+    return fingerprint_documents(docs, {"edited": "edited_text", "next": "next_text"}).select(
+        "doc_id",
+        F.length(or_empty("text")).cast("bigint").alias("n_chars"),
+        F.sha2(or_empty("edited_text"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    entries = fitted.select(F.posexplode("embedding")).groupBy("pos")
+    sums = sorted(entries.agg(F.expr("try_cast(sum(decimal(0) + col) AS bigint)")).collect())
+    listed = ", ".join("NULL" if total is None else f"{total}L" for _, total in sums)
+    gap = f"try_subtract(try_multiply({count}L, coalesce(entry, 0)), total)"
+    gaps = f"zip_with(embedding, CAST(array({listed}) AS array<bigint>), (entry, total) -> {gap})"
+    return F.expr(f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
