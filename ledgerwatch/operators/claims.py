@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.joins import lookup, union_all
+from ledgerwatch.operators.running import running_totals
 from ledgerwatch.operators.sweep import Decider, in_ranges, range_count, sweep
 from ledgerwatch.session import task_rows
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot, snapshots_by
 
+_FEW_RANGES = 8
+"""Sweeping so many tasks' worth of rows in order takes fewer jobs than finding their chains."""
+
 
 def first_claims(
     rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str] = ()
@@ -21,8 +26,8 @@ def first_claims(
     A refused row claims none of its keys, so one verdict can hang on a whole chain of earlier
     ones: of (1, A), (1, B), (2, B) the first and the third are accepted. Aggregates settle
     nearly everything: a row that comes first on all its keys is accepted, and every row that
-    shares a key with it is refused. Only long chains remain. They are written once, in
-    task-sized ranges, and swept in order.
+    shares a key with it is refused. Only long chains remain. Chains that share no key are swept
+    side by side, and one that is too long for a task stretch by stretch.
 
     Args:
         keys: Non-null columns that must each be unique among the accepted rows.
@@ -40,13 +45,16 @@ def first_claims(
         if count <= task_rows(rows.sparkSession) or 2 * count > before.count():
             break
 
-    swept: list[DataFrame] = []
-    for stretch in _stretches(waiting, count, [*scope, order]):
-        open_rows = _unclaimed(stretch, union_all(swept), keys, scope) if swept else stretch
-        ordered = in_ranges(open_rows, 1, [*scope, order])
-        decided = sweep(ordered, lambda: _new_decider(len(keys)), [*keys, *scope], "_accepted")
-        swept.append(snapshot(decided.where("_accepted").drop("_accepted")))
-    return union_all([*accepted, *swept])
+    ranges = range_count(rows, count)
+    if ranges > _FEW_RANGES:
+        accepted += _sweep_steps(_by_chain(waiting, keys, order, scope), keys, order, scope)
+    elif ranges > 1:
+        steps = {"_chain": F.lit(0), "_step": F.spark_partition_id(), "_asked_until": F.lit(ranges)}
+        as_one_chain = in_ranges(waiting, ranges, [*scope, order]).withColumns(steps)
+        accepted += _sweep_steps(as_one_chain, keys, order, scope)
+    elif count:
+        accepted.append(snapshot(_sweep(waiting.coalesce(1), keys, order, scope)))
+    return union_all(accepted)
 
 
 def _leaders(rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]) -> DataFrame:
@@ -67,13 +75,51 @@ def _unclaimed(
     return rows
 
 
-def _stretches(rows: DataFrame, count: int, order: Sequence[str]) -> list[DataFrame]:
-    """The rows in consecutive parts of about a task's size."""
-    ranges = range_count(rows, count)
-    if ranges == 1:
-        return [rows] if count else []
-    numbered = in_ranges(rows, ranges, order).withColumn("stretch", F.spark_partition_id())
-    return snapshots_by(numbered, "stretch")
+def _sweep_steps(
+    rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]
+) -> list[DataFrame]:
+    """The accepted rows of each `_step` in turn, with its chains dealt to tasks.
+
+    A step reads only those earlier winners whose keys it or a later step asks for.
+    """
+    winners: list[tuple[DataFrame, int]] = []
+    for step, own in snapshots_by(rows, "_step").items():
+        tasks = range_count(own, own.count())
+        if holders := [won for won, asked_until in winners if asked_until >= step]:
+            own = _unclaimed(own, union_all(holders).where(f"_asked_until >= {step}"), keys, scope)
+        won = snapshot(_sweep(own.repartition(tasks, "_chain"), keys, order, scope))
+        winners.append((won, won.agg(F.max("_asked_until")).first()[0] or 0))
+    return [won.select(*scope, order, *keys) for won, _ in winners]
+
+
+def _by_chain(rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]) -> DataFrame:
+    """Add each row's `_chain`, the `_step` that decides it, and the last that asks for its keys.
+
+    Chains are the components of the graph in which a row links its key values. Two values with
+    the same hash only put two chains in one task.
+    """
+    first, *others = (F.xxhash64(F.lit(key), *scope, key) for key in keys)
+    links = rows.select(first.alias("a"), F.explode(F.array(*others)).alias("b"))
+    chains = connected_components(links).toDF("_node", "_chain")
+    chained = snapshot(lookup(rows.withColumn("_node", first), chains, ["_node"]).drop("_node"))
+    placed = running_totals(chained, ["_chain"], [*scope, order], sums={"_step": F.lit(1)})
+    step = F.expr(f"(_step - 1) div {task_rows(rows.sparkSession)}")
+    stepped = snapshot(placed.withColumn("_step", step))
+
+    marked = stepped.withColumn("_asked_until", F.col("_step"))
+    for key in keys:
+        last = F.expr("nullif(max(_step), min(_step)) AS _last")
+        marked = lookup(marked, stepped.groupBy(*scope, key).agg(last).dropna(), [*scope, key])
+        until = F.greatest("_asked_until", "_last")
+        marked = marked.withColumn("_asked_until", until).drop("_last")
+    return marked
+
+
+def _sweep(rows: DataFrame, keys: Sequence[str], order: str, scope: Sequence[str]) -> DataFrame:
+    """The accepted rows of partitions that share no key."""
+    ordered = rows.sortWithinPartitions(*scope, order)
+    decided = sweep(ordered, lambda: _new_decider(len(keys)), [*keys, *scope], "_accepted")
+    return decided.where("_accepted").drop("_accepted")
 
 
 def _new_decider(key_count: int) -> Decider:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.money import as_total, total
+from ledgerwatch.functions.money import TOTAL_TYPE, as_total, total
+from ledgerwatch.operators.folds import running_fold
 from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.operators.running import running_totals
-from ledgerwatch.operators.sweep import Decider, sweep
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.session import task_rows
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot, snapshots_by
@@ -56,7 +55,7 @@ def with_carried_total(transactions: DataFrame, policy: Policy) -> DataFrame:
     counts twice from then on. So whether a row is quiet depends on which earlier ones were.
 
     Running sums show which rows alert for certain and which come after strong authentication.
-    The others are written once, in task-sized stretches of each customer's rows, and decided in
+    The others are written once, in task-sized stretches of each customer's rows, and folded in
     order. Only one sum per customer is carried from a stretch to the next.
     """
     rows = running_totals(
@@ -74,7 +73,7 @@ def with_carried_total(transactions: DataFrame, policy: Policy) -> DataFrame:
     rows, later_count = counted_snapshot(rows, "stretch > 0")
 
     settled = rows.where("stretch IS NULL").withColumn("is_quiet", F.col("strong_auth_seen"))
-    decided = [_decide(rows.where("stretch = 0"))]
+    decided = [_decide(rows.where("stretch = 0").withColumn("carried", F.lit(0)))]
     if later_count:
         decided += _decide_later(rows.where("stretch > 0"), decided[0])
     doubled = {"doubled": F.expr(_QUIET_AMOUNT)}
@@ -84,9 +83,15 @@ def with_carried_total(transactions: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _decide(rows: DataFrame) -> DataFrame:
-    """Add `is_quiet` to one stretch of each customer's open rows."""
-    ordered = rows.repartition("customer_id").sortWithinPartitions("customer_id", "seq")
-    return snapshot(sweep(ordered, _new_decider, ["customer_id", "amount", "headroom"], "is_quiet"))
+    """Add `is_quiet` to one stretch of each customer's open rows, from the sum `carried` to it."""
+
+    def step(carried: Column, row: Column) -> Column:
+        doubled = F.when(carried <= row.headroom, row.amount).otherwise(0)
+        return (carried + doubled).cast(TOTAL_TYPE)
+
+    rows = rows.withColumn("carried", as_total("carried"))
+    folded = running_fold(rows, ["customer_id"], "seq", "carried", step)
+    return snapshot(folded.withColumn("is_quiet", F.expr("carried <= headroom")).drop("carried"))
 
 
 def _decide_later(rows: DataFrame, first: DataFrame) -> list[DataFrame]:
@@ -94,25 +99,8 @@ def _decide_later(rows: DataFrame, first: DataFrame) -> list[DataFrame]:
     quiet = ["customer_id", f"{_QUIET_AMOUNT} AS carried"]
     busy = rows.select("customer_id").distinct()
     earlier, decided = lookup(first.selectExpr(quiet), busy, ["customer_id"], "left_semi"), []
-    for stretch in snapshots_by(rows, "stretch"):
+    for stretch in snapshots_by(rows, "stretch").values():
         sums = snapshot(earlier.groupBy("customer_id").agg(total("carried").alias("carried")))
-        continued = lookup(stretch, sums, ["customer_id"])
-        headroom = F.expr("headroom - coalesce(carried, 0)")
-        decided.append(_decide(continued.withColumn("headroom", headroom).drop("carried")))
+        decided.append(_decide(lookup(stretch, sums, ["customer_id"])))
         earlier = sums.unionByName(decided[-1].selectExpr(quiet))
     return decided
-
-
-def _new_decider() -> Decider:
-    customer, doubled = None, Decimal(0)
-
-    def is_quiet(customer_id: int, amount: Decimal, headroom: Decimal) -> bool:
-        nonlocal customer, doubled
-        if customer_id != customer:
-            customer, doubled = customer_id, Decimal(0)
-        if doubled > headroom:
-            return False
-        doubled += amount
-        return True
-
-    return is_quiet

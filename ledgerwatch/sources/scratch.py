@@ -82,14 +82,14 @@ def counted_snapshot(rows: DataFrame, where: str = "true") -> tuple[DataFrame, i
     return saved, written.get["row_count"]
 
 
-def snapshots_by(rows: DataFrame, column: str) -> list[DataFrame]:
+def snapshots_by(rows: DataFrame, column: str) -> dict[int, DataFrame]:
     """Write the rows once, and return a frame for each value of an integer column, in order."""
     spark = rows.sparkSession
     path = scratch_path(spark, "snapshot")
     rows.write.options(**_QUICK_WRITE).partitionBy(column).parquet(path)
-    folders = sorted(files.find(spark, path, f"{column}=*"), key=lambda f: int(f.split("=")[1]))
+    values = sorted(int(name.split("=")[1]) for name in files.find(spark, path, f"{column}=*"))
     reader = spark.read.schema(rows.drop(column).schema)
-    return [reader.parquet(files.escape(f"{path}/{folder}")) for folder in folders]
+    return {value: reader.parquet(files.escape(f"{path}/{column}={value}")) for value in values}
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from ledgerwatch.operators.arrivals import earliest_arrivals
 from ledgerwatch.operators.bloom import bloom_filter, screen
 from ledgerwatch.operators.claims import first_claims
 from ledgerwatch.operators.components import linked_groups
+from ledgerwatch.operators.folds import running_fold
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.quantiles import exact_quantiles
@@ -149,6 +151,35 @@ def test_first_claims_settle_chains_and_hot_keys_across_ranges(tiny_tasks):
     assert rows_of(first_claims(claims, "abc", "seq", ["folder"])) == bag(expected)
 
 
+def test_a_hundred_chains_take_as_many_sweeps_as_one(tiny_tasks):
+    sweeps = []
+    for count in (1, 100):
+        places = product(range(40), range(count))
+        rows = [(n * count + c, 100 * c + n // 2, 100 * c + (n + 1) // 2) for n, c in places]
+        claims = frame(tiny_tasks, rows, "seq bigint, a bigint, b bigint")
+
+        with recorded_writes() as plans:
+            accepted = first_claims(claims, "ab", "seq")
+
+        assert rows_of(accepted) == bag(row for row in rows if row[0] // count % 2 == 0)
+        sweeps.append(sum("decide_partition" in plan for plan in plans))
+    assert sweeps == [2, 2]
+
+
+def test_a_running_fold_gives_each_row_the_state_before_it(spark):
+    rows = [(key, n, n % 7, 3) for n, key in enumerate(skewed_keys(random.Random(7), 1500))]
+    expected, states = [], {}
+    for key, seq, value, start in rows:
+        expected.append((key, seq, value, states.setdefault(key, start)))
+        states[key] = (5 * states[key] + value) % 1009
+
+    values = frame(spark, rows[::-1], "key bigint, seq bigint, value bigint, state bigint")
+    folded = running_fold(values, ["key"], "seq", "state", lambda s, r: (5 * s + r.value) % 1009)
+
+    assert rows_of(folded) == bag(expected)
+    assert plan_of(folded).split("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_linked_groups_shrink_a_graph_that_no_task_could_hold(tiny_tasks):
     members = random.Random(6).sample(range(-500, 500), 400)
     chain, crowd, pairs, loner = members[:200], members[200:379], members[379:399], members[399]

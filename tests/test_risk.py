@@ -1,6 +1,7 @@
 """The risk rules on hand-made customers, and the carried total where it is hardest."""
 
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -14,7 +15,16 @@ from ledgerwatch.risk.context import stored_spend
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.risk.totals import with_carried_total
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import bag, frame, rows_of, scratch_rows, staged, stored
+from tests.support import (
+    bag,
+    frame,
+    plan_of,
+    recorded_writes,
+    rows_of,
+    scratch_rows,
+    staged,
+    stored,
+)
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 12), datetime(2025, 3, 4, 12)
 UNVERIFIED = "Transaction from unverified device"
@@ -125,9 +135,11 @@ def test_carried_total_is_exact_while_a_busy_customer_hovers_at_the_limit(tiny_t
     money = "amount decimal(18,2), stored_spend decimal(18,2)"
     schema = f"seq bigint, customer_id bigint, {money}, auth_method string"
 
-    totals = with_carried_total(frame(tiny_tasks, rows, schema), Policy(daily_limit=20))
+    with recorded_writes() as plans:
+        totals = with_carried_total(frame(tiny_tasks, rows, schema), Policy(daily_limit=20))
 
     assert rows_of(totals, "seq", "daily_total") == bag(expected)
+    assert not re.search("Python|Arrow|Pandas", "".join([*plans, plan_of(totals)]))
 
 
 def test_a_hovering_customer_does_not_have_the_others_written_again(tiny_tasks):
