@@ -16,8 +16,8 @@ _DIGITS = rf"\A{SPACE}*+(\d++){SPACE}*+\z"
 _PLAIN_DECIMAL = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)){SPACE}*+\z"
 _ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)\z"
 
-# A number so small that writing out its decimals would exhaust the memory.
-_VANISHING = r"[eE]-0*[1-9]\d{5,}\z"
+# Zero with any exponent, or a number so small that writing out its decimals would exhaust memory.
+_VANISHING = r"\A-?[0.]++[eE]|[eE]-0*[1-9]\d{5,}\z"
 
 # Per kind: the JSON types that are taken as they are, and the form that text must have.
 _ACCEPTED = {

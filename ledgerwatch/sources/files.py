@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,12 +26,36 @@ def escape(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The full path with its special characters encoded, as other libraries take it."""
+    return quote(absolute(spark, path), safe="/:@")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a pattern, relative to the folder; none if the folder is absent."""
-    file_system, location = resolve(spark, f"{escape(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = file_system.globStatus(location) or []
-    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    return list(_statuses(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The same files, each with its number of bytes."""
+    return {name: status.getLen() for name, status in _statuses(spark, folder, pattern).items()}
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was written, in milliseconds."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -45,3 +70,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
+
+
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> dict[str, JavaObject]:
+    file_system, location = resolve(spark, f"{escape(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = file_system.globStatus(location) or []
+    return {"/".join(s.getPath().toString().split("/")[-depth:]): s for s in found}

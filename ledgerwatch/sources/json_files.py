@@ -1,8 +1,8 @@
 """Deliveries as folders of JSON files.
 
-A table comes as `<table>.json`, one array of objects that a single task parses, or as JSON Lines
-of any size whose objects carry their arrival order as `seq`. Those lie in `<table>.jsonl`, a file
-or a folder, or in the versions of `<table>` that `write_json_batch` makes.
+A table of any size comes as `<table>.json`, one array of objects, or as JSON Lines whose objects
+carry their arrival order as `seq`. Those lie in `<table>.jsonl`, a file or a folder, or in the
+versions of `<table>` that `write_json_batch` makes.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_values import delivered_columns
 from ledgerwatch.schema import SPECS, STORED, Kind, Tables, TableSpec
 from ledgerwatch.session import run_each
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import session_of
-from ledgerwatch.sources.json_rows import typed_records, typed_rows, untyped_rows, with_record_count
-from ledgerwatch.sources.scratch import counted_snapshot, snapshot
+from ledgerwatch.sources.json_arrays import read_arrays
+from ledgerwatch.sources.json_rows import typed_records
+from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -56,9 +56,13 @@ def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         raise FileNotFoundError(f"No such folder: {folder}")
     present = set(files.find(spark, folder, "*.{json,jsonl}"))
 
+    def read_array(file_name: str, spec: TableSpec | None = None) -> DataFrame:
+        rows = read_arrays(spark, folder, [file_name], spec).rows
+        return rows.drop("file").withColumnRenamed("position", "seq")
+
     def read_known(spec: TableSpec) -> DataFrame | None:
         if spec.file_name in present:
-            return _read_array_file(spark, f"{folder}/{spec.file_name}", spec)
+            return read_array(spec.file_name, spec)
         written = Table(spark, f"{folder}/{spec.file_stem}", "value string", format="text")
         if f"{spec.file_stem}.jsonl" in present:
             lines = spark.read.text(files.escape(f"{folder}/{spec.file_stem}.jsonl"))
@@ -73,17 +77,5 @@ def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     for file_name in present - {spec.file_name for spec in STORED}:
         name = file_name.removesuffix(".json")
         if file_name.endswith(".json") and name not in SPECS:
-            batch[name] = _read_array_file(spark, f"{folder}/{file_name}", spec=None)
+            batch[name] = read_array(file_name)
     return batch
-
-
-def _read_array_file(spark: SparkSession, path: str, spec: TableSpec | None) -> DataFrame:
-    file = spark.read.text(files.escape(path), wholetext=True).toDF("content")
-    if spec is None:
-        rows = untyped_rows(file)
-    else:
-        rows = typed_rows(file.withColumn("file_name", F.lit(spec.file_name)), spec, as_staged=True)
-    rows, row_count = counted_snapshot(rows.withColumnRenamed("position", "seq"))
-    if not row_count and with_record_count(file).where("record_count = 0").isEmpty():
-        log.error("%s is not one JSON array of objects, and counts as empty", path)
-    return rows

@@ -52,6 +52,20 @@ class Reader:
             return None
         return value if isinstance(value, dict) else None
 
+    def element(self, item: bytes, is_first: bool) -> tuple[str, dict] | None:
+        """The text and value of an object with the bracket or comma before it; None if not that."""
+        try:
+            text = item.decode()
+        except UnicodeDecodeError:
+            return None
+        mark = _PUNCTUATION.match(text)
+        value = self.object(text[mark.end() :]) if mark[1] == ("[" if is_first else ",") else None
+        return None if value is None else (text[mark.end() :], value)
+
+    def is_end(self, item: bytes, is_first: bool) -> bool:
+        """Whether what is left after an array's objects closes it, and nothing else."""
+        return item.translate(None, b" \t\n\r") == (b"[]" if is_first else b"]")
+
     def fields(self, text: str, values: dict, names: Sequence[str]) -> list[str | None]:
         """The JSON type and the text of each named field in turn; None for null or absent."""
         described: list[str | None] = []
@@ -111,5 +125,21 @@ def expand(
     return rows.mapInArrow(expand_partition, StructType([*kept, *added]))
 
 
+def map_rows(
+    rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """The tuples that a function reads from each partition; a short one ends in nulls."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    nulls = (None,) * len(arrow_schema)
+
+    def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row + nulls[len(row) :] for row in read(batches))
+        while chunk := list(islice(found, _ROWS_PER_BATCH)):
+            columns = map(pa.array, zip(*chunk), arrow_schema.types)
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+
+    return rows.mapInArrow(expand_partition, schema)
+
+
 def _refuse(text: str) -> None:
     raise ValueError(f"Not the expected JSON: {text[:40]}")

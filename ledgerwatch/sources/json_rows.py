@@ -68,7 +68,7 @@ def typed_rows(
             `record_json`.
     """
     own = delivered_files.where(F.col("file_name") == spec.file_name).select(*keep, "content")
-    rows = _typed(_objects(own, spec.fields), spec, text_as_written, as_staged)
+    rows = typed(_objects(own, spec.fields), spec, text_as_written, as_staged)
     return rows if as_staged else rows.drop("record_json")
 
 
@@ -89,15 +89,10 @@ def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
             raise ValueError(f"A record of {table} is not a JSON object with a seq")
         return [(text, *described)]
 
-    objects = expand(records, "record_json", describe, _object_schema(fields))
+    objects = expand(records, "record_json", describe, object_schema(fields))
     if needs_order:
         objects = objects.selectExpr("* EXCEPT (_seq_type, _seq_text)", "bigint(_seq_text) AS seq")
-    return _typed(objects, spec, text_as_written=False, as_staged=True)
-
-
-def untyped_rows(delivered_files: DataFrame) -> DataFrame:
-    """The `position` and `record_json` of each object of the readable files."""
-    return _objects(delivered_files, ())
+    return typed(objects, spec, text_as_written=False, as_staged=True)
 
 
 def _spread(delivered_files: DataFrame) -> DataFrame:
@@ -113,7 +108,7 @@ def _objects(delivered_files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for position, (text, values) in enumerate(reader.array(content) or []):
             yield position, text, *reader.fields(text, values, names)
 
-    schema = f"position bigint, {_object_schema(fields)}"
+    schema = f"position bigint, {object_schema(fields)}"
     return expand(_spread(delivered_files), "content", describe, schema)
 
 
@@ -122,19 +117,19 @@ def _descriptions(fields: Sequence[Field]) -> list[str]:
     return [f"_{field.name}_{part}" for field in fields for part in ("type", "text")]
 
 
-def _object_schema(fields: Sequence[Field]) -> str:
+def object_schema(fields: Sequence[Field]) -> str:
+    """The columns of an object before it is `typed`: its text, and what `Reader.fields` gives."""
     return ", ".join(f"{name} string" for name in ["record_json", *_descriptions(fields)])
 
 
-def _typed(
-    objects: DataFrame, spec: TableSpec, text_as_written: bool, as_staged: bool
-) -> DataFrame:
+def typed(objects: DataFrame, spec: TableSpec, text_as_written: bool, as_staged: bool) -> DataFrame:
     """Replace the types and texts of the fields by the table's columns and `unfit_fields`."""
     others = [name for name in objects.columns if name not in _descriptions(spec.fields)]
     values = {}
     for field in spec.fields:
         json_type, text = _descriptions([field])
-        as_written = text_as_written and field.kind is Kind.TEXT
+        is_checked_key = as_staged and field.unique
+        as_written = text_as_written and field.kind is Kind.TEXT and not is_checked_key
         value = F.col(text) if as_written else fitting_text(field, json_type, text)
         column_type = field.kind.staged_type if as_staged else field.kind.value
         values[field.name] = value.try_cast(column_type)

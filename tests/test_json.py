@@ -38,7 +38,8 @@ CONVERSIONS = {
         '" 2.675 "': Decimal("2.68"),
         "1.5e3": 1500,
         **dict.fromkeys(["1e-9", "1e-999999999", "0.004" + "9" * 60], 0),
-        **dict.fromkeys(["1e999999999", "1" * 1200, '{"v": 1, "v": 2}'], None),
+        **dict.fromkeys(["0e99", "-0.00E+999999999999"], 0),
+        **dict.fromkeys(["0.01e99", "1e999999999", "1" * 1200, '{"v": 1, "v": 2}'], None),
         "9999999999999.994": Decimal("9999999999999.99"),
         **dict.fromkeys(["9999999999999.995", "1e999", '"1e3"', '"1,000"', '"NaN"', "false"], None),
     },
