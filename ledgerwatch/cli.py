@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,9 @@ from ledgerwatch.plans import stages
 from ledgerwatch.plans.daily import StageFailed, quarantine_of, reprocess_orphans, run_daily
 from ledgerwatch.plans.handover import audit_folder, load_folder, read_batch, validate_folder
 from ledgerwatch.plans.sql_target import run_daily_sql
+from ledgerwatch.plans.sync import sync_database
 from ledgerwatch.plans.upkeep import backfill_alerts
+from ledgerwatch.plans.withdrawal import withdraw_delivery
 from ledgerwatch.quality.reports import summary
 from ledgerwatch.quality.validation import Options
 from ledgerwatch.risk.rules import Policy
@@ -21,8 +23,9 @@ from ledgerwatch.schema import SPECS
 from ledgerwatch.session import build_session
 from ledgerwatch.sources import files
 from ledgerwatch.sources.database import Database
-from ledgerwatch.sources.datasets import read_stored
+from ledgerwatch.sources.datasets import read_staged, read_stored
 from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.streaming.inbox import InboxRuns
 from ledgerwatch.synthetic.batch import Recipe
 
 log = logging.getLogger(__name__)
@@ -74,6 +77,17 @@ def daily_sql(spark: SparkSession, args: Namespace) -> None:
     run_daily_sql(batch, database, args.run_id, args.output, _policy(args)).show()
 
 
+def inbox(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily job on the complete JSON folders of each day that has been closed."""
+    InboxRuns(args.inbox, _warehouse(spark, args, may_be_new=True), _policy(args)).run()
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take back a delivery that was loaded by mistake, and run the later ones again."""
+    deliveries, warehouse = read_staged(spark, args.deliveries), _warehouse(spark, args)
+    withdraw_delivery(deliveries, warehouse, args.run_date, _policy(args))
+
+
 def retry(spark: SparkSession, args: Namespace) -> None:
     """Put the quarantined orphans through the daily job, now that parents may have come."""
     warehouse = _warehouse(spark, args)
@@ -97,13 +111,30 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     stages.refresh_dashboard(_warehouse(spark, args).read(), args.output)
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Send a SQL database the rows that it lacks, under keys and references that it enforces."""
+    sync_database(_warehouse(spark, args), Database(spark, args.url), args.output).show()
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Append the warehouse, or the rows of one run, to a SQL database."""
+    """Copy the warehouse, or the rows of one run, to a SQL database as they are."""
     warehouse = _warehouse(spark, args)
     tables = warehouse.appended_by(args.only_run) if args.only_run else warehouse.read()
     log.info("Exported %s", Database(spark, args.url).load(tables))
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Print the result of a query over Customer, Device, Account and the other tables."""
+    _warehouse(spark, args).name_tables()
+    spark.sql(args.query).show(args.rows, truncate=False)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data files that no reader opens any more. Run it while no job is writing."""
+    for file in _warehouse(spark, args).unused_files():
+        print(file)
+
+
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print some rows of a warehouse table."""
     _warehouse(spark, args).read()[args.table].show(args.rows, truncate=False)
@@ -114,6 +145,10 @@ _OPTIONS = {
     "warehouse": dict(required=True, help="folder of the warehouse"),
     "output": dict(required=True, help="folder to write to"),
     "run-id": dict(required=True, help="names the run; use the same one to restart it"),
+    "inbox": dict(required=True, help="folder of delivered JSON folders and their markers"),
+    "deliveries": dict(required=True, help="folder of staged_<table>.parquet with all run dates"),
+    "run-date": dict(required=True, type=date.fromisoformat, help="the delivery to take back"),
+    "query": dict(required=True, help="a Spark SQL statement"),
     "file-megabytes": dict(type=int, default=128, help="the size of the files to make"),
     "only-run": dict(help="the id of the run to export"),
     "source": dict(required=True, help="JDBC URL, or folder of stored_<table>.parquet"),
@@ -136,11 +171,16 @@ _COMMANDS = {
     load: ("batch", "warehouse", "run-id"),
     daily: ("batch", "warehouse", "run-id", *_LIMITS),
     daily_sql: ("batch", "url", "output", "run-id", *_LIMITS),
+    inbox: ("inbox", "warehouse", *_LIMITS),
+    withdraw: ("deliveries", "warehouse", "run-date", *_LIMITS),
     retry: ("warehouse", "run-id", *_LIMITS),
     compact: ("warehouse", "file-megabytes"),
     backfill: ("warehouse", *_LIMITS),
     dashboard: ("warehouse", "output"),
+    sync: ("warehouse", "url", "output"),
     export: ("warehouse", "url", "only-run"),
+    sql: ("warehouse", "query", "rows"),
+    unused: ("warehouse",),
     show: ("warehouse", "table", "rows"),
 }
 

@@ -64,7 +64,7 @@ def load_folders(inbox: DataFrame, warehouse: Warehouse, run_id: str) -> DataFra
         The `status` and `loaded_rows` of each folder's five tables.
     """
     batch = _parse(inbox, text_as_written=True)
-    history = warehouse.read(without_run=run_id)
+    history = RelevantHistory(batch).for_load(warehouse.read(without_run=run_id))
     names = [spec.name for spec in DELIVERED]
     every_table = inbox.select("folder_id", F.explode(F.lit(names)).alias("table_name"))
     objects = stack_tables({name: batch[name].select("folder_id", "seq") for name in names})

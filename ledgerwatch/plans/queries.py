@@ -9,20 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.money import total
+from ledgerwatch.functions.money import TOTAL_TYPE, total
 from ledgerwatch.operators.joins import listed, lookup, stack_tables, union_all
 from ledgerwatch.plans import daily, handover, inbox, sql_target, stages, upkeep
+from ledgerwatch.plans.outcomes import outline
+from ledgerwatch.plans.sync import sync_database
 from ledgerwatch.quality.profiles import column_profiles, reconcile
 from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import Options, validate
 from ledgerwatch.risk.audit import ALERT_COLUMNS
 from ledgerwatch.schema import ACCOUNTS, DELIVERED, SPECS, TRANSACTIONS, Kind, Tables, TableSpec
-from ledgerwatch.session import run_each, task_rows
+from ledgerwatch.session import moved_to, own_session, run_each, task_rows
 from ledgerwatch.sources import json_files, json_rows
 from ledgerwatch.sources.database import Database, embedded_database_url
 from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged, read_stored
+from ledgerwatch.sources.facts import Wanted, as_history
+from ledgerwatch.sources.key_table import MIN_BYTES_SETTING
+from ledgerwatch.sources.packing import TARGET_FILE_BYTES
 from ledgerwatch.sources.scratch import scratch_path, snapshot
-from ledgerwatch.sources.tables import TARGET_FILE_BYTES, in_files
+from ledgerwatch.sources.tables import in_files
 from ledgerwatch.sources.warehouse import MONTH, TIMES, Warehouse, stored_form
 
 DATABASE_SETTING = "spark.ledgerwatch.jdbc.url"
@@ -41,6 +46,13 @@ def validate_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.run_validation(*read_dataset(spark, sf_dir), output).verdicts()
 
 
+def validate_against_key_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The verdicts of `validate_batch`, from only the facts that a warehouse's buckets give."""
+    batch, history = read_dataset(own_session(spark, {MIN_BYTES_SETTING: "0"}), sf_dir)
+    facts = _copy_of(history, *batch).keys().find(Wanted.by(batch))
+    return moved_to(spark, validate(batch, as_history(facts)).verdicts())
+
+
 def validate_batch_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validation by the conventions of past runs, with whether each row `is_kept`."""
     batch, history = read_dataset(spark, sf_dir)
@@ -75,7 +87,7 @@ def load_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = _copy_of(history, *batch)
     stages.run_load(_loadable(batch, history), warehouse, _RUN_ID)
     loaded = warehouse.appended_by(_RUN_ID)
-    outlines = stack_tables({spec.name: _outline(spec, loaded[spec.name]) for spec in DELIVERED})
+    outlines = stack_tables({spec.name: outline(spec, loaded[spec.name]) for spec in DELIVERED})
     return outlines.select(*_OUTLINE_COLUMNS)
 
 
@@ -224,12 +236,53 @@ def daily_run_sql_database(spark: SparkSession, sf_dir: str, url: str | None = N
     database.load(history)
     report = sql_target.run_daily_sql(batch, database, _RUN_ID, scratch_path(spark, "runs"))
     tables = database.read()
-    held = stack_tables({s.name: _outline(s, tables[s.name]) for s in (ACCOUNTS, TRANSACTIONS)})
+    held = stack_tables({s.name: outline(s, tables[s.name]) for s in (ACCOUNTS, TRANSACTIONS)})
     held = union_all([held, listed(spark, "table_name", [ACCOUNTS.name, TRANSACTIONS.name])])
     money = held.groupBy("table_name").agg(total("money").alias("final_money"))
     return report.join(money, "table_name", "left")
 
 
+def fetch_batch_history(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """The facts that a SQL database holds for the batch's keys, and nothing else of its history.
+
+    The database, chosen as in `load_sql_database`, starts as a copy of the stored tables.
+    `as_history` turns the result into tables that validation and audit can run against.
+    """
+    batch, history = read_dataset(spark, sf_dir)
+    database = _database(spark, url)
+    database.load({spec.name: history[spec.name] for spec in DELIVERED})
+    return database.find(Wanted.by(batch))
+
+
+def sync_sql_database(spark: SparkSession, sf_dir: str, url: str | None = None) -> DataFrame:
+    """What two syncs send to a SQL database and hold back: before the daily job, and after it.
+
+    The database, chosen as in `load_sql_database`, starts empty.
+    """
+    batch, history = read_dataset(spark, sf_dir)
+    warehouse, database = _copy_of(history, *history), _database(spark, url)
+    first = sync_database(warehouse, database).selectExpr("1 AS sync_no", "*")
+    daily.run_daily(batch, warehouse, _RUN_ID)
+    return first.union(sync_database(warehouse, database).selectExpr("2 AS sync_no", "*"))
+
+
+def query_warehouse_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What SQL finds under the six table names at the start, after a daily run and compacted."""
+    batch, history = read_dataset(spark, sf_dir)
+    warehouse = _copy_of(history, *history)
+    steps = {
+        "STORED": warehouse.name_tables,
+        "LOADED": lambda: daily.run_daily(batch, warehouse, _RUN_ID),
+        "COMPACTED": warehouse.compact,
+    }
+    readings = []
+    for moment, step in steps.items():
+        step()
+        totals = union_all(_totals_by_name(spark, spec) for spec in SPECS.values())
+        readings.append(snapshot(totals.selectExpr(f"'{moment}' AS moment", "*")))
+    return union_all(readings)
+
+
 def hand_over_clean_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate, audit and load as three jobs that pass on JSON, and outline each loaded row."""
     history = read_stored(spark, sf_dir)
@@ -239,7 +292,7 @@ def hand_over_clean_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     handover.load_folder(folder, warehouse, _RUN_ID)
 
     loaded = warehouse.appended_by(_RUN_ID)
-    outlines = {spec.name: _outline(spec, loaded[spec.name]) for spec in DELIVERED}
+    outlines = {spec.name: outline(spec, loaded[spec.name]) for spec in DELIVERED}
     details = ["alert_type", "alert_level", "description"]
     outlines["alerts"] = loaded["alerts"].selectExpr(
         "transaction_id AS id", "customer_id AS parent_id", *details
@@ -277,6 +330,21 @@ def compact_warehouse(
     return both.selectExpr("* EXCEPT (files)", "files AS files_after")
 
 
+def _totals_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    own_id = spec.fields[0].title
+    summed_id = "TransactionID" if spec.name == "alerts" else own_id
+    sums = [f"coalesce(sum({f.title}), 0)" for f in spec.fields if f.kind is Kind.MONEY]
+    return spark.sql(
+        f"""SELECT '{spec.title}' AS sql_name,
+                   '{",".join(spark.table(spec.title).columns).lower()}' AS column_names,
+                   count(*) AS row_count,
+                   count(DISTINCT {own_id}) AS distinct_ids,
+                   coalesce(sum(CAST({summed_id} AS decimal(38,0))), 0) AS id_sum,
+                   CAST({sums[0] if sums else "NULL"} AS {TOTAL_TYPE}) AS money
+            FROM {spec.title}"""
+    )
+
+
 def _database(spark: SparkSession, url: str | None) -> Database:
     url = url or spark.conf.get(DATABASE_SETTING, None) or embedded_database_url(spark)
     return Database(spark, url)
@@ -290,11 +358,3 @@ def _loadable(batch: Tables, history: Tables) -> Tables:
 def _copy_of(history: Tables, *names: str) -> Warehouse:
     path = scratch_path(history[names[0]].sparkSession, "warehouse")
     return Warehouse.from_history({name: history[name] for name in names}, path)
-
-
-def _outline(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """A table under the column names that all five share."""
-    shared = {Kind.MONEY: "money", Kind.TIME: "ts"}
-    names = {field.name: shared[field.kind] for field in spec.fields if field.kind in shared}
-    names.update({field.name: "parent_id" for field in spec.references[:1]})
-    return rows.withColumnsRenamed({spec.id: "id", **names})

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from ledgerwatch.quality.fields import limited_fields
-from ledgerwatch.quality.sql import LIMIT_BREACHES, STORED_AS_OLD, judged_batch, union
+from ledgerwatch.quality.sql import LIMIT_BREACHES, STORED_AS_OLD, judged_batch, trimmed, union
 from ledgerwatch.risk.sql import DAILY_TOTALS, RAISED_ALERTS, enriched
-from ledgerwatch.schema import DELIVERED, SPECS, STORED, TableSpec
+from ledgerwatch.schema import DELIVERED, SPECS, STORED, Kind, TableSpec
 from ledgerwatch.sources.warehouse import TIMES
 
 _FITTING_AS_NEW = ", ".join(
@@ -113,6 +113,93 @@ OFFER_OUTCOMES = f"""{WITH_DAILY_RUN}, {", ".join(map(_offers, DELIVERED))}
 {union(f"FROM offers_{spec.name}" for spec in DELIVERED)}
 """
 
+
+def _stored_and_loaded(spec: TableSpec) -> str:
+    """A table's keys and money after a daily run, with `since` 1 for stored rows and else 2."""
+    names = [f.name for f in spec.fields if f in spec.keys or f.kind is Kind.MONEY]
+    loaded = f"SELECT {', '.join(names)}, 2 FROM audited_{spec.name}"
+    if spec.name == "alerts":
+        new_id = "(SELECT coalesce(max(alert_id), 0) FROM stored_alerts) + row_number() OVER ()"
+        loaded = f"SELECT {new_id}, customer_id, transaction_id, 2 FROM raised"
+    stored = f"SELECT {', '.join(names)}, 1 AS since FROM stored_{spec.name}"
+    return f"all_{spec.name} AS ({stored} UNION ALL {loaded})"
+
+
+def _money(spec: TableSpec, condition: str = "true") -> str:
+    names = [field.name for field in spec.fields if field.kind is Kind.MONEY]
+    money = f"coalesce(sum({names[0]}) FILTER ({condition}), 0)" if names else "NULL"
+    return f"{money}::DECIMAL(38, 2)"
+
+
+_WITH_WAREHOUSE = f"{WITH_DAILY_RUN}, {', '.join(map(_stored_and_loaded, STORED))}"
+
+TOTALS_BY_NAME = _WITH_WAREHOUSE + union(
+    f"""SELECT '{moment}' AS moment, '{spec.title}' AS sql_name,
+               replace(replace('{",".join(spec.columns)}', '_', ''), ',ts', ',timestamp')
+                   AS column_names,
+               count(*) AS row_count, count(DISTINCT {spec.id}) AS distinct_ids,
+               coalesce(sum({"transaction_id" if spec.name == "alerts" else spec.id}), 0)
+                   ::DECIMAL(38, 0) AS id_sum,
+               {_money(spec)} AS money
+        FROM all_{spec.name} WHERE since <= {latest}"""
+    for moment, latest in {"STORED": 1, "LOADED": 2, "COMPACTED": 2}.items()
+    for spec in STORED
+)
+
+
+def _synced(spec: TableSpec) -> str:
+    """A table's rows with the sync that sends each, `sent_in`, which is 3 if neither does."""
+    waits = [
+        f"""if(own.{field.name} IS NULL, 1, coalesce((SELECT min(sent_in) FROM sent_{field.parent}
+            WHERE {SPECS[field.parent].id} = own.{field.name}), 3))"""
+        for field in spec.references
+    ]
+    if spec.name == "customers":
+        waits.append("if(customer_id = min(customer_id) OVER (PARTITION BY national_id), 1, 3)")
+    sent_in = f"greatest(since, {', '.join(waits)}) AS sent_in"
+    return f"sent_{spec.name} AS (SELECT *, {sent_in} FROM all_{spec.name} own)"
+
+
+SYNC_REPORTS = f"{_WITH_WAREHOUSE}, {', '.join(map(_synced, STORED))}" + union(
+    f"""SELECT {number} AS sync_no, '{spec.name}' AS table_name,
+               count(*) FILTER (sent_in = {number}) AS sent_rows,
+               count(*) FILTER (since <= {number} AND sent_in > {number}) AS held_rows,
+               count(*) FILTER (sent_in <= {number}) AS final_rows,
+               {_money(spec, f"sent_in <= {number}")} AS final_money,
+               {len(spec.keys)} AS declared_constraints
+        FROM sent_{spec.name}"""
+    for number in (1, 2)
+    for spec in STORED
+)
+
+
+def _is_asked_for(spec: TableSpec) -> str:
+    columns = [(spec, spec.id)]
+    columns += [(s, f.name) for s in DELIVERED for f in s.references if f.parent == spec.name]
+    ids = union(f"SELECT {name} FROM staged_{s.name} WHERE {name} != 0" for s, name in columns)
+    if spec.name != "customers":
+        return f"{spec.id} IN ({ids})"
+    national_ids = f"SELECT nullif({trimmed('national_id')}, '') FROM staged_customers"
+    return f"{spec.id} IN ({ids}) OR national_id IN ({national_ids})"
+
+
+_ASKED_ROWS = union(
+    f"""SELECT '{spec.name}' AS kind, {spec.id} AS id, NULL::DATE AS txn_date,
+               {"national_id" if spec.name == "customers" else "NULL"}::VARCHAR AS national_id,
+               {"is_verified" if spec.name == "devices" else "NULL"}::BOOLEAN AS is_verified,
+               {"customer_id" if spec.name == "accounts" else "NULL"}::BIGINT AS owner_id,
+               NULL::DECIMAL(38, 2) AS stored_spend
+        FROM stored_{spec.name} WHERE {_is_asked_for(spec)}"""
+    for spec in DELIVERED
+)
+FACTS_OF_THE_BATCH = f"""{_ASKED_ROWS}
+UNION ALL
+SELECT 'spend', old.from_account_id, old.ts::DATE, NULL, NULL, NULL, coalesce(sum(old.amount), 0)
+FROM stored_transactions old SEMI JOIN staged_transactions new
+  ON old.from_account_id = new.from_account_id AND old.ts::DATE = new.ts::DATE
+WHERE old.from_account_id != 0 GROUP BY 2, 3
+"""
+
 MONTHLY_ROWS = union(
     f"""SELECT '{name}' AS table_name, date_trunc('month', {time})::DATE AS month,
                count(*) AS row_count, sum({SPECS[name].id})::DECIMAL(38, 0) AS id_sum,

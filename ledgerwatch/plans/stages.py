@@ -139,8 +139,7 @@ def run_load(batch: Tables, warehouse: Warehouse, run_id: str) -> dict[str, int]
 def append_in_order(tables: Tables, warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """Append parents before children, so that references resolve wherever a load stops."""
     warehouse.create_tables()
-    specs = [spec for spec in STORED if spec.name in tables]
-    counts = {spec.name: warehouse.append(spec, tables[spec.name], run_id) for spec in specs}
+    counts = warehouse.append_all(tables, run_id)
     log.info("Run %s loaded %d rows: %s", run_id, sum(counts.values()), counts)
     return counts
 

@@ -20,6 +20,7 @@ QUARANTINE_SCHEMA = (
 # The wording of each issue. `%s` stands for the value at fault.
 MESSAGES = {
     "LIMIT": "{field} does not fit database table {title}",
+    "UNFIT": "{field} does not fit database table {title}",
     "MISSING": "NULL/missing {field} in {table}",
     "FORMAT": "Invalid {field} format: %s",
     "DUPLICATE": "Duplicate {field}: %s",
@@ -44,8 +45,11 @@ def message_template(verdict: str, spec: TableSpec, field: Field) -> str:
 
 def issue_message(spec: TableSpec) -> Column:
     """The message that explains a judged row's `verdict` and `field`."""
-    cases = [("LIMIT", field) for field in spec.fields]
-    cases += [(verdict, field) for verdict in MESSAGES if verdict != "LIMIT" for field in spec.keys]
+    cases = [
+        (verdict, field)
+        for verdict in MESSAGES
+        for field in (spec.fields if verdict in ("LIMIT", "UNFIT") else spec.keys)
+    ]
     templates = ", ".join(f"'{v} {f.name}', '{message_template(v, spec, f)}'" for v, f in cases)
     values = [F.when(F.expr(f"field = '{f.name}'"), key_value(f).cast("string")) for f in spec.keys]
     template = F.expr(f"map({templates})[verdict || ' ' || field]")

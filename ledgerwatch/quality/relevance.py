@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.quality.fields import trim_keys
 from ledgerwatch.schema import ALERTS, DELIVERED, SPECS, STORED, Field, Kind, Tables, TableSpec
 from ledgerwatch.sources.datasets import LazyTables, estimated_bytes
+from ledgerwatch.sources.facts import SearchableTables, Wanted, as_history
 
 _SPEND_DAY = sieve_key("spend", "bigint(from_account_id)", "date(ts)")
 
 
 class RelevantHistory:
-    """Cuts stored tables down as they are scanned, so that shuffles grow with the batch alone.
+    """Cuts stored tables down to what a batch needs, so that shuffles grow with the batch alone.
 
     Each stage gives the same results against its cut-down tables as against the whole ones.
-    A table that is no larger than the batch is left whole, since cutting it could save little.
+    A warehouse or a database looks the batch's keys up by itself, and other tables are sieved as
+    they are scanned. Files no larger than the batch are left whole, as cutting could save little.
     """
 
     def __init__(self, batch: Tables):
+        self._batch = batch
         self._delivered = {spec: batch[spec.name] for spec in STORED if spec.name in batch}
-        self._batch_bytes = sum(map(estimated_bytes, self._delivered.values()))
         self._sieve: Sieve | None = None
 
     def for_validation(self, history: Tables) -> Tables:
@@ -40,9 +44,14 @@ class RelevantHistory:
     def for_load(self, history: Tables) -> Tables:
         """The rows for validation, and the accounts whose owners an alert may name."""
         spec = SPECS["accounts"]
-        return self._cut(history, {spec.name: [_key(spec, key) for key in spec.keys]})
-
-    def _cut(self, history: Tables, other_keys: dict[str, list[str]]) -> Tables:
+        keys = [_key(spec, key) for key in spec.keys]
+        return self._cut(history, {spec.name: keys}, as_written=True)
+
+    def _cut(
+        self, history: Tables, other_keys: dict[str, list[str]], as_written: bool = False
+    ) -> Tables:
+        if self._delivered and self._is_worth_searching(history):
+            return as_history(history.find(Wanted.by(self._batch, as_written)))
         large = [s for s in DELIVERED if s.name in history and self._is_large(history[s.name])]
         if large and not self._sieve:
             self._sieve = Sieve(*(_wanted(spec, rows) for spec, rows in self._delivered.items()))
@@ -55,6 +64,15 @@ class RelevantHistory:
 
         return LazyTables([spec for spec in STORED if spec.name in history], cut)
 
+    def _is_worth_searching(self, history: Tables) -> bool:
+        if not isinstance(history, SearchableTables):
+            return False
+        return history.is_remote or any(self._is_large(history[spec.name]) for spec in DELIVERED)
+
+    @cached_property
+    def _batch_bytes(self) -> int:
+        return sum(map(estimated_bytes, self._delivered.values()))
+
     def _is_large(self, stored: DataFrame) -> bool:
         return bool(self._delivered) and estimated_bytes(stored) > self._batch_bytes
 

@@ -3,6 +3,7 @@
 The verdict is the first of these that applies, and `field` names the first column at fault:
 
     LIMIT      a value does not fit its column in the warehouse (only where asked for)
+    UNFIT      the same for values other than keys, which have their own verdicts (likewise)
     MISSING    a key is null, blank or 0
     FORMAT     a key does not match its pattern
     DUPLICATE  an earlier CLEAN or EXISTS row has one of its unique keys
@@ -46,12 +47,14 @@ class Options:
     Attributes:
         scope: Columns that split the rows into batches that know nothing of each other.
         check_limits: Reject rows that do not fit the warehouse's columns first.
+        check_values: Do so only for columns that are no keys.
         trim_stored: Trim stored text keys too, for keys that earlier loads did not enforce.
         literal: Keep the conventions of past runs.
     """
 
     scope: tuple[str, ...] = ()
     check_limits: bool = False
+    check_values: bool = False
     trim_stored: bool = False
     literal: bool = False
 
@@ -165,12 +168,13 @@ def _finding(condition: Column | str, verdict: str, field: Field) -> Column:
 def _first_unfit_field(spec: TableSpec, rows: DataFrame, options: Options) -> Column:
     """The `verdict` and `field` of the first fault that the row alone shows, or null."""
     tests = []
-    if options.check_limits:
-        limited = fields.limited_fields(spec)
-        tests += [(fields.exceeds_limit(f, trimmed=f.unique), "LIMIT", f) for f in limited]
+    if options.check_limits or options.check_values:
+        verdict, exempt = ("LIMIT", []) if options.check_limits else ("UNFIT", spec.keys)
+        limited = [field for field in fields.limited_fields(spec) if field not in exempt]
+        tests += [(fields.exceeds_limit(f, trimmed=f.unique), verdict, f) for f in limited]
         # Reading JSON has made nulls of such values. A null key is reported as MISSING.
         read = [f for f in spec.fields if f not in spec.keys and "unfit_fields" in rows.columns]
-        tests += [(f"array_contains(unfit_fields, '{f.name}')", "LIMIT", f) for f in read]
+        tests += [(f"array_contains(unfit_fields, '{f.name}')", verdict, f) for f in read]
     for field in spec.keys:
         tests.append((F.isnotnull(fields.missing_reason(field)), "MISSING", field))
         if field.pattern:

@@ -53,6 +53,13 @@ class Field:
     not_null: bool = False
     default: str | None = None
 
+    @property
+    def title(self) -> str:
+        """Its name in SQL, such as `FromAccountID`."""
+        if self.name == "ts":
+            return "Timestamp"
+        return "".join("ID" if word == "id" else word.title() for word in self.name.split("_"))
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -1,8 +1,9 @@
 """Result tables whose writes count completely or not at all.
 
-Each write goes to a new `version=N` folder and becomes visible with the `_SUCCESS` file that
-Spark adds last. Nothing is overwritten, so a stopped job leaves the earlier state readable and
-a frame that was opened before a write keeps its rows. A table has one writer at a time.
+Each write goes to a new `version=N` folder. It becomes visible with the `_SUCCESS` file that is
+added last, and stays so unless a `_WITHDRAWN` file joins that. Nothing is overwritten, so a stopped
+job leaves the earlier state readable and a frame that was opened before a write keeps its rows.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,21 +11,22 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup, union_all
 from ledgerwatch.sources import files
-from ledgerwatch.sources.scratch import snapshot
-
-TARGET_FILE_BYTES = 128 << 20
+from ledgerwatch.sources.packing import MERGED, TARGET_FILE_BYTES, Layout, file_key, plan_packs
 
 _WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "ignoreNullFields": "false",
 }
+_FILE_KEY = "substring_index(_metadata.file_path, '/', -2)"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,6 +62,19 @@ def _version(folder: str) -> int:
     return int(re.search(r"\bversion=(\d+)", folder).group(1))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A version whose rows are written, but which no reader sees yet."""
+
+    spark: SparkSession
+    folder: str
+    row_count: int
+
+    def publish(self) -> int:
+        files.write_text(self.spark, f"{self.folder}/_SUCCESS", "")
+        return self.row_count
+
+
 @dataclass(frozen=True)
 class _Folder:
     """Where a table lies and what it holds. `schema` includes the `partition_by` columns."""
@@ -72,8 +87,9 @@ class _Folder:
 
     def _complete(self, pattern: str) -> list[str]:
         """The finished writes that match a pattern, oldest version first."""
-        markers = files.find(self.spark, self.path, f"{pattern}/_SUCCESS")
-        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
+        markers = files.find(self.spark, self.path, f"{pattern}/_{{SUCCESS,WITHDRAWN}}")
+        withdrawn = {dirname(marker) for marker in markers if marker.endswith("_WITHDRAWN")}
+        return sorted(set(map(dirname, markers)) - withdrawn, key=lambda f: (_version(f), f))
 
     def _load(self, folders: Sequence[str], schema: str) -> DataFrame:
         if not folders:
@@ -96,14 +112,23 @@ class Table(_Folder):
 
     def write(self, rows: DataFrame, note: str | None = None) -> int:
         """Write the next version, with a note that counts only if it does, and count its rows."""
+        return self.draft(rows, note).publish()
+
+    def draft(self, rows: DataFrame, note: str | None = None) -> Draft:
+        """Write the next version without showing it, so that several tables can appear in order."""
         started = files.find(self.spark, self.path, "version=*")
         folder = f"{self.path}/version={1 + max(map(_version, started), default=0)}"
         if note is not None:
             files.write_text(self.spark, f"{folder}.txt", note)
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS row_count")).write
-        writer.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).save(folder, self.format)
-        return written.get["row_count"]
+        self._save(writer.options(**_WRITE_OPTIONS).format(self.format), folder)
+        return Draft(self.spark, folder, written.get["row_count"])
+
+    def withdraw(self) -> None:
+        """Hide all finished writes, as if there had been none. Their files stay."""
+        for version in self._complete("version=*"):
+            files.write_text(self.spark, f"{self.path}/{version}/_WITHDRAWN", "")
 
     def note(self) -> str:
         """The note of the last finished write; empty before the first."""
@@ -114,6 +139,9 @@ class Table(_Folder):
         """The rows of the last finished write; none before the first."""
         return self._load(self._complete("version=*")[-1:], self.schema)
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.partitionBy(*self.partition_by).save(folder)
+
 
 class DatedTable(Table):
     """A table split by one period column, in which a write replaces only the periods it holds."""
@@ -131,10 +159,7 @@ class DatedTable(Table):
 
 
 class RunTable(_Folder):
-    """A table that grows by one part per run.
-
-    A run that is repeated replaces its own part, until `compact` has merged that part.
-    """
+    """A table that grows by one part per run. A run that is repeated replaces its own part."""
 
     def part(self, run_id: str | int) -> Table:
         """Where a run writes its rows."""
@@ -143,9 +168,17 @@ class RunTable(_Folder):
         path = f"{self.path}/run={quote(str(run_id), safe='')}"
         return Table(self.spark, path, self.schema, self.partition_by, self.format)
 
+    def parts(self) -> dict[str, str]:
+        """The folder of each run's last finished write."""
+        return {_run(folder): folder for folder in self._complete("run=*/version=*")}
+
     def runs(self) -> set[str]:
         """The ids of the runs that have finished their part."""
-        return self._parts().keys() | self._merged_runs()
+        return set(self.parts())
+
+    def started_runs(self) -> set[str]:
+        """The ids of the runs that ever began a part, even if it is unfinished or withdrawn."""
+        return set(map(_run, files.find(self.spark, self.path, "run=*")))
 
     def read(self, without_run: str | int | None = None) -> DataFrame:
         """The rows of all runs, or of all but one."""
@@ -154,61 +187,97 @@ class RunTable(_Folder):
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run."""
-        if run_id not in self._merged_runs():
-            return self.part(run_id).read()
-        return self._merged().read().where(F.col("run") == run_id).drop("run")
+        return self.read_parts([p for run, p in self.parts().items() if run == run_id]).drop("run")
 
     def read_with_run(self, without_runs: Collection[str] = ()) -> DataFrame:
         """The rows of all other runs, each with the id of its `run` as text."""
-        merged_runs, left_out = self._merged_runs(), set(without_runs)
-        rows = self._read_parts(self._parts(merged_runs | left_out))
-        if merged_runs <= left_out:
-            return rows
-        merged = self._merged().read().where(~F.col("run").isin(sorted(merged_runs & left_out)))
-        return rows.unionByName(merged)
+        return self.read_parts([p for run, p in self.parts().items() if run not in without_runs])
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some of the `parts` with their `run`, wherever compaction has put them."""
+        layout, parts = self._layout(), set(parts)
+        new, taken_in = sorted(parts - set(layout.parts)), parts & set(layout.parts)
+        scans = []
+        if kept := [folder for folder in layout.folders if _part(folder) in taken_in]:
+            scans.append(self._scan_parts(kept))
+        if taken_in and layout.merged_folders:
+            merged = self._scan_merged(layout.merged_folders)
+            is_all = len(taken_in) == len(layout.parts)
+            scans.append(merged if is_all else merged.where(F.col("part").isin(sorted(taken_in))))
+        if layout.replaced:
+            # Spark applies this while it lists the files, and opens none of those.
+            is_replaced = F.expr(_FILE_KEY).isin(sorted(map(file_key, layout.replaced)))
+            scans = [scan.where(~is_replaced) for scan in scans]
+        return union_all([self._scan_parts(new), *(scan.drop("part") for scan in scans)])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, without_run: int | None = None) -> int:
-        """Merge the new parts of a table that is split by period, and count the rows rewritten.
+        """Merge the small files of a table that is split by period, and count the rows rewritten.
 
-        Only the periods that those parts touch are rewritten, into files of about the target
-        size. Readers switch to the new files all at once; the old ones are left where they are.
+        Only periods with new files are looked at, and a file is rewritten only if it fits the
+        target size together with others. Readers switch to the new files all at once; the old
+        ones are left where they are.
         """
-        merged, merged_runs = self._merged(), self._merged_runs()
-        parts = self._parts({*merged_runs, *([] if without_run is None else [str(without_run)])})
-        if not parts:
+        (period,) = self.partition_by
+        left_out = None if without_run is None else str(without_run)
+        parts = [part for run, part in self.parts().items() if run != left_out]
+        before = self._layout()
+        if set(parts) <= set(before.parts) and (not parts or target_bytes <= before.target_bytes):
             return 0
-        rows = self._read_parts(parts)
-        if rows.inputFiles():
-            rows = _in_fewer_files(rows, merged.read(), self.partition_by[0], target_bytes)
-        return merged.write(rows, note="\n".join(map(quote, sorted(merged_runs | parts.keys()))))
+        packs, after = plan_packs(self.spark, self.path, period, parts, before, target_bytes)
+        merged = self._merged()
+        rows = self._packed(packs, parts) if packs else empty_table(self.spark, merged.schema)
+        return merged.write(rows, note=after.as_note())
 
-    def _parts(self, without_runs: Collection[str] = ()) -> dict[str, str]:
-        """The folder of each run's last finished write."""
-        latest = {
-            unquote(folder.split("/")[0].removeprefix("run=")): folder
-            for folder in self._complete("run=*/version=*")
-        }
-        return {run: folder for run, folder in latest.items() if run not in without_runs}
-
-    def _read_parts(self, parts: dict[str, str]) -> DataFrame:
-        rows = self._load(list(parts.values()), f"{self.schema}, run string")
-        return rows.selectExpr("* EXCEPT (run)", "run")
-
-    def _merged(self) -> DatedTable:
-        schema = f"run string, {self.schema}"
-        return DatedTable(self.spark, f"{self.path}/merged", schema, self.partition_by, self.format)
-
-    def _merged_runs(self) -> set[str]:
-        return set(map(unquote, self._merged().note().split())) if self.partition_by else set()
-
-
-def _in_fewer_files(new: DataFrame, old: DataFrame, period: str, target_bytes: int) -> DataFrame:
-    """The new rows and the old ones of their periods, laid out for fewer files than they fill."""
-    scans = [new]
-    if old.inputFiles():
-        scans.append(old.where(in_periods_of(new, period)))
-    details = [period, "_metadata.file_path", "_metadata.file_size"]
-    listing = union_all(scan.select(details) for scan in scans)
-    wanted = f"greatest(1, least(count(*) - 1, ceil(sum(file_size) / {target_bytes}))) AS files"
-    file_counts = snapshot(listing.distinct().groupBy(period).agg(F.expr(wanted)))
-    return in_files(union_all(scans), period, file_counts)
+    def unused_files(self) -> list[str]:
+        """The data files that no new reader opens, for a retention rule to remove.
+
+        The files of a write that is still going on are among them.
+        """
+        layout, parts = self._layout(), set(self.parts().values())
+        current = {*layout.merged_folders, *(f for f in layout.folders if _part(f) in parts)}
+        whole, replaced = parts - set(layout.parts), set(layout.replaced)
+        pattern = f"*/version=*/{'*/' * len(self.partition_by)}part-*"
+        return [
+            f"{self.path}/{file}"
+            for file in files.find(self.spark, self.path, pattern)
+            if file in replaced or not (dirname(file) in current or _part(file) in whole)
+        ]
+
+    def _packed(self, packs: Sequence[Sequence[str]], parts: Sequence[str]) -> DataFrame:
+        """The rows of the packs' files that belong to current parts, in one partition per pack."""
+        numbers = {file: number for number, pack in enumerate(packs) for file in pack}
+        merged = {file for file in numbers if file.startswith(f"{MERGED}/")}
+        sources = [(self._scan_parts, numbers.keys() - merged), (self._scan_merged, merged)]
+        scans = [scan(sorted(names)) for scan, names in sources if names]
+        rows = union_all(scan.withColumn("_file", F.expr(_FILE_KEY)) for scan in scans)
+        listing = [dict(_file=file_key(f), _pack=n, _part=_part(f)) for f, n in numbers.items()]
+        schema = "_file string, _pack int, _part string"
+        plan = self.spark.createDataFrame(pa.Table.from_pylist(listing), schema)
+        # One short row per file to merge, which is less than Spark holds to scan them.
+        rows = rows.join(F.broadcast(plan), "_file")
+        rows = rows.withColumn("part", F.expr("coalesce(part, _part)" if merged else "_part"))
+        packed = rows.where(F.col("part").isin(parts)).repartitionById(len(packs), "_pack")
+        return packed.drop(*plan.columns)
+
+    def _scan_parts(self, paths: Sequence[str]) -> DataFrame:
+        return self._load(paths, f"{self.schema}, run string").selectExpr("* EXCEPT (run)", "run")
+
+    def _scan_merged(self, paths: Sequence[str]) -> DataFrame:
+        merged = self._merged()
+        return merged._load([path.removeprefix(f"{MERGED}/") for path in paths], merged.schema)
+
+    def _merged(self) -> Table:
+        schema = f"run string, part string, {self.schema}"
+        return Table(self.spark, f"{self.path}/{MERGED}", schema, self.partition_by, self.format)
+
+    def _layout(self) -> Layout:
+        folder = self._merged().last_folder() if self.partition_by else None
+        return Layout.read(self.spark, folder) if folder else Layout()
+
+
+def _run(path: str) -> str:
+    return unquote(path.split("/")[0].removeprefix("run="))
+
+
+def _part(path: str) -> str:
+    return "/".join(path.split("/")[:2])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from ledgerwatch.operators.joins import stack_tables
 from ledgerwatch.schema import STORED, TRANSACTIONS, Tables, TableSpec
 from ledgerwatch.session import run_each
 from ledgerwatch.sources import files
-from ledgerwatch.sources.datasets import LazyTables, session_of
-from ledgerwatch.sources.tables import TARGET_FILE_BYTES, RunTable, Table, empty_table
+from ledgerwatch.sources.datasets import session_of
+from ledgerwatch.sources.facts import SearchableTables
+from ledgerwatch.sources.key_table import KeyTable
+from ledgerwatch.sources.packing import TARGET_FILE_BYTES
+from ledgerwatch.sources.tables import Draft, RunTable, Table, empty_table
 
 MONTH = "txn_month"
 """Growing tables are split by month: late rows would scatter every run over many small dates."""
@@ -21,7 +25,10 @@ MONTH = "txn_month"
 TIMES = {"transactions": "ts", "auth_logs": "ts", "alerts": "created_at"}
 """The tables that grow with time, and the column that gives a row its month."""
 
-_FIRST_RUN = "initial-state"
+FIRST_RUN = "initial-state"
+"""The run that holds the history which a warehouse was started from."""
+
+_NAMED_SETTING = "spark.ledgerwatch.namedWarehouse"
 _TALLY_SCHEMA = "table_name string, run string, row_count bigint, highest_id bigint"
 
 
@@ -42,22 +49,27 @@ class Warehouse:
         """
         warehouse = cls(session_of(history), path)
         parts = files.find(warehouse.spark, path, "*/{run=*,merged}")
-        if not all(part.endswith(f"/run={_FIRST_RUN}") for part in parts):
+        if not all(part.endswith(f"/run={FIRST_RUN}") for part in parts):
             raise FileExistsError(f"The warehouse at {path} already has runs")
-        run_each(
-            warehouse.spark,
-            lambda spec: warehouse.append(spec, history[spec.name], _FIRST_RUN),
-            [spec for spec in STORED if spec.name in history],
-        )
+        warehouse.append_all(history, FIRST_RUN)
         return warehouse
 
     def create_tables(self) -> None:
         """Write the tables that are absent, without rows."""
-        for spec in STORED:
-            if not files.exists(self.spark, self.table(spec).path):
-                self.append(spec, empty_table(self.spark, spec.stored_schema), _FIRST_RUN)
+        absent = [spec for spec in STORED if not files.exists(self.spark, self.table(spec).path)]
+        self._write({s.name: empty_table(self.spark, s.stored_schema) for s in absent}, FIRST_RUN)
+
+    def name_tables(self) -> None:
+        """Let this session's SQL read the tables as `Customer`, `Transaction` and so on.
+
+        The names are views of the warehouse's own files. They follow every load, compaction and
+        withdrawal that this session makes; call this again to catch up with those of others.
+        """
+        self.create_tables()
+        self.spark.conf.set(_NAMED_SETTING, files.uri(self.spark, self.path))
+        self._renew_names(STORED)
 
-    def read(self, without_run: str | None = None) -> Tables:
+    def read(self, without_run: str | None = None) -> SearchableTables:
         """All six tables, each as it is when first used, optionally without one run's rows.
 
         Transactions keep their month, so that a job can skip the others.
@@ -67,7 +79,7 @@ class Warehouse:
             rows = self.table(spec).read(without_run).drop("seq")
             return rows if spec is TRANSACTIONS else rows.drop(MONTH)
 
-        return LazyTables(STORED, read_table)
+        return SearchableTables(read_table, lambda wanted: self.keys().find(wanted, without_run))
 
     def appended_by(self, run_id: str) -> dict[str, DataFrame]:
         """The tables that a run has finished appending: its rows, with their arrival order."""
@@ -80,31 +92,39 @@ class Warehouse:
 
     def append(self, spec: TableSpec, rows: DataFrame, run_id: str) -> int:
         """Add a run's rows to a table, all of them or none, and return their number."""
-        stored = stored_form(spec, rows)
-        laid_out = stored.hint("rebalance", MONTH) if spec.name in TIMES else stored
-        return self.table(spec).part(run_id).write(laid_out)
+        return self.append_all({spec.name: rows}, run_id)[spec.name]
+
+    def append_all(self, tables: Tables, run_id: str) -> dict[str, int]:
+        """Add a run's rows to several tables and to the key table, and count them.
+
+        The tables are written at the same time and appear parents first, so references resolve
+        wherever a load stops.
+        """
+        counts = self._write(tables, run_id)
+        self.keys().keep_up()
+        return counts
+
+    def withdraw(self, run_id: str) -> None:
+        """Hide a run's rows, children first. What was loaded against them is not looked at."""
+        for spec in reversed(STORED):
+            self.table(spec).part(run_id).withdraw()
+            self._renew_names([spec])
+
+    def keys(self) -> KeyTable:
+        """What checks and rules need of the tables, laid out so that a batch can look it up."""
+        return KeyTable(self.spark, f"{self.path}/keys", {s.name: self.table(s) for s in STORED})
 
     def tallies(self) -> DataFrame:
         """The `row_count` and `highest_id` of each `table_name` and `run` that has rows.
 
-        Only the runs that are new since `keep_tallies` are read for them.
+        Only the parts that are new since `keep_tallies` are read for them.
         """
-        kept = self._kept_tallies()
-        counted = json.loads(kept.note() or "{}")
-        new = {
-            spec.name: self.table(spec)
-            .read_with_run(without_runs=counted.get(spec.name, []))
-            .selectExpr("run", f"{spec.id} AS id")
-            for spec in STORED
-        }
-        figures = [F.count("*").alias("row_count"), F.max("id").alias("highest_id")]
-        return kept.read().unionByName(stack_tables(new).groupBy("table_name", "run").agg(*figures))
+        return self._tallies_of(self._parts())
 
     def keep_tallies(self) -> DataFrame:
         """Save the tallies of all runs so far, and return them."""
-        kept = self._kept_tallies()
-        runs = {spec.name: sorted(self.table(spec).runs()) for spec in STORED}
-        kept.write(self.tallies().hint("rebalance"), note=json.dumps(runs))
+        kept, parts = self._kept_tallies(), self._parts()
+        kept.write(self._tallies_of(parts).coalesce(1), note=json.dumps(parts))
         return kept.read()
 
     def highest_alert_ids(self) -> DataFrame:
@@ -115,8 +135,14 @@ class Warehouse:
         """Merge the small files of the growing tables by month, and count the rows rewritten."""
         specs = [spec for spec in STORED if spec.name in TIMES]
         counts = run_each(self.spark, lambda spec: self.table(spec).compact(target_bytes), specs)
+        self._renew_names(specs)
         return {spec.name: count for spec, count in zip(specs, counts)}
 
+    def unused_files(self) -> list[str]:
+        """The data files that were merged, superseded or withdrawn; ask while no job is writing."""
+        tables = [*map(self.table, STORED), self.keys()]
+        return [file for table in tables for file in table.unused_files()]
+
     def table(self, spec: TableSpec) -> RunTable:
         """The parts of one table, which hold rows in their `stored_form`."""
         path, schema = f"{self.path}/{spec.name}", f"seq bigint, {spec.stored_schema}"
@@ -124,6 +150,43 @@ class Warehouse:
             return RunTable(self.spark, path, f"{schema}, {MONTH} date", [MONTH])
         return RunTable(self.spark, path, schema)
 
+    def _write(self, tables: Tables, run_id: str) -> dict[str, int]:
+        def draft(spec: TableSpec) -> Draft:
+            stored = stored_form(spec, tables[spec.name])
+            laid_out = stored.hint("rebalance", MONTH) if spec.name in TIMES else stored
+            return self.table(spec).part(run_id).draft(laid_out)
+
+        specs = [spec for spec in STORED if spec.name in tables]
+        drafts = run_each(self.spark, draft, specs)
+        counts = {spec.name: written.publish() for spec, written in zip(specs, drafts)}
+        self._renew_names(specs)
+        return counts
+
+    def _renew_names(self, specs: Iterable[TableSpec]) -> None:
+        named = self.spark.conf.get(_NAMED_SETTING, None)
+        if named and named == files.uri(self.spark, self.path):
+            for spec in specs:
+                columns = [F.col(field.name).alias(field.title) for field in spec.fields]
+                self.table(spec).read().select(columns).createOrReplaceTempView(spec.title)
+
+    def _parts(self) -> dict[str, dict[str, str]]:
+        return {spec.name: self.table(spec).parts() for spec in STORED}
+
+    def _tallies_of(self, parts: dict[str, dict[str, str]]) -> DataFrame:
+        kept = self._kept_tallies()
+        counted, tallies, new = json.loads(kept.note() or "{}"), kept.read(), {}
+        for spec in STORED:
+            before, now = counted.get(spec.name, {}).items(), parts[spec.name].items()
+            if gone := [run for run, _ in before - now]:
+                tallies = tallies.where((tallies.table_name != spec.name) | ~tallies.run.isin(gone))
+            if added := [part for _, part in now - before]:
+                rows = self.table(spec).read_parts(added)
+                new[spec.name] = rows.selectExpr("run", f"{spec.id} AS id")
+        if not new:
+            return tallies
+        figures = [F.count("*").alias("row_count"), F.max("id").alias("highest_id")]
+        return tallies.unionByName(stack_tables(new).groupBy("table_name", "run").agg(*figures))
+
     def _kept_tallies(self) -> Table:
         return Table(self.spark, f"{self.path}/tallies", _TALLY_SCHEMA)
 

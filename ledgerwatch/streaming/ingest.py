@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import union_all
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.plans.daily import reports_of, run_daily
+from ledgerwatch.plans.withdrawal import delivery_of, withdraw_delivery, withdrawn_deliveries
 from ledgerwatch.quality.quarantine import QUARANTINE_SCHEMA, quarantine_rows
 from ledgerwatch.quality.validation import judge_table
 from ledgerwatch.risk.rules import Policy
@@ -128,10 +131,20 @@ class DailyDeliveries:
         drain(self.announcements.stream(), self.take, f"{self._path}/checkpoint")
 
     def take(self, announced: DataFrame, number: int) -> None:
+        withdrawn = withdrawn_deliveries(self.warehouse)
+        # A withdrawal that was stopped has left runs out of the history, so it is finished first.
+        for run_date in withdrawn:
+            self.withdraw(run_date)
         staged = read_staged(self.warehouse.spark, self._path)
         for (run_date,) in sorted(announced.distinct().collect()):
-            batch = {name: staged[name].where(F.col("run_date") == run_date) for name in staged}
-            run_daily(batch, self.warehouse, run_date.isoformat(), self._policy)
+            if run_date not in withdrawn:
+                batch = delivery_of(staged, run_date)
+                run_daily(batch, self.warehouse, run_date.isoformat(), self._policy)
+
+    def withdraw(self, run_date: date) -> None:
+        """Take a delivery back and restate the later ones. Announcing it again loads nothing."""
+        staged = read_staged(self.warehouse.spark, self._path)
+        withdraw_delivery(staged, self.warehouse, run_date, self._policy)
 
     def report(self) -> DataFrame:
         """The reports of all deliveries so far, by `run_date`."""

@@ -17,8 +17,13 @@ from ledgerwatch.operators.joins import union_all
 from ledgerwatch.operators.running import latest_before
 from ledgerwatch.operators.sieve import Sieve, sieve_key
 from ledgerwatch.sources.scratch import snapshot
-from ledgerwatch.sources.tables import RunTable, Table, in_periods_of
-from ledgerwatch.streaming.feeds import drain, drain_changes, write_parts
+from ledgerwatch.sources.tables import DatedTable, RunTable, Table, in_periods_of
+from ledgerwatch.streaming.feeds import PORTIONS_PER_COMPACTION, drain, drain_changes, write_parts
+
+_RESULT_SCHEMA = (
+    "seq bigint, transaction_id bigint, device_id bigint, has_login boolean,"
+    " last_login_at timestamp_ntz, week date"
+)
 
 
 class LiveTimeline:
@@ -73,13 +78,15 @@ class RecentLogins:
     A stream-stream outer join could only answer "no" by dropping late logins. Here a portion
     appends an answer for each of its transactions, and a correction for each earlier one that
     its logins reach. Earlier rows are looked for only in the weeks concerned, and shuffled only
-    if they share a device and a span of time with a new row.
+    if they share a device and a span of time with a new row. Now and then both are folded into
+    `table`, which has one row per transaction.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(minutes=15)):
         login = "device_id bigint, ts timestamp_ntz, week date"
         answer = f"seq bigint, transaction_id bigint, last_login_at timestamp_ntz, {login}"
-        self.answers = RunTable(spark, f"{path}/transactions", answer, ["week"])
+        self.table = DatedTable(spark, f"{path}/transactions", _RESULT_SCHEMA, ["week"])
+        self.answers = RunTable(spark, f"{path}/answers", answer, ["week"])
         self.corrections = RunTable(spark, f"{path}/corrections", answer, ["week"])
         self._logins = RunTable(spark, f"{path}/logins", login, ["week"])
         self._checkpoint, self._within = f"{path}/checkpoint", within
@@ -91,11 +98,15 @@ class RecentLogins:
 
     def read(self) -> DataFrame:
         """One row per transaction, with `has_login` and `last_login_at` as they stand."""
-        rows = self.answers.read().unionByName(self.corrections.read())
-        last_login = F.max("last_login_at")
-        return rows.groupBy("seq", "transaction_id", "device_id").agg(
-            last_login.isNotNull().alias("has_login"), last_login.alias("last_login_at")
-        )
+        new, _ = self._unsettled()
+        return (_folded(self.table.read(), new) if new else self.table.read()).drop("week")
+
+    def settle(self) -> None:
+        """Bring `table` up to date. Only the weeks with new answers or corrections are written."""
+        new, portions = self._unsettled()
+        if new:
+            rows = _folded(self.table.read().where(in_periods_of(new, "week")), new)
+            self.table.write(rows.hint("rebalance", "week"), note=" ".join(sorted(portions)))
 
     def take(self, events: DataFrame, number: int) -> None:
         """Take transactions, which have a `seq`, and successful logins, which have none."""
@@ -111,6 +122,15 @@ class RecentLogins:
         write_parts(
             number, (self.answers, answers), (self.corrections, corrections), (self._logins, logins)
         )
+        if number and number % PORTIONS_PER_COMPACTION == 0:
+            self.settle()
+
+    def _unsettled(self) -> tuple[DataFrame | None, set[str]]:
+        """The rows of the portions that `table` lacks, if any, and the numbers of all portions."""
+        portions = self.answers.runs() & self.corrections.runs()
+        new = portions.difference(self.table.note().split())
+        logs = [log.read_with_run(log.runs() - new) for log in (self.answers, self.corrections)]
+        return union_all(logs) if new else None, portions
 
     def _earlier_rows_near(self, events: DataFrame, number: int) -> list[DataFrame]:
         within, span = F.lit(self._within), max(1, math.ceil(self._within.total_seconds()))
@@ -132,6 +152,14 @@ class RecentLogins:
         return matched.withColumn("last_login_at", last_login).drop("latest")
 
 
+def _folded(*answers: DataFrame) -> DataFrame:
+    last_login = F.max("last_login_at")
+    transactions = union_all(answers).groupBy("seq", "transaction_id", "device_id", "week")
+    return transactions.agg(
+        last_login.isNotNull().alias("has_login"), last_login.alias("last_login_at")
+    )
+
+
 def _week_of(time: Column) -> Column:
     return F.trunc(F.to_date(time), "week")
 

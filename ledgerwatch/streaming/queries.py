@@ -6,17 +6,22 @@ portion and started again from its checkpoint, as it would be on a schedule.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import union_all
-from ledgerwatch.plans.daily import quarantine_of, reprocess_orphans
-from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged
+from ledgerwatch.operators.joins import lookup, union_all
+from ledgerwatch.plans.daily import quarantine_of, reports_of, reprocess_orphans
+from ledgerwatch.plans.outcomes import changes, loaded_rows
+from ledgerwatch.sources.datasets import read_dataset, read_inbox, read_staged, read_stored
 from ledgerwatch.sources.scratch import scratch_path, snapshot
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.alerts import DailyLimitAlerts, TransactionAlerts
-from ledgerwatch.streaming.feeds import portions, replay
+from ledgerwatch.streaming.feeds import drain, portions, replay
+from ledgerwatch.streaming.inbox import InboxRuns
 from ledgerwatch.streaming.ingest import DailyDeliveries, FileIngest, UniqueTransactions
+from ledgerwatch.streaming.landing import arrivals, lay_out, with_paths
 from ledgerwatch.streaming.monitors import HourlySuccessRates, LiveTimeline, RecentLogins
 
 
@@ -65,6 +70,7 @@ def stream_transaction_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = read_staged(spark, sf_dir)
     job = RecentLogins(spark, scratch_path(spark, "logins"))
     replay(job.run, batch["transactions"], batch["auth_logs"])
+    job.settle()
     return job.read()
 
 
@@ -86,6 +92,39 @@ def reprocess_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reprocess_orphans(quarantine_of(warehouse), warehouse, "orphans")
 
 
+def withdraw_delivery(spark: SparkSession, sf_dir: str, run_date: date | None = None) -> DataFrame:
+    """The staged rows that are loaded or alerted differently once a delivery is taken back.
+
+    Args:
+        run_date: The delivery to withdraw after the last one. By default the second, or the only.
+    """
+    job = _delivered_day_by_day(spark, sf_dir)
+    before = loaded_rows(job.warehouse)
+    if runs := sorted(reports_of(job.warehouse).runs()):
+        job.withdraw(run_date or date.fromisoformat(runs[:2][-1]))
+    changed = changes(before, loaded_rows(job.warehouse))
+    return changed.selectExpr("table_name", "seq", "date(run) AS run_date", *changed.columns[3:])
+
+
+def stream_inbox_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each object of the delivered JSON folders, taken in one batch per day."""
+    delivered, inbox = with_paths(read_inbox(spark, sf_dir)), scratch_path(spark, "inbox")
+    warehouse = Warehouse.from_history(read_stored(spark, sf_dir), scratch_path(spark, "warehouse"))
+    job, landed = InboxRuns(inbox, warehouse), scratch_path(spark, "landed")
+
+    def land_and_run(arriving: DataFrame) -> None:
+        drain(arriving, lambda portion, number: lay_out(portion, inbox), landed)
+        job.run()
+
+    moment = F.expr("bigint(landed_at - TIMESTAMP_NTZ '1970-01-01')")
+    timeline = snapshot(arrivals(delivered).withColumn("moment", moment))
+    replay(land_and_run, timeline, order="moment", count=2)
+    origins = delivered.select("path", "file_id", "folder_id")
+    objects = lookup(job.objects(), origins, ["path"], "inner")
+    leading = ["file_id", "position", "folder_id"]
+    return objects.select(*leading, *objects.drop("path", "folder", *leading).columns)
+
+
 def _delivered_day_by_day(spark: SparkSession, folder: str) -> DailyDeliveries:
     batch, history = read_dataset(spark, folder)
     warehouse = Warehouse.from_history(history, scratch_path(spark, "warehouse"))

@@ -98,6 +98,20 @@ def _alerts(clean, history):
             yield txn["transaction_id"], owner(txn), description
 
 
+def alert_types(alerts):
+    """The types of a run's alerts, sorted and joined, by transaction id."""
+    rules = {
+        "Daily": "DAILY_LIMIT_NO_STRONG_AUTH",
+        "Transaction from": "UNVERIFIED_DEVICE",
+        "Transaction": "HIGH_VALUE_NO_STRONG_AUTH",
+    }
+    types = {}
+    for transaction_id, _, description in alerts:
+        rule = rules[next(filter(description.startswith, rules))]
+        types.setdefault(transaction_id, []).append(rule)
+    return {transaction_id: ",".join(sorted(own)) for transaction_id, own in types.items()}
+
+
 class Number(str):
     """A JSON number as it is written."""
 
@@ -127,6 +141,14 @@ def folder_batches(inbox, text_as_written=False):
     return batches
 
 
+def staged_row(spec, item):
+    """An object with strictly typed keys, and whether each of its other values `fits`."""
+    row = {f.name: _typed(f, item.get(f.delivered), f not in spec.keys) for f in spec.fields}
+    others = [field for field in spec.fields if field not in spec.keys]
+    is_lost = any(item.get(f.delivered) is not None and row[f.name] is None for f in others)
+    return {**row, "fits": not is_lost and fits(spec, {**row, "national_id": None})}
+
+
 def _typed(field, value, text_as_written):
     is_text, is_number = type(value) is str, type(value) is Number
     if field.kind is Kind.FLAG:

@@ -1,14 +1,17 @@
 """One Spark session and the datasets for all tests."""
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerwatch.session import TASK_ROWS_SETTING, build_session
-from tests.odd_rows import odd_tables
+from ledgerwatch.session import TASK_ROWS_SETTING, build_session, own_session
+from ledgerwatch.sources.database import Database
+from ledgerwatch.sources.key_table import MIN_BYTES_SETTING
+from tests.odd_rows import odd_tables, over_three_days
 from tests.support import plan_of, recorded_writes, recording, write_dataset
 
 
@@ -56,6 +59,11 @@ def odd_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def three_days_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("days"), over_three_days(odd_tables(1), seed=1))
+
+
 @pytest.fixture(scope="session")
 def tiny_tasks(spark):
     """A session in which 25 rows fill a task, so that small inputs take the paths of large ones."""
@@ -64,6 +72,18 @@ def tiny_tasks(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def indexed(spark):
+    """A session in which even the smallest load goes into the warehouse's key table."""
+    return own_session(spark, {MIN_BYTES_SETTING: "0"})
+
+
+@pytest.fixture
+def database(spark):
+    """An empty database inside this process."""
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session", autouse=True)
 def outcomes(request):
     """The future rows and plans of each selected `case`: a session, a dataset and a query.
@@ -73,7 +93,8 @@ def outcomes(request):
 
     def run(spark, folder, query):
         with recorded_writes() as plans:
-            result = query(spark, folder)
+            # Cases run side by side, and some give names to tables.
+            result = query(own_session(spark, {}), folder)
         return result.toArrow(), "\n".join([*plans, plan_of(result)])
 
     patch = pytest.MonkeyPatch()

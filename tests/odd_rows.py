@@ -56,6 +56,23 @@ def odd_tables(seed):
     return tables
 
 
+def over_three_days(tables, seed):
+    """The same tables with their rows and files dealt to three days, and some files sent twice."""
+    chance, dealt = random.Random(seed), dict(tables)
+    for name in (f"staged_{spec.name}" for spec in DELIVERED):
+        dealt[name] = [r | {"run_date": date(2025, 3, chance.randint(8, 10))} for r in tables[name]]
+    again = [(-1 - f[0], chance.choice([f[1], 41]), *f[2:]) for f in tables["inbox_files"]]
+    dealt["inbox_files"] = [
+        (number, folder, name, datetime(2025, 3, 8, 23, 50) + _delay(chance, folder), text)
+        for number, folder, name, _, text in tables["inbox_files"] + chance.sample(again, 50)
+    ]
+    return dealt
+
+
+def _delay(chance, folder):
+    return timedelta(days=folder % 2, minutes=chance.choice([0] * 9 + [5, 160]))
+
+
 def _row(chance, spec, fits, null_share=0.04):
     row = {}
     for field in spec.fields:

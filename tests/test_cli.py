@@ -12,7 +12,7 @@ def run(command):
     assert main(command.split()) == 0
 
 
-def test_single_stages_and_a_database_copy_end_where_the_daily_job_does(spark, tmp_path):
+def test_single_stages_and_a_database_copy_end_where_the_daily_job_does(spark, tmp_path, capsys):
     delivery, checked, audited = tmp_path / "delivery", tmp_path / "checked", tmp_path / "audited"
     whole, stepwise, copied = tmp_path / "whole", tmp_path / "stepwise", tmp_path / "copied"
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
@@ -32,6 +32,10 @@ def test_single_stages_and_a_database_copy_end_where_the_daily_job_does(spark, t
         assert expected
         assert rows_of(Warehouse(spark, str(copied)).read()[spec.name], *columns) == expected
 
+    query = "SELECT DISTINCT AlertLevel FROM RiskAlerts JOIN Transaction USING (TransactionID)"
+    assert main(["sql", "--warehouse", str(whole), "--query", query]) == 0
+    assert "|HIGH" in capsys.readouterr().out
+
 
 def test_a_missing_batch_or_warehouse_fails_the_command(spark, tmp_path):
     assert main(f"dashboard --warehouse {tmp_path}/typo --output {tmp_path}/out".split()) == 1

@@ -25,12 +25,12 @@ class AlwaysSieved(RelevantHistory):
 
 
 def test_a_stopped_daily_run_resumes_and_a_finished_one_is_not_repeated(
-    spark, odd_dir, tmp_path, monkeypatch
+    indexed, odd_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(daily, "RelevantHistory", AlwaysSieved)
     before, delivered = read_state(odd_dir, "stored"), read_state(odd_dir, "staged")
     loaded = brute_force.daily_run(delivered, before)
-    batch, history = read_dataset(spark, odd_dir)
+    batch, history = read_dataset(indexed, odd_dir)
     warehouse = Warehouse.from_history(history, str(tmp_path))
 
     daily.load_through("devices", batch, warehouse, "monday")

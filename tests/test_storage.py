@@ -1,16 +1,19 @@
 """Result tables, scratch space and SQL databases."""
 
-import uuid
 from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from ledgerwatch.plans.queries import load_sql_database
 from ledgerwatch.schema import CUSTOMERS, DEVICES, STORED
 from ledgerwatch.sources.database import Database
 from ledgerwatch.sources.datasets import read_stored
+from ledgerwatch.sources.packing import pack
 from ledgerwatch.sources.scratch import CHECKPOINT_SETTING, snapshot, temporary_scratch
 from ledgerwatch.sources.tables import DatedTable, RunTable, Table
 from tests.support import bag, files_in, frame, rows_of, stored
@@ -21,11 +24,6 @@ def path(tmp_path):
     return str(tmp_path / "odd [name] 100%")
 
 
-@pytest.fixture
-def database(spark):
-    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
-
-
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
@@ -85,6 +83,54 @@ def test_compaction_keeps_every_row_with_its_run_and_rewrites_only_new_periods(s
     assert ids(table.read(without_run="a b")) == [1, 2, 3, 4] and ids(table.read_run("late")) == [4]
 
 
+def test_a_small_load_never_has_a_full_file_rewritten(spark, path):
+    table = RunTable(spark, path, "id bigint, day date", ["day"])
+
+    def load(run, first, second):
+        columns = f"xxhash64('{run}', id) AS id", "DATE '2025-03-03' AS day"
+        two_files = spark.range(first + second).repartitionById(2, F.expr(f"int(id < {first})"))
+        table.part(run).write(two_files.selectExpr(*columns))
+
+    load("large", 20_000, 10)
+    load("half", 7000, 7001)
+    assert table.compact(target_bytes=100_000) == 7010
+    load("small", 30, 40)
+    before = rows_of(table.read_with_run())
+    assert table.compact(target_bytes=50_000) == 70
+
+    for file in table.unused_files():
+        Path(file).write_text("made unreadable for the test")
+    assert len(table.unused_files()) == 4 and rows_of(table.read_with_run()) == before
+    assert table.compact(target_bytes=50_000) == 0
+    assert table.compact(target_bytes=1_000_000) == before.total()
+    assert rows_of(table.read_with_run()) == before and len(table.read().inputFiles()) == 1
+
+
+@given(st.dictionaries(st.text(), st.integers(1, 150)))
+def test_files_are_packed_whenever_two_fit_together_and_never_beyond_the_target(sizes):
+    packs = pack(sizes, target_bytes=100)
+
+    assert bool(packs) == (len(sizes) > 1 and sum(sorted(sizes.values())[:2]) <= 100)
+    assert all(len(members) > 1 and sum(map(sizes.get, members)) <= 100 for members in packs)
+    assert len(set().union(*packs)) == sum(map(len, packs))
+
+
+def test_a_merged_run_can_still_be_withdrawn_or_written_again(spark, path):
+    schema = "id bigint, day date"
+    table = RunTable(spark, path, schema, ["day"])
+    for run in (1, 2, 3):
+        table.part(run).write(frame(spark, [(run, None)], schema))
+    table.compact()
+
+    table.part(1).withdraw()
+    table.part(2).write(frame(spark, [(20, None)], schema))
+
+    assert ids(table.read()) == [3, 20] and table.runs() == {"2", "3"}
+    assert table.compact() == 2 and ids(table.read()) == [3, 20]
+    table.part(1).write(frame(spark, [(10, None)], schema))
+    assert ids(table.read_run("1")) == [10]
+
+
 def test_snapshots_go_to_the_shared_folder_and_a_block_removes_only_its_own(spark):
     def file_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://"))
