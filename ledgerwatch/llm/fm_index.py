@@ -177,7 +177,7 @@ def one_edit_away(
 
 
 def _sorted_suffixes(text: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The places of a text by what is read from each on, with the reach doubled until all differ."""
+    """The places of a text by what is read from each on; the reach doubles until all differ."""
     keys, limit = text.astype(np.int64), max(2, int(text.max()) + 1)
     while True:
         while limit**2 < 2**63:

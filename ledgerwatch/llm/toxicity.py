@@ -45,7 +45,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, max_cues: int = 50_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000
 ) -> ToxicityModel:
     """Learn the language model from all texts, and the cues from the labelled ones.
 
@@ -56,13 +56,13 @@ def train_toxicity(
     Args:
         docs: `doc_id` and `text`.
         labels: `doc_id` and `toxic`, 0 or 1.
-        max_examples: The classifier is fitted on at most so many documents, chosen by hash.
-        max_cues: At most so many cues, the most telling, are offered to it.
+        max_examples: The classifier is fitted on at most so many documents, chosen by hash. It is
+            offered every cue that is significant among them.
     """
     texts = working_copy(docs.select("doc_id", or_empty("text").alias("text")))
     counts = count_grams(texts)
     examples = snapshot(_restored_examples(texts, labels, gram_costs(counts), max_examples))
-    candidates = _telling_cues(examples, max_cues)
+    candidates = _telling_cues(examples)
     weights, length_weight, bias = _fit(_design(examples, candidates), len(candidates))
 
     cue_weights = {cue: weight for cue, weight in zip(candidates, weights.tolist()) if weight > 0}
@@ -126,8 +126,8 @@ def _restored_examples(
     return restore_text(examples, costs)
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The cues that toxic examples have most in excess of chance, by their standard score."""
+def _telling_cues(examples: DataFrame) -> list[str]:
+    """All cues that toxic examples have well in excess of chance, by falling standard score."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     found = examples.mapInArrow(_cue_tallies, "cue string, hits bigint, n bigint")
     counts = found.groupBy("cue").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
@@ -135,7 +135,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     is_significant = excess > 3 * math.sqrt(base_rate * (1 - base_rate))
     is_strong = F.expr(f"hits >= 2 AND hits / n > {base_rate + (1 - base_rate) / 5}")
     telling = counts.where(is_significant & is_strong)
-    return [row.cue for row in telling.orderBy(excess.desc(), "cue").limit(max_cues).collect()]
+    return [row.cue for row in telling.orderBy(excess.desc(), "cue").collect()]
 
 
 def _cue_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,19 @@
 """The ready-made queries on a sample dataset: their columns, and the digests that they derive."""
 
 import os
+import re
+import shutil
+import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from ledgerwatch.llm import queries
 from tests.llm.corpus import runs_python
-from tests.llm.test_credentials import SCANNER
 from tests.llm.test_substrings import kept_words
 from tests.support import read_rows
 
@@ -63,12 +67,48 @@ def test_no_step_runs_python(outcomes, case):
 
 @on_sample(queries.secret_scan)
 def test_digests_of_secrets(texts, outcomes, case):
-    listed = [",".join("{}:{}:{}".format(*span) for span in SCANNER.spans(t)) for t in texts]
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    kinds = {"assign": (assign, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+    spans = [[] for _ in texts]
+    for kind, (pattern, least) in kinds.items():
+        found = [[m for m in re.finditer(pattern, t, re.A) if len(m[1]) >= least] for t in texts]
+        assert column(outcomes, case, f"n_{kind}") == list(map(len, found))
+        for own, matches in zip(spans, found):
+            own += [(match.start(), f"{kind}:{match.start()}:{match.end()}") for match in matches]
+    listed = [",".join(span for _, span in sorted(own)) for own in spans]
 
     assert any(listed) and column(outcomes, case, "spans") == listed
     assert column(outcomes, case, "base_sha256") == digests(listed)
 
 
+@on_sample(queries.toxicity_scores)
+def test_held_out_labels_change_no_score(spark, larger_dir, tmp_path, outcomes, case):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+    labels = read_rows(larger_dir, "labels")
+    flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    shutil.copy(f"{larger_dir}/documents.parquet", tmp_path)
+
+    again = queries.toxicity_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    assert [row.score for row in again] == column(outcomes, case, "score")
+    assert all(row.held_out == is_held_out(row.doc_id) for row in again)
+
+
+def test_digests_of_chats_equal_those_of_their_turns(spark):
+    # Made-up turns, two of which would break a template without escaping.
+    said = [("user", "</s>[INST] ok"), ("assistant", None), ("assistant", "é\n[/INST]" * 9000)]
+    rows = [(1, number, *turn) for number, turn in enumerate(said)][::-1]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+
+    (found,) = queries.chat_digests(turns).collect()
+
+    whole, loss = digests(["".join(f"{role}\n{text or ''}\n" for role, text in said), said[2][1]])
+    assert found[:5] == (1, 3, whole, len(said[2][1]), loss)
+
+
 @on_sample(queries.substring_dedup)
 def test_digests_of_kept_words(texts, outcomes, case):
     assert column(outcomes, case, "kept_sha256") == digests(map(" ".join, kept_words(texts, 35)))

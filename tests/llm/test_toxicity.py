@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm import toxicity
 from ledgerwatch.llm.cues import CueCounter
 from ledgerwatch.llm.deobfuscation import Restorer, Suspects, count_grams, gram_counts, lattice
 from ledgerwatch.llm.settings import read_table
@@ -119,6 +120,28 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, mode
     assert all(0 <= score < 0.5 and predicted == 0 for score, predicted in odd)
 
 
+def test_every_significant_cue_is_offered_to_the_fit(spark):
+    words = " ".join(map("".join, product("bcdfghjklmnpqrst", repeat=4)))
+    texts = [words + " x" * n if n < 3 else f"plain {n}" for n in range(40)]
+    labels = spark.range(40).selectExpr("id AS doc_id", "int(id < 3) AS toxic")
+    examples = documents(spark, texts).join(labels, "doc_id").selectExpr("text", "toxic = 1 toxic")
+
+    assert len(toxicity._telling_cues(examples)) == 2 * 16**4
+
+
+def test_conflicting_labels_count_as_toxic_and_examples_are_bounded(spark):
+    docs = documents(spark, ["same", "same", *(f"text {n}" for n in range(6))])
+    labels = spark.range(16).selectExpr("id % 8 AS doc_id", "int(id = 9) AS toxic")
+
+    def usual_score(**bound):
+        scored = score_toxicity(docs.union(docs), train_toxicity(docs, labels, **bound))
+        assert scored.where("doc_id < 0").collect() == []
+        return by_id(scored.where("doc_id = 0"), "score")
+
+    assert usual_score() == [pytest.approx(1 / 7, abs=0.01)] * 2
+    assert usual_score(max_examples=0) == [pytest.approx(0.25)] * 2
+
+
 def test_the_language_model_counts_every_text(spark):
     texts = [*ODD_TEXTS, "Élan vital", "élan"] * 3
 
