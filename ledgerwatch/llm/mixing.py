@@ -18,10 +18,6 @@ from ledgerwatch.operators.running import running_totals
 from ledgerwatch.session import moved_to
 from ledgerwatch.sources.scratch import snapshot
 
-# With more sources than this, several share a colour of the splitting tree. Their blocks are
-# permuted together, so each source still gets a hypergeometric share of every shard.
-_COLOURS = 1024
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -93,7 +89,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     The plan depends only on the rows and the recipe, not on their order or partitions. A null
     source is a source like any other and a null text has size 0. Rows that agree in `doc_id`,
     `source` and `text` are taken together, like one document. A source without words gives
-    nothing, and an empty table gives an empty plan.
+    nothing, and an empty table gives an empty plan. A text of any length is taken whole or not
+    at all, so a very long one can leave its source further from the target.
 
     Args:
         docs: `doc_id`, `source` and `text`; other columns are ignored.
@@ -126,7 +123,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of `plan_mix`: one partition per shard, each shuffled on its own.
 
     A row appears once for each time that it is taken, with all its columns and with `shard` and
-    `epoch`, which replace input columns of the same name.
+    `epoch`, which replace input columns of the same name. An empty table stays empty.
     """
     plan = plan_mix(docs, recipe)
     keys = [*IDENTITY, "source"]
@@ -187,9 +184,7 @@ def _block_uses(blocks: DataFrame, recipe: Recipe) -> DataFrame:
     uses = summed.selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
     uses = uses.withColumn("wanted", F.expr("target - (epoch * source_size + end - words)"))
     in_quota = "wanted > 0 OR (epoch + 1) * source_size <= target"
-    return uses.where(in_quota).selectExpr(
-        "number", "block", "epoch", "wanted", f"pmod(number, {_COLOURS}) AS colour"
-    )
+    return uses.where(in_quota).selectExpr("number", "block", "epoch", "wanted", "number AS colour")
 
 
 def _draws(uses: DataFrame, shard_count: int, recipe: Recipe) -> DataFrame:

@@ -4,6 +4,9 @@ Shuffling all items and cutting them into equal shards would give each shard a m
 hypergeometric share of every quota. The tree draws just those shares, halving the range of shards
 at each level, and so never touches the items (Sanders et al., "Efficient parallel random
 sampling", 2018). All randomness is a hash of the seed and the place in the tree.
+
+The colours form a tree as well. The quotas of whole families of them are dealt first, and those of
+a family's members then into the room that the family got. So no draw is among many colours.
 """
 
 from __future__ import annotations
@@ -12,28 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.expressions import let, record, total
+from ledgerwatch.operators.joins import union_all
 
 _LEVELS_PER_SHUFFLE = 6
+_FAMILY_SIZE = 256
 
 
 def deal_quotas(quotas: DataFrame, shard_count: int, seed: int) -> DataFrame:
     """Give each shard a slice of every quota, so that shard sizes differ by at most one.
 
     Args:
-        quotas: A `colour` and its number of items `n`, for at most a few thousand colours.
+        quotas: Any number of rows of a `colour`, which is not negative, and its `n` items.
 
     Returns:
         `shard`, `colour`, `first` and `n`: the shard takes the colour's items `first` to just
         before `first + n`. A colour's slices are disjoint and cover 0 to just before its quota.
     """
-    whole = F.expr("struct(colour, 0L AS first, bigint(n) AS n)")
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("slices"))
-    nodes = nodes.selectExpr("0L AS low", f"{shard_count}L AS high", "slices")
-    for level in range(1, (shard_count - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed))).where("low < high")
-        if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("low")
-    return nodes.selectExpr("int(low) AS shard", "inline(slices)").where("n > 0")
+    items, highest = quotas.agg(F.sum("n"), F.max("colour")).first()
+    each, extra = divmod(items or 0, shard_count)
+    sizes = ["int(id) AS shard", "0L AS colour", f"{each}L + int(id < {extra}) AS n"]
+    dealt, spans = quotas.sparkSession.range(shard_count).selectExpr(sizes), [1]
+    while spans[0] * _FAMILY_SIZE <= (highest or 0):
+        spans.insert(0, spans[0] * _FAMILY_SIZE)
+    for span in spans:
+        members = quotas.groupBy(F.expr(f"colour div {span} AS colour")).agg(F.sum("n").alias("n"))
+        dealt = _deal_into(dealt, members, shard_count, seed + span)
+    return dealt
 
 
 def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Column) -> Column:
@@ -60,11 +67,32 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
     return F.aggregate(F.sequence(low, high), start, consider).best["count"]
 
 
+def _deal_into(rooms: DataFrame, quotas: DataFrame, shard_count: int, seed: int) -> DataFrame:
+    """Fill the `n` places that each family has in each shard from the quotas of its members."""
+    members = [f"colour div {_FAMILY_SIZE} AS family", "struct(colour, 0L AS first, n) AS slice"]
+    places = ["colour AS family", "struct(shard, n) AS room"]
+    nodes = union_all([quotas.selectExpr(members), rooms.selectExpr(places)]).groupBy("family")
+    nodes = nodes.agg(*(F.sort_array(F.collect_list(n)).alias(f"{n}s") for n in ("slice", "room")))
+    nodes = nodes.selectExpr("0L AS low", f"{shard_count}L AS high", "slices", "rooms")
+    for level in range(1, (shard_count - 1).bit_length() + 1):
+        nodes = nodes.select(F.inline(_children(seed))).where("array_size(slices) > 0")
+        if level % _LEVELS_PER_SHUFFLE == 0:
+            nodes = nodes.repartition("low")
+    return nodes.selectExpr("int(low) AS shard", "inline(slices)").where("n > 0")
+
+
 def _children(seed: int) -> Column:
     """The two halves of a node. The lower draws its share of one colour after the other."""
     low, high, slices = F.col("low"), F.col("high"), F.col("slices")
     middle = F.expr("(low + high) div 2")
 
+    def rooms(start: Column, stop: Column) -> Column:
+        return F.filter("rooms", lambda room: (room.shard >= start) & (room.shard < stop))
+
+    def node(start: Column, stop: Column, parts: Column) -> Column:
+        filled = F.filter(parts, lambda part: part.n > 0)
+        return record(low=start, high=stop, slices=filled, rooms=rooms(start, stop))
+
     def draw(state: Column, part: Column) -> Column:
         def noted(n: Column) -> Column:
             shares = F.array_append(state.shares, n)
@@ -78,12 +106,8 @@ def _children(seed: int) -> Column:
         upper = F.zip_with(
             slices, shares, lambda s, n: record(colour=s.colour, first=s.first + n, n=s.n - n)
         )
-        return F.array(
-            record(low=low, high=middle, slices=F.filter(lower, lambda part: part.n > 0)),
-            record(low=middle, high=high, slices=F.filter(upper, lambda part: part.n > 0)),
-        )
+        return F.array(node(low, middle, lower), node(middle, high, upper))
 
-    size = total(slices.n)
-    wanted = F.call_function("div", size * (middle - low), high - low)
+    size, wanted = total(slices.n), total(rooms(low, middle).n)
     start = record(left=size, wanted=wanted, shares=F.array().cast("array<bigint>"))
     return let(F.aggregate(slices, start, draw).shares, halves)

@@ -62,6 +62,16 @@ def test_the_tree_deals_every_item_once_into_equal_shards(spark):
     assert len({s.n for s in slices if s.colour == 2}) > 5
 
 
+def test_the_tree_deals_the_exact_quota_of_each_of_three_thousand_sources(spark):
+    quotas = spark.range(3000).selectExpr("id AS colour", "if(id = 7, 4000, id % 5) AS n")
+    slices = deal_quotas(quotas, shard_count=9, seed=1).collect()
+
+    items = [(s.colour, s.first + n, s.shard) for s in slices for n in range(s.n)]
+    expected = [(colour, n) for colour, quota in quotas.collect() for n in range(quota)]
+    assert sorted(item[:2] for item in items) == expected
+    assert set(Counter(shard for *_, shard in items).values()) == {1110, 1111}
+
+
 def test_sources_come_near_their_capped_targets(rows, report):
     sizes, taken = Counter(), Counter()
     for _, source, text in rows:
