@@ -23,7 +23,7 @@ from ledgerwatch.llm.frames import with_fields
 # The days of the years 1900 to 2099 number 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
-# After so many steps, fewer than one walk in 10**50 has not yet come to a day that it may stop at.
+# After so many steps, fewer than one walk in 10**27 has not yet come to a day that it may stop at.
 _WALK_STEPS = 128
 
 # The countries whose IBANs have each length, from the ISO 13616 registry.
@@ -48,13 +48,40 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
-_MAILBOX = r"[\w\p{IsLatin}%+-][\w\p{IsLatin}.%+-]{0,63}"
+# A character of an email address is replaced by one of the same alphabet.
+ALPHABETS = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+)
+
+MAX_LENGTH = 640
+"""No value is longer, together with what its pattern looks at after it."""
+
+# A value stands apart from letters and digits, but a date may run on into a time.
+_START, _END = "(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
+
+_LETTERS = r"A-Za-z\p{IsLatin}\p{IsCyrillic}\p{IsGreek}"
+_MAILBOX = rf"(?!\.)[\d_.%+\-{_LETTERS}]{{1,64}}+"
+_DOMAIN = rf"(?:[\d\-{_LETTERS}]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# Global and local unicast addresses, with eight groups or with "::" for those that are zero.
+_GROUP = r"\p{XDigit}{1,4}"
+_IPV6 = (
+    r"(?<!\p{XDigit}{4}:|::)(?=[\p{XDigit}:]{0,38}\d)(?i:[23]\p{XDigit}|f[cde])\p{XDigit}{2}"
+    rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)"
+)
+
 # In a longer row of groups, a card starts at the first that begins like a network's numbers.
 _CARD_IN_GROUPS = r"(?:(?=2[2-7]|[3-6])|(?!(?:\d{4}[ -]){4}\d{4}(?!\w)))\d{4}(?:[ -]\d{4}){3}"
 
 _YEAR = r"(?:19|20)\d\d"
+_LOW, _HIGH = "(?:1[0-2]|0?[1-9])", r"(?:1[3-9]|[23]\d)"
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH = f"(?:{'|'.join(_MONTHS.split())})"
 _SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in _MONTHS.split())})"
@@ -65,6 +92,10 @@ DATE_NOTATIONS = {
     "yyyy/MM/dd": rf"{_YEAR}/[01]\d/[0-3]\d",
     "dd.MM.yyyy": rf"[0-3]\d\.[01]\d\.{_YEAR}",
     "MM/dd/yyyy": rf"(?:0\d|1[0-2])/[0-3]\d/{_YEAR}",
+    "dd/MM/yyyy": rf"{_HIGH}/[01]\d/{_YEAR}",
+    "d.M.yyyy": rf"[0-3]?\d\.{_LOW}\.{_YEAR}",
+    "M/d/yyyy": rf"{_LOW}/[0-3]?\d/{_YEAR}",
+    "d/M/yyyy": rf"{_HIGH}/\d/{_YEAR}",
     "MMMM d, yyyy": rf"{_MONTH} [0-3]?\d, {_YEAR}",
     "MMM d, yyyy": rf"{_SHORT_MONTH} [0-3]?\d, {_YEAR}",
     "d MMMM yyyy": rf"[0-3]?\d {_MONTH} {_YEAR}",
@@ -77,7 +108,8 @@ class Kind:
     """One format of personal data.
 
     Attributes:
-        pattern: A Java regular expression without capturing groups. A match has a digit or `@`.
+        pattern: A Java regular expression without capturing groups. A match has a digit or `@`,
+            and stays within `MAX_LENGTH`.
         pseudonym: The replacement for a match under a permutation; null if it is not valid.
     """
 
@@ -87,7 +119,7 @@ class Kind:
 
 
 def _email(value: Column, permute: Feistel) -> Column:
-    """Letters stay letters of the same case, and digits digits.
+    """Letters stay letters of the same script and case, and digits digits.
 
     Letters with accents and the top-level domain stay as they are.
     """
@@ -135,8 +167,8 @@ def _iban_pattern() -> str:
         last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
         country = countries.replace(" ", "|")
         shapes.append(rf"(?:{country})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
-    any_length = r".{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?"
-    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(shapes)}|{any_length})"
+    any_length = r"[A-Z]{2}..(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Za-z]{{2}}\d\d)(?:(?i:{'|'.join(shapes)})|{any_length})"
 
 
 def _social_security(value: Column, permute: Feistel) -> Column:
@@ -173,13 +205,15 @@ def _north_american_phone(value: Column, permute: Feistel) -> Column:
 
 
 def _international_phone(value: Column, permute: Feistel) -> Column:
-    """Of 9 to 15 digits the first three stay, as they hold the country code."""
+    """Of 9 to 15 digits the first three stay, as they hold the country code, and so does "(0)"."""
+    dialled = F.replace(value, F.lit("(0)"), F.lit("()"))
 
     def replace(digits: Column) -> Column:
         new = F.concat(F.slice(digits, 1, 3), _permute_digits(_after(digits, 3), permute))
-        return F.when(F.size(digits).between(9, 15), _with_digits(value, new))
+        written = F.replace(_with_digits(dialled, new), F.lit("()"), F.lit("(0)"))
+        return F.when(F.size(digits).between(9, 15), written)
 
-    return let(_digits(value), replace)
+    return let(_digits(dialled), replace)
 
 
 def _ip_address(value: Column, permute: Feistel) -> Column:
@@ -196,22 +230,38 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return let(F.split(value, r"\."), replace)
 
 
-def _dates(notations: Mapping[str, str], least_day: int = 1) -> Kind:
+def _ipv6_address(value: Column, permute: Feistel) -> Column:
+    """The first group and the groups of zeros stay, and the others keep their number of digits."""
+    significant = r"[1-9a-fA-F]\p{XDigit}*"
+
+    def replace(groups: Column) -> Column:
+        numbers = F.transform(_after(groups, 1), lambda group: F.conv(group, 16, 10).cast("bigint"))
+        lows = F.transform(_after(groups, 1), lambda g: F.pow(16, F.length(g) - 1).cast("bigint"))
+        new = _permute_above(numbers, lows, F.transform(lows, lambda low: 15 * low), permute)
+        new_groups = F.concat(F.slice(groups, 1, 1), F.transform(new, lambda number: F.hex(number)))
+        written = _with_digits(value, new_groups, significant)
+        return F.when(value == F.lower(value), F.lower(written)).otherwise(written)
+
+    return let(F.regexp_extract_all(value, F.lit(significant), 0), replace)
+
+
+def _dates(notations: Mapping[str, str]) -> Kind:
     """A calendar day becomes another, the same one in whichever notation it is written.
 
-    Args:
-        least_day: For a notation that can be told from another only from this day of the month
-            on. The permutation is then repeated until it comes to such a day (cycle walking).
+    Only a day above 12 shows that it stands before its month. So the permutation is repeated
+    until it comes to a day on the same side of 12 (cycle walking).
     """
 
     def pseudonym(value: Column, permute: Feistel) -> Column:
         width = _DAY_RADICES[1]
 
-        def walk(day: Column, step: Column) -> Column:
+        def is_high(day: Column) -> Column:
+            return F.dayofmonth(F.lit(_FIRST_DAY) + day) > 12
+
+        def walk(start: Column, day: Column, step: Column) -> Column:
             new = permute(F.array(F.floor(day / width), day % width), F.lit(list(_DAY_RADICES)))
             new_day = let(new, lambda n: n[0] * width + n[1]).cast("int")
-            has_arrived = (step > 1) & (F.dayofmonth(F.lit(_FIRST_DAY) + day) >= least_day)
-            return F.when(has_arrived, day).otherwise(new_day)
+            return F.when((step > 1) & (is_high(day) == is_high(start)), day).otherwise(new_day)
 
         def in_its_notation(convert: Callable[[Column, str], Column], what: Column) -> Column:
             cases = F.when(F.lit(False), None)
@@ -220,8 +270,8 @@ def _dates(notations: Mapping[str, str], least_day: int = 1) -> Kind:
             return cases
 
         def replace(day: Column) -> Column:
-            steps = F.sequence(F.lit(1), F.lit(_WALK_STEPS if least_day > 1 else 1))
-            new_date = F.lit(_FIRST_DAY) + F.aggregate(steps, day, walk)
+            steps = F.sequence(F.lit(1), F.lit(_WALK_STEPS))
+            new_date = F.lit(_FIRST_DAY) + F.aggregate(steps, day, lambda at, n: walk(day, at, n))
             return F.when(day.isNotNull(), let(new_date, partial(in_its_notation, F.date_format)))
 
         return let(F.datediff(in_its_notation(F.try_to_date, value), F.lit(_FIRST_DAY)), replace)
@@ -230,7 +280,7 @@ def _dates(notations: Mapping[str, str], least_day: int = 1) -> Kind:
 
 
 KINDS = (
-    Kind("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("email", f"{_MAILBOX}@{_DOMAIN}", _email),
     Kind("iban", _iban_pattern(), _iban),
     Kind("card", r"\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}|" + _CARD_IN_GROUPS, _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
@@ -239,10 +289,10 @@ KINDS = (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}",
         _north_american_phone,
     ),
-    Kind("phone", r"\+[2-9](?:[ .-]?\d){8,14}", _international_phone),
+    Kind("phone", r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){8,14}", _international_phone),
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
+    Kind("ip", _IPV6, _ipv6_address),
     _dates(DATE_NOTATIONS),
-    _dates({"dd/MM/yyyy": rf"(?:1[3-9]|[23]\d)/[01]\d/{_YEAR}"}, least_day=13),
 )
 
 
@@ -252,46 +302,48 @@ def pseudonymise(
     """Replace the valid personal data in each whole `text` by pseudonyms of the same format.
 
     Look-alikes that fail their validation, such as a card number with a wrong check digit or the
-    30th of February, stay as they are. Each row is treated on its own, repeated ones too, and an
-    empty table stays empty. A null text stays null with nothing found. The added columns replace
-    input columns of the same name.
+    30th of February, stay as they are and hide no valid value that begins inside them. Of valid
+    values that overlap, the first is replaced. Each row is treated on its own, repeated ones too,
+    and an empty table stays empty. A null text stays null with nothing found. The added columns
+    replace input columns of the same name.
 
     Args:
         key: The secret that selects the permutations. Whoever has it, or can read the job's
             query plans, can undo them.
-        backwards: Turn pseudonyms back into the values. A date that names its month comes back
-            as the same day, but without a leading zero, and perhaps with the name in full.
+        backwards: Turn pseudonyms back into the values. A date comes back as the same day, but
+            perhaps with other leading zeros or its month's name in full. A value inside a
+            look-alike is lost if its pseudonym happens to have made that look-alike valid.
 
     Returns:
         The rows with the new `text`, and with `n_pii` and `pii`, the `kind` and `pseudonym` of
-        each replaced value in the order of the text. Only dates that name their month can
-        change in length.
+        each replaced value in the order of the text. Only dates can change in length.
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
-    # A value stands apart from letters and digits, but a date may run on into a time.
-    pattern = rf"(?<!\w)(?:{'|'.join(kind.pattern for kind in kinds)})(?:(?!\w)|(?=T\d\d:))"
+    # This matches only the place at which a candidate begins, so candidates may overlap.
+    start = f"{_START}(?=(?:{'|'.join(kind.pattern for kind in kinds)}){_END})"
 
-    def judged(value: Column) -> Column:
-        cases = F.when(F.lit(False), None)
-        for kind in kinds:
-            pseudonym = kind.pseudonym(value, Feistel(key, kind.name, backwards))
-            finding = record(kind=F.lit(kind.name), pseudonym=pseudonym)
-            cases = cases.when(value.rlike(rf"\A(?:{kind.pattern})\z"), finding)
-        return cases
+    def finding(kind: Kind, value: Column) -> Column:
+        def noted(pseudonym: Column) -> Column:
+            found = record(kind=F.lit(kind.name), pseudonym=pseudonym)
+            return F.when(pseudonym.isNotNull(), record(pii=found, length=F.length(value)))
+
+        permute = Feistel(key, kind.name, backwards)
+        return F.when(value != "", let(kind.pseudonym(value, permute), noted))
+
+    def first_valid(ahead: Column) -> Column:
+        values = [F.regexp_extract(ahead, rf"\A(?:{kind.pattern}){_END}", 0) for kind in kinds]
+        return F.coalesce(*(let(value, partial(finding, k)) for k, value in zip(kinds, values)))
 
     def rewritten(line: Column) -> Column:
-        def assemble(values: Column, findings: Column) -> Column:
-            new = F.zip_with(findings, values, lambda f, value: F.coalesce(f.pseudonym, value))
-            pieces = F.zip_with(F.split(line, pattern), new, lambda a, b: F.concat_ws("", a, b))
-            valid = F.filter(findings, lambda finding: finding.pseudonym.isNotNull())
-            return record(line=F.array_join(pieces, ""), pii=valid)
-
-        replaced = let(
-            F.regexp_extract_all(line, F.lit(pattern), 0),
-            lambda values: let(F.transform(values, judged), lambda found: assemble(values, found)),
-        )
-        return F.when(line.rlike(r"[\d@]"), replaced).otherwise(record(line=line, pii=F.array()))
+        def with_candidates(aheads: Column) -> Column:
+            # A split makes no empty first piece, so the line is led by a character to drop.
+            pieces = F.split(F.concat(F.lit(" "), line), start)
+            return F.when(F.size(aheads) > 0, let(pieces, partial(_replaced, first_valid, aheads)))
+
+        aheads = F.regexp_extract_all(line, F.lit(f"{start}(?=((?s:.){{1,{MAX_LENGTH}}}))"), 1)
+        replaced = F.when(line.rlike(r"[\d@]"), let(aheads, with_candidates))
+        return F.coalesce(replaced, record(line=line, pii=F.array()))
 
     def joined(lines: Column) -> Column:
         pii = F.coalesce(F.flatten(lines.pii), F.array())
@@ -301,13 +353,42 @@ def pseudonymise(
     return with_fields(docs, let(F.transform(F.split("text", "\n"), rewritten), joined))
 
 
+def _replaced(find: Callable[[Column], Column], aheads: Column, pieces: Column) -> Column:
+    """A `line` and its `pii`, from going through its candidates and passing over the covered ones.
+
+    Args:
+        find: Gives the `pii` and `length` of the valid value with which a text begins, or null.
+        aheads: The text from each candidate on, as far as a value can reach.
+        pieces: The line after one extra character, cut where candidates begin.
+    """
+
+    def visit(state: Column, candidate: Column) -> Column:
+        def after(found: Column) -> Column:
+            covered = F.coalesce(found.length, state.covered)
+            rest = F.substring(candidate.piece, covered + 1, F.length(candidate.piece))
+            done = F.array_append(state.done, record(pii=found.pii, rest=rest))
+            return record(covered=F.greatest(covered - F.length(candidate.piece), zero), done=done)
+
+        return let(F.when(state.covered == 0, find(candidate.ahead)), after)
+
+    def written(done: Column) -> Column:
+        parts = F.transform(done, lambda part: F.concat_ws("", part.pii.pseudonym, part.rest))
+        line = F.concat(F.substring(pieces[0], 2, F.length(pieces[0])), F.array_join(parts, ""))
+        return record(line=line, pii=F.filter(done.pii, lambda pii: pii.isNotNull()))
+
+    zero, part = F.lit(0), "struct<pii: struct<kind: string, pseudonym: string>, rest: string>"
+    candidates = F.zip_with(_after(pieces, 1), aheads, lambda a, b: record(piece=a, ahead=b))
+    begun = record(covered=zero, done=F.array().cast(f"array<{part}>"))
+    return let(F.aggregate(candidates, begun, visit).done, written)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<bigint>")
 
 
-def _with_digits(value: Column, digits: Column) -> Column:
+def _with_digits(value: Column, digits: Column, own: str = r"\d") -> Column:
     """The value with other digits in the places of its own."""
-    pieces = F.zip_with(F.split(value, r"\d"), digits, lambda gap, n: F.concat_ws("", gap, n))
+    pieces = F.zip_with(F.split(value, own), digits, lambda gap, n: F.concat_ws("", gap, n))
     return F.array_join(pieces, "")
 
 
@@ -327,12 +408,7 @@ def _permute_above(numbers: Column, lows: Column, radices: Column, permute: Feis
 
 def _alphabet(character: Column) -> Column:
     """The characters that may stand in the place of this one."""
-    return (
-        F.when(character.between("a", "z"), string.ascii_lowercase)
-        .when(character.between("A", "Z"), string.ascii_uppercase)
-        .when(character.between("0", "9"), string.digits)
-        .otherwise(character)
-    )
+    return F.coalesce(*(F.when(F.lit(a).contains(character), a) for a in ALPHABETS), character)
 
 
 def _luhn_digit(body: Column) -> Column:

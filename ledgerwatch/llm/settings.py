@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from ledgerwatch.llm.mixing import Recipe
 from ledgerwatch.llm.piece_model import PieceModel
 from ledgerwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 PSEUDONYM_KEY_SETTING = "spark.ledgerwatch.pseudonym.secret"
 
 EXAMPLE_KEY = "an example key that protects nothing"
@@ -36,7 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_KEY)
+    """The session's secret key, or with a warning the example."""
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return EXAMPLE_KEY
 
 
 def piece_model(folder: str | None = None) -> PieceModel:

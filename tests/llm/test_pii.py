@@ -3,10 +3,12 @@
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerwatch.llm.feistel import Feistel
 from ledgerwatch.llm.pii import pseudonymise
@@ -116,6 +118,74 @@ def test_a_card_is_found_between_other_groups_of_four_digits(spark):
     assert by_id(pseudonymise(documents(spark, hidden), KEY, backwards=True), "text") == texts
 
 
+@pytest.mark.parametrize(
+    "value, frames",
+    [
+        ("4111 1111 1111 1111", ["id AB12 {}", "ref 4000 {}", "{0} {0}"]),
+        ("4111111111111111", ["card_{}", "{}_visa", "番号{}です"]),
+    ],
+)
+def test_nothing_around_a_value_hides_it(spark, value, frames):
+    docs = documents(spark, [frame.format(value) for frame in ["{}", *frames]])
+    alone, *framed = by_id(pseudonymise(docs, KEY), "text")
+
+    assert alone != value and framed == [frame.format(alone) for frame in frames]
+
+
+def test_less_common_notations_keep_their_form_and_come_back(spark):
+    forms = {
+        "john@münchen.de": r"[a-z]{4}@[a-z]ü[a-z]{5}\.de",
+        "иван@example.com": r"(?!иван)[а-яё]{4}@[a-z]{7}\.com",
+        "+49 (0)30 123456789": r"\+49 \(0\)3\d \d{9}",
+        "gb82 west 1234 5698 7654 32": r"gb\d\d west( \d{4}){3} \d\d",
+        "2001:db8::8a2e:370:7334": r"2001:\w{3}::\w{4}:\w{3}:\w{4}",
+        "2001:0DB8:0:0:0:8A2E:0370:7334": r"2001:0[0-9A-F]{3}:0:0:0:[0-9A-F:]{14}",
+    }
+    hidden = by_id(pseudonymise(documents(spark, forms), KEY), "text")
+
+    assert all(new != old and re.fullmatch(forms[old], new) for old, new in zip(forms, hidden))
+    assert passes_mod_97(hidden[3]) and len(set(map(ipaddress.ip_address, hidden[4:]))) == 1
+    assert by_id(pseudonymise(documents(spark, hidden), KEY, backwards=True), "text") == list(forms)
+
+
+def test_pseudonyms_equal_those_of_a_plain_version_in_every_notation_of_a_day(spark):
+    def permuted(tweak, symbols, radices):
+        secret = sha256(f"{tweak}\0{KEY}".encode()).hexdigest()
+        for number in range(10):
+            message = ",".join(map(str, [secret, number, len(symbols), *symbols[number % 2 :: 2]]))
+            seed = xxh64_intdigest(sha256(message.encode()).hexdigest().encode(), 42)
+            for place in range(1 - number % 2, len(symbols), 2):
+                amount = xxh64_intdigest(place.to_bytes(4, "little"), seed)
+                symbols[place] = (symbols[place] + amount - (amount >> 63 << 64)) % radices[place]
+        return symbols
+
+    def new_day(day, first=date(1900, 1, 1)):
+        is_high = day.day > 12
+        while True:
+            high, low = permuted("date", list(divmod((day - first).days, 4297)), [17, 4297])
+            if ((day := first + timedelta(high * 4297 + low)).day > 12) == is_high:
+                return day
+
+    def checked(body):
+        return next(filter(passes_luhn, (f"{body}{digit}" for digit in range(10))))
+
+    days = [date(1985, 1, 1) + timedelta(days) for days in range(0, 270, 7)]
+    bodies = [f"41{7**number % 10**13:013}" for number in range(len(days))]
+    texts = [
+        f"{checked(body)} on {d} or {d.month}/{d.day}/{d.year} or {d.day}.{d.month}.{d.year}"
+        + f" or {d:%d/%m/%Y}" * (d.day > 12)
+        for d, body in zip(days, bodies)
+    ]
+    found = by_id(pseudonymise(documents(spark, texts), KEY), "pii")
+
+    notations = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y"]
+    for day, body, (card, *dates) in zip(days, bodies, found):
+        account = permuted("card", list(map(int, body[2:])), [10] * 13)
+        assert card.pseudonym == checked("41" + "".join(map(str, account)))
+        read = [datetime.strptime(new.pseudonym, how).date() for new, how in zip(dates, notations)]
+        assert read == [new_day(day)] * (3 + (day.day > 12))
+
+
 def test_dates_that_name_their_month_stay_linked_with_the_same_day_in_digits(spark):
     def written(d, short="%b"):
         return f"{d}; {d:%B} {d.day}, {d:%Y}; {d:{short}} {d.day}, {d:%Y}; {d.day} {d:%B %Y}"
