@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import links
 from ledgerwatch.llm.frames import working_copy
 from ledgerwatch.llm.links import Tally
-from ledgerwatch.llm.tasks import map_groups
+from ledgerwatch.llm.tasks import map_groups, release_memory
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.session import moved_to
-from ledgerwatch.sources.scratch import snapshot
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 
 _PANEL_ROWS = 1024
 _RECOMPUTED_VALUES = 1 << 21
@@ -25,20 +27,28 @@ _RECOMPUTED_VALUES = 1 << 21
 # Far more than the rounding of the few single-precision steps from a product to its bounds.
 _ROUNDING = 1e-5
 
+_SPACE = ["label", "width"]
+_TILE = [*_SPACE, "low", "high"]
+# A bound depends on which vector of a pair comes first, so both visits of a tile keep this order.
+_ORDER = ["block", "node"]
+_CODED = ["node", "copies", *_SPACE, "codes", "scale", "error"]
+_SCREENED_SCHEMA = f"{links.TALLY_SCHEMA}, block bigint, low bigint, high bigint"
+
 _HAS_DIRECTION = """
     forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)
 """
 
 
 def embedding_classes(
-    embeddings: DataFrame, threshold: float = 0.93, *, block_values: int = 1 << 21
+    embeddings: DataFrame, threshold: float = 0.93, *, block_values: int = 1 << 23
 ) -> DataFrame:
     """Link the vectors of a label whose cosine reaches the threshold, and find their classes.
 
-    Equal vectors are compared once. A label of any size is cut into blocks, and a task takes
-    two blocks at a time. It multiplies their int8 codes, which bounds every cosine from both
-    sides, and recomputes in double precision just the pairs that the bounds leave open. The
-    result is that of comparing all pairs in double precision.
+    Equal vectors are compared once, and each is quantised once. A label of any size is cut into
+    blocks, and a task takes the int8 codes of two blocks at a time. Their products bound every
+    cosine from both sides. Only the vectors of the pairs that the bounds leave open are then
+    fetched to that tile, and those pairs recomputed. The result is that of comparing all pairs in
+    double precision.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or holds
     a null or non-finite value. Vectors of different lengths never link. Every input row gets an
@@ -62,16 +72,10 @@ def embedding_classes(
     rows = snapshot(links.numbered(digested))
     nodes = snapshot(links.distinct_nodes(rows, ["usable", "label", "vector"]))
 
-    space = ["label", "width"]
-    spaced = nodes.where("usable").selectExpr(
-        "node", "copies", "label", "vector", "size(vector) AS width"
-    )
-    sizes = spaced.groupBy(*space).agg(F.expr(f"ceil(count(*) * width / {block_values}) AS blocks"))
-    sized = lookup(spaced, sizes, space, "inner")
-    tiles = links.in_tiles(sized, F.col("blocks"), F.lit(0), settled=F.lit(False))
-    tile = [*space, "low", "high"]
-    compare = partial(_compare_tile, threshold=threshold)
-    tallies = map_groups(tiles.repartition(*tile), tile, compare, links.TALLY_SCHEMA, ["block"])
+    quantise = F.arrow_udf(_quantise, "codes binary, scale float, error float")
+    coded = nodes.where("usable").withColumn("quantised", quantise("vector"))
+    columns = ["node", "copies", "label", "size(vector) AS width", "quantised.*", "vector"]
+    tallies = _tallies(snapshot(coded.selectExpr(columns)), threshold, block_values)
 
     result = links.classes(rows.select("id", "row", "digest"), nodes, tallies)
     result = result.selectExpr("id AS vec_id", "n_links", "component_id", "kept")
@@ -109,15 +113,69 @@ class Quantised:
         return products * np.outer(self.scales, other.scales), margins
 
 
-def _compare_tile(rows: Iterator[Any], threshold: float) -> Iterator[tuple[int, int, int]]:
+def _tallies(coded: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """The links that the codes prove, and those that the vectors of open pairs then add."""
+    blocks = F.expr(f"ceil(count(*) * width / {block_values}) AS blocks")
+    sized = lookup(coded.select(_CODED), coded.groupBy(*_SPACE).agg(blocks), _SPACE, "inner")
+    tiles = links.in_tiles(sized, F.col("blocks"), F.lit(0), settled=F.lit(False))
+    screen, settle = (partial(step, threshold=threshold) for step in (_screen_tile, _settle_tile))
+    screened = map_groups(tiles.repartition(*_TILE), _TILE, screen, _SCREENED_SCHEMA, _ORDER)
+    screened, open_count = counted_snapshot(screened, "n_links IS NULL")
+    proven = screened.where("n_links IS NOT NULL").select("node", "connected_to", "n_links")
+    if not open_count:
+        return proven
+    fetched = screened.where("n_links IS NULL").select("node", "block", "low", "high")
+    fetched = fetched.join(coded, "node").repartition(*_TILE)
+    return proven.union(map_groups(fetched, _TILE, settle, links.TALLY_SCHEMA, _ORDER))
+
+
+def _quantise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for vectors in batches:
+        widths = pc.list_value_length(vectors).to_numpy()
+        codes, sizes = np.empty(len(vectors), object), np.empty((2, len(vectors)), np.float32)
+        for width in np.unique(widths):
+            own = widths == width
+            scaled, norms = _scaled(vectors.filter(own).flatten().to_numpy().reshape(-1, width))
+            quantised = Quantised.of(scaled / norms[:, None])
+            codes[own] = np.array([row.tobytes() for row in quantised.codes], object)
+            sizes[:, own] = quantised.scales, quantised.errors
+        columns = [pa.array(codes, pa.binary()), *sizes]
+        yield pa.StructArray.from_arrays(columns, ["codes", "scale", "error"])
+    release_memory()
+
+
+def _screen_tile(rows: Iterator[Any], threshold: float) -> Iterator[tuple]:
+    """The tallies of a tile's certain links, and the place in it of each node of an open pair."""
     rows = list(rows)
-    vectors = np.stack([row.vector for row in rows])
-    # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-    norms = np.linalg.norm(vectors, axis=1)
-    quantised = Quantised.of(vectors / norms[:, None])
+    tally = Tally([row.node for row in rows], [row.copies for row in rows])
+    is_open = np.zeros(len(rows), bool)
+    for a, b, is_certain in _possible_links(rows, threshold):
+        tally.add_pairs(a[is_certain], b[is_certain])
+        is_open[a[~is_certain]] = is_open[b[~is_certain]] = True
+    yield from ((*found, None, None, None) for found in tally.rows())
+    for row in map(rows.__getitem__, np.flatnonzero(is_open)):
+        yield row.node, None, None, row.block, row.low, row.high
 
+
+def _settle_tile(rows: Iterator[Any], threshold: float) -> Iterator[tuple[int, int, int]]:
+    """The tallies of the open pairs, which the same codes show again among just their nodes."""
+    rows = list(rows)
     tally = Tally([row.node for row in rows], [row.copies for row in rows])
+    vectors, norms = _scaled(np.stack([row.vector for row in rows]))
+    for a, b, is_certain in _possible_links(rows, threshold):
+        pairs = np.stack([a[~is_certain], b[~is_certain]])
+        parts = 1 + pairs.shape[1] * vectors.shape[1] // _RECOMPUTED_VALUES
+        for one, other in np.array_split(pairs, parts, axis=1):
+            dots = np.einsum("ij,ij->i", vectors[one], vectors[other])
+            linked = dots / (norms[one] * norms[other]) >= threshold
+            tally.add_pairs(one[linked], other[linked])
+    return tally.rows()
+
+
+def _possible_links(rows: Sequence[Any], threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of a tile whose upper bound reaches the threshold, and whether the lower does."""
+    codes = np.frombuffer(b"".join(row.codes for row in rows), np.int8).reshape(len(rows), -1)
+    quantised = Quantised(codes, *np.array([(row.scale, row.error) for row in rows], np.float32).T)
     low_count = sum(row.block == row.low for row in rows)
     for left in _panels(0, low_count):
         for right in _panels(left.start if rows[0].low == rows[0].high else low_count, len(rows)):
@@ -125,16 +183,13 @@ def _compare_tile(rows: Iterator[Any], threshold: float) -> Iterator[tuple[int,
             a, b = np.nonzero(estimates + margins >= threshold)
             ordered = a + left.start < b + right.start
             a, b = a[ordered], b[ordered]
-            linked = estimates[a, b] - margins[a, b] >= threshold
-            a, b = a + left.start, b + right.start
-
-            doubtful = np.flatnonzero(~linked)
-            parts = 1 + len(doubtful) * vectors.shape[1] // _RECOMPUTED_VALUES
-            for part in np.array_split(doubtful, parts):
-                dots = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
-                linked[part] = dots / (norms[a[part]] * norms[b[part]]) >= threshold
-            tally.add_pairs(a[linked], b[linked])
-    return tally.rows()
+            yield a + left.start, b + right.start, estimates[a, b] - margins[a, b] >= threshold
+
+
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their norms after scaling by a power of two, so that no square overflows."""
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    return vectors, np.linalg.norm(vectors, axis=1)
 
 
 def _panels(start: int, stop: int) -> list[slice]:

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerwatch.llm.embeddings import Quantised, embedding_classes
 from tests.llm.corpus import by_id, classes_by_all_pairs
-from tests.support import bag, rows_of
+from tests.support import bag, recorded_writes, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -50,6 +50,17 @@ def test_classes_equal_those_of_all_pairs_across_many_tiles(spark):
     assert found == [(links, root, root == n) for n, (links, root) in enumerate(expected)]
 
 
+def test_tiles_are_sent_codes_and_no_vectors_unless_a_pair_is_open(spark):
+    vectors = np.random.default_rng(3).normal(size=(200, 64)).tolist()
+    rows = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors)], SCHEMA)
+
+    with recorded_writes() as plans:
+        embedding_classes(rows, block_values=4000)
+
+    (screening,) = [plan for plan in plans if "MapInArrow apply" in plan]
+    assert "codes#" in screening and "vector#" not in screening
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.1], 1), (4, [1.0, 0.1], 1), (None, [0.0, 1.0], 1)]
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS id", "'x' AS n_links")
