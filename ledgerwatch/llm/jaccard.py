@@ -198,8 +198,7 @@ def _first_regions(sets: DataFrame) -> DataFrame:
     rare = snapshot(ranked.where("rank >= overlap_needed").select("node", "shingle"))
 
     pivots = rare.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("uses"))
-    near = lookup(rare, pivots.where("uses > 1"), ["shingle"], "inner")
-    near = near.groupBy("node").agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
+    near = _needed_pivots(lookup(rare, pivots.where("uses > 1"), ["shingle"], "inner"))
     placed = sets.join(near, "node").selectExpr("*", "posexplode(pivots) AS (earlier, pivot)")
     return placed.selectExpr(
         "string(pivot) AS region",
@@ -208,3 +207,17 @@ def _first_regions(sets: DataFrame) -> DataFrame:
         "elements",
         "slice(pivots, 1, earlier) AS marks",
     )
+
+
+def _needed_pivots(near: DataFrame) -> DataFrame:
+    """The sorted `pivots` of each `node`, without those whose region could add no link.
+
+    If all members of a region have the same earlier pivot as their first, they all meet there.
+    This is settled on ids alone, so the many slots of a form letter make no copies of its set.
+    """
+    pivots = F.sort_array(F.collect_set("pivot")).alias("pivots")
+    listed = near.groupBy("node").agg(pivots)
+    places = snapshot(listed.selectExpr("node", "pivots[0] AS first", "explode(pivots) AS pivot"))
+    is_needed = F.expr("min(first) < max(first) OR min(first) = pivot AS is_needed")
+    needed = places.groupBy("pivot").agg(is_needed).where("is_needed")
+    return lookup(places, needed, ["pivot"], "left_semi").groupBy("node").agg(pivots)

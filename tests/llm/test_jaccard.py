@@ -4,6 +4,7 @@ from collections import namedtuple
 import numpy as np
 import pytest
 
+from ledgerwatch.llm import jaccard
 from ledgerwatch.llm.jaccard import drop_near_duplicates, jaccard_classes
 from ledgerwatch.llm.metric_join import join_regions
 from ledgerwatch.llm.voronoi import MetricJoin, join_region
@@ -96,6 +97,25 @@ def test_classes_equal_those_of_all_pairs(spark, texts, task_elements):
     ]
 
 
+def test_form_letters_are_not_copied_for_each_of_their_slots(spark, monkeypatch):
+    def join_and_count(join, members):
+        member_counts.append(members.count())
+        return join_regions(join, members)
+
+    chance, member_counts = random.Random(4), []
+    form = prose(chance, 600)
+    letters = [
+        " ".join(f"slot{chance.randrange(20)}" if n % 50 == 9 else w for n, w in enumerate(form))
+        for _ in range(150)
+    ]
+    monkeypatch.setattr(jaccard, "join_regions", join_and_count)
+
+    found = by_id(jaccard_classes(documents(spark, letters)), "n_links", "component_id")
+
+    assert found == classes_by_all_pairs(list(map(shingles, letters)), is_similar)
+    assert member_counts[0] <= 2 * len(letters)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  B"), (None, "a b"), (2, "c"), (None, "d")]
     rows += [(5, None), (5, None), (6, "")]
