@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the dataset folder. All
 but the last return exactly the columns that they were given, whatever those are named. An empty
-table stays empty.
+table stays empty, and a text of any length is treated whole. Only the second stage drops repeated
+rows; the others treat every copy alike.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.credentials import redact_secrets
 from ledgerwatch.llm.frames import packed, unpacked
 from ledgerwatch.llm.jaccard import drop_near_duplicates
 from ledgerwatch.llm.line_rules import judge_quality
@@ -44,9 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into token ids, and tell whether they decode to its text (null: empty)."""
+    """Turn every text into token ids, with its secrets redacted, so that no model can learn them.
+
+    `is_lossless` tells whether the ids decode to that text. A null text counts as empty.
+    """
     is_lossless = (F.col("decoded_text") == or_empty("text")).alias("is_lossless")
-    tokens = tokenize(docs.select("doc_id", "source", "text"), piece_model())
+    tokens = tokenize(redact_secrets(docs.select("doc_id", "source", "text")), piece_model())
     return tokens.select("doc_id", "source", "n_tokens", "token_bytes", is_lossless)
 
 
