@@ -5,9 +5,11 @@ in `block size` bytes on average. Each piece becomes one character of a signatur
 only the pieces around it, so the edit distance of two signatures follows that of their texts
 (Kornblum, "Identifying almost identical files using context triggered piecewise hashing", 2006).
 
-A fingerprint reads `block size:signature:signature at twice that size`. The block size is the
-smallest power of two that cuts the whole text into at most 64 pieces. A context ends a piece only
-the first time that it occurs, so a line that is repeated cannot use up the signature.
+A fingerprint reads `block size:signature:signature at twice that size`. The block size is the power
+of two that gives a text of its length 24 to 48 pieces, so texts within a factor of two in length
+always have one in common. Three rules keep repetitive text in proportion: a context that has just
+ended a piece does not end the next, no piece is longer than three blocks, and the 64th piece takes
+all that is left.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tasks import portions, release_memory
-from ledgerwatch.llm.words import or_empty, scramble
+from ledgerwatch.llm.words import or_empty, ranges, scramble
 
 WINDOW_BYTES = 7
-MAX_PIECES = 64
+USUAL_PIECES, MAX_PIECES = 48, 64
+LONGEST_PIECE_BLOCKS = 3
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 COMMON_RUN = 4
@@ -92,45 +95,41 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     starts = ends - lengths
     windows = np.ndarray(len(data) - WINDOW_BYTES, "<u8", data, strides=(1,)) >> np.uint64(8)
     hashes = (scramble(~windows) >> np.uint64(32)).view(np.int64)
-
-    places, owners, limits = _triggers(hashes, starts, ends)
     sums = np.append(0, np.cumsum(hashes)).view(np.uint64)
 
-    def signatures(limits: np.ndarray) -> list[str]:
-        cuts = np.union1d(places[hashes[places] < limits[owners]] + 1, ends[lengths > 0])
-        beginnings = np.maximum(np.append(0, cuts[:-1]), starts[np.searchsorted(ends, cuts)])
-        pieces = _CHARACTERS[scramble(sums[cuts] - sums[beginnings]) >> np.uint64(58)]
-        written, bounds = pieces.tobytes().decode(), np.searchsorted(cuts, ends, "right").tolist()
+    blocks = 2 ** np.frexp(np.maximum(lengths - 1, 0) // USUAL_PIECES)[1].astype(np.int64)
+    places = np.flatnonzero(hashes < np.repeat(_HASH_RANGE // blocks, lengths + WINDOW_BYTES))
+    owners = np.searchsorted(starts, places, "right") - 1
+
+    def signatures(blocks: np.ndarray) -> list[str]:
+        is_low = (hashes[places] < _HASH_RANGE // blocks[owners]) & (places < ends[owners])
+        is_new = np.diff(owners[is_low] * _HASH_RANGE + hashes[places[is_low]], prepend=-1) != 0
+        beginnings, stops = _pieces(places[is_low][is_new] + 1, starts, ends, blocks)
+        pieces = _CHARACTERS[scramble(sums[stops] - sums[beginnings]) >> np.uint64(58)]
+        written, bounds = pieces.tobytes().decode(), np.searchsorted(stops, ends, "right").tolist()
         return [written[start:stop] for start, stop in pairwise([0, *bounds])]
 
-    parts = zip((_HASH_RANGE // limits).tolist(), signatures(limits), signatures(limits // 2))
+    parts = zip(blocks.tolist(), signatures(blocks), signatures(2 * blocks))
     return [f"{block}:{fine}:{coarse}" for block, fine, coarse in parts]
 
 
-def _triggers(
-    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first places of each text's lowest hashes, their texts, and each text's hash limit.
+def _pieces(
+    cuts: np.ndarray, starts: np.ndarray, ends: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of all texts begin and stop, given the cuts that contexts have made."""
 
-    The length suggests how low to look. A text that repeats itself is searched again higher up.
-    """
-    spans = np.column_stack([ends - starts, np.full(len(ends), WINDOW_BYTES)]).ravel()
-    ceilings = 2 * MAX_PIECES * _HASH_RANGE // np.maximum(ends - starts, 1)
-    while True:
-        ceiling_at = np.repeat(np.column_stack([ceilings, 0 * ceilings]).ravel(), spans)
-        places = np.flatnonzero(hashes < ceiling_at)
-        keys = np.searchsorted(ends, places) * _HASH_RANGE + hashes[places]
-        keys, first = np.unique(keys, return_index=True)
-        counts = np.bincount(keys // _HASH_RANGE, minlength=len(ends))
-        is_full = counts >= MAX_PIECES
-        if (is_full | (ceilings >= _HASH_RANGE)).all():
-            break
-        ceilings = np.where(is_full, ceilings, np.minimum(8 * ceilings, _HASH_RANGE))
-
-    one_too_many = keys[(np.cumsum(counts) - counts)[is_full] + MAX_PIECES - 1] % _HASH_RANGE
-    limits = np.full(len(ends), _HASH_RANGE)
-    limits[is_full] = 2 ** (np.frexp(one_too_many)[1].astype(np.int64) - 1)
-    return places[first], keys // _HASH_RANGE, limits
+    def owners_and_stops(beginnings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.searchsorted(starts, beginnings, "right") - 1
+        return owners, np.minimum(np.append(beginnings, ends[-1])[1:], ends[owners])
+
+    stretches = np.union1d(starts, cuts)
+    owners, stops = owners_and_stops(stretches)
+    longest = LONGEST_PIECE_BLOCKS * blocks[owners]
+    counts = -((stretches - stops) // longest)
+    offsets = ranges(np.zeros_like(counts), counts) * np.repeat(longest, counts)
+    beginnings, owners = np.repeat(stretches, counts) + offsets, np.repeat(owners, counts)
+    beginnings = beginnings[np.arange(len(owners)) - np.searchsorted(owners, owners) < MAX_PIECES]
+    return beginnings, owners_and_stops(beginnings)[1]
 
 
 def likenesses_of(ones: pa.Array, others: pa.Array) -> pa.Array:

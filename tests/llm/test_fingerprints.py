@@ -31,16 +31,18 @@ def fingerprint_byte_by_byte(text):
         hashes.append(mixed(2**64 - 1 - window) >> 32)
 
     def signature(block):
-        pieces, total, seen = "", 0, set()
-        for count, value in enumerate(hashes, 1):
-            total += value
-            if (value < 2**32 // block and value not in seen) or count == len(hashes):
-                pieces, total = pieces + ALPHABET[mixed(total) >> 58], 0
-                seen.add(value)
-        return pieces
-
-    block, different = 1, set(hashes)
-    while sum(value < 2**32 // block for value in different) >= 64:
+        pieces, is_open, last_context = [], False, None
+        for value in hashes:
+            if not is_open and len(pieces) < 64:
+                pieces.append([])
+            pieces[-1].append(value)
+            is_open = len(pieces[-1]) < 3 * block
+            if value < 2**32 // block and value != last_context:
+                is_open, last_context = False, value
+        return "".join(ALPHABET[mixed(sum(piece)) >> 58] for piece in pieces)
+
+    block = 1
+    while 48 * block < len(hashes):
         block *= 2
     return f"{block}:{signature(block)}:{signature(2 * block)}"
 
@@ -113,7 +115,17 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
 
     expected = [(fingerprint_byte_by_byte(text), 1.0, 3) for text in texts]
     assert by_id(found, "fingerprint", "near_same", "n") == expected
-    assert expected[0][0] == "1::" and len(expected[-1][0].split(":")[1]) > 20
+    assert expected[0][0] == "1::"
+
+
+def test_a_repetitive_text_is_like_itself_with_another_ending():
+    chance = random.Random(4)
+    texts = [(" ".join(prose(chance, words)) + "\n") * 300 for words in range(1, 40)]
+    others = [(t[: len(t) * 2 // 3] + " ".join(prose(chance, 5000)))[: len(t)] for t in texts]
+
+    ones, others = (fingerprints_of(pa.array(map(str.encode, own))) for own in (texts, others))
+
+    assert min(likenesses_of(pa.array(ones), pa.array(others)).to_pylist()) > 0.2
 
 
 def test_what_is_no_fingerprint_has_no_likeness(spark):
