@@ -95,7 +95,9 @@ def spelling_groups(
             F.when(is_form, -best.lack).alias("form_n"),
         )
     )
-    return lookup(words, _roots_of_forms(words), ["form"]).selectExpr(
+    variants = words.where("form IS NOT NULL")
+    rooted = lookup(variants, _roots_of_forms(variants), ["form"])
+    return union_all([words.where("form IS NULL"), rooted]).selectExpr(
         "word", "form", "coalesce(root, form, word) AS root", "n", "n_near", "form_n"
     )
 
@@ -165,12 +167,11 @@ def _near_pairs(shard: pa.Table, words: pa.ChunkedArray) -> np.ndarray:
     return pairs[:, (index.lengths[one] > index.lengths[other]) | (one < other)]
 
 
-def _roots_of_forms(words: DataFrame) -> DataFrame:
+def _roots_of_forms(variants: DataFrame) -> DataFrame:
     """The `root` of each `form` that has a form itself.
 
     Every pass doubles the steps taken. Counts grow by a factor with each step, so a few do.
     """
-    variants = words.where("form IS NOT NULL")
     steps = variants.selectExpr("word AS form", "form AS root")
     steps = steps.join(variants.select("form").distinct(), "form", "left_semi")
     steps, moved = counted_snapshot(steps)
