@@ -116,7 +116,7 @@ class InboxRuns:
             f"seq % {_OBJECTS_PER_FILE} AS position",
             "folder",
             "table_name",
-            f"date(substring(run, {len(_RUN_PREFIX) + 1})) AS run_date",
+            f"try_cast(substring(run, {len(_RUN_PREFIX) + 1}) AS date) AS run_date",
             *["verdict", "id", "money", "ts", "alert_types"],
         )
 
