@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.links import TALLY_SCHEMA, in_tiles
@@ -18,11 +19,16 @@ from ledgerwatch.llm.voronoi import (
     split_lane,
 )
 from ledgerwatch.operators.joins import lookup, union_all
+from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 
 # What a set costs a task, in elements.
 _WEIGHT = "size(elements) + size(marks) + 64"
 
+# Pairs grow faster than memory, so a region of more sets is divided however small they are.
+_TASK_SETS = 1024
+_SMALLEST_BLOCK = 128
+
 _MEMBER_COLUMNS = ["region", "node", "copies", "elements", "marks"]
 _SPLIT_SCHEMA = (
     "region string, node bigint, copies bigint, elements array<bigint>, marks array<bigint>,"
@@ -32,7 +38,7 @@ _SPLIT_SCHEMA = (
 
 def join_regions(join: MetricJoin, members: DataFrame) -> DataFrame:
     """The tallies of rows with a `region`, `node`, `copies`, distinct `elements`, `marks`."""
-    sizes = members.groupBy("region").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    sizes = members.groupBy("region").agg(F.expr(f"sum({_load(join)}) AS weight"))
     sizes = sizes.withColumn("is_useful", F.lit(True))
     found = []
     while True:
@@ -47,10 +53,14 @@ def join_regions(join: MetricJoin, members: DataFrame) -> DataFrame:
         if divisible.isEmpty():
             return union_all(found)
         members = snapshot(_split(join, members, sizes))
-        sizes = _cell_sizes(members)
+        sizes = _cell_sizes(members, _load(join))
         found.append(_core_tallies(members))
 
 
+def _load(join: MetricJoin) -> str:
+    return f"greatest({_WEIGHT}, {join.task_elements // _TASK_SETS})"
+
+
 def _split(join: MetricJoin, members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Divide the large regions, each in as many lanes as it takes to keep tasks small.
 
@@ -81,15 +91,23 @@ def _join_in_tasks(join: MetricJoin, members: DataFrame) -> DataFrame:
 
 
 def _join_in_tiles(join: MetricJoin, members: DataFrame) -> DataFrame:
-    """Join regions that are too large for a task and too dense for pivots to divide."""
+    """Join regions that are too large for a task and too dense for pivots to divide.
+
+    Blocks are as large as a task allows, unless their tiles would then leave partitions idle.
+    """
+    enough = math.isqrt(2 * shuffle_partitions(members.sparkSession))
+
+    def block_count(side: str) -> Column:
+        by_size = f"ceil(sum(if({side}, {_WEIGHT}, 0)) / {join.task_elements / 2})"
+        by_number = f"least(ceil(count_if({side}) / {_SMALLEST_BLOCK}), {enough})"
+        return F.expr(f"bigint(greatest({by_size}, {by_number}))")
+
     members = snapshot(members.select(_MEMBER_COLUMNS))
     usual = members.groupBy("region").agg(F.expr("mode(get(marks, 0), true) AS usual_mark"))
     settled = F.expr("coalesce(array_contains(marks, usual_mark), false)")
-    weight = f"({_WEIGHT}) / {join.task_elements / 2}"
     weighed = lookup(members, usual, ["region"], "inner").withColumn("settled", settled)
     blocks = weighed.groupBy("region", "usual_mark").agg(
-        F.expr(f"bigint(ceil(sum(if(settled, 0, {weight})))) AS blocks"),
-        F.expr(f"bigint(ceil(sum(if(settled, {weight}, 0)))) AS settled_blocks"),
+        block_count("NOT settled").alias("blocks"), block_count("settled").alias("settled_blocks")
     )
     sized = lookup(members, blocks, ["region"], "inner")
     tiles = in_tiles(sized, F.col("blocks"), F.col("settled_blocks"), settled)
@@ -97,9 +115,9 @@ def _join_in_tiles(join: MetricJoin, members: DataFrame) -> DataFrame:
     return map_groups(tiles.repartition(*tile), tile, partial(join_tile, join), TALLY_SCHEMA)
 
 
-def _cell_sizes(members: DataFrame) -> DataFrame:
+def _cell_sizes(members: DataFrame, load: str) -> DataFrame:
     cells = members.groupBy("parent", "region").agg(
-        F.expr(f"sum({_WEIGHT}) AS weight"), F.expr(f"sum(if(is_home, {_WEIGHT}, 0)) AS own")
+        F.expr(f"sum({load}) AS weight"), F.expr(f"sum(if(is_home, {load}, 0)) AS own")
     )
     siblings = Window.partitionBy("parent")
     pairs_left = F.sum(F.pow("weight", 2)).over(siblings) / F.pow(F.sum("own").over(siblings), 2)

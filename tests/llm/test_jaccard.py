@@ -1,4 +1,5 @@
 import random
+import re
 from collections import namedtuple
 
 import numpy as np
@@ -86,6 +87,17 @@ def test_recursion_across_tasks_counts_every_link_once(spark):
     assert classes_of(tallies, len(sets)) == classes_by_all_pairs(sets, is_similar)
 
 
+def test_a_dense_region_of_many_small_sets_is_shared_among_tasks(spark):
+    sets = [{*range(20), 100 + n % 40, 200 + n % 37, 300 + n} for n in range(1100)]
+    schema = "region string, node bigint, copies bigint, elements array<long>, marks array<long>"
+    members = spark.createDataFrame([("r", n, 1, list(s), []) for n, s in enumerate(sets)], schema)
+
+    tallies = join_regions(MetricJoin(80, True, task_elements=2_000_000), members)
+
+    assert re.search(r"hashpartitioning\(region#\d+, low", plan_of(tallies))
+    assert classes_of(tallies.collect(), len(sets)) == classes_by_all_pairs(sets, is_similar)
+
+
 @pytest.mark.parametrize("task_elements", [2_000_000, 3000], ids=["whole", "hot group split"])
 def test_classes_equal_those_of_all_pairs(spark, texts, task_elements):
     found = jaccard_classes(documents(spark, texts), task_elements=task_elements)
