@@ -11,6 +11,7 @@ grow whenever all of them are written anew.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -30,9 +31,9 @@ BUCKET_BYTES_SETTING = "spark.ledgerwatch.keys.bucketBytes"
 """There is one bucket for about so much of the warehouse."""
 
 MIN_BYTES_SETTING = "spark.ledgerwatch.keys.minBytes"
-"""Parts wait for their segment until they are so large together, as it has a file per bucket."""
+"""A segment has a file per bucket, so parts wait until they are this large per 256 buckets."""
 
-_DEFAULTS = {BUCKET_BYTES_SETTING: 128 << 20, MIN_BYTES_SETTING: 16 << 20}
+_DEFAULTS = {BUCKET_BYTES_SETTING: 32 << 20, MIN_BYTES_SETTING: 16 << 20}
 
 MIN_BUCKETS, MAX_BUCKETS = 4, 16_384
 
@@ -101,7 +102,8 @@ class KeyTable:
         """Write the facts of the parts that no current segment has."""
         segments, parts = self.segments()
         size = sum(map(estimated_bytes, self._rows_of(parts).values()))
-        if not parts or size < self._setting(MIN_BYTES_SETTING):
+        spread = math.ceil(segments[0].buckets / 256) if segments else 1
+        if not parts or size < spread * self._setting(MIN_BYTES_SETTING):
             return
         while segments and segments[-1].size <= 2 * size:
             taken_in = segments.pop()
