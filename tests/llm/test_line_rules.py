@@ -1,9 +1,11 @@
 """The pages here, junk included, are made up for the tests."""
 
 import random
+import re
 from collections import Counter
+from itertools import groupby
 
-from ledgerwatch.llm.line_rules import judge_quality
+from ledgerwatch.llm.line_rules import BOILERPLATE, NAVIGATION, judge_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 GOOD = (
@@ -47,6 +49,41 @@ def test_base_measures_equal_plain_counting(spark):
     assert by_id(judge_quality(documents(spark, texts)), *names) == list(map(base_measures, texts))
 
 
+def fault_of(line):
+    words, separators = line.split(" "), len(re.findall("[|•·]| [>»›/] ", line))
+    runs = [" ".join(run) for word, run in groupby(words) if word]
+    faults = {
+        None: not words_of(line),
+        "navigation": (2 <= separators and len(line) < 30 * separators)
+        or (len(line) < 30 and line.strip(" \t\r<>«»[]").lower() in NAVIGATION),
+        "boilerplate": len(line) <= 200 and any(notice in line.lower() for notice in BOILERPLATE),
+        "punctuation": sum(c in "#*$%&|<>{}~^!?" for c in line) > max(2, 0.15 * len(line))
+        or (len(line) < 20 and not set(line) & set(".!?:;…。！？")),
+        "stutter": 2 * sum(len(run) for run in runs if run.count(" ") >= 3) > len(line),
+    }
+    return next(filter(faults.get, faults), None)
+
+
+def test_verdicts_equal_those_of_plain_rules(spark):
+    chance = random.Random(6)
+    parts = [*GOOD.split() * 2, "|", ">", "Home", "$$$", "Terms of Use", "go go go go go", ""]
+    pages = [
+        [" ".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(8)]
+        for _ in range(300)
+    ]
+    expected = []
+    for lines in pages:
+        bad, good = list(filter(fault_of, lines)), [line for line in lines if not fault_of(line)]
+        is_sound = len("".join(bad)) / len("".join(lines)) <= 0.4
+        kept = is_sound and not base_measures("\n".join(lines))[-1]
+        expected.append(("\n".join(good), list(map(fault_of, bad)), kept))
+
+    judged = judge_quality(documents(spark, list(map("\n".join, pages))))
+
+    assert by_id(judged, "cleaned_text", "line_faults", "kept") == expected
+    assert len({fault for _, faults, _ in expected for fault in faults}) == 4
+
+
 def test_bad_lines_go_and_a_document_goes_when_they_are_much_of_it(spark):
     texts = [f"{line}\n{GOOD}" for line in BAD_LINES] + ["\n".join([GOOD, *BAD_LINES]), None]
     docs = documents(spark, texts).selectExpr("*", "'mine' AS lines", "0 AS kept")
