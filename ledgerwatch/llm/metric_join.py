@@ -95,7 +95,8 @@ def _join_in_tiles(join: MetricJoin, members: DataFrame) -> DataFrame:
 
     Blocks are as large as a task allows, unless their tiles would then leave partitions idle.
     """
-    enough = math.isqrt(2 * shuffle_partitions(members.sparkSession))
+    partitions = shuffle_partitions(members.sparkSession)
+    enough = math.isqrt(2 * partitions)
 
     def block_count(side: str) -> Column:
         by_size = f"ceil(sum(if({side}, {_WEIGHT}, 0)) / {join.task_elements / 2})"
@@ -111,8 +112,10 @@ def _join_in_tiles(join: MetricJoin, members: DataFrame) -> DataFrame:
     )
     sized = lookup(members, blocks, ["region"], "inner")
     tiles = in_tiles(sized, F.col("blocks"), F.col("settled_blocks"), settled)
-    tile = ["region", "low", "high"]
-    return map_groups(tiles.repartition(*tile), tile, partial(join_tile, join), TALLY_SCHEMA)
+    # A region's tiles take the partitions in turn; by hash, some would get several and many none.
+    turn = f"int(pmod(hash(region) + (high * (high + 1) div 2 + low), {partitions}))"
+    dealt, tile = tiles.repartitionById(partitions, F.expr(turn)), ["region", "low", "high"]
+    return map_groups(dealt, tile, partial(join_tile, join), TALLY_SCHEMA)
 
 
 def _cell_sizes(members: DataFrame, load: str) -> DataFrame:

@@ -94,7 +94,7 @@ def test_a_dense_region_of_many_small_sets_is_shared_among_tasks(spark):
 
     tallies = join_regions(MetricJoin(80, True, task_elements=2_000_000), members)
 
-    assert re.search(r"hashpartitioning\(region#\d+, low", plan_of(tallies))
+    assert re.search(r"Exchange .*region#.*high#.*low#", plan_of(tallies))
     assert classes_of(tallies.collect(), len(sets)) == classes_by_all_pairs(sets, is_similar)
 
 
