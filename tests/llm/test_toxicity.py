@@ -122,7 +122,7 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, mode
 
 def test_every_significant_cue_is_offered_to_the_fit(spark):
     words = " ".join(map("".join, product("bcdfghjklmnpqrst", repeat=4)))
-    texts = [words + " x" * n if n < 3 else f"plain {n}" for n in range(40)]
+    texts = [f"{words} {n}" if n < 3 else f"plain {n}" for n in range(40)]
     labels = spark.range(40).selectExpr("id AS doc_id", "int(id < 3) AS toxic")
     examples = documents(spark, texts).join(labels, "doc_id").selectExpr("text", "toxic = 1 toxic")
 
