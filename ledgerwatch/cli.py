@@ -96,8 +96,10 @@ def retry(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that daily runs leave in the growing tables."""
-    log.info("Rewrote %s", _warehouse(spark, args).compact(args.file_megabytes << 20))
+    """Merge the small files that daily runs leave in the tables and in the quarantine."""
+    warehouse, target_bytes = _warehouse(spark, args), args.file_megabytes << 20
+    log.info("Rewrote %s", warehouse.compact(target_bytes))
+    log.info("Rewrote %d rows of the quarantine", quarantine_of(warehouse).compact(target_bytes))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +133,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the data files that no reader opens any more. Run it while no job is writing."""
-    for file in _warehouse(spark, args).unused_files():
+    warehouse = _warehouse(spark, args)
+    for file in [*warehouse.unused_files(), *quarantine_of(warehouse).unused_files()]:
         print(file)
 
 

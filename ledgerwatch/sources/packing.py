@@ -6,7 +6,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from posixpath import basename, dirname
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -23,20 +23,22 @@ class Layout:
     """Where the rows lie of the parts that compactions have taken in.
 
     Attributes:
-        folders: The period folders that have a file in use, both of those parts and merged ones.
+        folders: The innermost folders that have a file in use, both of those parts and merged ones.
         replaced: The other files of these folders.
+        has_merged: Whether the compaction that noted this layout made files of its own.
     """
 
     parts: Sequence[str] = ()
     folders: Sequence[str] = ()
     replaced: Sequence[str] = ()
     target_bytes: int = 0
+    has_merged: bool = True
 
     @classmethod
-    def read(cls, spark: SparkSession, version: str) -> Layout:
+    def read(cls, spark: SparkSession, path: str, version: str, split_by: Sequence[str]) -> Layout:
         """The layout in the note of a merged version, with the folders of that version itself."""
-        noted = cls(**json.loads(files.read_text(spark, f"{version}.txt")))
-        own = [f"{MERGED}/{basename(version)}/{name}" for name in files.find(spark, version, "*=*")]
+        noted = cls(**json.loads(files.read_text(spark, f"{path}/{MERGED}/{version}.txt")))
+        own = _folders(spark, path, f"{MERGED}/{version}", split_by) if noted.has_merged else []
         return replace(noted, folders=[*noted.folders, *own])
 
     def as_note(self) -> str:
@@ -48,7 +50,7 @@ class Layout:
 
 
 def file_key(path: str) -> str:
-    """A file's period and name, which no other file of its table has."""
+    """A file's folder and name, which no other file of its table has."""
     return "/".join(path.split("/")[-2:])
 
 
@@ -67,30 +69,43 @@ def pack(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
 def plan_packs(
     spark: SparkSession,
     path: str,
-    period: str,
+    split_by: Sequence[str],
     parts: Sequence[str],
     before: Layout,
     target_bytes: int,
 ) -> tuple[list[list[str]], Layout]:
     """The sets of files to merge into one each, and the layout of all that stays.
 
-    Only the periods of new parts are listed, unless the target has grown.
+    Only the periods of new parts are listed, unless the target has grown. A table that is not split
+    has a single period.
     """
     new = sorted(set(parts) - set(before.parts))
-    added = [f"{p}/{name}" for p in new for name in files.find(spark, f"{path}/{p}", f"{period}=*")]
+    added = [folder for part in new for folder in _folders(spark, path, part, split_by)]
     superseded = set(before.parts) - set(parts)
     folders = [*(folder for folder in before.folders if dirname(folder) not in superseded), *added]
-    touched = set(map(basename, folders if target_bytes > before.target_bytes else added))
+    touched = set(map(_period, folders if target_bytes > before.target_bytes else added))
 
     replaced, sizes = set(before.replaced), defaultdict(dict)
-    for folder in (folder for folder in folders if basename(folder) in touched):
+    for folder in (folder for folder in folders if _period(folder) in touched):
         for name, size in files.sizes(spark, f"{path}/{folder}", "part-*").items():
             if f"{folder}/{name}" not in replaced:
-                sizes[basename(folder)][f"{folder}/{name}"] = size
+                sizes[_period(folder)][f"{folder}/{name}"] = size
     packs = [members for of_period in sizes.values() for members in pack(of_period, target_bytes)]
 
     replaced.update(*packs)
     in_use = {dirname(file) for of_period in sizes.values() for file in of_period.keys() - replaced}
-    in_use.update(folder for folder in folders if basename(folder) not in touched)
+    in_use.update(folder for folder in folders if _period(folder) not in touched)
     replaced = sorted(file for file in replaced if dirname(file) in in_use)
-    return packs, Layout([*before.parts, *new], sorted(in_use), replaced, target_bytes)
+    return packs, Layout([*before.parts, *new], sorted(in_use), replaced, target_bytes, bool(packs))
+
+
+def _folders(spark: SparkSession, path: str, version: str, split_by: Sequence[str]) -> list[str]:
+    """The folders in which one write has put its files."""
+    if not split_by:
+        return [version]
+    (column,) = split_by
+    return [f"{version}/{name}" for name in files.find(spark, f"{path}/{version}", f"{column}=*")]
+
+
+def _period(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from posixpath import dirname
+from posixpath import basename, dirname
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -211,19 +211,19 @@ class RunTable(_Folder):
         return union_all([self._scan_parts(new), *(scan.drop("part") for scan in scans)])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, without_run: int | None = None) -> int:
-        """Merge the small files of a table that is split by period, and count the rows rewritten.
+        """Merge the small files, by period if the table is split, and count the rows rewritten.
 
         Only periods with new files are looked at, and a file is rewritten only if it fits the
         target size together with others. Readers switch to the new files all at once; the old
         ones are left where they are.
         """
-        (period,) = self.partition_by
         left_out = None if without_run is None else str(without_run)
         parts = [part for run, part in self.parts().items() if run != left_out]
         before = self._layout()
         if set(parts) <= set(before.parts) and (not parts or target_bytes <= before.target_bytes):
             return 0
-        packs, after = plan_packs(self.spark, self.path, period, parts, before, target_bytes)
+        split_by = self.partition_by
+        packs, after = plan_packs(self.spark, self.path, split_by, parts, before, target_bytes)
         merged = self._merged()
         rows = self._packed(packs, parts) if packs else empty_table(self.spark, merged.schema)
         return merged.write(rows, note=after.as_note())
@@ -271,8 +271,9 @@ class RunTable(_Folder):
         return Table(self.spark, f"{self.path}/{MERGED}", schema, self.partition_by, self.format)
 
     def _layout(self) -> Layout:
-        folder = self._merged().last_folder() if self.partition_by else None
-        return Layout.read(self.spark, folder) if folder else Layout()
+        if folder := self._merged().last_folder():
+            return Layout.read(self.spark, self.path, basename(folder), self.partition_by)
+        return Layout()
 
 
 def _run(path: str) -> str:

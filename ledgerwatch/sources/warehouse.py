@@ -132,11 +132,10 @@ class Warehouse:
         return self.tallies().where("table_name = 'alerts'").selectExpr("highest_id AS alert_id")
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-        """Merge the small files of the growing tables by month, and count the rows rewritten."""
-        specs = [spec for spec in STORED if spec.name in TIMES]
-        counts = run_each(self.spark, lambda spec: self.table(spec).compact(target_bytes), specs)
-        self._renew_names(specs)
-        return {spec.name: count for spec, count in zip(specs, counts)}
+        """Merge each table's small files, within a month if it has any; count the rows moved."""
+        counts = run_each(self.spark, lambda spec: self.table(spec).compact(target_bytes), STORED)
+        self._renew_names(STORED)
+        return {spec.name: count for spec, count in zip(STORED, counts)}
 
     def unused_files(self) -> list[str]:
         """The data files that were merged, superseded or withdrawn; ask while no job is writing."""

@@ -93,15 +93,15 @@ def drain_changes(aggregate: DataFrame, handle: Handler, checkpoint: str) -> Non
 def write_parts(number: int, *outputs: tuple[RunTable, DataFrame]) -> None:
     """Write one portion's rows to several tables, in place of those of an earlier attempt.
 
-    Now and then the earlier parts of the tables that are split by period are merged. Those
-    portions are committed, and so never come again.
+    Now and then the small files of the earlier parts are merged. Those portions are committed, and
+    so never come again.
     """
 
     def write(output: tuple[RunTable, DataFrame]) -> None:
         table, rows = output
         periods = table.partition_by
         table.part(number).write(rows.hint("rebalance", *periods) if periods else rows)
-        if periods and number and number % PORTIONS_PER_COMPACTION == 0:
+        if number and number % PORTIONS_PER_COMPACTION == 0:
             table.compact(without_run=number)
 
     run_each(outputs[0][0].spark, write, outputs)

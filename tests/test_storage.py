@@ -115,9 +115,31 @@ def test_files_are_packed_whenever_two_fit_together_and_never_beyond_the_target(
     assert len(set().union(*packs)) == sum(map(len, packs))
 
 
-def test_a_merged_run_can_still_be_withdrawn_or_written_again(spark, path):
+def test_a_table_without_periods_has_only_its_small_files_merged(spark, path):
+    def load(run, count):
+        table.part(run).write(spark.range(0, count, 1, 1).selectExpr(f"xxhash64('{run}', id) id"))
+
+    table = RunTable(spark, path, "id bigint")
+    load("full", 20_000)
+    assert table.compact(target_bytes=100_000) == 0
+    (full,) = table.read().inputFiles()
+    for run, count in [("a b", 3), ("empty", 0), ("c", 4)]:
+        load(run, count)
+    before = rows_of(table.read_with_run())
+
+    assert table.compact(target_bytes=100_000) == 7
+
+    for file in table.unused_files():
+        Path(file).write_text("made unreadable for the test")
+    assert len(table.unused_files()) == 4 and rows_of(table.read_with_run()) == before
+    assert len(table.read().inputFiles()) == 2 and full in table.read().inputFiles()
+    assert table.compact(target_bytes=100_000) == 0 and table.read_run("a b").count() == 3
+
+
+@pytest.mark.parametrize("periods", [["day"], []], ids=["by day", "not split"])
+def test_a_merged_run_can_still_be_withdrawn_or_written_again(spark, path, periods):
     schema = "id bigint, day date"
-    table = RunTable(spark, path, schema, ["day"])
+    table = RunTable(spark, path, schema, periods)
     for run in (1, 2, 3):
         table.part(run).write(frame(spark, [(run, None)], schema))
     table.compact()
