@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 from ledgerwatch.plans import stages
 from ledgerwatch.plans.daily import StageFailed, quarantine_of, reprocess_orphans, run_daily
 from ledgerwatch.plans.handover import audit_folder, load_folder, read_batch, validate_folder
+from ledgerwatch.plans.integrity import DamagedWarehouse, check_integrity
 from ledgerwatch.plans.sql_target import run_daily_sql
-from ledgerwatch.plans.sync import sync_database
+from ledgerwatch.plans.sync import retract_withdrawn, sync_database
 from ledgerwatch.plans.upkeep import backfill_alerts
 from ledgerwatch.plans.withdrawal import withdraw_delivery
 from ledgerwatch.quality.reports import summary
@@ -102,6 +103,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     log.info("Rewrote %d rows of the quarantine", quarantine_of(warehouse).compact(target_bytes))
 
 
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Check the warehouse's keys, references, row counts and key table."""
+    report = check_integrity(_warehouse(spark, args))
+    report.orderBy("passed", "table_name", "kind", "field").show(50)
+    if failed := report.where("NOT passed").count():
+        raise DamagedWarehouse(f"The warehouse at {args.warehouse} fails {failed} checks")
+
+
+def reindex(spark: SparkSession, args: Namespace) -> None:
+    """Write the key table anew from the warehouse's rows."""
+    _warehouse(spark, args).keys().rebuild()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Audit the whole warehouse again, and add the alerts that it lacks."""
     warehouse = _warehouse(spark, args)
@@ -115,7 +129,10 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Send a SQL database the rows that it lacks, under keys and references that it enforces."""
-    sync_database(_warehouse(spark, args), Database(spark, args.url), args.output).show()
+    warehouse, database = _warehouse(spark, args), Database(spark, args.url)
+    if args.retract:
+        log.info("Retracted %s", retract_withdrawn(warehouse, database, args.output))
+    sync_database(warehouse, database, args.output).show()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +174,7 @@ _OPTIONS = {
     "source": dict(required=True, help="JDBC URL, or folder of stored_<table>.parquet"),
     "url": dict(required=True, help="JDBC URL of the database"),
     "literal": dict(action="store_true", help="keep the conventions of past runs"),
+    "retract": dict(action="store_true", help="first delete the rows of withdrawn deliveries"),
     "high-value-limit": dict(type=int, default=Policy.high_value_limit, help="in VND"),
     "daily-limit": dict(type=int, default=Policy.daily_limit, help="in VND"),
     "customers": dict(type=int, default=10, help="the number of customer rows"),
@@ -178,14 +196,17 @@ _COMMANDS = {
     withdraw: ("deliveries", "warehouse", "run-date", *_LIMITS),
     retry: ("warehouse", "run-id", *_LIMITS),
     compact: ("warehouse", "file-megabytes"),
+    verify: ("warehouse",),
+    reindex: ("warehouse",),
     backfill: ("warehouse", *_LIMITS),
     dashboard: ("warehouse", "output"),
-    sync: ("warehouse", "url", "output"),
+    sync: ("warehouse", "url", "output", "retract"),
     export: ("warehouse", "url", "only-run"),
     sql: ("warehouse", "query", "rows"),
     unused: ("warehouse",),
     show: ("warehouse", "table", "rows"),
 }
+_JOB_FAILURES = (stages.ConstraintViolation, StageFailed, DamagedWarehouse)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -203,7 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:
         args.job(build_session(), args)
-    except (FileNotFoundError, FileExistsError, stages.ConstraintViolation, StageFailed) as error:
+    except (FileNotFoundError, FileExistsError, *_JOB_FAILURES) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

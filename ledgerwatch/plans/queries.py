@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import TOTAL_TYPE, total
 from ledgerwatch.operators.joins import listed, lookup, stack_tables, union_all
 from ledgerwatch.plans import daily, handover, inbox, sql_target, stages, upkeep
+from ledgerwatch.plans.integrity import check_integrity
 from ledgerwatch.plans.outcomes import outline
 from ledgerwatch.plans.sync import sync_database
 from ledgerwatch.quality.profiles import column_profiles, reconcile
@@ -330,6 +331,14 @@ def compact_warehouse(
     return both.selectExpr("* EXCEPT (files)", "files AS files_after")
 
 
+def check_warehouse_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Import the stored tables, and check the copy's keys, references, counts and key table."""
+    history = read_stored(own_session(spark, {MIN_BYTES_SETTING: "0"}), sf_dir)
+    warehouse = _copy_of(history, *history)
+    warehouse.keep_tallies()
+    return moved_to(spark, check_integrity(warehouse))
+
+
 def _totals_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
     own_id = spec.fields[0].title
     summed_id = "TransactionID" if spec.name == "alerts" else own_id

@@ -210,6 +210,32 @@ MONTHLY_ROWS = union(
 )
 """The file counts hold for tables whose days fit a task and whose months fit a file."""
 
+_FURTHER_FACTS = {
+    "customers": "count(national_id)",
+    "accounts": "count(DISTINCT customer_id)",
+    "transactions": """count(DISTINCT (from_account_id, ts::DATE))
+                       FILTER (from_account_id IS NOT NULL AND ts IS NOT NULL)""",
+}
+
+
+def _integrity_checks(spec: TableSpec) -> str:
+    facts = f"count({spec.id}) + {_FURTHER_FACTS.get(spec.name, 0)}"
+    checks = ["'COUNT', NULL, count(*), 0", f"'KEY_TABLE', NULL, {facts}, 0"]
+    for key in spec.unique_keys:
+        checks.append(f"'KEY', '{key.name}', count(*), count(*) - count(DISTINCT {key.name})")
+    for key in spec.references:
+        parents = f"SELECT {SPECS[key.parent].id} FROM stored_{key.parent}"
+        dangling = f"count({key.name}) FILTER ({key.name} NOT IN ({parents}))"
+        checks.append(f"'REFERENCE', '{key.name}', count(*), {dangling}")
+    return union(f"SELECT '{spec.name}', {check} FROM stored_{spec.name}" for check in checks)
+
+
+INTEGRITY_OF_AN_IMPORT = f"""
+SELECT *, violating_rows = 0 AS passed
+FROM ({union(map(_integrity_checks, STORED))})
+     checks(table_name, kind, field, checked_rows, violating_rows)
+"""
+
 MERGED_DATES = """
 SELECT ts::DATE AS txn_date, count(*) FILTER (is_stored) AS stored_rows,
        count(*) FILTER (NOT is_stored) AS inserted_rows, coalesce(sum(amount), 0) AS total_amount

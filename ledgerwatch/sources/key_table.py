@@ -24,7 +24,7 @@ from ledgerwatch.operators.joins import union_all
 from ledgerwatch.sources import files
 from ledgerwatch.sources.datasets import estimated_bytes
 from ledgerwatch.sources.facts import FACT_SCHEMA, Wanted, facts_of
-from ledgerwatch.sources.scratch import snapshot
+from ledgerwatch.sources.scratch import counted_snapshot, snapshot
 from ledgerwatch.sources.tables import RunTable, Table, empty_table
 
 BUCKET_BYTES_SETTING = "spark.ledgerwatch.keys.bucketBytes"
@@ -101,23 +101,49 @@ class KeyTable:
     def keep_up(self) -> None:
         """Write the facts of the parts that no current segment has."""
         segments, parts = self.segments()
-        size = sum(map(estimated_bytes, self._rows_of(parts).values()))
+        size = self._size_of(parts)
         spread = math.ceil(segments[0].buckets / 256) if segments else 1
         if not parts or size < spread * self._setting(MIN_BYTES_SETTING):
             return
         while segments and segments[-1].size <= 2 * size:
             taken_in = segments.pop()
             parts, size = [*taken_in.parts, *parts], size + taken_in.size
-        buckets = segments[0].buckets if segments else self._bucket_count(size)
+        self._add_segment(segments, parts, size)
 
-        facts = self._facts_of(parts).repartition(buckets, *_KEY)
-        note = json.dumps([asdict(s) for s in [*segments, Segment(parts, size, buckets)]])
-        _BucketedTable(self.spark, self.path, _SCHEMA, buckets=buckets).write(facts, note)
+    def rebuild(self) -> None:
+        """Write the facts of all parts anew from their tables, in place of every segment."""
+        if parts := sorted(self._parts()):
+            self._add_segment([], parts, self._size_of(parts))
+
+    def mismatches(self) -> DataFrame:
+        """Per `kind`: the `facts` that the segments should have, and how many are `wrong`.
+
+        A fact is wrong if it is missing or too many, so an altered one counts twice. Each run's
+        facts are first compared by a checksum, and one by one only if that differs.
+        """
+        (segments, _), nothing = self.segments(), empty_table(self.spark, _SCHEMA)
+        due = kept = nothing
+        if segments:
+            due = self._facts_of([part for segment in segments for part in segment.parts])
+            folders = [files.escape(f"{self.path}/version={own.version}") for own in segments]
+            kept = self.spark.read.schema(_SCHEMA).parquet(*folders)
+        both = union_all([due.withColumn("sign", F.lit(1)), kept.withColumn("sign", F.lit(-1))])
+
+        checksum = F.sum(F.col("sign") * F.xxhash64(*nothing.columns).cast("decimal(20,0)"))
+        runs = both.groupBy("kind", "run").agg(
+            F.expr("count_if(sign > 0) AS facts"), (checksum != 0).alias("differs")
+        )
+        runs, differing = counted_snapshot(runs, "differs")
+        figures = [runs.selectExpr("kind", "facts", "0L AS wrong")]
+        if differing:
+            suspects = both.join(runs.where("differs"), ["kind", "run"], "semi")
+            figures.append(suspects.groupBy(nothing.columns).agg(F.expr("abs(sum(sign)) wrong")))
+        sums = [F.sum(name).alias(name) for name in ("facts", "wrong")]
+        return union_all(figures).groupBy("kind").agg(*sums)
 
     def segments(self) -> tuple[list[Segment], list[str]]:
         """The segments none of whose parts was replaced or withdrawn, and the parts in none."""
-        parts = {f"{n}/{part}" for n, t in self.tables.items() for part in t.parts().values()}
-        noted = []
+        parts, noted = self._parts(), []
         if folder := Table(self.spark, self.path, _SCHEMA).last_folder():
             noted = json.loads(files.read_text(self.spark, f"{folder}.txt"))
             noted[-1]["version"] = int(folder.rpartition("=")[2])
@@ -144,6 +170,18 @@ class KeyTable:
             self.spark.sql(f"ALTER TABLE {name} ADD {versions}")
             yield self.spark.table(name).drop("version")
 
+    def _add_segment(self, earlier: Sequence[Segment], parts: Sequence[str], size: int) -> None:
+        buckets = earlier[0].buckets if earlier else self._bucket_count(size)
+        facts = self._facts_of(parts).repartition(buckets, *_KEY)
+        note = json.dumps([asdict(own) for own in [*earlier, Segment(parts, size, buckets)]])
+        _BucketedTable(self.spark, self.path, _SCHEMA, buckets=buckets).write(facts, note)
+
+    def _parts(self) -> set[str]:
+        return {f"{n}/{part}" for n, own in self.tables.items() for part in own.parts().values()}
+
+    def _size_of(self, parts: Sequence[str]) -> int:
+        return sum(map(estimated_bytes, self._rows_of(parts).values()))
+
     def _facts_of(self, parts: Sequence[str]) -> DataFrame:
         return _keyed(facts_of(self._rows_of(parts), "run"))
 

@@ -77,6 +77,7 @@ def test_reprocessing_loads_each_recovered_row_once_even_after_compaction(spark,
     outcomes = daily.reprocess_orphans(quarantine, warehouse, "first")
     first = rows_of(outcomes, "verdict", "alert_count")
     warehouse.compact()
+    assert quarantine.compact() and quarantine.unused_files() and not quarantine.compact()
     second = rows_of(daily.reprocess_orphans(quarantine, warehouse, "second"), "verdict")
 
     assert first == bag([("CLEAN", 0), ("CLEAN", 0), ("CLEAN", 1), ("ORPHAN", 0)])

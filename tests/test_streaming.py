@@ -141,7 +141,7 @@ def test_daily_limits_open_only_their_dates_and_reuse_their_state(spark, tmp_pat
     first = DailyLimitAlerts(batch, stored(spark, transactions=spent), str(tmp_path))
     first.take(batch["transactions"], 0)
     first.take(batch["transactions"], PORTIONS_PER_COMPACTION)
-    assert (tmp_path / "totals" / "merged").exists()
+    assert (tmp_path / "totals" / "merged").exists() and (tmp_path / "alerts" / "merged").exists()
     # Monday's files are made unreadable on purpose.
     for file in tmp_path.rglob("txn_date=2025-03-03/part-*"):
         file.write_text("not Parquet")
