@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.cues import CueCounter
 from ledgerwatch.llm.deobfuscation import Restorer, count_grams, gram_costs, gram_counts
 from ledgerwatch.llm.frames import working_copy
+from ledgerwatch.llm.regression import Prior, fit_logistic, logistic
 from ledgerwatch.llm.tasks import portion_udf, portions, release_memory, value_udf
 from ledgerwatch.llm.words import or_empty
 from ledgerwatch.sources.scratch import snapshot
@@ -22,7 +22,7 @@ from ledgerwatch.sources.scratch import snapshot
 # People disguise offensive words above all, so those get this share of the language model.
 _CUE_SHARE = 0.2
 
-_STEPS, _STEP_SIZE, _PENALTY = 300, 0.3, 0.5
+_CUE_COST, _LENGTH_RIDGE = 0.5, 10
 
 _PORTION_BYTES = 1 << 19
 
@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         def score(numbers: np.ndarray, values: np.ndarray, length: float) -> tuple[float, list]:
             log_odds = bias + length_weight * length + math.fsum(vector[numbers] * values)
-            return _logistic(log_odds), [names[number].strip() for number in numbers.tolist()]
+            return logistic(log_odds), [names[number].strip() for number in numbers.tolist()]
 
         def score_all(texts: list[str]) -> list[tuple[float, list]]:
             cues = count_cues([restorer.restore(text) for text in texts])
@@ -149,8 +149,8 @@ def _cue_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
-def _design(examples: DataFrame, candidates: list[str]) -> pa.Table:
-    """Each example's label, length and candidate cues, in an order that reruns share."""
+def _design(examples: DataFrame, candidates: list[str]) -> DataFrame:
+    """Each example's label, length and candidate cues, written."""
 
     def new_describer():
         count_cues = CueCounter(candidates)
@@ -161,33 +161,22 @@ def _design(examples: DataFrame, candidates: list[str]) -> pa.Table:
 
     fields = "cues array<int>, values array<float>, length double"
     row = portion_udf(new_describer, fields, _PORTION_BYTES)("text")
-    described = examples.select("toxic", F.xxhash64("text").alias("order"), row.alias("row"))
-    table = described.select("toxic", "order", "row.*").toArrow()
-    return table.sort_by([("order", "ascending"), ("toxic", "ascending")])
-
-
-def _fit(design: pa.Table, cue_count: int) -> tuple[np.ndarray, float, float]:
-    """Logistic regression by projected Adam steps, with sparse and positive cue weights."""
-    toxic, lengths = design["toxic"].to_numpy().astype(float), design["length"].to_numpy()
-    rows = np.repeat(np.arange(len(toxic)), pc.list_value_length(design["cues"]).to_numpy())
-    columns = pc.list_flatten(design["cues"]).to_numpy().astype(np.intp)
-    values = pc.list_flatten(design["values"]).to_numpy().astype(float)
-    usual_length = lengths.mean() if len(lengths) else 0.0
-    lengths = lengths - usual_length
-
-    # The cue weights, then the weight of the length, then the log-odds at the usual length.
-    weights, momentum, scale = np.zeros((3, cue_count + 2))
-    weights[-1] = math.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 3))
-    for step in range(1, _STEPS + 1):
-        evidence = np.bincount(rows, weights[columns] * values, len(toxic))
-        errors = _logistic(evidence + weights[-2] * lengths + weights[-1]) - toxic
-        cue_slopes = np.bincount(columns, errors[rows] * values, cue_count) + _PENALTY
-        slopes = np.append(cue_slopes, [errors @ lengths + 10 * weights[-2], errors.sum()])
-        momentum, scale = 0.8 * momentum + 0.2 * slopes, 0.9 * scale + 0.1 * slopes**2
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        weights[:-2], weights[-2] = np.maximum(weights[:-2], 0), min(weights[-2], 0)
-    return weights[:-2], float(weights[-2]), float(weights[-1] - weights[-2] * usual_length)
-
-
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+    return snapshot(examples.select("toxic", row.alias("row")).select("toxic", "row.*"))
+
+
+def _fit(design: DataFrame, cue_count: int) -> tuple[np.ndarray, float, float]:
+    """Sparse and positive weights of the cues, the weight of the length, and the bias."""
+    mean_length = "double(coalesce(avg(CAST(length AS decimal(20,12))), 0))"
+    count, toxic, usual = design.selectExpr("count(*)", "count_if(toxic)", mean_length).first()
+    # The features are a constant, how much shorter than usual a text is, and then its cues.
+    examples = design.selectExpr(
+        "toxic AS label",
+        "array(0, 1) || transform(cues, number -> number + 2) AS numbers",
+        f"array(1D, {usual}D - length) || `values` AS `values`",
+    )
+    place = np.arange(cue_count + 2)
+    lowest = np.where(place == 0, -np.inf, 0)
+    prior = Prior(lowest, _CUE_COST * (place > 1), _LENGTH_RIDGE * (place == 1))
+    start = np.where(place == 0, math.log((toxic + 1) / (count - toxic + 3)), 0)
+    weights = fit_logistic(examples, prior, start)
+    return weights[2:], float(-weights[1]), float(weights[0] + weights[1] * usual)
