@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.tasks import release_memory
 from ledgerwatch.sources.scratch import snapshot
 
 _MAX_PASSES, _MODEL_STEPS = 100, 1000
@@ -136,6 +137,7 @@ def _add_up(
         for members in (members for batch in batches for members in batch["members"]):
             sums += np.rint(_block_sums(members.values, weights, is_free, coupled) / _GRAIN)
         yield pa.record_batch({"sums": [sums.tobytes()]})
+        release_memory()
 
     by_task = blocks.mapInArrow(add_blocks, "sums binary").collect()
     return _GRAIN * sum((np.frombuffer(row.sums) for row in by_task), np.zeros(size))
