@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from ledgerwatch.session import run_each
+
+_FOLDERS_PER_LISTING = 250
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
@@ -42,6 +47,21 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return list(_statuses(spark, folder, pattern))
 
 
+def find_in(spark: SparkSession, folder: str, subfolders: Sequence[str], pattern: str) -> list[str]:
+    """The paths that match a pattern in any of many subfolders, relative to the folder.
+
+    A call into the JVM costs more than listing a small folder, so each call lists many.
+    """
+    odd = {name for name in subfolders if escape(name) != name or "," in name}
+    plain = [f"{name}/{pattern}" for name in subfolders if name not in odd]
+    starts = range(0, len(plain), _FOLDERS_PER_LISTING)
+    patterns = [f"{{{','.join(plain[n : n + _FOLDERS_PER_LISTING])}}}" for n in starts]
+    patterns += [f"{escape(name)}/{pattern}" for name in sorted(odd)]
+    found = run_each(spark, lambda own: _matches(spark, f"{escape(folder)}/{own}"), patterns)
+    depth = pattern.count("/") + 2
+    return ["/".join(path.split("/")[-depth:]) for paths in found for path in paths]
+
+
 def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The same files, each with its number of bytes."""
     return {name: status.getLen() for name, status in _statuses(spark, folder, pattern).items()}
@@ -77,3 +97,15 @@ def _statuses(spark: SparkSession, folder: str, pattern: str) -> dict[str, JavaO
     depth = pattern.count("/") + 1
     found = file_system.globStatus(location) or []
     return {"/".join(s.getPath().toString().split("/")[-depth:]): s for s in found}
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern, fetched as one text."""
+    file_system, location = resolve(spark, pattern)
+    if not (found := file_system.globStatus(location)):
+        return []
+    jvm, count = spark._jvm, len(found)
+    # Py4J finds `join` only for an array whose declared type is Object[].
+    paths = spark.sparkContext._gateway.new_array(jvm.Object, count)
+    jvm.System.arraycopy(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
+    return jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0").split("\0")

@@ -10,6 +10,7 @@ from ledgerwatch.cli import main
 from ledgerwatch.plans.daily import quarantine_of
 from ledgerwatch.schema import CUSTOMERS, DELIVERED, Kind
 from ledgerwatch.sources.datasets import INBOX_SCHEMA
+from ledgerwatch.sources.files import resolve
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming import inbox
 from ledgerwatch.streaming.landing import arrivals, lay_out, with_paths
@@ -109,3 +110,27 @@ def test_no_file_name_leads_out_of_its_folder_or_over_another_file(spark, tmp_pa
     written = [path.read_text() for path in (tmp_path / "7").rglob("*") if path.is_file()]
     assert sorted(written) == list("012345")
     assert (tmp_path / "7" / "part=2" / "devices.json").read_text() == "1"
+
+
+def test_many_folders_are_listed_in_few_calls_and_keep_their_order(spark, tmp_path, monkeypatch):
+    def resolve_and_record(session, path):
+        resolved.append(path)
+        return resolve(session, path)
+
+    folder, resolved = tmp_path / "in [box]", []
+    names = [*map(str, range(300)), "a b", "a,b", "{c}*"]
+    inside = ["devices.json", "part=2/devices.json", "part=10/devices.json"]
+    expected = [f"{name}/{file}" for name in [*names[-3:], "9", "10", "299"] for file in inside]
+    for name in [*expected, "unmarked/devices.json"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("[]")
+    schema = "folder string, completed_at timestamp_ntz, due_folders bigint, day date"
+    ready = [(name, datetime(2025, 3, 3, 8), None, date(2025, 3, 3)) for name in names]
+    monkeypatch.setattr(inbox.files, "resolve", resolve_and_record)
+    monkeypatch.setattr(inbox, "run_daily", lambda *arguments, **options: None)
+    job = inbox.InboxRuns(str(folder), Warehouse(spark, f"{tmp_path}/warehouse"))
+
+    job.take(frame(spark, [*ready, (None, None, len(names), date(2025, 3, 3))], schema), 0)
+
+    assert rows_of(job.files.read(), "file_number", "path") == bag(enumerate(expected))
+    assert sum("*.json" in path for path in resolved) <= 8
