@@ -20,11 +20,11 @@ from ledgerwatch.sources.tables import empty_table
 from ledgerwatch.sources.warehouse import Warehouse
 
 
-def read_batch(spark: SparkSession, folder: str) -> Tables:
-    """The batch in a folder, in whichever form it comes."""
+def read_batch(spark: SparkSession, folder: str, keep_text: bool = True) -> Tables:
+    """The batch in a folder, in whichever form it comes; `keep_text` as in `read_json_batch`."""
     if files.find(spark, folder, "staged_*.parquet"):
         return read_staged(spark, folder)
-    if batch := read_json_batch(spark, folder):
+    if batch := read_json_batch(spark, folder, keep_text):
         return batch
     # A validation that rejects every row leaves a quarantine and no table.
     if not files.exists(spark, f"{folder}/quarantine"):
@@ -58,7 +58,7 @@ def audit_folder(
     Args:
         output: Another folder, or the same one, which then only gains the alerts.
     """
-    batch = with_all_tables(read_batch(spark, folder))
+    batch = with_all_tables(read_batch(spark, folder, keep_text=False))
     alerts = audit(batch, RelevantHistory(batch).for_audit(history), policy, literal)
     if output != folder:
         _write_delivered(batch, output)
@@ -67,7 +67,7 @@ def audit_folder(
 
 def load_folder(folder: str, warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """Append a folder's tables and alerts under the warehouse's constraints; alerts get ids."""
-    return run_load(read_batch(warehouse.spark, folder), warehouse, run_id)
+    return run_load(read_batch(warehouse.spark, folder, keep_text=False), warehouse, run_id)
 
 
 def _write_delivered(batch: Tables, output: str) -> None:

@@ -46,11 +46,16 @@ def write_json_batch(batch: Tables, folder: str, skip_empty: bool = False) -> No
     run_each(session_of(batch), write, batch)
 
 
-def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_json_batch(
+    spark: SparkSession, folder: str, keep_text: bool = True
+) -> dict[str, DataFrame]:
     """The tables of one delivered folder, parsed once, with `seq` and each row's `record_json`.
 
     An unreadable file is logged and gives an empty table. A JSON file of an unknown name gives
     a table of just those two columns. The files are left in place.
+
+    Args:
+        keep_text: Whether JSON Lines keep their `record_json`, which only a quarantine needs.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")
@@ -70,7 +75,8 @@ def read_json_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             lines = written.read()
         else:
             return None
-        return snapshot(typed_records(lines.where("value != ''").toDF("record_json"), spec))
+        records = lines.where("value != ''").toDF("record_json")
+        return snapshot(typed_records(records, spec, keep_text))
 
     known = zip(SPECS, run_each(spark, read_known, STORED))
     batch = {name: rows for name, rows in known if rows is not None}

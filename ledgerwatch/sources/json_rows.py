@@ -72,11 +72,14 @@ def typed_rows(
     return rows if as_staged else rows.drop("record_json")
 
 
-def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_records(records: DataFrame, spec: TableSpec, keep_text: bool = True) -> DataFrame:
     """Add the table's staged columns from `record_json`, the text of one object per row.
 
     Records without a `seq` column must carry it as a field. Anything else fails the job, since
     a cut-off object would pass for one with nulls.
+
+    Args:
+        keep_text: Keep `record_json`, which is larger than all the other columns together.
     """
     needs_order = "seq" not in records.columns
     fields = [*spec.fields, _ORDER] if needs_order else spec.fields
@@ -87,12 +90,13 @@ def typed_records(records: DataFrame, spec: TableSpec) -> DataFrame:
         described = None if values is None else reader.fields(text, values, names)
         if described is None or (needs_order and described[-2] != "integer"):
             raise ValueError(f"A record of {table} is not a JSON object with a seq")
-        return [(text, *described)]
+        return [(text if keep_text else None, *described)]
 
     objects = expand(records, "record_json", describe, object_schema(fields))
     if needs_order:
         objects = objects.selectExpr("* EXCEPT (_seq_type, _seq_text)", "bigint(_seq_text) AS seq")
-    return typed(objects, spec, text_as_written=False, as_staged=True)
+    rows = typed(objects, spec, text_as_written=False, as_staged=True)
+    return rows if keep_text else rows.drop("record_json")
 
 
 def _spread(delivered_files: DataFrame) -> DataFrame:

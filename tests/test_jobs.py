@@ -6,14 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerwatch.plans import daily, queries, sql_target, stages, upkeep
+from ledgerwatch.plans import daily, handover, queries, sql_target, stages, upkeep
 from ledgerwatch.quality.quarantine import as_batch, rejected_rows
 from ledgerwatch.quality.relevance import RelevantHistory
 from ledgerwatch.quality.validation import validate
 from ledgerwatch.risk.rules import Policy
 from ledgerwatch.schema import DELIVERED, SPECS
+from ledgerwatch.sources import json_files
 from ledgerwatch.sources.datasets import read_dataset, read_stored
-from ledgerwatch.sources.json_files import read_json_batch
+from ledgerwatch.sources.json_files import read_json_batch, write_json_batch
+from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import bag, files_in, plan_of, read_state, rows_of, staged, stored
@@ -266,3 +268,20 @@ def test_a_resumed_run_returns_the_alerts_of_an_undisturbed_one(odd_dir, outcome
     assert alerts.column_names == ["transaction_id", "alert_type", *details]
     found = alerts.select(["transaction_id", "customer_id", "description"]).to_pylist()
     assert bag(found) == bag(loaded["alerts"])
+
+
+def test_audit_and_load_make_no_copy_of_the_json_text(spark, tmp_path, monkeypatch):
+    def save_and_record(rows):
+        saved.update(rows.columns)
+        return snapshot(rows)
+
+    folder, warehouse = f"{tmp_path}/delivery", Warehouse(spark, f"{tmp_path}/warehouse")
+    write_json_batch(staged(spark, customers=[(1, "a", " Lê ")]), folder)
+    saved = set()
+    monkeypatch.setattr(json_files, "snapshot", save_and_record)
+
+    handover.audit_folder(spark, folder, warehouse.read(), folder)
+    handover.load_folder(folder, warehouse, "first")
+
+    assert "name" in saved and "record_json" not in saved
+    assert rows_of(warehouse.read()["customers"], "customer_id", "name") == bag([(1, " Lê ")])
