@@ -140,10 +140,10 @@ class RecentLogins:
         ends = _week_of(F.col("ts") - within), _week_of(F.col("ts") + within)
         weeks = F.explode(F.sequence(*ends, F.expr("INTERVAL 7 DAYS"))).alias("week")
         in_weeks = in_periods_of(events.select(weeks), "week")
-        return [
-            sieve.passing(table.read(without_run=number).where(in_weeks), keys[1])
-            for table in (self._logins, self.answers)
-        ]
+        logins, answers = (table.read(without_run=number) for table in (self._logins, self.answers))
+        # Written, since every job that applies a sieve has to broadcast it anew.
+        near = snapshot(sieve.passing(union_all([answers, logins]).where(in_weeks), keys[1]))
+        return [near.where("seq IS NULL").select(logins.columns), near.where("seq IS NOT NULL")]
 
     def _matched(self, transactions: DataFrame, logins: DataFrame) -> DataFrame:
         matched = latest_before(transactions, logins.drop("week"), ["device_id"], "ts")

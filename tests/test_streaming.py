@@ -17,7 +17,17 @@ from ledgerwatch.streaming.ingest import FileIngest, UniqueTransactions
 from ledgerwatch.streaming.monitors import HourlySuccessRates, LiveTimeline, RecentLogins
 from ledgerwatch.streaming.queries import reprocess_quarantine, stream_daily_runs
 from tests import brute_force
-from tests.support import bag, frame, read_state, rows_in, rows_of, run_sql, staged, stored
+from tests.support import (
+    bag,
+    frame,
+    read_state,
+    recorded_writes,
+    rows_in,
+    rows_of,
+    run_sql,
+    staged,
+    stored,
+)
 
 
 def replay_with_crashes(make_job, path, *tables, **how):
@@ -134,6 +144,18 @@ def test_a_portion_writes_only_its_own_answers_and_corrections(spark, tmp_path):
     assert rows_of(job.read().where("has_login"), "seq") == bag([(0,)])
 
 
+def test_a_portion_broadcasts_its_sieve_once(spark, tmp_path):
+    schema = "seq bigint, transaction_id bigint, device_id bigint, ts timestamp_ntz"
+    noon, job = datetime(2025, 3, 3, 12), RecentLogins(spark, str(tmp_path))
+    job.take(frame(spark, [(1, 1, 7, noon), (None, None, 8, noon)], schema), 0)
+
+    with recorded_writes() as plans:
+        job.take(frame(spark, [(2, 2, 8, noon), (None, None, 7, noon)], schema), 1)
+
+    assert "".join(plans).count("FileScan parquet [word#") == 1
+    assert rows_of(job.read(), "seq", "last_login_at") == bag([(1, noon), (2, noon)])
+
+
 def test_daily_limits_open_only_their_dates_and_reuse_their_state(spark, tmp_path):
     monday, tuesday = datetime(2025, 3, 3, 12), datetime(2025, 3, 4, 12)
     spent = [(1, 1, 2, 1, None, Decimal(12_000_000), day) for day in (monday, tuesday)]
