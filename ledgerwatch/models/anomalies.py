@@ -27,6 +27,9 @@ from ledgerwatch.sources.tables import Table
 # A sender's usual amount leans on that of all senders as if it had so many such payments too.
 _PRIOR_PAYMENTS = 3
 
+_PAYEE_PAIR = ["from_account_id", "to_account_id"]
+_DEVICE_PAIR = ["from_account_id", "device_id"]
+
 # Each trait has a handful of values, and is null where a transaction lacks what it is about.
 # `*_uses` count the sender's other stored transactions with the same payee or device.
 TRAITS = {
@@ -88,7 +91,8 @@ class Model:
 
 def learn(history: Tables, path: str) -> Table:
     """Count the stored transactions by their traits, and save the counts."""
-    described = _describe(history["transactions"], history, batch=None)
+    stored = history["transactions"].select(*_PAYEE_PAIR, "device_id", "amount", "ts")
+    described = _describe(stored, history, batch=None)
     saved = Table(described.sparkSession, path, MODEL_SCHEMA)
     saved.write(described.groupBy(*TRAITS).agg(F.count("*").alias("txn_count")))
     return saved
@@ -106,32 +110,47 @@ def ranked(batch: Tables, history: Tables, model: Model, policy: Policy = Policy
         F.struct(surprise.alias("surprise"), F.expr(f"'{trait}: ' || {trait} AS reason"))
         for trait, surprise in surprises.items()
     ]
-    unalerted = snapshot(unalerted).withColumn("delivered", F.struct("*"))
+    unalerted = snapshot(unalerted)
     scored = _describe(unalerted, history, with_all_tables(batch)).select(
         "delivered.*",
         sum(surprises.values()).alias("score"),
         F.greatest(*reasons)["reason"].alias("reason"),
     )
-    scored = snapshot(scored).withColumns({"everyone": F.lit(0), "lack": -F.col("score")})
-    rows = running_totals(scored, ["everyone"], ["lack", "seq"], sums={"rank": F.lit(1)})
+    rows = running_totals(
+        scored.withColumns({"everyone": F.lit(0), "lack": -F.col("score")}),
+        ["everyone"],
+        ["lack", "seq"],
+        sums={"rank": F.lit(1)},
+        sized_by=unalerted.withColumn("everyone", F.lit(0)),
+    )
     return rows.drop("everyone", "lack").withColumn("is_flagged", F.col("score") > model.threshold)
 
 
 def with_takeover_mark(transactions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `takeover_like`: above all that the sender ever sent, to a new payee on a new device.
 
-    It is a yardstick for rankings, and no input of the model.
+    It is a yardstick for rankings, and no input of the model. Payee and device are looked up only
+    for the rows whose amount is that high.
     """
     largest = stored.groupBy("from_account_id").agg(F.max("amount").alias("largest"))
-    rows = _with_uses(lookup(transactions, largest, ["from_account_id"]), stored, own_uses=0)
-    is_new = "payee_uses IS NULL AND device_uses IS NULL"
+    rows = lookup(transactions, largest, ["from_account_id"])
     is_named = "to_account_id IS NOT NULL AND device_id IS NOT NULL"
-    mark = f"(amount > largest AND {is_new} AND {is_named}) IS TRUE AS takeover_like"
-    return rows.selectExpr(*transactions.columns, mark)
+    is_open = F.expr(f"(amount > largest AND {is_named}) IS TRUE")
+    high = rows.where(is_open)
+    for name, pair in {"payee_uses": _PAYEE_PAIR, "device_uses": _DEVICE_PAIR}.items():
+        high = lookup(high, stored.groupBy(*pair).agg(F.count("*").alias(name)), pair)
+    marks = [(high, "payee_uses IS NULL AND device_uses IS NULL"), (rows.where(~is_open), "false")]
+    return union_all(
+        own.selectExpr(*transactions.columns, f"{mark} AS takeover_like") for own, mark in marks
+    )
 
 
 def _describe(transactions: DataFrame, history: Tables, batch: Tables | None) -> DataFrame:
-    """Add the traits to a batch's transactions, or to stored ones, each without its own part."""
+    """The traits of a batch's transactions, or of stored ones, each without its own part.
+
+    A row's own columns are in the struct `delivered`. Rows are shuffled three times, and each
+    trait is settled as soon as it can be, so that what it rests on travels no further.
+    """
 
     def known(name: str) -> DataFrame:
         return union_all([history[name], batch[name]]) if batch else history[name]
@@ -141,42 +160,62 @@ def _describe(transactions: DataFrame, history: Tables, batch: Tables | None) ->
         order = F.struct("seq") if batch else F.lit(0)
         return known(name).groupBy(key).agg(F.min_by("customer_id", order))
 
+    def with_traits(rows: DataFrame, *traits: str) -> DataFrame:
+        return rows.withColumns({f"_{trait}": F.expr(TRAITS[trait]) for trait in traits})
+
     stored, is_stored = history["transactions"], batch is None
     failures = known("auth_logs").where("auth_status = 'FAIL'").select("device_id", "ts")
-    owners = owned("accounts", "account_id").toDF("sender", "account_owner")
+    owners = owned("accounts", "account_id").toDF("from_account_id", "account_owner")
     devices = owned("devices", "device_id").toDF("device_id", "device_owner")
+    payees = stored.groupBy(*_PAYEE_PAIR).agg(F.expr(f"count(*) - {int(is_stored)} AS payee_uses"))
+
+    standard = _standard_amount(stored)
+    senders = _sender_moments(stored, standard).join(owners, "from_account_id", "full")
+    pairs = lookup(_device_uses(transactions, stored, is_stored), devices, ["device_id"])
+    pairs = lookup(pairs, senders, ["from_account_id"])
+
+    rows = with_traits(latest_before(transactions, failures, ["device_id"], "ts"), "time", "logins")
+    rows = _with_z_score(lookup(rows, pairs, _DEVICE_PAIR, match_nulls=True), standard, is_stored)
+    rows = with_traits(lookup(with_traits(rows, "amount", "device"), payees, _PAYEE_PAIR), "payee")
+    traits = [F.col(f"_{trait}").alias(trait) for trait in TRAITS]
+    return rows.select(F.struct(*transactions.columns).alias("delivered"), *traits)
+
+
+def _device_uses(transactions: DataFrame, stored: DataFrame, is_stored: bool) -> DataFrame:
+    """Each pair of sender and device in the transactions, nulls too, with its `device_uses`."""
+    rows = stored.selectExpr(*_DEVICE_PAIR, "1 AS uses", f"{is_stored} AS is_asked")
+    if not is_stored:
+        rows = rows.union(transactions.selectExpr(*_DEVICE_PAIR, "0", "true"))
+    is_named = "from_account_id IS NOT NULL AND device_id IS NOT NULL"
+    uses = F.expr(f"if({is_named}, sum(uses) - {int(is_stored)}, NULL) AS device_uses")
+    pairs = rows.groupBy(*_DEVICE_PAIR).agg(uses, F.expr("any(is_asked) AS is_asked"))
+    return pairs.where("is_asked").drop("is_asked")
+
+
+def _standard_amount(stored: DataFrame) -> str:
+    """SQL for the log amount, in deviations from that of all stored transactions."""
+    logs = stored.where("amount > 0").selectExpr("ln(amount) AS size")
+    mean, deviation = logs.agg(F.avg("size"), F.stddev_pop("size")).first()
+    return f"((ln(amount) - {mean or 0.0}D) / {deviation or 1.0}D)"
 
-    rows = latest_before(transactions, failures, ["device_id"], "ts")
-    rows = _with_uses(_with_z_score(rows, stored, is_stored), stored, own_uses=int(is_stored))
-    rows = lookup(rows.withColumn("sender", F.col("from_account_id")), owners, ["sender"])
-    rows = lookup(rows, devices, ["device_id"])
-    return rows.withColumns({trait: F.expr(value) for trait, value in TRAITS.items()})
 
+def _moments(standard: str) -> dict[str, str]:
+    names = ["history_count", "sum", "squares"]
+    return {name: f"if(amount > 0, pow({standard}, {n}), 0)" for n, name in enumerate(names)}
 
-def _with_uses(rows: DataFrame, stored: DataFrame, own_uses: int) -> DataFrame:
-    for name, other in {"payee_uses": "to_account_id", "device_uses": "device_id"}.items():
-        pair = ["from_account_id", other]
-        uses = stored.groupBy(*pair).agg(F.expr(f"count(*) - {own_uses} AS {name}"))
-        rows = lookup(rows, uses, pair)
-    return rows
 
+def _sender_moments(stored: DataFrame, standard: str) -> DataFrame:
+    sums = [F.expr(f"sum({moment}) AS {name}") for name, moment in _moments(standard).items()]
+    return stored.groupBy("from_account_id").agg(*sums)
 
-def _with_z_score(rows: DataFrame, stored: DataFrame, is_stored: bool) -> DataFrame:
-    """Add the sender's `history_count`, and how far the log amount lies above its usual one."""
-    logs = stored.where("amount > 0").selectExpr("from_account_id", "ln(amount) AS size")
-    mean, deviation = logs.agg(F.avg("size"), F.stddev_pop("size")).first()
-    standard = f"((ln(amount) - {mean or 0.0}D) / {deviation or 1.0}D)"
-    moments = [f"if(amount > 0, pow({standard}, {power}), 0)" for power in range(3)]
-    names = ["history_count", "sum", "squares"]
-    senders = stored.groupBy("from_account_id").agg(
-        *[F.expr(f"sum({moment}) AS {name}") for name, moment in zip(names, moments)]
-    )
+
+def _with_z_score(rows: DataFrame, standard: str, is_stored: bool) -> DataFrame:
+    """From the sender's moments: its `history_count`, and how far the amount lies above usual."""
     others = {
         name: F.expr(f"coalesce({name} - {int(is_stored)} * {moment}, 0)")
-        for name, moment in zip(names, moments)
+        for name, moment in _moments(standard).items()
     }
     weight = f"(history_count + {_PRIOR_PAYMENTS})"
     spread = f"sqrt((squares + {_PRIOR_PAYMENTS}) / {weight} - pow(sum / {weight}, 2))"
     z_score = F.expr(f"({standard} - sum / {weight}) / {spread}")
-    rows = lookup(rows, senders, ["from_account_id"]).withColumns(others)
-    return rows.withColumn("z_score", z_score).drop("sum", "squares")
+    return rows.withColumns(others).withColumn("z_score", z_score).drop("sum", "squares")
