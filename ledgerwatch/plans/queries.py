@@ -343,11 +343,12 @@ def _totals_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
     own_id = spec.fields[0].title
     summed_id = "TransactionID" if spec.name == "alerts" else own_id
     sums = [f"coalesce(sum({f.title}), 0)" for f in spec.fields if f.kind is Kind.MONEY]
+    # Beside a distinct count, each sum would be kept and shuffled once for every id.
     return spark.sql(
         f"""SELECT '{spec.title}' AS sql_name,
                    '{",".join(spark.table(spec.title).columns).lower()}' AS column_names,
                    count(*) AS row_count,
-                   count(DISTINCT {own_id}) AS distinct_ids,
+                   (SELECT count(DISTINCT {own_id}) FROM {spec.title}) AS distinct_ids,
                    coalesce(sum(CAST({summed_id} AS decimal(38,0))), 0) AS id_sum,
                    CAST({sums[0] if sums else "NULL"} AS {TOTAL_TYPE}) AS money
             FROM {spec.title}"""

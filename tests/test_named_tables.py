@@ -1,12 +1,14 @@
 """SQL reads the warehouse by name, and always as it stands."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from ledgerwatch.plans.queries import _totals_by_name
 from ledgerwatch.schema import TRANSACTIONS
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import files_in, stored
+from tests.support import bag, files_in, plan_of, rows_of, stored
 
 
 def test_names_follow_loads_compactions_and_withdrawals(spark, tmp_path):
@@ -40,3 +42,14 @@ def test_names_follow_loads_compactions_and_withdrawals(spark, tmp_path):
 
     warehouse.withdraw("monday")
     assert ids() == [2]
+
+
+def test_a_tables_sums_are_not_kept_for_each_of_its_ids(spark, tmp_path):
+    session, rows = spark.newSession(), [(own, 1, 1, 1, "", 5) for own in (1, 1, 4, None)]
+    history = {"transactions": stored(session, transactions=rows)["transactions"]}
+    Warehouse.from_history(history, str(tmp_path)).name_tables()
+
+    totals = _totals_by_name(session, TRANSACTIONS)
+
+    assert not re.search(r"keys=\[\w.*sum\(", plan_of(totals))
+    assert rows_of(totals, "row_count", "distinct_ids", "id_sum", "money") == bag([(4, 2, 6, 20)])
