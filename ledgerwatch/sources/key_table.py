@@ -3,9 +3,10 @@
 Only the batch's keys are shuffled, to the buckets in which their facts already lie. Within a bucket
 the facts are sorted, so Parquet skips the kinds, ids and dates that lie outside the batch.
 
-Each load adds a *segment* with the facts of its parts, and takes in the latest segments for as long
-as they are not much larger. So there are only logarithmically many, and the number of buckets can
-grow whenever all of them are written anew.
+Each load adds a *segment* with the facts of its parts. It takes in segments of small files unless
+they are much larger, and others only once the later ones far outweigh them. So there are only
+logarithmically many, a fact is seldom written twice, and the number of buckets can grow whenever
+all of them are written anew.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ MIN_BUCKETS, MAX_BUCKETS = 4, 16_384
 _HASHED_KEYS = 1_000_000
 """Up to so many wanted keys per bucket are joined in memory, and more by sorting."""
 
+_SMALL_FILE_BYTES = 1 << 20
+"""A segment with less of the warehouse per bucket is cheap to write again and slow to search."""
+
+_FAN_IN = 8
+"""Other segments are merged when there are so many of one size."""
+
 _KEY = ["kind", "day", "id"]
 _SCHEMA = f"{FACT_SCHEMA}, run string, day int"
 
@@ -58,6 +65,12 @@ class Segment:
     buckets: int
     version: int | None = None
 
+    def is_outgrown_by(self, later_bytes: int) -> bool:
+        """Whether it is worth merging with all that was loaded after it."""
+        if self.size < self.buckets * _SMALL_FILE_BYTES:
+            return self.size <= 2 * later_bytes
+        return self.size * (_FAN_IN - 1) <= later_bytes
+
 
 @dataclass(frozen=True)
 class _BucketedTable(Table):
@@ -105,10 +118,12 @@ class KeyTable:
         spread = math.ceil(segments[0].buckets / 256) if segments else 1
         if not parts or size < spread * self._setting(MIN_BYTES_SETTING):
             return
-        while segments and segments[-1].size <= 2 * size:
-            taken_in = segments.pop()
-            parts, size = [*taken_in.parts, *parts], size + taken_in.size
-        self._add_segment(segments, parts, size)
+        kept, size = [], size + sum(segment.size for segment in segments)
+        while segments and not segments[0].is_outgrown_by(size - segments[0].size):
+            kept.append(segments.pop(0))
+            size -= kept[-1].size
+        taken_in = [part for segment in segments for part in segment.parts]
+        self._add_segment(kept, [*taken_in, *parts], size)
 
     def rebuild(self) -> None:
         """Write the facts of all parts anew from their tables, in place of every segment."""

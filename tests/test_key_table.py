@@ -14,7 +14,7 @@ from ledgerwatch.sources.datasets import read_dataset
 from ledgerwatch.sources.facts import Wanted
 from ledgerwatch.sources.scratch import snapshot
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import bag, plan_of, rows_of, run_sql, staged, stored
+from tests.support import bag, plan_of, rows_in, rows_of, run_sql, staged, stored
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -92,6 +92,23 @@ def test_segments_stay_few_and_buckets_grow_with_the_warehouse(indexed, path):
     assert warehouse.read().find(wanted).where("kind = 'transactions'").count() == 4999
 
 
+def test_large_segments_are_written_again_only_when_there_are_eight(indexed, path, monkeypatch):
+    def load(number):
+        warehouse.append(DEVICES, stored(indexed, devices=[(1,)])["devices"], str(number))
+
+    monkeypatch.setattr(key_table.KeyTable, "_size_of", lambda self, parts: len(parts) * (32 << 20))
+    warehouse = Warehouse(indexed, path)
+    for number in range(7):
+        load(number)
+    assert rows_in(warehouse.keys().path) == 7 and found_devices(warehouse) == [1] * 7
+
+    load(7)
+
+    (merged,), unseen = warehouse.keys().segments()
+    assert (len(merged.parts), merged.buckets, unseen) == (8, 8, [])
+    assert found_devices(warehouse) == [1] * 8
+
+
 def test_answers_follow_the_tables_even_while_the_key_table_is_behind(indexed, path, monkeypatch):
     def devices(*ids):
         return stored(indexed, devices=zip(ids))["devices"]
