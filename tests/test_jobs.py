@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -92,6 +93,23 @@ def test_reprocessing_loads_each_recovered_row_once_even_after_compaction(spark,
     )
 
 
+def test_the_tables_of_resubmitted_orphans_are_parsed_side_by_side(spark, tmp_path, monkeypatch):
+    def meet_and_save(rows):
+        if "unfit_fields" in rows.columns:
+            all_tables.wait()
+        return snapshot(rows)
+
+    def stop(batch, *_):
+        raise InterruptedError(",".join(batch))
+
+    warehouse, all_tables = Warehouse(spark, str(tmp_path)), Barrier(len(DELIVERED), timeout=20)
+    monkeypatch.setattr(daily, "snapshot", meet_and_save)
+    monkeypatch.setattr(daily, "run_daily", stop)
+
+    with pytest.raises(InterruptedError, match=",".join(spec.name for spec in DELIVERED)):
+        daily.reprocess_orphans(daily.quarantine_of(warehouse), warehouse, "orphans")
+
+
 def test_a_report_fails_if_a_staged_row_is_neither_rejected_nor_loaded(spark):
     batch = staged(spark, devices=[(1, 1), (2, 1)])
     loaded = spark.sql("SELECT 'devices' AS table_name, 1L AS loaded_rows, 1L AS final_rows")
